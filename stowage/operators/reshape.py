@@ -1,0 +1,120 @@
+"""Wide tables whose columns come from the data.
+
+Only the values that become column names are collected, and only after their number is known to
+fit a table. Each such column gets a safe, unique name, and its exact origin in its metadata.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from stowage.errors import TooManyColumnsError
+from stowage.operators.aggregates import group_sums
+from stowage.scratch import snapshot
+from stowage.sqltext import column, literal, quote
+
+MAX_COLUMNS = 10_000
+
+_ORIGIN = "origin"
+
+
+def _headers(candidates: DataFrame) -> list[Row]:
+    """The sorted rows of a DataFrame that has one row of texts for each column to be made."""
+    found = candidates.orderBy(*map(column, candidates.columns)).limit(MAX_COLUMNS + 1).collect()
+    if len(found) > MAX_COLUMNS:
+        raise TooManyColumnsError(f"this would take over {MAX_COLUMNS} columns; keep the long form")
+    return found
+
+
+def _widen(
+    df: DataFrame, kept: Sequence[str], headers: Sequence[Row], cells: Sequence[str]
+) -> DataFrame:
+    """The kept columns and one per header, computed by the SQL expression of its cell."""
+    names = [
+        f"{re.sub(r'[^0-9A-Za-z]+', '_', '_'.join(header))[:100]}_{number}"
+        for number, header in enumerate(headers, start=1)
+    ]
+    wide = df.selectExpr(*map(quote, kept), *(f"{c} AS {quote(n)}" for c, n in zip(cells, names)))
+    schema = StructType.fromJson(wide.schema.jsonValue())
+    for field, header in zip(schema.fields[len(kept) :], headers):
+        field.metadata = {_ORIGIN: list(header)}
+    return wide.to(schema)
+
+
+def column_origins(df: DataFrame) -> dict[str, tuple[str, ...]]:
+    """What each data-made column stands for, in column order. This survives a table."""
+    return {f.name: tuple(f.metadata[_ORIGIN]) for f in df.schema if _ORIGIN in f.metadata}
+
+
+def dummy_encode(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Replace columns, by default all text columns, by one 0/1 column per distinct value.
+
+    Indicators follow the other columns, ordered by source column and then by value. A null sets
+    none of them. The origin of an indicator is its source column and its value.
+    """
+    if columns is None:
+        columns = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    if not columns:
+        return df
+    texts = df.select(*(column(name).cast("string").alias(name) for name in columns))
+    values = texts.unpivot([], None, "source", "value").dropna().distinct()
+    headers = sorted(_headers(values), key=lambda header: columns.index(header.source))
+    cells = [
+        f"CAST(CAST({quote(source)} AS STRING) <=> {literal(value)} AS BIGINT)"
+        for source, value in headers
+    ]
+    return _widen(df, [name for name in df.columns if name not in columns], headers, cells)
+
+
+def indicator_numbers(encoded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The narrow form of a dummy-encoded table.
+
+    Each of the encoded ``columns`` comes back as the number, among all indicators and from 1, of
+    its indicator that is set, or null if none is.
+    """
+    origins = column_origins(encoded)
+    numbers = []
+    for source in columns:
+        terms = [
+            f"WHEN {quote(name)} = 1 THEN {number}"
+            for number, (name, origin) in enumerate(origins.items(), start=1)
+            if origin[0] == source
+        ]
+        found = f"CASE {' '.join(terms)} END" if terms else "CAST(NULL AS INT)"
+        numbers.append(f"{found} AS {quote(source)}")
+    others = (quote(name) for name in encoded.columns if name not in origins)
+    return encoded.selectExpr(*others, *numbers)
+
+
+def transpose_sums(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum measures per group, with a row per ``measure`` and a column per group.
+
+    Groups are ordered by the text of their keys, and rows with a null key are left out. The
+    origin of a column is its group's keys.
+    """
+    texts = df.withColumns({key: column(key).cast("string") for key in keys})
+    sums = snapshot(group_sums(texts.dropna(subset=list(map(quote, keys))), keys, measures))
+    headers = _headers(sums.select(*map(column, keys)))
+    long = sums.unpivot(list(map(column, keys)), list(map(column, measures)), "measure", "_total")
+    in_order = F.sort_array(F.collect_list(F.struct(*map(column, keys), "_total")))["_total"]
+    rows = long.groupBy("measure").agg(in_order.alias("totals"))
+    return _widen(rows, ["measure"], headers, [f"totals[{i}]" for i in range(len(headers))])
+
+
+def transposed_cells(transposed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A transposed table cell by cell: ``measure``, ``column_no`` from 1, the keys, ``total``."""
+    origins = column_origins(transposed)
+    labels = (", ".join(literal(origin[i]) for origin in origins.values()) for i in range(len(keys)))
+    totals = f"array({', '.join(map(quote, origins))})" if origins else "array_repeat(0L, 0)"
+    cells = transposed.selectExpr("measure", f"posexplode({totals}) AS (position, total)")
+    return cells.selectExpr(
+        "measure",
+        "position + 1 AS column_no",
+        *(f"string(array({texts})[position]) AS {quote(key)}" for key, texts in zip(keys, labels)),
+        "total",
+    )
