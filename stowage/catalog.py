@@ -6,11 +6,14 @@ everything from such a table, so that one ``ALTER VIEW`` can switch its readers
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from functools import cached_property
+from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,6 +28,11 @@ ATOMIC_VIEW_PREFIX = "SELECT * FROM "
 # Tables that hold one version of another table's rows are named with this prefix.
 VERSION_PREFIX = "zz_version_"
 
+# Setting this property sets a table's description.
+DESCRIPTION_PROPERTY = "comment"
+
+_MASKED = "*********(redacted)"
+
 
 class Kind(StrEnum):
     """Where the rows behind a name come from."""
@@ -39,7 +47,8 @@ class Table:
     """A catalog entry as it was when it was looked up.
 
     ``name`` is what readers use, and ``storage`` the table that owns the files. They differ only
-    for an atomic table. Both are quoted for use in SQL.
+    for an atomic table. Both are quoted for use in SQL. ``n_rows`` and ``size_bytes`` are known
+    from the time a table is analyzed until it next changes.
     """
 
     spark: SparkSession
@@ -48,6 +57,8 @@ class Table:
     kind: Kind
     properties: Mapping[str, str] = field(default_factory=dict)
     has_partitions: bool = False
+    n_rows: int | None = None
+    size_bytes: int | None = None
 
     @property
     def is_atomic(self) -> bool:
@@ -93,34 +104,50 @@ def split_name(spark: SparkSession, name: str) -> tuple[str, str]:
     return (qualifiers[-1] if qualifiers else spark.catalog.currentDatabase()), table
 
 
-def _persistent(spark: SparkSession, database: str, table: str) -> Table:
-    """Read an entry of the session catalog.
+def _properties(spark: SparkSession, entry: Mapping[str, Any]) -> dict[str, str]:
+    """A table's properties, its description among them.
 
-    ``SHOW TBLPROPERTIES`` will not do. It is meant for display and masks any value with a word
-    like "url" in it, which would garble a definition that names a column ``original_url``.
+    ``DESCRIBE`` masks any value with a word like "url" in it, which would garble a definition
+    that names a column ``original_url``. Only then is the catalog asked for the entry itself.
     """
-    entry = spark._jsparkSession.sharedState().externalCatalog().getTable(database, table)
-    properties = dict(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(entry.properties()))
-    name = quote(database, table)
-    if ATOMIC_PROPERTY in properties:
-        version = get_table(spark, entry.viewText().get().removeprefix(ATOMIC_VIEW_PREFIX))
-        return replace(version, name=name)
-    if entry.comment().isDefined():
-        properties["comment"] = entry.comment().get()
-    kind = {"MANAGED": Kind.TABLE, "VIEW": Kind.VIEW}.get(entry.tableType().name(), Kind.EXTERNAL)
-    return Table(spark, name, name, kind, properties, entry.partitionColumnNames().nonEmpty())
+    properties = dict(entry.get("table_properties", {}))
+    if masked := [key for key, value in properties.items() if value == _MASKED]:
+        entries = spark._jsparkSession.sharedState().externalCatalog()
+        stored = entries.getTable(entry["schema_name"], entry["table_name"]).properties()
+        properties |= {key: stored.apply(key) for key in masked}
+    if DESCRIPTION_PROPERTY in entry:
+        properties[DESCRIPTION_PROPERTY] = entry[DESCRIPTION_PROPERTY]
+    return properties
 
 
 def find_table(spark: SparkSession, name: str) -> Table | None:
     """The table or view of this name, or None."""
     if not spark.catalog.tableExists(name):
         return None
-    entry = spark.catalog.getTable(name)
-    if entry.isTemporary:
-        return Table(spark, name, name, Kind.VIEW)
-    if entry.catalog != "spark_catalog":
+    try:
+        entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+    except AnalysisException as failure:
+        if failure.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
+            raise
+        # A table of another catalog is read like any other, but that catalog owns its rows.
         return Table(spark, name, name, Kind.EXTERNAL)
-    return _persistent(spark, entry.database.lower(), entry.name.lower())
+    if entry["catalog_name"] == "spark_catalog":
+        name = quote(entry["schema_name"], entry["table_name"])
+    properties = _properties(spark, entry)
+    if ATOMIC_PROPERTY in properties:
+        version = get_table(spark, entry["view_text"].removeprefix(ATOMIC_VIEW_PREFIX))
+        return replace(version, name=name)
+    figures = entry.get("statistics", {})
+    return Table(
+        spark,
+        name,
+        storage=name,
+        kind={"MANAGED": Kind.TABLE, "VIEW": Kind.VIEW}.get(entry["type"], Kind.EXTERNAL),
+        properties=properties,
+        has_partitions=bool(entry.get("partition_columns")),
+        n_rows=figures.get("num_rows"),
+        size_bytes=figures.get("size_in_bytes"),
+    )
 
 
 def get_table(spark: SparkSession, name: str) -> Table:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,13 +25,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder with a random name in ``parent``, and remove that folder afterwards."""
-    path = f"{parent.rstrip('/')}/stage-{uuid.uuid4().hex}"
-    file_system, own_folder = _locate(spark, path)
-    file_system.mkdirs(own_folder)
-    try:
-        yield path
-    finally:
-        file_system.delete(own_folder, True)
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders directly inside ``path``."""
+    file_system, location = _locate(spark, path)
+    children = file_system.listStatus(location)
+    return sorted(child.getPath().getName() for child in children if child.isDirectory())
+
+
+class OwnFolder:
+    """A new folder with a random name in ``parent``. No other kind of folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = qualified(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def close(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._file_system.delete(self._location, True)

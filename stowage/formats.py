@@ -18,7 +18,7 @@ _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteS
 
 # The reader nulls every field that equals its null marker, so the default marker would take
 # quoted empty text with it. Noncharacters keep this one out of real text.
-_NULL_MARKER = "￿null￿"
+_NULL_MARKER = "\uffffnull\uffff"
 
 _WRITE = {"csv": _CSV | _TIMES, "json": _TIMES}
 _READ = {

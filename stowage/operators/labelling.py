@@ -1,8 +1,7 @@
 """Running a caller's labelling function, such as a model or a service, over a whole table."""
 
-from __future__ import annotations
-
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,28 +13,32 @@ Labeller = Callable[[str], Iterable[tuple[str, float]]]
 
 NO_LABELS = "No labels detected"
 
+_REMEMBERED_VALUES = 65_536
+
 
-def label_rows(df: DataFrame, name: str, labeller: Labeller, threshold: float = 0.9) -> DataFrame:
+def label_rows(
+    df: DataFrame, name: str, labeller: Labeller, threshold: float = 0.9, tasks: int | None = None
+) -> DataFrame:
     """Add ``labels``: those that score strictly above ``threshold`` for the value of a column.
 
     ``labeller`` returns ``(label, score)`` pairs, whose order is kept. A row with no confident
     label, or with a null value, gets the single label ``No labels detected``.
 
-    The function is taken to be the expensive part. It sees each distinct value once, and the
-    values are spread over all cores however few bytes they are. Joining the labels back is left
-    to adaptive execution, which splits the rows of a very frequent value over several tasks.
+    Rows are labelled where they are read, so a frequent value crowds no task, and each task
+    remembers its recent answers, so such a value is not asked about again. For a function so
+    slow that a file split is too much for one task, ``tasks`` spreads the rows first.
     """
 
     @F.pandas_udf("array<string>")
-    def confident_labels(values: pd.Series) -> pd.Series:
-        return values.map(lambda value: [text for text, p in labeller(value) if p > threshold])
-
-    spark = df.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    values = df.select(column(name).alias("_value")).dropna().distinct().repartition(tasks)
-    found = values.withColumn("labels", confident_labels("_value"))
-    labels = F.when(F.size("labels") > 0, F.col("labels")).otherwise(F.array(F.lit(NO_LABELS)))
-    labelled = df.join(found, column(name) == F.col("_value"), "left")
-    return labelled.withColumn("labels", labels).drop("_value")
+    def confident_labels(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @lru_cache(_REMEMBERED_VALUES)
+        def labels_of(value: str | None) -> list[str]:
+            scored = () if pd.isna(value) else labeller(value)
+            return [label for label, score in scored if score > threshold] or [NO_LABELS]
+
+        for values in batches:
+            yield values.map(labels_of)
+
+    rows = df.repartition(tasks) if tasks else df
+    # Marked so that a filter on the labels is not given a call of its own.
+    return rows.withColumn("labels", confident_labels.asNondeterministic()(column(name)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.scratch import snapshot
@@ -52,3 +52,18 @@ def number_rows(df: DataFrame, keys: Sequence[SortKey], name: str = "place") ->
 def top_k(df: DataFrame, keys: Sequence[SortKey], k: int) -> DataFrame:
     """The first ``k`` rows in the order of ``keys``. Each task passes on only its best ``k``."""
     return df.orderBy(*keys).limit(k)
+
+
+def top_k_per_group(
+    df: DataFrame, groups: Sequence[str], keys: Sequence[SortKey], k: int
+) -> DataFrame:
+    """The first ``k`` rows of each group in the order of ``keys``, with their ``place`` from 1.
+
+    Each task passes on only its best ``k`` of a group, so no task receives a whole group. Spark
+    does that only for a small ``k``, and a larger one is refused rather than run without it.
+    """
+    most = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if k > most:
+        raise ValueError(f"k may be at most {most}; number_rows orders any number of rows")
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*keys))
+    return df.withColumn("place", place).where(F.col("place") <= k)

@@ -6,14 +6,15 @@ survives the loss of an executor.
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 import uuid
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stowage.errors import StowageError
-from stowage.folders import qualified
+from stowage.folders import OwnFolder
 from stowage.sqltext import literal
 
 
@@ -34,21 +35,43 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
-    return qualified(spark, f"{shared_folder(spark)}/stowage-{spark.sparkContext.applicationId}")
+class _Scratch(NamedTuple):
+    folder: OwnFolder
+    database: str
+
+
+_by_application: dict[str, _Scratch] = {}
+_lock = Lock()
+
+
+def _scratch(spark: SparkSession) -> _Scratch:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _by_application:
+            folder = OwnFolder(spark, shared_folder(spark), "stowage")
+            _by_application[application] = _Scratch(folder, unique("stowage_scratch"))
+        return _by_application[application]
+
+
+def drop_scratch(spark: SparkSession) -> None:
+    """Remove this application's scratch tables and folders, once nothing reads them any more."""
+    with _lock:
+        if scratch := _by_application.pop(spark.sparkContext.applicationId, None):
+            spark.sql(f"DROP DATABASE IF EXISTS {scratch.database} CASCADE")
+            scratch.folder.close()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet."""
-    return f"{_application_folder(spark)}/{unique(label)}"
+    return f"{_scratch(spark).folder.path}/{unique(label)}"
 
 
 def scratch_database(spark: SparkSession) -> str:
     """The database for this application's scratch tables, created on first use."""
-    location = f"{_application_folder(spark)}/tables"
-    database = "stowage_" + hashlib.sha256(location.encode()).hexdigest()[:16]
+    folder, database = _scratch(spark)
     if not spark.catalog.databaseExists(database):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(location)}")
+        location = literal(f"{folder.path}/tables")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
     return database
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -25,19 +27,40 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-@contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block.
+class ScopedSettings:
+    """Settings that hold in a session for as long as any thread is inside :meth:`applied`.
 
-    Other threads of the session see them too, so use this only for settings that change speed
-    or encoding, never results.
+    Other threads of the session see them too, so this is only for settings that change speed or
+    encoding, never results.
     """
+
+    def __init__(self, settings: Mapping[str, str]) -> None:
+        self._settings = dict(settings)
+        self._lock = Lock()
+        self._users: Counter[SparkSession] = Counter()
+        self._replaced: dict[SparkSession, dict[str, str]] = {}
+
+    @contextmanager
+    def applied(self, spark: SparkSession) -> Iterator[None]:
+        """Apply the settings. The last block to end puts the session's own values back."""
+        with self._lock:
+            if not self._users[spark]:
+                self._replaced[spark] = _exchange(spark, self._settings)
+            self._users[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._users[spark] -= 1
+                if not self._users[spark]:
+                    del self._users[spark]
+                    _exchange(spark, self._replaced.pop(spark))
+
+
+def _exchange(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Set what differs from the session's values, and return the values that were replaced."""
     current = {key: spark.conf.get(key) for key in settings}
     replaced = {key: value for key, value in current.items() if value != settings[key]}
     for key in replaced:
         spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key, value in replaced.items():
-            spark.conf.set(key, value)
+    return replaced

@@ -11,21 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from stowage.errors import reporting_rejections
 from stowage.plans.definition import TableDefinition
 from stowage.plans.partitioning import PARTITION_ID
-from stowage.session import scoped_settings
+from stowage.session import ScopedSettings
 from stowage.sqltext import assignments
 
-_WRITE_SETTINGS = {
-    # Spark's default, INT96, has no statistics, so no filter on a time could skip a row group.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Registering partitions need not list every file in them.
-    "spark.sql.hive.gatherFastStats": "false",
-}
+_WRITE_SETTINGS = ScopedSettings(
+    {
+        # The default, INT96, has no statistics, so no filter on a time could skip a row group.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Registering partitions need not list every file in them.
+        "spark.sql.hive.gatherFastStats": "false",
+    }
+)
 
 
 @contextmanager
 def writing(spark: SparkSession) -> Iterator[None]:
     """The settings and the error reporting under which every write runs."""
-    with scoped_settings(spark, _WRITE_SETTINGS), reporting_rejections():
+    with _WRITE_SETTINGS.applied(spark), reporting_rejections():
         yield
 
 

@@ -49,14 +49,15 @@ def overwrite_partitions(df: DataFrame, name: str, now: datetime | None = None)
     commands.insert_over_partitions(rows, table.storage)
 
 
-def compact_partitions(spark: SparkSession, name: str, period: Period) -> None:
-    """Rewrite the partitions that overlap ``period`` in the table's layout.
+def compact_partitions(spark: SparkSession, name: str, period: Period | None = None) -> None:
+    """Rewrite all partitions, or those that overlap ``period``, in the table's layout.
 
     Each append adds files of its own and is clustered by itself. Compaction merges the small
     files and restores one order per partition. No other writer may be at work meanwhile.
     """
     table = get_table(spark, name).writable()
-    rows = table.stored_rows.where(table.partitioning().overlapping(period))
+    scheme = table.partitioning()
+    rows = table.stored_rows.where(scheme.overlapping(period)) if period else table.stored_rows
     commands.insert_over_partitions(arrange(rows, table.definition), table.storage)
 
 

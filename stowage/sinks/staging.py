@@ -8,7 +8,7 @@ when the files are kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -97,5 +97,6 @@ def staged(df: DataFrame, staging: Staging | None) -> Iterator[DataFrame]:
             raise StagingError(f"the staging path {staging.folder} exists already")
         yield _write_and_read(df, staging.folder, staging.format)
     else:
-        with folders.temporary_folder(spark, staging.folder or shared_folder(spark)) as stage:
-            yield _write_and_read(df, f"{stage}/rows", staging.format)
+        stage = folders.OwnFolder(spark, staging.folder or shared_folder(spark), "stage")
+        with closing(stage):
+            yield _write_and_read(df, f"{stage.path}/rows", staging.format)

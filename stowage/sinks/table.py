@@ -110,6 +110,11 @@ def write_table(df: DataFrame, name: str, mode: str = "errorifexists", **options
     return True
 
 
+def create_table(spark: SparkSession, name: str, schema: StructType | str, **options: Any) -> None:
+    """Create a table without rows. The options are those of :func:`write_table`."""
+    write_table(spark.createDataFrame([], schema).limit(0), name, **options)
+
+
 def replace_rows(df: DataFrame, name: str, now: datetime | None = None) -> None:
     """Replace all rows of a table but keep its schema, descriptions, layout and properties.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.catalog import Kind, Table, get_table
+from stowage.catalog import Kind, get_table
 from stowage.functions.predicates import Condition
 from stowage.plans.partitioning import PARTITION_ID, Period
 from stowage.sources.tables import all_rows, read_table
@@ -26,15 +25,6 @@ class TableStatistics:
     size_bytes: int | None = None
 
 
-def _recorded(table: Table) -> TableStatistics | None:
-    """The figures in the catalog. Spark removes the row count whenever it changes a table."""
-    described = table.spark.sql(f"DESCRIBE EXTENDED {table.storage} AS JSON").first()[0]
-    figures = json.loads(described).get("statistics", {})
-    if figures.get("num_rows") is None:
-        return None
-    return TableStatistics(table.kind, figures["num_rows"], figures["size_in_bytes"])
-
-
 def table_statistics(spark: SparkSession, name: str) -> TableStatistics:
     """A table's row count and byte size, measured from its file footers if they are not known.
 
@@ -43,10 +33,10 @@ def table_statistics(spark: SparkSession, name: str) -> TableStatistics:
     table = get_table(spark, name)
     if table.kind is not Kind.TABLE:
         return TableStatistics(table.kind)
-    if known := _recorded(table):
-        return known
-    spark.sql(f"ANALYZE TABLE {table.storage} COMPUTE STATISTICS")
-    return _recorded(table)
+    if table.n_rows is None:
+        spark.sql(f"ANALYZE TABLE {table.storage} COMPUTE STATISTICS")
+        table = get_table(spark, name)
+    return TableStatistics(table.kind, table.n_rows, table.size_bytes)
 
 
 def count_rows(
@@ -69,8 +59,9 @@ def count_rows(
     table = get_table(spark, name)
     scheme = table.definition.partitioning
     expires = scheme is not None and scheme.expiration is not None
-    known = _recorded(table) if table.kind is Kind.TABLE and not expires else None
-    return known.n_rows if known else all_rows(table, now).count()
+    if table.kind is Kind.TABLE and table.n_rows is not None and not expires:
+        return table.n_rows
+    return all_rows(table, now).count()
 
 
 def list_partitions(spark: SparkSession, name: str) -> DataFrame:

@@ -7,9 +7,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowage.catalog import split_name, table_names
 from stowage.errors import TableNotFoundError
+from stowage.parallel import for_each
 from stowage.plans.partitioning import Period
 from stowage.sources.tables import ReadOptions, read_table
 from stowage.sqltext import quote
@@ -22,18 +24,23 @@ def read_wildcard(
     prefix: str,
     *,
     suffixes: tuple[str | None, str | None] = (None, None),
+    common_schema: StructType | str | None = None,
     period: Period | None = None,
     **options: Any,
 ) -> DataFrame:
     """The rows of all tables named ``prefix`` plus a suffix, which shows as ``_TABLE_SUFFIX``.
 
-    Columns match by name and are null where a table lacks them. ``suffixes`` gives the first and
-    the last suffix to read, compared as text; tables outside that range are not even looked up.
+    Columns match by name and are null where a table lacks them.
+
+    :param suffixes: the first and the last suffix to read, compared as text. Tables outside that
+        range are not even looked up.
+    :param common_schema: columns that the result has whatever tables there are. Without it, a
+        prefix that no table has is an error.
     """
     database, stem = split_name(spark, prefix)
     first, last = suffixes
     found = [name[len(stem) :] for name in table_names(spark, database, stem)]
-    if not found:
+    if not found and common_schema is None:
         raise TableNotFoundError(f"no table name starts with {prefix}")
 
     def shard(suffix: str) -> DataFrame:
@@ -41,8 +48,11 @@ def read_wildcard(
         return rows.withColumn(TABLE_SUFFIX, F.lit(suffix))
 
     wanted = [s for s in found if (first is None or s >= first) and (last is None or s <= last)]
-    rows = _union([shard(suffix) for suffix in wanted]) if wanted else shard(found[-1]).limit(0)
-    return ReadOptions(**options).apply(rows)
+    shards = for_each(spark, shard, wanted)
+    if common_schema is not None:
+        no_rows = spark.createDataFrame([], common_schema).limit(0)
+        shards.append(no_rows.withColumn(TABLE_SUFFIX, F.lit("")))
+    return ReadOptions(**options).apply(_union(shards or [shard(found[-1]).limit(0)]))
 
 
 def _union(shards: Sequence[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def parse_documents(text: Column, schema: StructType) -> Column:
