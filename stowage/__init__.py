@@ -2,7 +2,10 @@
 
 from stowage.catalog import drop_table
 from stowage.plans.partitioning import TimePartitioning
+from stowage.scratch import drop_scratch
+from stowage.session import get_session
 from stowage.sinks.direct import write_direct
+from stowage.sinks.dummies import write_dummies
 from stowage.sinks.files import export_files
 from stowage.sinks.merge import merge_latest
 from stowage.sinks.once import append_once
@@ -14,8 +17,9 @@ from stowage.sinks.partitions import (
     set_filter_required,
     write_partition,
 )
+from stowage.sinks.shards import write_shards
 from stowage.sinks.staging import Staging
-from stowage.sinks.table import replace_rows, write_table
+from stowage.sinks.table import create_table, replace_rows, write_table
 from stowage.sources.external import declare_external, read_files
 from stowage.sources.queries import SqlFunction, load, read_query
 from stowage.sources.results import drop_expired_results, materialize_query
@@ -24,6 +28,7 @@ from stowage.sources.tables import read_table
 from stowage.sources.views import create_materialized_view, create_view, refresh_materialized_view
 from stowage.sources.wildcard import read_wildcard
 from stowage.streaming.json_files import read_json_stream
+from stowage.streaming.replay import replay_files
 from stowage.streaming.sink import stream_to_table
 
 __all__ = [
@@ -34,12 +39,15 @@ __all__ = [
     "compact_partitions",
     "count_rows",
     "create_materialized_view",
+    "create_table",
     "create_view",
     "declare_external",
     "drop_expired_results",
+    "drop_scratch",
     "drop_table",
     "expire_partitions",
     "export_files",
+    "get_session",
     "list_partitions",
     "load",
     "materialize_query",
@@ -53,11 +61,14 @@ __all__ = [
     "read_wildcard",
     "refresh_materialized_view",
     "replace_rows",
+    "replay_files",
     "set_expiration",
     "set_filter_required",
     "stream_to_table",
     "table_statistics",
     "write_direct",
+    "write_dummies",
     "write_partition",
+    "write_shards",
     "write_table",
 ]

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stowage.errors import DefinitionError, ReadOnlyTableError, TableNotFoundError
-from stowage.plans.definition import LOAD_ID, TableDefinition
-from stowage.plans.partitioning import PARTITION_ID, TimePartitioning
+from stowage.plans.definition import TableDefinition, own_fields
+from stowage.plans.partitioning import TimePartitioning
 from stowage.sqltext import assignments, literal, quote
 
 ATOMIC_PROPERTY = "stowage.atomic"
@@ -78,8 +78,7 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The columns that loads provide."""
-        hidden = (PARTITION_ID, LOAD_ID)
-        return StructType([f for f in self.stored_rows.schema if f.name not in hidden])
+        return own_fields(self.stored_rows.schema)
 
     def partitioning(self) -> TimePartitioning:
         """The table's time partitioning. Raises if it has none."""

@@ -3,6 +3,10 @@
 Spark's defaults trim CSV values, cannot tell null from empty text and cut timestamps to
 milliseconds. With these options CSV follows RFC 4180, with null as an empty field and empty
 text as ``""``.
+
+Two habits of Spark's CSV reader remain. It skips blank lines, which is how a file of a single
+column spells white space. And it drops a byte order mark at the start of a file. Text that may
+be of either kind needs ``quoteAll``.
 """
 
 from __future__ import annotations
@@ -14,7 +18,12 @@ _TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
 }
-_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # The reader nulls every field that equals its null marker, so the default marker would take
 # quoted empty text with it. Noncharacters keep this one out of real text.

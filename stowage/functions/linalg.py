@@ -80,6 +80,11 @@ def vector_entries(vector: Column) -> Column:
     return F.filter(F.transform(stored_values(vector), entry), lambda e: e["entry_value"] != 0)
 
 
+def _line(items: Column, pointers: Column, start: Column, line: Column) -> Column:
+    """The items of one line of a sparse matrix. The line after the last is empty."""
+    return F.slice(items, start + 1, F.nvl(F.get(pointers, line + 1), start) - start)
+
+
 def is_matrix(record: Column) -> Column:
     """Whether a record describes a matrix. Never null.
 
@@ -91,18 +96,19 @@ def is_matrix(record: Column) -> Column:
     line_length = F.when(transposed, columns).otherwise(rows)
     count = F.array_size(values)
 
-    def follows_in_line(index: Column, i: Column) -> Column:
-        in_order = (index > F.get(indices, i - 1)) | F.array_contains(pointers, i)
-        return (index >= 0) & (index < line_length) & in_order
+    def ascends_strictly(start: Column, line: Column) -> Column:
+        places = _line(indices, pointers, start, line)
+        return places == F.sort_array(F.array_distinct(places))
 
-    sparse = (
+    cut_into_lines = (
         (F.array_size(pointers) - 1 == lines)
         & (F.get(pointers, 0) == 0)
         & (F.get(pointers, lines) == count)
         & _all(pointers, lambda pointer, i: pointer >= F.nvl(F.get(pointers, i - 1), F.lit(0)))
         & (F.array_size(indices) == count)
-        & _all(indices, follows_in_line)
     )
+    in_range = _all(indices, lambda index, _: (index >= 0) & (index < line_length))
+    sparse = F.when(cut_into_lines & in_range, _all(pointers, ascends_strictly))
     dense = count == rows.cast("long") * columns
     fits = F.when(record["type"] == DENSE, dense).when(record["type"] == SPARSE, sparse)
     shaped = (rows >= 0) & (columns >= 0) & transposed.isNotNull()
@@ -145,10 +151,9 @@ def matrix_cells(matrix: Column) -> Column:
         )
 
     def sparse_line(start: Column, line: Column) -> Column:
-        length = F.nvl(F.get(pointers, line + 1), start) - start
         return F.zip_with(
-            F.slice(record["rowIndices"], start + 1, length),
-            F.slice(values, start + 1, length),
+            _line(record["rowIndices"], pointers, start, line),
+            _line(values, pointers, start, line),
             lambda place, value: cell(line, place, value),
         )
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.jobs.dataset import source
-from stowage.operators import reshape
 from stowage.operators.aggregates import group_ratio
 from stowage.operators.profile import describe_numbers
+from stowage.operators.transpose import transpose_sums, transposed_cells
+from stowage.operators.wide import column_origins
 from stowage.scratch import scratch_table
+from stowage.sinks.dummies import write_dummies
 from stowage.sinks.table import write_table
 from stowage.sources.tables import read_table
 
@@ -39,8 +41,8 @@ def transposed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["state_name", "county"]
     reports = source(spark, data_dir, "county_reports")
     table = scratch_table(spark, "county_totals")
-    write_table(reshape.transpose_sums(reports, keys, MEASURES), table)
-    return reshape.transposed_cells(read_table(spark, table), keys)
+    write_table(transpose_sums(reports, keys, MEASURES), table)
+    return transposed_cells(read_table(spark, table), keys)
 
 
 TRANSPOSED_TOTALS_SQL = """
@@ -56,14 +58,16 @@ SELECT 'deaths', column_no, state_name, county, deaths FROM totals
 
 
 def encoded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the reports with a 0/1 column per category, and show which are set in each row."""
+    """Publish the reports with a 0/1 column per category, and say which are set in each row."""
     numbers = {"county": "county_no", "state_name": "state_no", "county_code": "code_no"}
-    reports = source(spark, data_dir, "county_reports")
-    table = scratch_table(spark, "encoded_reports")
-    write_table(reshape.dummy_encode(reports, list(numbers)), table)
-    wide = read_table(spark, table)
-    narrow = reshape.indicator_numbers(wide, list(numbers)).withColumnsRenamed(numbers)
-    return narrow.withColumn("width", F.lit(len(reshape.column_origins(wide))))
+    wide, narrow = scratch_table(spark, "encoded_reports"), scratch_table(spark, "report_numbers")
+    write_dummies(source(spark, data_dir, "county_reports"), wide, narrow, list(numbers))
+    return read_table(spark, narrow).select(
+        "report_date",
+        *MEASURES,
+        *(F.col(name).cast("int").alias(number) for name, number in numbers.items()),
+        F.lit(len(column_origins(spark.table(wide)))).alias("width"),
+    )
 
 
 ENCODED_REPORTS_SQL = """

@@ -56,8 +56,8 @@ def list_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     listed, listed_with_null = is_in("favorite_count", [8, 9]), is_in("favorite_count", [8, None])
     filters = {
         "in": listed,
-        "not_in": ~listed,
         "in_null": listed_with_null,
+        "not_in": ~listed,
         "not_in_null": ~listed_with_null,
     }
     return match_filters(source(spark, data_dir, "questions"), filters, ["id", "favorite_count"])

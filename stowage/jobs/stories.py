@@ -12,9 +12,9 @@ from stowage.functions import linalg
 from stowage.functions.predicates import compare
 from stowage.jobs.dataset import source, split
 from stowage.ml.holdout import assign_buckets, split_holdout, with_bucket_sizes
-from stowage.ml.text import fit_classifier, score_texts, term_vectors
+from stowage.ml.text import TERMS, fit_classifier, score_texts, score_vectors, term_vectors
 from stowage.operators.profile import describe
-from stowage.scratch import scratch_path, scratch_table
+from stowage.scratch import kept, scratch_path, scratch_table
 from stowage.sinks.table import write_table
 from stowage.sources.tables import read_table
 from stowage.sources.views import create_view
@@ -33,11 +33,24 @@ def bucket_stories(stories: DataFrame) -> DataFrame:
     return assign_buckets(with_label(stories).select("id", "text", "label"), "id")
 
 
-def train_and_save(labelled: DataFrame, model_folder: str) -> PipelineModel:
-    """Fit the classifier and save it, with its preparation of the text, to a new folder."""
-    model = fit_classifier(labelled)
-    model.save(model_folder)
-    return model
+def train_and_save(stories: DataFrame, model_folder: str) -> None:
+    """Fit a model on all the stories and save it, with its preparation of the text."""
+    with kept(term_vectors(with_label(stories).select("text", "label"))) as vectors:
+        fit_classifier(vectors).save(model_folder)
+
+
+def train_and_test(stories: DataFrame, model_folder: str, table: str, hits_view: str) -> None:
+    """Fit and save a model on nine tenths of the stories, and store its verdict on all of them.
+
+    :param hits_view: will list the held-out stories that the model expects to be popular.
+    """
+    with kept(term_vectors(bucket_stories(stories).drop("bucket"))) as vectors:
+        training, _ = split_holdout(vectors)
+        model = fit_classifier(training)
+        model.save(model_folder)
+        write_table(score_vectors(model, vectors), table)
+    hits = f"SELECT id, probability FROM {table} WHERE held_out AND prediction = 1"
+    create_view(stories.sparkSession, hits_view, hits)
 
 
 def score_with_model(stories: DataFrame, model_folder: str) -> DataFrame:
@@ -68,18 +81,10 @@ def training_and_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a model on nine tenths of the stories, and store its verdict on all of them.
-
-    A view beside the table, named like it plus ``_test_hits``, lists the held-out stories that
-    the model expects to be popular.
-    """
-    bucketed = bucket_stories(source(spark, data_dir, "stories"))
-    training, _ = split_holdout(bucketed)
-    model = train_and_save(training, scratch_path(spark, "story_model"))
-    table = scratch_table(spark, "classified_stories")
-    write_table(score_texts(model, bucketed).drop("text", "bucket"), table)
-    hits = f"SELECT id, probability FROM {table} WHERE held_out AND prediction = 1"
-    create_view(spark, f"{table}_test_hits", hits)
+    """Train and test the classifier: each story's label beside the model's verdict on it."""
+    table, hits = scratch_table(spark, "classified_stories"), scratch_table(spark, "test_hits")
+    stories = source(spark, data_dir, "stories")
+    train_and_test(stories, scratch_path(spark, "story_model"), table, hits)
     schema = "id BIGINT, label INT, held_out BOOLEAN, probability DOUBLE, prediction INT"
     return read_table(spark, table, schema=schema)
 
@@ -89,15 +94,15 @@ def new_story_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     stories = source(spark, data_dir, "stories")
     new, known = split(stories, compare("posted_at", ">=", NEW_SINCE))
     model_folder = scratch_path(spark, "story_model")
-    train_and_save(with_label(known), model_folder)
+    train_and_save(known, model_folder)
     return score_with_model(new, model_folder)
 
 
 def stored_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each story's hashed word counts as a sparse vector, and sum up what reads back."""
     table = scratch_table(spark, "story_terms")
-    write_table(term_vectors(source(spark, data_dir, "stories")).select("id", "terms"), table)
-    terms = F.col("terms")
+    write_table(term_vectors(source(spark, data_dir, "stories")).select("id", TERMS), table)
+    terms = F.col(TERMS)
     counts = linalg.stored_values(terms)
     return read_table(spark, table).select(
         "id",

@@ -34,7 +34,7 @@ def export_word_ranking(spark: SparkSession, table: str, folder: str) -> None:
     would all go to one task.
     """
     words = read_table(spark, table, where=_COUNTED, columns=["word", "word_count"])
-    export_files(_totals(words).orderBy(F.desc("total"), "word"), folder, "csv")
+    export_files(_totals(words).orderBy(F.desc("total"), "word"), folder, "csv", quoteAll=True)
 
 
 def export_word_total(spark: SparkSession, table: str, word: str, folder: str) -> None:

@@ -5,72 +5,96 @@ The preparation of the text is part of the model, so a saved model scores raw te
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+import warnings
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.functions.linalg import stored_values
 from stowage.sqltext import column, quote
 
+TERMS = "terms"
 TERM_BUCKETS = 262_144
 
 
-def _feature_stages(text: str, vector: str) -> list[Transformer]:
-    words = rf"regexp_extract_all(lower(coalesce({quote(text)}, '')), r'\S+', 0)"
+def _preparation(text: str) -> list[Transformer]:
+    words = rf"array_remove(split(lower(coalesce({quote(text)}, '')), r'\s'), '')"
     return [
         SQLTransformer(statement=f"SELECT *, {words} AS _words FROM __THIS__"),
-        HashingTF(inputCol="_words", outputCol=vector, numFeatures=TERM_BUCKETS),
+        HashingTF(inputCol="_words", outputCol=TERMS, numFeatures=TERM_BUCKETS),
     ]
 
 
-def term_vectors(df: DataFrame, text: str = "text", vector: str = "terms") -> DataFrame:
-    """Add a sparse vector of the counts of each text's lower-cased, space-separated words.
+def term_vectors(df: DataFrame, text: str = "text") -> DataFrame:
+    """Replace a text by ``terms``, the sparse counts of its lower-cased, space-separated words.
 
     Words are hashed to their places, so there is no vocabulary to build, shuffle or broadcast.
     """
-    return PipelineModel(_feature_stages(text, vector)).transform(df).drop("_words")
+    return PipelineModel(_preparation(text)).transform(df).drop("_words", text)
 
 
 def fit_classifier(
-    df: DataFrame,
+    vectors: DataFrame,
     text: str = "text",
     label: str = "label",
     *,
     penalty: float = 0.001,
     max_iterations: int = 10,
 ) -> PipelineModel:
-    """Fit a logistic regression with an L2 ``penalty`` from a text's words to a 0/1 label.
+    """Fit a logistic regression with an L2 ``penalty`` from :func:`term_vectors` to a 0/1 label.
+
+    The fit reads its input twice before it iterates, so it pays to keep the vectors. Counts are
+    not standardized: that would all but lift the penalty from rare words, and the model would
+    learn the training texts by heart.
 
-    Counts are not standardized. That would all but lift the penalty from rare words, and the
-    model would learn the training texts by heart.
+    :param text: the column in which the model will look for the texts that it is to score.
     """
+    spark = vectors.sparkSession
+    if vectors.isEmpty():
+        warnings.warn("there is nothing to learn from; every text will score 0.5", stacklevel=2)
+        both_labels = spark.range(2).select(F.lit("").alias(text), F.col("id").alias(label))
+        vectors = term_vectors(both_labels, text)
     regression = LogisticRegression(
-        featuresCol="_terms",
+        featuresCol=TERMS,
         labelCol=label,
-        rawPredictionCol="_margins",
+        rawPredictionCol="",
         probabilityCol="_probabilities",
-        predictionCol="_class",
+        predictionCol="",
         family="binomial",
         regParam=penalty,
         maxIter=max_iterations,
         standardization=False,
     )
-    stages = [*_feature_stages(text, "_terms"), regression]
-    return Pipeline(stages=stages).fit(df.select(column(text), column(label)))
+    return PipelineModel([*_preparation(text), _without_summary(spark, regression.fit(vectors))])
 
 
-def score_texts(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add the ``probability`` of label 1, and a ``prediction`` of 1 where it exceeds a half."""
-    probability = vector_to_array(F.col("_probabilities"))[1]
-    scored = model.transform(df).select(*map(column, df.columns), probability.alias("probability"))
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The training summary holds on to the session, which cannot be sent to a scoring task once
+    anything in it has been observed."""
+    model._call_java("setSummary", spark._jvm.scala.Option.empty())
+    return model
+
+
+def score_vectors(model: PipelineModel, vectors: DataFrame) -> DataFrame:
+    """Replace ``terms`` by the ``probability`` of label 1, and a ``prediction`` of 1 above 0.5."""
+    kept = (column(name) for name in vectors.columns if name != TERMS)
+    probability = stored_values(F.col("_probabilities"))[1].alias("probability")
+    scored = model.stages[-1].transform(vectors).select(*kept, probability)
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
+def score_texts(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add ``probability`` and ``prediction`` to raw texts, prepared as the model itself says."""
+    return score_vectors(model, PipelineModel(model.stages[:-1]).transform(df).drop("_words"))
+
+
 def area_under_roc(scored: DataFrame, label: str = "label") -> float:
     """How well the probabilities rank label 1 above label 0: 0.5 by chance, 1 at best."""
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label).evaluate(
-        scored
-    )
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label)
+    return evaluator.evaluate(scored)

@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from stowage.errors import SchemaMismatchError
-from stowage.functions.nested import walk_fields
+from stowage.functions.nested import element_type, walk_fields
 from stowage.sqltext import column, quote
 
 
@@ -50,16 +51,32 @@ def description_note(field: StructField) -> dict[str, str]:
     return {} if text is None else {"comment": text, "description": text}
 
 
+def _picked(value: Column, wanted: DataType) -> Column:
+    if isinstance(wanted, StructType):
+        fields = (_picked(value[field.name], field.dataType).alias(field.name) for field in wanted)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(wanted, ArrayType) and isinstance(element_type(wanted), StructType):
+        return F.transform(value, lambda item: _picked(item, wanted.elementType))
+    return value
+
+
 def select_by_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Pick and order fields by name as ``schema`` lists them, also inside records and lists.
 
-    A cast would match nested fields by position, and ``DataFrame.to`` alone would fill a
-    misspelt field with nulls; here an unknown name is an error.
+    A cast would match nested fields by position. ``DataFrame.to`` alone would fill a misspelt
+    field with nulls, and would read every field of a record to return one of them.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    known = {".".join(path).lower() for path, _ in walk_fields(df.schema)}
-    wanted = (".".join(path) for path, _ in walk_fields(schema))
-    if unknown := [name for name in wanted if name.lower() not in known]:
-        raise SchemaMismatchError(f"the source has no field {', '.join(unknown)}")
-    return df.to(schema.toNullable())
+    known = {tuple(map(str.lower, path)): field for path, field in walk_fields(df.schema)}
+    for path, _ in walk_fields(schema):
+        if tuple(map(str.lower, path)) not in known:
+            raise SchemaMismatchError(f"the source has no field {'.'.join(path)}")
+
+    def pick(field: StructField) -> Column:
+        metadata = known[(field.name.lower(),)].metadata | field.metadata
+        return _picked(column(field.name), field.dataType).alias(field.name, metadata=metadata)
+
+    picked = df.select(*map(pick, schema))
+    same_types = picked.schema.simpleString() == schema.simpleString()
+    return picked if same_types else picked.to(schema.toNullable())

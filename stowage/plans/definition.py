@@ -22,7 +22,7 @@ from stowage.plans.partitioning import (
 LOAD_ID = "_load_id"
 
 # Columns that the library maintains. They are never stored as a load's own data.
-BOOKKEEPING_COLUMNS = (PARTITION_ID, LOAD_ID, PARTITION_TIME, PARTITION_DATE)
+_BOOKKEEPING_COLUMNS = (PARTITION_ID, LOAD_ID, PARTITION_TIME, PARTITION_DATE)
 
 _UNIT = "stowage.partition.unit"
 _FIELD = "stowage.partition.field"
@@ -36,6 +36,11 @@ _COMPRESSION = "stowage.compression"
 _MILLISECOND = timedelta(milliseconds=1)
 
 
+def own_fields(schema: StructType) -> StructType:
+    """The columns of a load or a table without those that the library maintains."""
+    return StructType([column for column in schema if column.name not in _BOOKKEEPING_COLUMNS])
+
+
 @dataclass(frozen=True)
 class TableDefinition:
     """Partitioning, clustering, required fields, logical types and the Parquet codec."""

@@ -109,8 +109,11 @@ class TimePartitioning:
         return F.timestamp_micros(F.unix_micros(self.start()) + span)
 
     def last_expired_id(self, now: datetime | None) -> str | None:
-        """The newest partition that has expired; None if partitions do not expire."""
-        return self.id_at(times.clock(now) - self.expiration) if self.expiration else None
+        """The newest partition that has expired; None if none can have."""
+        now = times.clock(now)
+        if self.expiration is None or self.expiration > now - times.as_utc(datetime.min):
+            return None
+        return self.id_at(now - self.expiration)
 
     def overlapping(self, period: Period) -> Column:
         """Whether a stored row's partition overlaps ``[start, end)``. One bound may be None."""

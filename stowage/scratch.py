@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from typing import NamedTuple
 
@@ -80,6 +82,15 @@ def scratch_table(spark: SparkSession, label: str) -> str:
     return f"{scratch_database(spark)}.{unique(label)}"
 
 
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost ones are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def snapshot(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, and return the stored copy.
 

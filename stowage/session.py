@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -27,40 +27,42 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-class ScopedSettings:
-    """Settings that hold in a session for as long as any thread is inside :meth:`applied`.
+@dataclass
+class _Override:
+    own_value: str | None
+    users: int = 0
 
-    Other threads of the session see them too, so this is only for settings that change speed or
-    encoding, never results.
-    """
 
-    def __init__(self, settings: Mapping[str, str]) -> None:
-        self._settings = dict(settings)
-        self._lock = Lock()
-        self._users: Counter[SparkSession] = Counter()
-        self._replaced: dict[SparkSession, dict[str, str]] = {}
+_overrides: dict[tuple[SparkSession, str], _Override] = {}
+_lock = Lock()
+
 
-    @contextmanager
-    def applied(self, spark: SparkSession) -> Iterator[None]:
-        """Apply the settings. The last block to end puts the session's own values back."""
-        with self._lock:
-            if not self._users[spark]:
-                self._replaced[spark] = _exchange(spark, self._settings)
-            self._users[spark] += 1
-        try:
-            yield
-        finally:
-            with self._lock:
-                self._users[spark] -= 1
-                if not self._users[spark]:
-                    del self._users[spark]
-                    _exchange(spark, self._replaced.pop(spark))
+@contextmanager
+def scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting until the last thread that asks for it has left its block.
+
+    Other threads of the session see it too, so use this only for settings that change speed or
+    encoding, never results.
+    """
+    with _lock:
+        if (spark, key) not in _overrides:
+            own_value = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+            _overrides[spark, key] = _Override(own_value)
+        override = _overrides[spark, key]
+        override.users += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            override.users -= 1
+            if not override.users:
+                del _overrides[spark, key]
+                _restore(spark, key, override.own_value)
 
 
-def _exchange(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    """Set what differs from the session's values, and return the values that were replaced."""
-    current = {key: spark.conf.get(key) for key in settings}
-    replaced = {key: value for key, value in current.items() if value != settings[key]}
-    for key in replaced:
-        spark.conf.set(key, settings[key])
-    return replaced
+def _restore(spark: SparkSession, key: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)

@@ -8,26 +8,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowage.catalog import DESCRIPTION_PROPERTY
 from stowage.errors import reporting_rejections
 from stowage.plans.definition import TableDefinition
 from stowage.plans.partitioning import PARTITION_ID
-from stowage.session import ScopedSettings
-from stowage.sqltext import assignments
-
-_WRITE_SETTINGS = ScopedSettings(
-    {
-        # The default, INT96, has no statistics, so no filter on a time could skip a row group.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Registering partitions need not list every file in them.
-        "spark.sql.hive.gatherFastStats": "false",
-    }
-)
+from stowage.session import scoped_setting
+from stowage.sqltext import assignments, literal
 
 
 @contextmanager
 def writing(spark: SparkSession) -> Iterator[None]:
     """The settings and the error reporting under which every write runs."""
-    with _WRITE_SETTINGS.applied(spark), reporting_rejections():
+    with (
+        # The default, INT96, has no statistics, so no filter on a time could skip a row group.
+        scoped_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"),
+        # Registering partitions need not list every file in them.
+        scoped_setting(spark, "spark.sql.hive.gatherFastStats", "false"),
+        reporting_rejections(),
+    ):
         yield
 
 
@@ -36,7 +34,9 @@ def create_from(
 ) -> None:
     """Create a table with the schema and the content of ``rows``."""
     writer = rows.writeTo(name).using("parquet")
-    for key, value in {**properties, **definition.to_properties()}.items():
+    properties = {**properties, **definition.to_properties()}
+    description = properties.pop(DESCRIPTION_PROPERTY, None)
+    for key, value in properties.items():
         writer = writer.tableProperty(key, value)
     if definition.partitioning:
         writer = writer.partitionedBy(PARTITION_ID)
@@ -44,13 +44,16 @@ def create_from(
         writer = writer.option("compression", definition.compression)
     with writing(rows.sparkSession):
         writer.create()
+    if description is not None:
+        rows.sparkSession.sql(f"COMMENT ON TABLE {name} IS {literal(description)}")
 
 
 def _insert(rows: DataFrame, verb: str, name: str, options: Mapping[str, str]) -> None:
     """``DataFrameWriter.insertInto`` ignores options; the SQL form applies them to one write."""
     with writing(rows.sparkSession):
         statement = f"INSERT {verb} {name} WITH {assignments(options)} SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(statement, rows=rows)
+        # Spark uncaches the plan that it is given here, so that must not be the caller's own.
+        rows.sparkSession.sql(statement, rows=rows.where("true"))
 
 
 def insert(rows: DataFrame, name: str) -> None:

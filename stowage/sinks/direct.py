@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Observation
 from stowage.catalog import find_table, get_table
 from stowage.errors import RowCountMismatchError, SchemaMismatchError
 from stowage.operators.conform import stored_schema
+from stowage.plans.definition import own_fields
 from stowage.plans.evolution import field_shapes
-from stowage.sinks.table import SaveMode, own_schema, write_table
+from stowage.sinks.table import SaveMode, write_table
 
 
 def write_direct(df: DataFrame, name: str, mode: str = "append", **options: Any) -> int:
@@ -23,7 +24,7 @@ def write_direct(df: DataFrame, name: str, mode: str = "append", **options: Any)
     spark = df.sparkSession
     table = find_table(spark, name)
     if table and mode in (SaveMode.APPEND, SaveMode.OVERWRITE):
-        sent_schema = stored_schema(own_schema(df))
+        sent_schema = stored_schema(own_fields(df.schema))
         if list(field_shapes(sent_schema).items()) != list(field_shapes(table.schema).items()):
             raise SchemaMismatchError(
                 f"{name} is {table.schema.simpleString()}, the load {sent_schema.simpleString()}"

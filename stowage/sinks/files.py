@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stowage.errors import reject
 from stowage.formats import write_options
 from stowage.sinks.commands import writing
+from stowage.sqltext import column
 
 
 def export_files(
@@ -17,6 +20,15 @@ def export_files(
     computed in parallel and only the writing falls to one task, in no particular order; use it
     for results that somebody will open, not for large tables.
     """
+    if file_format == "csv" and len(df.columns) == 1 and not options.get("nullValue"):
+        df = _without_blank_lines(df)
     rows = df.repartition(1) if single_file else df
     with writing(df.sparkSession):
         rows.write.save(path, file_format, **(write_options(file_format) | options))
+
+
+def _without_blank_lines(df: DataFrame) -> DataFrame:
+    """A null in the only column would be a blank line, which Spark leaves out without a word."""
+    (name,) = df.columns
+    refusal = reject("a null in the only column of a CSV file needs the option nullValue")
+    return df.select(F.coalesce(column(name), refusal).alias(name))

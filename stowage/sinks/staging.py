@@ -22,6 +22,7 @@ from stowage.functions.nested import Change, holds, rewrite
 from stowage.operators.columns import replace_columns
 from stowage.scratch import shared_folder
 from stowage.sinks.commands import writing
+from stowage.sqltext import column
 
 FORMATS = ("parquet", "orc", "avro")
 
@@ -65,8 +66,8 @@ def _from_number(value: Column, dtype: DataType) -> Column:
 
 def _convert_times(df: DataFrame, schema: StructType, change: Change) -> DataFrame:
     converted = {
-        field.name: rewrite(df[position], field.dataType, _is_temporal, change)
-        for position, field in enumerate(schema)
+        field.name: rewrite(column(field.name), field.dataType, _is_temporal, change)
+        for field in schema
         if holds(field.dataType, _is_temporal)
     }
     return replace_columns(df, converted)
@@ -83,7 +84,12 @@ def _write_and_read(df: DataFrame, path: str, file_format: str) -> DataFrame:
             raise
         raise StagingError(f"this cluster lacks the spark-{file_format} module") from failure
     read = spark.read.load(path, file_format, rows.schema, pathGlobFilter=f"*.{file_format}")
-    return _convert_times(read, df.schema, _from_number) if file_format == "orc" else read
+    if rows is df:
+        return read
+    restored = _convert_times(read, df.schema, _from_number)
+    # Rebuilding a record drops the descriptions of its fields, and the cast brings them back.
+    described = {f.name: column(f.name).cast(f.dataType) for f in df.schema.toNullable()}
+    return replace_columns(restored, described)
 
 
 @contextmanager

@@ -8,18 +8,18 @@ from datetime import datetime
 from enum import StrEnum
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stowage.catalog import Table, find_table, get_table
 from stowage.errors import DefinitionError, TableExistsError, TableNotFoundError
-from stowage.operators.conform import conform
+from stowage.operators.conform import conform, stored_schema
 from stowage.operators.logical_types import marked_types
 from stowage.operators.required import declared_required
 from stowage.plans import layout
-from stowage.plans.definition import BOOKKEEPING_COLUMNS, LOAD_ID, TableDefinition
-from stowage.plans.evolution import Evolution, plan_evolution
+from stowage.plans.definition import LOAD_ID, TableDefinition, own_fields
+from stowage.plans.evolution import Evolution, field_shapes, plan_evolution
 from stowage.plans.partitioning import (
     PARTITION_DATE,
     PARTITION_ID,
@@ -63,7 +63,8 @@ class WriteOptions:
     :param allow_field_relaxation: let an append lift the requirement from fields that it does
         not itself declare required.
     :param staging: load by way of staged files.
-    :param properties: table properties to record before the rows show.
+    :param properties: table properties to record before the rows show. The property ``comment``
+        is the table's description.
     :param now: the load time for a table that is partitioned by ingestion time.
     :param load_id: a name for this load, stored with each row in a hidden column.
     :param observation: receives the number of rows sent to the table as ``rows``.
@@ -104,7 +105,7 @@ def write_table(df: DataFrame, name: str, mode: str = "errorifexists", **options
     if table and mode is SaveMode.IGNORE:
         return False
     if table and mode is SaveMode.APPEND:
-        _append(df, table.writable(), settings)
+        _append(df, table, settings)
     else:
         _create(df, name, table and table.writable(), settings)
     return True
@@ -133,25 +134,23 @@ def replace_rows(df: DataFrame, name: str, now: datetime | None = None) -> None:
 def fit_to_table(df: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
     """The rows of ``df`` as the table, unchanged, would store them. Raises if it cannot."""
     load = _conformed(df)
-    plan_evolution(table.schema, table.definition, own_schema(load))
+    plan_evolution(table.schema, table.definition, own_fields(load.schema))
     return _stored_form(_aligned(load, table), table.definition, now)
 
 
-def own_schema(df: DataFrame) -> StructType:
-    """A load's columns without those that the library maintains."""
-    return StructType([column for column in df.schema if column.name not in BOOKKEEPING_COLUMNS])
-
-
 def _conformed(df: DataFrame, load_id: str | None = None) -> DataFrame:
     load = conform(df.drop(PARTITION_ID, PARTITION_DATE, LOAD_ID))
     return load.withColumn(LOAD_ID, F.lit(load_id)) if load_id else load
 
 
 def _aligned(load: DataFrame, table: Table) -> DataFrame:
-    """Order fields by name as the table does, at any depth, and fill missing ones with null."""
+    """Order fields by name as the table does, at any depth. Missing ones are null or empty."""
     fields = [column for column in table.stored_rows.schema if column.name != PARTITION_ID]
     target = StructType(fields + [c for c in load.schema if c.name == PARTITION_TIME])
-    return load if load.schema.simpleString() == target.simpleString() else load.to(target)
+    if load.schema.simpleString() == target.simpleString():
+        return load
+    is_complete = field_shapes(load.schema).keys() == field_shapes(target).keys()
+    return load.to(target) if is_complete else conform(load.to(target))
 
 
 def _stored_form(load: DataFrame, definition: TableDefinition, now: datetime | None) -> DataFrame:
@@ -171,15 +170,15 @@ def _outgoing(load: DataFrame, definition: TableDefinition, settings: WriteOptio
 def _create(df: DataFrame, name: str, old: Table | None, settings: WriteOptions) -> None:
     load = _conformed(df, settings.load_id)
     before = old.definition if old else TableDefinition()
-    required = declared_required(own_schema(df)) if settings.required is None else settings.required
+    declared = declared_required(own_fields(df.schema))
     definition = TableDefinition(
         partitioning=settings.partitioning or before.partitioning,
         cluster_by=before.cluster_by if settings.cluster_by is None else tuple(settings.cluster_by),
-        required=tuple(required),
+        required=declared if settings.required is None else tuple(settings.required),
         logical_types=marked_types(load.schema),
         compression=settings.compression or before.compression,
     )
-    definition.check(own_schema(load))
+    definition.check(own_fields(load.schema))
     properties = {**(old.properties if old else {}), **settings.properties}
     with (
         staged(load, settings.staging) as rows,
@@ -188,21 +187,25 @@ def _create(df: DataFrame, name: str, old: Table | None, settings: WriteOptions)
         commands.create_from(_outgoing(rows, definition, settings), version, definition, properties)
 
 
-def _append(df: DataFrame, table: Table, settings: WriteOptions) -> None:
-    _check_same_layout(table, settings)
-    load = _conformed(df, settings.load_id)
+def plan_append(schema: StructType, table: Table, settings: WriteOptions) -> Evolution:
+    """How a table must change to take rows of this schema. Raises if it may not take them."""
+    _check_same_layout(table.writable(), settings)
     load_requires = settings.required
     if load_requires is None and settings.allow_field_relaxation:
-        load_requires = declared_required(df.schema)
-    evolution = plan_evolution(
+        load_requires = declared_required(schema)
+    return plan_evolution(
         table.schema,
         table.definition,
-        own_schema(load),
+        stored_schema(own_fields(schema)),
         load_requires=load_requires,
         allow_addition=settings.allow_field_addition,
         allow_relaxation=settings.allow_field_relaxation,
     )
-    with staged(load, settings.staging) as rows:
+
+
+def _append(df: DataFrame, table: Table, settings: WriteOptions) -> None:
+    evolution = plan_append(df.schema, table, settings)
+    with staged(_conformed(df, settings.load_id), settings.staging) as rows:
         table = _evolve(table, evolution, settings)
         commands.insert(_outgoing(_aligned(rows, table), table.definition, settings), table.storage)
 

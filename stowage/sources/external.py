@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stowage.catalog import get_table
 from stowage.folders import qualified
 from stowage.formats import read_options
 
@@ -19,7 +20,8 @@ def read_files(
     """Read a file or folder. Give a schema for CSV and JSON, or inferring one costs a pass.
 
     A CSV file is read by one task because a value may hold a line break. If none does, pass
-    ``multiLine=False`` to let large files be split.
+    ``multiLine=False`` to let large files be split. Lines end in a line feed unless ``lineSep``
+    says otherwise.
     """
     return spark.read.load(path, file_format, schema, **(read_options(file_format) | options))
 
@@ -32,8 +34,14 @@ def declare_external(
     schema: StructType | str | None = None,
     **options: str | bool,
 ) -> None:
-    """Make files readable under a table name, as :func:`read_files` would read them."""
+    """Make files readable under a table name, as :func:`read_files` would read them.
+
+    Folders named ``column=value`` become partitions. Those that appear later must be added with
+    ``REPAIR TABLE``, and new files show after ``REFRESH TABLE``.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     settings = read_options(file_format) | {key: str(value) for key, value in options.items()}
     spark.catalog.createTable(name, qualified(spark, path), file_format, schema, **settings)
+    if get_table(spark, name).has_partitions:
+        spark.catalog.recoverPartitions(name)

@@ -18,10 +18,12 @@ def parse_documents(text: Column, schema: StructType) -> Column:
     record stays. A blank document has no records. Any other document, such as one that is cut
     off, gives exactly one null record, so that it shows in the table instead of vanishing.
 
-    Spark's parser stops after the first value and would not notice text behind it. So the
-    document is parsed inside an envelope, whose last field is read only if nothing is in the way.
+    Spark's parser stops after the first value and takes a syntax error inside a field for a bad
+    field. So the document must also be sound as the only element of an array, and is parsed inside
+    an envelope whose last field is reached only if nothing follows it.
     """
     body = F.ltrim(text, F.lit(_WHITE_SPACE + _BYTE_ORDER_MARK))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     field = F.when(body.startswith("{"), "one").otherwise("many")
     envelope = F.from_json(
         F.concat(F.lit('{"'), field, F.lit('":'), body, F.lit(',"complete":true}')),
@@ -31,7 +33,7 @@ def parse_documents(text: Column, schema: StructType) -> Column:
 
     def unpack(parsed: Column) -> Column:
         records = F.coalesce(parsed["many"], F.array(parsed["one"]))
-        sound = parsed["complete"] & F.forall(records, lambda record: record.isNotNull())
+        sound = parsed["complete"] & F.forall(records, F.isnotnull) & is_one_value
         return F.when(sound, records).otherwise(F.array(F.lit(None)))
 
     # Passing the envelope through a lambda binds it to a variable, so it is parsed only once.

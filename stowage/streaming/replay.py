@@ -1,7 +1,8 @@
-"""Stored Parquet rows as a stream, to backfill a table through the job that will keep it current."""
+"""Stored Parquet rows as a stream, to backfill a table through the job that keeps it current."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stowage.scratch import scratch_path
 from stowage.sinks.commands import writing
 
+# Fewer rows than this are not worth a task of their own.
+_MIN_TASK_ROWS = 20_000
+
 
 def replay_files(
     spark: SparkSession, path: str, batches: int, columns: Sequence[str] = ("*",)
@@ -22,10 +26,26 @@ def replay_files(
         raise ValueError("a stream has at least one batch")
     stored = spark.read.parquet(path)
     if len(stored.inputFiles()) < max(batches, 2):
-        wanted, path = stored.select(*columns), scratch_path(spark, "replay")
-        with writing(spark):
-            wanted.write.option("maxRecordsPerFile", max(stored.count() // batches, 1)).parquet(path)
+        wanted = stored.select(*columns)
+        path = _copy_in_pieces(wanted, batches)
         stored = spark.read.schema(wanted.schema).parquet(path)
-    files_per_batch = max(len(stored.inputFiles()) // batches, 1)
+    files_per_batch = _files_per_batch(len(stored.inputFiles()), batches)
     reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).select(*columns)
+
+
+def _copy_in_pieces(df: DataFrame, batches: int) -> str:
+    """Write files so small that each batch has one for every core, and return their folder."""
+    spark = df.sparkSession
+    batch_rows = max(df.count() // batches, 1)
+    task_rows = max(batch_rows // spark.sparkContext.defaultParallelism, _MIN_TASK_ROWS)
+    folder = scratch_path(spark, "replay")
+    with writing(spark):
+        df.write.option("maxRecordsPerFile", min(batch_rows, task_rows)).parquet(folder)
+    return folder
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    """An even share rounded up, unless that would leave no file for the last batch."""
+    share = math.ceil(files / batches)
+    return share if share * (batches - 1) < files else max(share - 1, 1)

@@ -8,10 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stowage.catalog import get_table
+from stowage.catalog import find_table, get_table
 from stowage.operators.conform import stored_schema
 from stowage.sinks.once import append_once
-from stowage.sinks.table import WriteOptions, write_table
+from stowage.sinks.table import WriteOptions, plan_append, write_table
 
 
 def _append_batch(batch: DataFrame, batch_id: int, name: str, options: dict[str, Any]) -> None:
@@ -29,6 +29,17 @@ def _replace_by_batch(batch: DataFrame, _: int, name: str, options: dict[str, An
 _BATCH_WRITERS = {"append": _append_batch, "complete": _replace_by_batch}
 
 
+def _refuse_early(stream: DataFrame, name: str, output_mode: str, settings: WriteOptions) -> None:
+    """What the first batch would fail on is raised to the caller, before a checkpoint is made."""
+    if settings.staging and settings.staging.keep:
+        raise ValueError("a kept stage holds one load and cannot serve a stream")
+    table = (find_table if settings.create else get_table)(stream.sparkSession, name)
+    if table and output_mode == "append":
+        plan_append(stream.schema, table, settings)
+    else:
+        stored_schema(stream.schema)
+
+
 def stream_to_table(
     stream: DataFrame,
     name: str,
@@ -53,10 +64,7 @@ def stream_to_table(
         raise ValueError(f"a table takes a stream in append or complete mode, not {output_mode!r}")
     if not checkpoint:
         raise ValueError("a stream needs a checkpoint folder")
-    staging = WriteOptions(**options).staging
-    if staging and staging.keep:
-        raise ValueError("a kept stage holds one load and cannot serve a stream")
-    stored_schema(stream.schema)
+    _refuse_early(stream, name, output_mode, WriteOptions(**options))
     spark = stream.sparkSession
 
     def store(batch: DataFrame, batch_id: int) -> None:

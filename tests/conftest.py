@@ -13,7 +13,8 @@ from stowage.scratch import drop_scratch, scratch_path, scratch_table
 from stowage.session import get_session
 
 SETTINGS = {
-    "spark.master": "local[*]",
+    # A failed task is tried once more, as on a cluster.
+    "spark.master": "local[*, 2]",
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     # Far from UTC, with daylight saving and an odd offset, to expose any reliance on the zone.

@@ -13,11 +13,16 @@ from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stowage.catalog import get_table
+from stowage.scratch import unique
+
+# Keeps a small shuffle in as many tasks as a large one would have.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def utc(*parts: int) -> datetime:
@@ -147,3 +152,32 @@ def failing(df: DataFrame, name: str, condition: str = "true") -> DataFrame:
     """The same rows, but computing the column ``name`` fails where the condition holds."""
     broken = F.when(F.expr(condition), F.raise_error(F.lit("made to fail"))).otherwise(F.col(name))
     return df.withColumn(name, broken)
+
+
+def flaky(df: DataFrame) -> DataFrame:
+    """The same rows, but each task is lost once, after it has passed them all on."""
+
+    def pass_on_and_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail")
+
+    return df.mapInArrow(pass_on_and_fail, df.schema)
+
+
+@contextmanager
+def no_spark_jobs(spark: SparkSession) -> Iterator[None]:
+    """Fail if the block starts a job, which it must to read or write a row."""
+    group, context = unique("watched"), spark.sparkContext
+    context.setJobGroup(group, "must stay empty")
+    try:
+        yield
+    finally:
+        context.setJobGroup(unique("marker"), "starts after any job of the block")
+        spark.range(1, numPartitions=1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup(group), "the block ran a job"
+
+
+def partition_sizes(df: DataFrame) -> list[int]:
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
