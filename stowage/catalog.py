@@ -12,6 +12,8 @@ from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from functools import cached_property
 from typing import Any
+from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,11 @@ DESCRIPTION_PROPERTY = "comment"
 
 _MASKED = "*********(redacted)"
 
+# A session remembers a table's files and would miss what another session writes. So each write
+# leaves a new stamp in this property, and a session that meets a new stamp lists the files again.
+_STAMP_PROPERTY = "stowage.last_write"
+_known_stamps: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 
 class Kind(StrEnum):
     """Where the rows behind a name come from."""
@@ -73,6 +80,11 @@ class Table:
     @cached_property
     def stored_rows(self) -> DataFrame:
         """Everything in the table's files, bookkeeping columns and expired partitions included."""
+        known = _known_stamps.setdefault(self.spark, {})
+        stamp = self.properties.get(_STAMP_PROPERTY)
+        if stamp is not None and stamp != known.get(self.storage):
+            self.spark.catalog.refreshTable(self.storage)
+            known[self.storage] = stamp
         return self.spark.table(self.storage)
 
     @property
@@ -97,6 +109,11 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.storage} SET TBLPROPERTIES {assignments(properties)}")
 
 
+def write_stamp() -> dict[str, str]:
+    """The property to record with a table whenever its files have changed."""
+    return {_STAMP_PROPERTY: uuid4().hex}
+
+
 def split_name(spark: SparkSession, name: str) -> tuple[str, str]:
     """The database and the table in ``[database.]table``."""
     *qualifiers, table = name.replace("`", "").split(".")

@@ -52,7 +52,7 @@ COMPARISONS_SQL = _separate_reads_sql(
 
 
 def list_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Questions by whether their favourites are in a list. Nothing is outside a list with a null."""
+    """Questions whose favourites are in a list, or not. Nothing is outside a list with a null."""
     listed, listed_with_null = is_in("favorite_count", [8, 9]), is_in("favorite_count", [8, None])
     filters = {
         "in": listed,
@@ -90,7 +90,8 @@ def null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NULL_CHECKS_SQL = _separate_reads_sql("questions", "id, tags, owner_user_id", _NULL_CHECKS)
 
-_EITHER_PAIR = "(view_count >= 500 AND score <= 300) OR (view_count <= 800 AND favorite_count >= 230)"
+_EITHER_PAIR = """
+    (view_count >= 500 AND score <= 300) OR (view_count <= 800 AND favorite_count >= 230)"""
 _CONDITION_TREES = {
     "tree1": """
         (view_count >= 500 OR view_count <= 70 OR view_count >= 900 OR favorite_count <= 50)
@@ -195,7 +196,7 @@ def nested_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events by a whole record, by its fields, and by what its lists contain."""
     filters = {
         "has_repository": compare("url", "ends with", "spark") & F.col("repository").isNotNull(),
-        "popular": compare("repository.lang", "=", "Tarn") & compare("repository.watchers", ">", 100),
+        "popular": "repository.lang = 'Tarn' AND repository.watchers > 100",
         "topic": F.array_contains("repository.topics", "stream"),
         "big_commit": F.array_max("payload.commits.additions") > 500,
     }

@@ -39,7 +39,7 @@ FROM packages
 
 
 def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the crawls since May into a table of each package's latest row, and say what changed."""
+    """Merge later crawls into a table of each package's latest row, and say what changed."""
     earlier, later = package_crawls(spark, data_dir)
     table = scratch_table(spark, "current_packages")
     write_table(top_per_group(earlier, ["id"], VERSION), table, atomic=True)

@@ -60,7 +60,7 @@ WHERE asked::DATE >= DATE '2014-01-01' GROUP BY ALL
 
 
 def title_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per question: its lower-cased title, the title's size, and whether it is put as a question."""
+    """Per question: its lower-cased title, that title's size, and two tests of its wording."""
     title = F.col("title")
     return source(spark, data_dir, "questions").select(
         "id",

@@ -15,8 +15,7 @@ from stowage.sources.tables import read_table
 
 FRIEND_COUNTS_SQL = """
 coalesce(list_count(friends), 0) AS friend_count,
-coalesce(list_sum([list_count([link.uri FOR link IN friend.links]) FOR friend IN friends]), 0)::BIGINT
-    AS uri_count
+coalesce(list_sum([list_count([l.uri FOR l IN f.links]) FOR f IN friends]), 0)::BIGINT AS uri_count
 """
 
 
@@ -84,7 +83,7 @@ SELECT person_id, name, {FRIEND_COUNTS_SQL}, true AS second_failed FROM people W
 
 
 def ignored_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write twice in the mode that leaves an existing table alone: the second write does nothing."""
+    """Write twice in the mode that leaves an existing table alone: only the first counts."""
     return _first_delivery_wins(spark, data_dir, "ignore")
 
 

@@ -103,6 +103,7 @@ def sliced_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         where=compare("start_date", ">=", datetime(2001, 1, 1)),
         columns=["subscriber_type"],
         max_parallelism=5,
+        even_slices=True,
     )
     slices = types.groupBy(F.spark_partition_id()).agg(
         F.count("*").alias("size"),
@@ -206,7 +207,7 @@ UNION ALL SELECT 'overwritten', count(*) FROM bike_trips WHERE NOT {IS_EARLY_TRI
 
 
 def source_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and bytes of two stored tables. A view and an external table have no such figures."""
+    """The rows and bytes of two stored tables. A view and an external table have none."""
 
     def store(name: str) -> str:
         table = scratch_table(spark, name)

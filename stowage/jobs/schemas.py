@@ -63,7 +63,7 @@ SELECT person_id, name, true AS id_required, false AS name_required FROM people
 
 
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to load all people into a table with required fields, and report what stands in the way."""
+    """Try to load all people into a table with required fields, and report the nulls in them."""
     people = source(spark, data_dir, "people")
     table = scratch_table(spark, "people")
     create_table(spark, table, people.schema, required=REQUIRED_OF_PEOPLE)

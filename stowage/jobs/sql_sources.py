@@ -33,7 +33,9 @@ SELECT * FROM works WHERE word_count IS NOT NULL
 """
 
 _STATION_TRIPS = """
-SELECT * FROM {stations} AS station JOIN {trips} AS trip ON trip.start_station_id = station.station_id
+SELECT *
+FROM {stations} AS station
+JOIN {trips} AS trip ON trip.start_station_id = station.station_id
 """
 
 # Each subquery folds the trips to one row per station before it meets the stations, so the trips

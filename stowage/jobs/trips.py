@@ -111,7 +111,7 @@ FROM (SELECT start_station_id, {TRIP_DAY_SQL} AS trip_day,
 
 
 def publish_town_report(trips: DataFrame, stations: DataFrame, table: str) -> None:
-    """Replace a monthly partitioned table by the trips, bikes and mean duration per day and town."""
+    """Replace a table, cut by month, by the trips, bikes and mean duration per day and town."""
     towns = stations.select(F.col("station_id").alias("start_station_id"), "landmark")
     report = (
         _dated(trips)

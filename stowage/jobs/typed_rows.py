@@ -86,9 +86,8 @@ FROM people
 def exact_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decimals and decimal texts in the numeric type, with the reason if a text does not fit."""
     text = F.col("num_text")
-    status, value = decimals.numeric_status(text), decimals.to_numeric(text)
-    rows = source(spark, data_dir, "typed_rows")
-    return conform_types(rows.select("row_id", "amount", status.alias("status"), value.alias("num")))
+    verdict = decimals.numeric_status(text).alias("status"), decimals.to_numeric(text).alias("num")
+    return conform_types(source(spark, data_dir, "typed_rows").select("row_id", "amount", *verdict))
 
 
 EXACT_NUMERICS_SQL = r"""
@@ -104,7 +103,7 @@ FROM typed_rows
 
 
 def checked_wide_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge both wide decimals of each row, store the valid ones as they are, and read them back."""
+    """Judge each row's wide decimals, store the valid ones as they are, and read them back."""
     rows = source(spark, data_dir, "typed_rows").select("row_id", *WIDE_COLUMNS)
     judged = rows.withColumns(
         {f"{name}_status": decimals.wide_decimal_status(F.col(name)) for name in WIDE_COLUMNS}
@@ -130,8 +129,8 @@ SELECT *, CASE WHEN text IS NULL THEN 'missing'
                WHEN (units, is_cut) > (most, false) THEN 'overflow'
                WHEN is_cut THEN 'too_fine' ELSE 'ok' END AS status
 FROM (SELECT *, regexp_matches(text, '\.\d{{38}}0*[1-9]') AS is_cut,
-             ('0' || regexp_extract(text, '\d+') || rpad(regexp_extract(text, '\.(\d+)', 1), 38, '0')
-             )::BIGNUM AS units,
+             ('0' || regexp_extract(text, '\d+')
+                  || rpad(regexp_extract(text, '\.(\d+)', 1), 38, '0'))::BIGNUM AS units,
              (CASE WHEN text[1] = '-' THEN '{2**255}' ELSE '{2**255 - 1}' END)::BIGNUM AS most
       FROM (SELECT row_id, unnest(['wide_min', 'wide_max']) AS column_name,
                    unnest([wide_min, wide_max]) AS text FROM typed_rows))
@@ -180,8 +179,8 @@ WHERE low.column_name = 'wide_min' AND high.column_name = 'wide_max'
 
 def shortest_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone-less datetimes read from text, as microseconds since 1970 and in their shortest form."""
-    parsed = source(spark, data_dir, "typed_rows").withColumn("dt", times.parse_datetime(F.col("dt")))
-    return parsed.select(
+    rows = source(spark, data_dir, "typed_rows")
+    return rows.withColumn("dt", times.parse_datetime(F.col("dt"))).select(
         "row_id",
         times.datetime_micros(F.col("dt")).alias("epoch_micros"),
         times.format_datetime(F.col("dt")).alias("iso"),

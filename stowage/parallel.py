@@ -20,7 +20,7 @@ def for_each(
 ) -> list[Result]:
     """The result of ``job`` for each item, in order. All jobs end before a failure is raised.
 
-    The jobs inherit the caller's job group and scheduler pool. They must not write to one table.
+    The jobs inherit the caller's job group and scheduler pool.
     """
     with ThreadPoolExecutor(_MAX_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

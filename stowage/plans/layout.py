@@ -36,17 +36,21 @@ def enforce_rules(df: DataFrame, definition: TableDefinition) -> DataFrame:
     return enforce_types(enforce_required(df, definition.required), definition.logical_types)
 
 
-def arrange(df: DataFrame, definition: TableDefinition, one_partition: bool = False) -> DataFrame:
-    """Distribute rows over the write's tasks with at most one shuffle.
+def rearrange(df: DataFrame, definition: TableDefinition) -> DataFrame:
+    """Distribute rows over a write's tasks, with one shuffle, so that they make good files.
 
     Clustered tables are range-partitioned and sorted, so each file covers its own stretch of
-    keys. Tables partitioned by a column are rebalanced: a small partition becomes one file
-    instead of one per task, and a large one is split. Other loads are not shuffled.
+    keys. Others are rebalanced: a small partition becomes one file instead of one per task, and
+    a large one is split.
     """
-    scheme = definition.partitioning
+    partition = [PARTITION_ID] if definition.partitioning else []
     if definition.cluster_by:
-        keys = [PARTITION_ID, *definition.cluster_by] if scheme else definition.cluster_by
-        return sort_rows(df, [column(name) for name in keys])
-    if scheme and scheme.field and not one_partition:
-        return df.hint("rebalance", PARTITION_ID)
-    return df
+        return sort_rows(df, [column(name) for name in (*partition, *definition.cluster_by)])
+    return df.hint("rebalance", *partition)
+
+
+def arrange(df: DataFrame, definition: TableDefinition, one_partition: bool = False) -> DataFrame:
+    """:func:`rearrange` a load, unless its rows need no order and all go to the same partition."""
+    scheme = definition.partitioning
+    scatters = scheme is not None and scheme.field is not None and not one_partition
+    return rearrange(df, definition) if scatters or definition.cluster_by else df

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowage.catalog import DESCRIPTION_PROPERTY
+from stowage.catalog import DESCRIPTION_PROPERTY, write_stamp
 from stowage.errors import reporting_rejections
 from stowage.plans.definition import TableDefinition
 from stowage.plans.partitioning import PARTITION_ID
@@ -34,7 +34,7 @@ def create_from(
 ) -> None:
     """Create a table with the schema and the content of ``rows``."""
     writer = rows.writeTo(name).using("parquet")
-    properties = {**properties, **definition.to_properties()}
+    properties = {**properties, **definition.to_properties(), **write_stamp()}
     description = properties.pop(DESCRIPTION_PROPERTY, None)
     for key, value in properties.items():
         writer = writer.tableProperty(key, value)
@@ -54,16 +54,22 @@ def _insert(rows: DataFrame, verb: str, name: str, options: Mapping[str, str]) -
         statement = f"INSERT {verb} {name} WITH {assignments(options)} SELECT * FROM {{rows}}"
         # Spark uncaches the plan that it is given here, so that must not be the caller's own.
         rows.sparkSession.sql(statement, rows=rows.where("true"))
+    rows.sparkSession.sql(f"ALTER TABLE {name} SET TBLPROPERTIES {assignments(write_stamp())}")
 
 
 def insert(rows: DataFrame, name: str) -> None:
     """Add rows to a table. They show only once every task has succeeded.
 
-    A commit publishes all finished tasks that it finds in its attempt's work folder. With an
-    attempt number of its own, it cannot publish what a killed application left behind.
+    That takes the first commit algorithm, since the second, which some clusters prefer, shows
+    each task's rows at once. A commit publishes all finished tasks that it finds in its attempt's
+    work folder, so with an attempt number of its own it cannot publish what a killed application
+    left behind.
     """
-    attempt = str(secrets.randbelow(2**31 - 1) + 1)
-    _insert(rows, "INTO", name, {"mapreduce.job.application.attempt.id": attempt})
+    options = {
+        "mapreduce.fileoutputcommitter.algorithm.version": "1",
+        "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1),
+    }
+    _insert(rows, "INTO", name, options)
 
 
 def insert_over_partitions(rows: DataFrame, name: str) -> None:

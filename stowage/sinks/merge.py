@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.catalog import get_table
 from stowage.operators.aggregates import top_per_group
 from stowage.plans.definition import LOAD_ID
 from stowage.plans.partitioning import PARTITION_ID
 from stowage.scratch import snapshot
 from stowage.sinks.commands import writing
+from stowage.sinks.locks import table_to_change
 from stowage.sinks.table import fit_to_table, replace_rows
 from stowage.sources.tables import all_rows
 from stowage.sqltext import column, quote
@@ -28,6 +28,21 @@ def _same_key(keys: Sequence[str]) -> list[Column]:
     return [new.eqNullSafe(old) for new, old in zip(_of("new", keys), _of("old", keys))]
 
 
+def _changes(
+    new: DataFrame, old: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """The new rows whose key is unknown or whose version is later, each with its outcome."""
+    is_known = F.col("old._known").isNotNull()
+    is_later = F.struct(*_of("new", version)) > F.struct(*_of("old", version))
+    known = old.select(*map(column, [*keys, *version]), F.lit(True).alias("_known"))
+    return (
+        new.alias("new")
+        .join(known.alias("old"), _same_key(keys), "left")
+        .where(~is_known | is_later)
+        .select("new.*", F.when(is_known, "updated").otherwise("inserted").alias(OUTCOME))
+    )
+
+
 def merge_latest(
     df: DataFrame, name: str, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
@@ -42,22 +57,11 @@ def merge_latest(
     stored, which tells Spark their size: a small set is broadcast, and the table's wide rows
     stream past it unshuffled.
     """
-    table = get_table(df.sparkSession, name).writable()
-    old = all_rows(table)
-    candidates = fit_to_table(df, table).drop(PARTITION_ID, LOAD_ID)
-    new = top_per_group(candidates, keys, version)
-
-    is_known = F.col("old._known").isNotNull()
-    is_later = F.struct(*_of("new", version)) > F.struct(*_of("old", version))
-    known = old.select(*map(column, [*keys, *version]), F.lit(True).alias("_known"))
-    with writing(df.sparkSession):
-        changes = snapshot(
-            new.alias("new")
-            .join(known.alias("old"), _same_key(keys), "left")
-            .where(~is_known | is_later)
-            .select("new.*", F.when(is_known, "updated").otherwise("inserted").alias(OUTCOME))
-        )
-    if not changes.isEmpty():
-        kept = old.alias("old").join(changes.alias("new"), _same_key(keys), "left_anti")
-        replace_rows(kept.unionByName(changes.drop(OUTCOME), allowMissingColumns=True), name)
+    with table_to_change(df.sparkSession, name) as table, writing(table.spark):
+        old = all_rows(table)
+        new = top_per_group(fit_to_table(df, table).drop(PARTITION_ID, LOAD_ID), keys, version)
+        changes = snapshot(_changes(new, old, keys, version))
+        if not changes.isEmpty():
+            kept = old.alias("old").join(changes.alias("new"), _same_key(keys), "left_anti")
+            replace_rows(kept.unionByName(changes.drop(OUTCOME), allowMissingColumns=True), name)
     return changes.select(*map(column, keys), OUTCOME)

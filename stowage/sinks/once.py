@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stowage.catalog import Table, find_table, get_table
 from stowage.plans.definition import LOAD_ID
 from stowage.plans.partitioning import PARTITION_ID
+from stowage.sinks.locks import sole_writer
 from stowage.sinks.table import fit_to_table, write_table
 
 
@@ -26,16 +27,18 @@ def append_once(df: DataFrame, name: str, writer: str, sequence: int, **options:
     started, finished = (f"stowage.writer.{writer}.{state}" for state in ("started", "finished"))
     load_id = f"{writer}/{sequence}"
 
-    table = find_table(spark, name)
-    progress = table.properties if table else {}
-    if sequence <= int(progress.get(finished, -1)):
-        return False
-    rows = _not_yet_stored(df, table, load_id) if progress.get(started) == str(sequence) else df
-    if rows is not None:
-        properties = {**options.pop("properties", {}), started: str(sequence)}
-        write_table(rows, name, "append", load_id=load_id, properties=properties, **options)
-    (table or get_table(spark, name)).set_properties({finished: str(sequence)})
-    return rows is not None
+    with sole_writer(spark, name):
+        table = find_table(spark, name)
+        progress = table.properties if table else {}
+        if sequence <= int(progress.get(finished, -1)):
+            return False
+        was_interrupted = progress.get(started) == str(sequence)
+        rows = _not_yet_stored(df, table, load_id) if was_interrupted else df
+        if rows is not None:
+            properties = {**options.pop("properties", {}), started: str(sequence)}
+            write_table(rows, name, "append", load_id=load_id, properties=properties, **options)
+        (table or get_table(spark, name)).set_properties({finished: str(sequence)})
+        return rows is not None
 
 
 def _not_yet_stored(df: DataFrame, table: Table, load_id: str) -> DataFrame | None:

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.catalog import Table, get_table
+from stowage.catalog import Table
 from stowage.errors import reject
-from stowage.plans.layout import arrange
-from stowage.plans.partitioning import PARTITION_ID, Period, TimePartitioning
+from stowage.plans.layout import arrange, rearrange
+from stowage.plans.partitioning import PARTITION_ID, Period
 from stowage.sinks import commands
-from stowage.sinks.table import SaveMode, fit_to_table
+from stowage.sinks.locks import table_to_change
+from stowage.sinks.table import SaveMode, fit_to_table, replace_stored_rows
 from stowage.sqltext import literal
 
 
@@ -25,16 +27,21 @@ def write_partition(df: DataFrame, name: str, partition_id: str, mode: str = "ap
     """
     if mode not in (SaveMode.APPEND, SaveMode.OVERWRITE):
         raise ValueError(f"a partition is written in append or overwrite mode, not {mode!r}")
-    table = get_table(df.sparkSession, name).writable()
-    start = table.partitioning().start_of(partition_id)
     checked_id = F.when(F.col(PARTITION_ID) == partition_id, partition_id).otherwise(
         reject(f"a row lies outside the partition {partition_id}")
     )
-    rows = fit_to_table(df, table, now=start).withColumn(PARTITION_ID, checked_id)
-    rows = arrange(rows, table.definition, one_partition=True)
-    if mode == SaveMode.APPEND:
-        commands.insert(rows, table.storage)
-        return
+    with table_to_change(df.sparkSession, name) as table:
+        start = table.partitioning().start_of(partition_id)
+        rows = fit_to_table(df, table, now=start).withColumn(PARTITION_ID, checked_id)
+        rows = arrange(rows, table.definition, one_partition=True)
+        if mode == SaveMode.APPEND:
+            commands.insert(rows, table.storage)
+        else:
+            _overwrite_one(rows, table, partition_id)
+
+
+def _overwrite_one(rows: DataFrame, table: Table, partition_id: str) -> None:
+    """Naming the partition in ``INSERT OVERWRITE`` would empty it before the rows are computed."""
     written = Observation()
     commands.insert_over_partitions(rows.observe(written, F.count("*").alias("n")), table.storage)
     if not written.get["n"]:
@@ -43,51 +50,55 @@ def write_partition(df: DataFrame, name: str, partition_id: str, mode: str = "ap
 
 def overwrite_partitions(df: DataFrame, name: str, now: datetime | None = None) -> None:
     """Replace every partition in which ``df`` has a row. Running it again changes nothing."""
-    table = get_table(df.sparkSession, name).writable()
-    table.partitioning()
-    rows = arrange(fit_to_table(df, table, now), table.definition)
-    commands.insert_over_partitions(rows, table.storage)
+    with table_to_change(df.sparkSession, name) as table:
+        table.partitioning()
+        rows = arrange(fit_to_table(df, table, now), table.definition)
+        commands.insert_over_partitions(rows, table.storage)
 
 
 def compact_partitions(spark: SparkSession, name: str, period: Period | None = None) -> None:
-    """Rewrite all partitions, or those that overlap ``period``, in the table's layout.
+    """Rewrite the partitions that overlap ``period``, or the whole table, in the table's layout.
 
     Each append adds files of its own and is clustered by itself. Compaction merges the small
-    files and restores one order per partition. No other writer may be at work meanwhile.
+    files and restores one order per partition. A table without partitions counts as one.
     """
-    table = get_table(spark, name).writable()
-    scheme = table.partitioning()
-    rows = table.stored_rows.where(scheme.overlapping(period)) if period else table.stored_rows
-    commands.insert_over_partitions(arrange(rows, table.definition), table.storage)
+    with table_to_change(spark, name) as table:
+        rows, definition = table.stored_rows, table.definition
+        if period is not None:
+            rows = rows.where(table.partitioning().overlapping(period))
+        if definition.partitioning is None:
+            replace_stored_rows(rearrange(rows, definition), table)
+        else:
+            commands.insert_over_partitions(rearrange(rows, definition), table.storage)
 
 
 def set_expiration(spark: SparkSession, name: str, expiration: timedelta | None) -> None:
     """Change how long a table's partitions live. With None they live for ever."""
-    table = get_table(spark, name).writable()
-    _record(table, replace(table.partitioning(), expiration=expiration))
+    _change_rules(spark, name, expiration=expiration)
 
 
 def set_filter_required(spark: SparkSession, name: str, required: bool) -> None:
     """Change whether reads of a table must name a partition or a period."""
-    table = get_table(spark, name).writable()
-    _record(table, replace(table.partitioning(), require_filter=required))
+    _change_rules(spark, name, require_filter=required)
 
 
 def expire_partitions(spark: SparkSession, name: str, now: datetime | None = None) -> list[str]:
     """Drop the partitions whose time is up and return their ids. No row is read."""
-    table = get_table(spark, name).writable()
-    last = table.partitioning().last_expired_id(now)
-    if last is None:
-        return []
-    listed = spark.sql(f"SHOW PARTITIONS {table.storage}").collect()
-    ids = (row.partition.removeprefix(f"{PARTITION_ID}=") for row in listed)
-    expired = sorted(found for found in ids if found.isdigit() and found <= last)
-    _drop_partitions(table, expired)
-    return expired
-
-
-def _record(table: Table, scheme: TimePartitioning) -> None:
-    table.set_properties(replace(table.definition, partitioning=scheme).to_properties())
+    with table_to_change(spark, name) as table:
+        last = table.partitioning().last_expired_id(now)
+        if last is None:
+            return []
+        listed = spark.sql(f"SHOW PARTITIONS {table.storage}").collect()
+        ids = (row.partition.removeprefix(f"{PARTITION_ID}=") for row in listed)
+        expired = sorted(found for found in ids if found.isdigit() and found <= last)
+        _drop_partitions(table, expired)
+        return expired
+
+
+def _change_rules(spark: SparkSession, name: str, **rules: Any) -> None:
+    with table_to_change(spark, name) as table:
+        scheme = replace(table.partitioning(), **rules)
+        table.set_properties(replace(table.definition, partitioning=scheme).to_properties())
 
 
 def _drop_partitions(table: Table, ids: Sequence[str]) -> None:

@@ -27,10 +27,14 @@ from stowage.plans.partitioning import (
     TimePartitioning,
 )
 from stowage.sinks import commands
+from stowage.sinks.locks import sole_writer, table_to_change
 from stowage.sinks.staging import Staging, staged
 from stowage.sinks.versions import new_version, point_view
 from stowage.sqltext import assignments, column_definition, literal, quote
 
+# Much smaller files than with Spark's default, snappy, for hardly more time.
+DEFAULT_COMPRESSION = "zstd"
+
 
 class SaveMode(StrEnum):
     """What a write does if the table exists."""
@@ -52,7 +56,7 @@ class WriteOptions:
     :param cluster_by: top-level columns by which rows are sorted across and within files.
     :param required: paths of fields that may not be null. By default, those that the
         DataFrame's schema declares not nullable.
-    :param compression: the Parquet codec, if not the session's.
+    :param compression: the Parquet codec, by default ``zstd``.
     :param atomic: put a view in front of the table, so that overwrites switch readers over in a
         single step and move no files.
 
@@ -97,18 +101,19 @@ def write_table(df: DataFrame, name: str, mode: str = "errorifexists", **options
     fails later leaves the table's rows as they were, and ``df`` may read the table itself.
     """
     mode, settings = SaveMode(mode), WriteOptions(**options)
-    table = find_table(df.sparkSession, name)
-    if table is None and not settings.create:
-        raise TableNotFoundError(f"table {name} does not exist and may not be created")
-    if table and mode is SaveMode.ERROR_IF_EXISTS:
-        raise TableExistsError(f"table {name} exists already")
-    if table and mode is SaveMode.IGNORE:
-        return False
-    if table and mode is SaveMode.APPEND:
-        _append(df, table, settings)
-    else:
-        _create(df, name, table and table.writable(), settings)
-    return True
+    with sole_writer(df.sparkSession, name):
+        table = find_table(df.sparkSession, name)
+        if table is None and not settings.create:
+            raise TableNotFoundError(f"table {name} does not exist and may not be created")
+        if table and mode is SaveMode.ERROR_IF_EXISTS:
+            raise TableExistsError(f"table {name} exists already")
+        if table and mode is SaveMode.IGNORE:
+            return False
+        if table and mode is SaveMode.APPEND:
+            _append(df, table, settings)
+        else:
+            _create(df, name, table and table.writable(), settings)
+        return True
 
 
 def create_table(spark: SparkSession, name: str, schema: StructType | str, **options: Any) -> None:
@@ -121,10 +126,14 @@ def replace_rows(df: DataFrame, name: str, now: datetime | None = None) -> None:
 
     The new rows are complete before an old one goes, so ``df`` may be computed from the table.
     """
-    spark = df.sparkSession
-    table = get_table(spark, name).writable()
-    rows = layout.arrange(fit_to_table(df, table, now), table.definition)
-    with new_version(spark, name, table) as version:
+    with table_to_change(df.sparkSession, name) as table:
+        replace_stored_rows(layout.arrange(fit_to_table(df, table, now), table.definition), table)
+
+
+def replace_stored_rows(rows: DataFrame, table: Table) -> None:
+    """Like :func:`replace_rows`, for rows that have their final form and arrangement."""
+    spark = table.spark
+    with new_version(spark, table.name, table) as version:
         spark.sql(f"CREATE TABLE {version} LIKE {table.storage}")
         if table.properties:
             spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES {assignments(table.properties)}")
@@ -176,7 +185,7 @@ def _create(df: DataFrame, name: str, old: Table | None, settings: WriteOptions)
         cluster_by=before.cluster_by if settings.cluster_by is None else tuple(settings.cluster_by),
         required=declared if settings.required is None else tuple(settings.required),
         logical_types=marked_types(load.schema),
-        compression=settings.compression or before.compression,
+        compression=settings.compression or before.compression or DEFAULT_COMPRESSION,
     )
     definition.check(own_fields(load.schema))
     properties = {**(old.properties if old else {}), **settings.properties}

@@ -32,7 +32,7 @@ def _rename(spark: SparkSession, old: str, new: str) -> None:
             spark.sql(f"REPAIR TABLE {new} SYNC PARTITIONS")
 
 
-def _switch_by_rename(spark: SparkSession, name: str, version: str, old: Table | None) -> str | None:
+def _switch_names(spark: SparkSession, name: str, version: str, old: Table | None) -> str | None:
     if old is None:
         _rename(spark, version, quote(*catalog.split_name(spark, name)))
         return None
@@ -71,7 +71,7 @@ def new_version(
     The old rows are dropped last. If anything fails before, they stay and the new table goes.
     ``atomic`` matters only if there is no ``old`` table, since a table never changes its kind.
     """
-    switch = _switch_view if (old.is_atomic if old else atomic) else _switch_by_rename
+    switch = _switch_view if (old.is_atomic if old else atomic) else _switch_names
     version = _hidden_name(spark, name)
     try:
         yield version

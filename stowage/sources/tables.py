@@ -29,14 +29,21 @@ class ReadOptions:
     :param columns: the columns or expressions to return. The hidden ``_partition_id`` and
         Spark's ``_metadata`` can be named here.
     :param schema: picks and orders fields by name, also inside records and lists.
-    :param max_parallelism: hand the rows over in this many evenly filled slices. The files are
-        still scanned by the whole cluster, and only what the read keeps is shuffled.
+    :param max_parallelism: hand the rows over in at most this many slices, each of which reads
+        its share of the files. Nothing is shuffled.
+    :param even_slices: fill those slices evenly even if a filter empties some of the files. The
+        whole cluster then scans, and what the read keeps is shuffled.
     """
 
     where: Condition | None = None
     columns: Sequence[Column | str] | None = None
     schema: StructType | str | None = None
     max_parallelism: int | None = None
+    even_slices: bool = False
+
+    def __post_init__(self) -> None:
+        if self.even_slices and self.max_parallelism is None:
+            raise ValueError("even slices need max_parallelism to say how many there are")
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Narrow a source to what the caller asked for."""
@@ -46,7 +53,9 @@ class ReadOptions:
             df = df.select(*self.columns)
         if self.schema is not None:
             df = select_by_schema(df, self.schema)
-        return df if self.max_parallelism is None else df.repartition(self.max_parallelism)
+        if self.max_parallelism is not None:
+            df = (df.repartition if self.even_slices else df.coalesce)(self.max_parallelism)
+        return df
 
 
 def read_table(

@@ -73,7 +73,7 @@ def test_datetimes_get_their_shortest_spelling_which_reads_back_the_same(spark):
 
 
 def test_an_instant_splits_into_its_utc_day_and_time_and_joins_again(spark):
-    instants = [utc(1, 1, 2), utc(1970, 1, 1) - TICK, utc(1970, 1, 1), utc(2019, 3, 18, 1, 23, 45, 6)]
+    instants = [utc(1, 1, 2), utc(1970, 1, 1) - TICK, utc(1970, 1, 1), utc(2019, 3, 8, 1, 2, 3, 4)]
     day, time = times.utc_date(F.col("x")), times.time_of_day(F.col("x"))
     parts = F.struct(day, times.format_time_of_day(time), times.at_time_of_day(day, time))
     expected = [(at.date(), f"{at:%H:%M:%S.%f}", at) for at in instants]

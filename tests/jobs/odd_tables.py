@@ -71,7 +71,7 @@ _BY_TYPE = [
 _UNIQUE = {"bike_stations", "questions", "images", "stories", "people", "typed_rows", "json_drops"}
 _NEVER_NULL = {"trip_id", "received_at", "id", "crawled_on", "load_no", "arrived_at", "body"}
 
-TABLES = (*sorted(_UNIQUE), "bike_trips", "corpus_words", "county_reports", "packages", "repo_events")
+TABLES = _UNIQUE | {"bike_trips", "corpus_words", "county_reports", "packages", "repo_events"}
 
 
 def _value(chance: random.Random, name: str, dtype: pa.DataType) -> object:
@@ -90,7 +90,8 @@ def odd_rows(name: str, schema: pa.Schema, seed: int = 0) -> list[dict]:
     chance = random.Random(f"{name} {seed}")
     if name == "corpus_words":
         pairs = product(_WORDS, ["king", "King", "a king", "kings", ""])
-        figures = ((w, chance.choice([-1, 0, 1, 4, 20]), c, chance.choice([0, 1600])) for w, c in pairs)
+        counts, years = [-1, 0, 1, 4, 20], [0, 1600]
+        figures = ((w, chance.choice(counts), work, chance.choice(years)) for w, work in pairs)
         return [dict(zip(schema.names, row)) for row in figures]
     rows = [{f.name: _value(chance, f.name, f.type) for f in schema} for _ in range(ROWS)]
     key = schema[0]

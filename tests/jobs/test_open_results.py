@@ -35,8 +35,8 @@ def test_the_county_profile_is_exact_but_for_close_quartiles(spark, data_dir):
 
 def test_a_preview_is_ten_different_matching_rows(spark, data_dir):
     shown = rows_of(images.preview(spark, str(data_dir)))
-    columns = "image_id, original_url, title, license"
-    matching = sql_rows(f"SELECT {columns} FROM images WHERE license = '{images.OPEN_LICENSE}'", data_dir)
+    listed = sql_rows("SELECT image_id, original_url, title, license FROM images", data_dir)
+    matching = [row for row in listed if row[-1] == images.OPEN_LICENSE]
     assert len(set(shown)) == len(shown) == min(10, len(matching))
     assert set(shown) <= set(matching)
 
@@ -54,9 +54,12 @@ def test_only_stored_tables_have_a_size(spark, data_dir):
     sizes = rows_of(scans.source_sizes(spark, str(data_dir)))
     counts = "(SELECT count(*) FROM bike_trips), (SELECT count(*) FROM bike_stations)"
     ((trips, stations),) = sql_rows(f"SELECT {counts}", data_dir)
-    assert [row[:3] for row in sizes[:2]] == [("trips", "table", trips), ("stations", "table", stations)]
-    assert all(size > 0 for *_, size in sizes[:2])
-    assert sizes[2:] == [("trips_view", "view", None, None), ("trips_external", "external", None, None)]
+    assert [(*row, size and size > 0) for *row, size in sizes] == [
+        ("trips", "table", trips, True),
+        ("stations", "table", stations, True),
+        ("trips_view", "view", None, None),
+        ("trips_external", "external", None, None),
+    ]
 
 
 def test_clustered_trips_are_all_there_in_sorted_files_that_do_not_overlap(spark, data_dir):

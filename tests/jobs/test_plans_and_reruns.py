@@ -117,4 +117,5 @@ def test_a_backfill_touches_only_late_days_and_can_be_repeated(spark, sample, ta
     summary = read_table(spark, table)
     assert_matches_sql(summary, trips.BACKFILLED_SUMMARY_SQL, sample)
     untouched = before & set(files_in(table_folder(spark, table)))
-    assert len(untouched) == summary.where("NOT rewritten").select("trip_day").distinct().count() > 0
+    kept_days = summary.where("NOT rewritten").select("trip_day").distinct()
+    assert len(untouched) == kept_days.count() > 0

@@ -32,7 +32,8 @@ def test_a_tenth_is_held_out_whatever_the_partitioning(spark):
 
 
 def test_the_two_sets_are_disjoint_and_complete_and_only_one_has_labels(spark):
-    training, test = split_holdout(assign_buckets(spark.range(500).withColumn("label", F.lit(1)), "id"))
+    rows = spark.range(500).withColumn("label", F.lit(1))
+    training, test = split_holdout(assign_buckets(rows, "id"))
     assert ("label" in training.columns, "label" in test.columns) == (True, False)
     assert_rows(training.select("id").union(test.select("id")), [(n,) for n in range(500)])
 

@@ -35,18 +35,18 @@ def test_the_top_pieces_count_repeats_and_empty_ones(spark):
 
 
 def test_a_profile_orders_numbers_as_numbers_and_texts_by_code_point(spark):
-    rows = frame(spark, "n INT, s STRING, none INT", (9, "é", None), (11, "Z", None), (10, "", None))
+    rows = frame(spark, "n INT, s STRING, no INT", (9, "é", None), (11, "Z", None), (10, "", None))
     expected = [
         ("n", 3, 10.0, 1.0, "9", "11"),
         ("s", 3, None, None, "", "é"),
-        ("none", 0, None, None, None, None),
+        ("no", 0, None, None, None, None),
     ]
     assert_rows(describe(rows, rows.columns), expected)
 
 
 def test_quartiles_come_from_one_pass_and_lie_close_to_their_rank(spark):
     count = 200_000
-    numbers = spark.range(0, count, numPartitions=16).select((F.col("id") * 7919 % count).alias("n"))
+    numbers = spark.range(0, count, numPartitions=16).selectExpr(f"id * 7919 % {count} AS n")
     profile = describe_numbers(numbers.withColumn("text", F.lit("skipped")))
     assert shuffles(profile) == 1
     (found,) = profile.collect()

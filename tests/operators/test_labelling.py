@@ -22,7 +22,7 @@ def test_a_frequent_value_is_asked_about_once_per_task_even_under_a_filter(spark
         calls.add(1)
         return [("Bird", 1.0)]
 
-    urls = spark.range(0, 50_000, numPartitions=2).select((F.col("id") % 3).cast("string").alias("u"))
+    urls = spark.range(0, 50_000, numPartitions=2).selectExpr("string(id % 3) AS u")
     birds = label_rows(urls, "u", labeller).where(F.array_contains("labels", "Bird"))
     assert birds.agg(F.sum(F.size("labels"))).first()[0] == 50_000
     assert calls.value == 6

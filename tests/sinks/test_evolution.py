@@ -59,7 +59,7 @@ def test_another_type_or_a_new_nested_field_is_refused_before_rows_move(spark, t
 def test_new_columns_need_permission_and_are_null_in_older_rows(spark, table, options):
     day = date(2020, 1, 1)
     write_table(frame(spark, "id INT, day DATE", (1, day)), table, **options)
-    wider = frame(spark, "cost STRUCT<net: DECIMAL(5,2)>, id INT, day DATE", ((Decimal(3),), 2, day))
+    wider = frame(spark, "cost STRUCT<net: DECIMAL>, id INT, day DATE", ((Decimal(3),), 2, day))
     with pytest.raises(SchemaMismatchError, match="cost"):
         write_table(wider, table, "append")
     assert_rows(read_table(spark, table), [(1, day)])

@@ -191,8 +191,8 @@ VERSIONS = "id INT, version INT, day DATE, tags ARRAY<STRING>"
     "layout", [{}, {"atomic": True, "partitioning": TimePartitioning("day", require_filter=True)}]
 )
 def test_a_merge_inserts_updates_keeps_and_can_be_repeated(spark, table, layout):
-    stored = [(key, version, DAYS[0], []) for key, version in [(1, 5), (2, 5), (3, None), (None, 1)]]
-    write_table(frame(spark, VERSIONS, *stored, (4, 1, DAYS[0], [])), table, **layout)
+    stored = [(1, 5), (2, 5), (3, None), (4, 1), (None, 1)]
+    write_table(frame(spark, VERSIONS, *((*pair, DAYS[0], []) for pair in stored)), table, **layout)
     arriving = [(1, 4), (1, 5), (2, 6), (2, 7), (2, 7), (3, 0), (None, 2), (9, None)]
     rows = frame(spark, VERSIONS, *((*pair, DAYS[1], ["new", None]) for pair in arriving))
 
@@ -200,17 +200,14 @@ def test_a_merge_inserts_updates_keeps_and_can_be_repeated(spark, table, layout)
     assert_rows(changes, [(2, "updated"), (3, "updated"), (None, "updated"), (9, "inserted")])
     kept = [(*pair, DAYS[0], []) for pair in [(1, 5), (4, 1)]]
     changed = [(*pair, DAYS[1], ["new"]) for pair in [(2, 7), (3, 0), (None, 2), (9, None)]]
-    assert_rows(read_table(spark, table, **everything(layout)), kept + changed)
+    period = (DAYS[0], None) if layout else None
+    assert_rows(read_table(spark, table, period=period), kept + changed)
 
     files = files_in(table_folder(spark, table))
     assert merge_latest(rows, table, ["id"], ["version"]).isEmpty()
     assert files_in(table_folder(spark, table)) == files
 
 
-def everything(layout):
-    return {"period": (DAYS[0], None)} if "partitioning" in layout else {}
-
-
 def test_a_merge_that_fails_leaves_the_old_rows_and_rules(spark, table):
     old = (1, 1, DAYS[0], [])
     write_table(frame(spark, VERSIONS, old), table, required=["day"])

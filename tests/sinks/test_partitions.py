@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage import (
     TimePartitioning,
+    append_once,
     compact_partitions,
     count_rows,
     create_table,
@@ -131,7 +132,7 @@ def test_an_unpartitioned_table_has_no_partition_to_read(spark, table):
 
 
 def test_one_partition_is_overwritten_appended_to_and_emptied(spark, days):
-    untouched = [path for path in files_in(table_folder(spark, days)) if "20200701" not in str(path)]
+    untouched = [f for f in files_in(table_folder(spark, days)) if "20200701" not in f.parent.name]
     baz = frame(spark, SCHEMA, (JULY_1, "baz"))
     write_partition(baz, days, "20200701", "overwrite")
     write_partition(baz, days, "20200701", "append")
@@ -259,7 +260,7 @@ def test_clustered_files_are_sorted_disjoint_and_even_despite_a_hot_key(spark, t
 
 def test_a_crowded_partition_is_split_and_a_small_one_is_one_file(spark, table):
     day = F.when(F.col("id") % 1000 == 0, JULY_2).otherwise(JULY_1)
-    rows = spark.range(0, 200_000, numPartitions=8).select(day.alias("day"), F.hash("id").alias("x"))
+    rows = spark.range(0, 200_000, numPartitions=8).withColumns({"day": day, "id": F.hash("id")})
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
         write_table(rows, table, partitioning=TimePartitioning("day"))
     folder = table_folder(spark, table)
@@ -284,6 +285,23 @@ def test_every_append_is_clustered_and_compaction_merges_them(spark, table):
     assert keys_per_file(spark, table) == [[1, 2, 3, 4]] * 2
 
 
+@pytest.mark.parametrize("layout", [{}, {"atomic": True}, {"partitioning": TimePartitioning()}])
+def test_compaction_merges_the_files_of_any_table_and_remembers_its_loads(spark, table, layout):
+    rows, now = frame(spark, "key INT", (1,)), datetime(2020, 1, 1)
+    for number in range(3):
+        append_once(rows, table, "writer", number, now=now, **layout)
+    compact_partitions(spark, table)
+    assert not append_once(rows, table, "writer", 2)
+    assert keys_per_file(spark, table) == [[1, 1, 1]]
+
+
+def test_compaction_keeps_what_another_session_has_appended(spark, days):
+    assert_rows(read_table(spark, days), ROWS)
+    write_table(frame(spark.newSession(), SCHEMA, *ROWS), days, "append")
+    compact_partitions(spark, days)
+    assert_rows(read_table(spark, days), ROWS * 2)
+
+
 def test_a_load_time_partition_is_clustered_too(spark, table):
     rows = frame(spark, "key INT", (3,), (1,), (2,))
     for _ in range(2):

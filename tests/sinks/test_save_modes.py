@@ -22,8 +22,18 @@ from stowage.errors import (
     TableExistsError,
     TableNotFoundError,
 )
+from stowage.parallel import for_each
 from stowage.sinks import versions
-from tests.support import assert_rows, failing, files_in, flaky, frame, no_spark_jobs, table_folder
+from tests.support import (
+    assert_rows,
+    failing,
+    files_in,
+    flaky,
+    frame,
+    no_spark_jobs,
+    settings,
+    table_folder,
+)
 
 SCHEMA = "name STRING, day DATE"
 FIRST = [("Abc", date(2020, 1, 1)), ("Def", None)]
@@ -126,6 +136,24 @@ def test_a_failed_write_leaves_no_trace(spark, loaded, second, mode):
     assert files_in(table_folder(spark, loaded)) == files
 
 
+def test_a_failed_append_shows_nothing_where_tasks_would_commit_one_by_one(spark, table):
+    create_table(spark, table, "id BIGINT")
+    rows = failing(spark.range(0, 100, numPartitions=100), "id", "id = 99")
+    with settings(spark, {"mapreduce.fileoutputcommitter.algorithm.version": "2"}):
+        with pytest.raises(Exception, match="made to fail"):
+            write_table(rows, table, "append")
+    spark.catalog.refreshTable(table)
+    assert read_table(spark, table).isEmpty()
+
+
+def test_appends_from_several_threads_all_arrive(spark, table):
+    def append(start):
+        write_table(spark.range(start, start + 20, numPartitions=10), table, "append")
+
+    for_each(spark, append, range(0, 120, 20))
+    assert_rows(read_table(spark, table), [(number,) for number in range(120)])
+
+
 def test_a_failed_first_write_can_be_run_again(spark, table, second):
     with pytest.raises(Exception, match="made to fail"):
         write_table(failing(second, "name"), table)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowage import (
+    TimePartitioning,
     count_rows,
     create_view,
     declare_external,
@@ -24,6 +25,7 @@ from tests.support import (
     no_spark_jobs,
     partition_sizes,
     scan_detail,
+    shuffles,
     table_folder,
 )
 
@@ -43,6 +45,14 @@ def test_a_name_may_be_qualified_quoted_or_in_another_case(spark, table):
         assert_rows(load(spark, source), [(0,)])
 
 
+@pytest.mark.parametrize("layout", [{}, {"atomic": True}, {"partitioning": TimePartitioning()}])
+def test_a_read_sees_what_another_session_has_written_since_the_last(spark, table, layout):
+    other = spark.newSession()
+    for mode, expected in (("append", 2), ("overwrite", 2), ("append", 4), ("overwrite", 2)):
+        write_table(other.range(2), table, mode, **layout)
+        assert len(read_table(spark, table).collect()) == expected
+
+
 @pytest.mark.parametrize("atomic", [False, True])
 def test_restriction_later_filter_and_selection_all_reach_the_files(spark, table, atomic):
     rows = frame(spark, "a INT, b INT, c INT COMMENT 'kept', d INT", (1, 2, 3, 4), (1, 9, 9, 9))
@@ -87,9 +97,16 @@ def test_a_misspelt_field_is_an_error_and_not_a_column_of_nulls(spark, table, sc
         read_table(spark, table, schema=schema)
 
 
-def test_capped_slices_are_even_when_a_filter_empties_most_files(spark, table):
+def test_a_cap_on_parallelism_takes_no_shuffle(spark, table):
+    write_table(spark.range(0, 800, numPartitions=8), table)
+    capped = read_table(spark, table, max_parallelism=2)
+    assert (partition_sizes(capped), shuffles(capped)) == ([400, 400], 0)
+
+
+def test_slices_can_be_even_when_a_filter_empties_most_files(spark, table):
     write_table(spark.range(0, 80_000, numPartitions=8), table)
-    sizes = partition_sizes(read_table(spark, table, where="id < 15000", max_parallelism=5))
+    rows = read_table(spark, table, where="id < 15000", max_parallelism=5, even_slices=True)
+    sizes = partition_sizes(rows)
     assert (len(sizes), sum(sizes)) == (5, 15_000)
     assert max(sizes) <= 3_010
 
@@ -133,7 +150,8 @@ def test_statistics_stay_with_a_table_until_it_changes(spark, table, atomic):
     write_table(spark.range(5), table, atomic=atomic)
     measured = table_statistics(spark, table)
     assert measured.n_rows == 5
-    assert measured.size_bytes >= sum(f.stat().st_size for f in files_in(table_folder(spark, table)))
+    files = files_in(table_folder(spark, table))
+    assert measured.size_bytes >= sum(path.stat().st_size for path in files)
     with no_spark_jobs(spark):
         assert table_statistics(spark, table) == measured
         assert count_rows(spark, table) == 5

@@ -59,7 +59,8 @@ def test_a_missing_table_is_reported_in_one_line(spark, table, folder, capsys):
 
 
 def test_wide_decimals_are_exported_in_full(spark, table, folder):
-    write_table(frame(spark, "row_id INT, wide_min STRING, wide_max STRING", (1, WIDE_MIN, "x")), table)
+    schema = "row_id INT, wide_min STRING, wide_max STRING"
+    write_table(frame(spark, schema, (1, WIDE_MIN, "x")), table)
     assert main(["wide-decimals", table, folder]) == 0
     assert only_file(folder) == f"1,{WIDE_MIN},\n"
 
