@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from typing import Any
 
@@ -14,8 +15,10 @@ import stowage
 from stowage.catalog import get_table, split_name
 from stowage.errors import StowageError
 from stowage.formats import FILE_FORMATS
-from stowage.jobs import streams, typed_rows, words
+from stowage.jobs import all_jobs, stories, streams, typed_rows, words
+from stowage.ml.text import area_under_roc
 from stowage.sinks import staging
+from stowage.sinks.merge import OUTCOME
 from stowage.sinks.table import SaveMode
 from stowage.sqltext import quote
 
@@ -129,6 +132,18 @@ def export(spark: SparkSession, args: Namespace) -> None:
     stowage.export_files(_read(spark, args), args.folder, args.format, **options)
 
 
+@_command(
+    *_SOURCE,
+    _TABLE,
+    _argument("--keys", "the columns that identify a row", nargs="+", required=True),
+    _argument("--version", "the columns in which a later row is greater", nargs="+", required=True),
+)
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a source into a table that holds the latest row of each key, and count the changes."""
+    changes = stowage.merge_latest(_read(spark, args), args.table, args.keys, args.version)
+    changes.groupBy(OUTCOME).count().show()
+
+
 @_command(_TABLE)
 def describe(spark: SparkSession, args: Namespace) -> None:
     """Print a table's columns, rules and size."""
@@ -146,7 +161,7 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 @_command(_TABLE)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files in a table's partitions and restore its clustering."""
+    """Merge a table's small files and restore its clustering."""
     stowage.compact_partitions(spark, args.table)
 
 
@@ -203,6 +218,47 @@ def ingest_json(spark: SparkSession, args: Namespace) -> None:
     streams.ingest_json(spark, args.folder, *target, args.staging_folder, args.schema)
 
 
+@_command(
+    _argument("stories", "a table with id, text and score"),
+    _argument("model_folder", "where to save the model"),
+    _argument("output", "a new table for the verdict on each story"),
+)
+def train_classifier(spark: SparkSession, args: Namespace) -> None:
+    """Learn which stories are popular, and print the area under the ROC curve on held-out ones."""
+    given = stowage.read_table(spark, args.stories)
+    stories.train_and_test(given, args.model_folder, args.output, f"{args.output}_test_hits")
+    print(area_under_roc(stowage.read_table(spark, args.output, where="held_out")))
+
+
+@_command(
+    _argument("stories", "a table with id and text"),
+    _argument("model_folder", "a model that train-classifier saved"),
+    _argument("output", "a new table for the verdict on each story"),
+)
+def score_stories(spark: SparkSession, args: Namespace) -> None:
+    """Score stories with a saved model."""
+    given = stowage.read_table(spark, args.stories)
+    stowage.write_table(stories.score_with_model(given, args.model_folder), args.output)
+
+
+def _run_job(spark: SparkSession, args: Namespace) -> None:
+    result = args.job(spark, args.data_dir)
+    if args.output:
+        stowage.export_files(result, args.output, "parquet")
+    else:
+        result.show(truncate=60)
+
+
+def _add_jobs(command: ArgumentParser) -> None:
+    jobs = command.add_subparsers(metavar="job", required=True)
+    for name, job in all_jobs().items():
+        summary = job.__doc__.splitlines()[0].replace("%", "%%")
+        options = jobs.add_parser(name, help=summary, description=job.__doc__)
+        options.set_defaults(run=_run_job, job=job)
+        options.add_argument("data_dir", help="the folder with one <table>.parquet per table")
+        options.add_argument("--output", help="a new folder for the result; else it is shown")
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="stowage", description=stowage.__doc__)
@@ -221,18 +277,32 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for argument, settings in arguments:
             command.add_argument(argument, **settings)
+    _add_jobs(commands.add_parser("run", help="Run one of the jobs over a folder of tables."))
     return parser
 
 
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    """The caller's session if there is one. A new one is tidied up and stopped afterwards."""
+    if active := SparkSession.getActiveSession():
+        yield active
+        return
+    with stowage.get_session("stowage") as spark:
+        try:
+            yield spark
+        finally:
+            stowage.drop_scratch(spark)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Wrong arguments end it before Spark starts."""
     args = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or stowage.get_session(f"stowage {args.run.__name__}")
-    for name, path in args.parquet:
-        spark.read.parquet(path).createOrReplaceTempView(name)
-    try:
-        args.run(spark, args)
-    except StowageError as failure:
-        print(f"stowage: {failure}", file=sys.stderr)
-        return 1
+    with _session() as spark:
+        for name, path in args.parquet:
+            spark.read.parquet(path).createOrReplaceTempView(name)
+        try:
+            args.run(spark, args)
+        except StowageError as failure:
+            print(f"stowage: {failure}", file=sys.stderr)
+            return 1
     return 0

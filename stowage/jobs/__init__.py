@@ -7,3 +7,31 @@ again and side by side. Functions that take table names and folders instead are
 A constant that ends in ``_SQL`` states the result of the job above it in DuckDB's dialect. It
 serves as that job's specification, and the tests hold the job to it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job, under the name ``module.function``."""
+    jobs = {}
+    for found in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{found.name}")
+        for name, member in vars(module).items():
+            if inspect.isfunction(member) and _is_job(member):
+                jobs[f"{found.name}.{name}"] = member
+    return jobs
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    takes_a_folder = list(signature.parameters) == ["spark", "data_dir"]
+    return takes_a_folder and signature.return_annotation is DataFrame

@@ -1,4 +1,4 @@
-"""Loading tables through staged files, in clustered order, and from their own rows."""
+"""Loading tables through staged files, exactly once, in clustered order and from themselves."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stowage.jobs.dataset import source, trip_deliveries
 from stowage.plans.partitioning import PARTITION_ID, TimePartitioning
 from stowage.scratch import scratch_path, scratch_table
+from stowage.sinks.once import append_once
 from stowage.sinks.staging import Staging
 from stowage.sinks.table import replace_rows, write_table
 from stowage.sources.external import read_files
@@ -35,6 +36,18 @@ def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGED_TRIPS_SQL = f"SELECT {', '.join(TRIP_COLUMNS)} FROM bike_trips"
 
 
+def resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load numbered deliveries from a scheduler that may run one again: each is stored once."""
+    deliveries = trip_deliveries(spark, data_dir)
+    table = scratch_table(spark, "trips")
+    for number in (0, 0, 1, 0, 1):
+        append_once(deliveries[number], table, "monthly_load", number)
+    return read_table(spark, table, columns=TRIP_COLUMNS)
+
+
+RESENT_TRIPS_SQL = STAGED_TRIPS_SQL
+
+
 def images_with_kept_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the images from a stage that stays as a record of the load, and read both copies."""
     images = source(spark, data_dir, "images")

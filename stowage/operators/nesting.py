@@ -37,10 +37,10 @@ def nest(
     else:
         oversized = snapshot(oversized)
         ordinary = rows.join(oversized, "key", "left_anti").withColumn(PART_NO, first_part)
-        crowded = rows.join(oversized, "key", "left_semi").dropna(subset="record")
+        crowded = rows.join(oversized, "key", "left_semi").where(F.isnotnull("record"))
         parts = ordinary.unionByName(_cut_into_parts(crowded, max_length))
-    lists = parts.groupBy("key", PART_NO).agg(F.sort_array(F.collect_list("record")).alias("list"))
-    return lists.select("key.*", PART_NO, F.col("list").alias(record))
+    groups = parts.groupBy(*(F.col("key")[name].alias(name) for name in keys), PART_NO)
+    return groups.agg(F.sort_array(F.collect_list("record")).alias(record))
 
 
 def _cut_into_parts(rows: DataFrame, max_length: int) -> DataFrame:

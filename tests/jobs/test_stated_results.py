@@ -1,20 +1,17 @@
 """Every job that has its result stated in SQL returns exactly that."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from stowage import jobs
+from stowage.jobs import all_jobs
 from tests.support import assert_matches_sql
 
 
 def stated_results():
-    for found in pkgutil.iter_modules(jobs.__path__):
-        members = vars(importlib.import_module(f"{jobs.__name__}.{found.name}"))
-        for name, job in members.items():
-            if callable(job) and (sql := members.get(f"{name.upper()}_SQL")):
-                yield pytest.param(job, sql, id=name)
+    for name, job in all_jobs().items():
+        if sql := getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None):
+            yield pytest.param(job, sql, id=name)
 
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_results()))

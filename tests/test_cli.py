@@ -12,6 +12,7 @@ from stowage import create_materialized_view, read_table, write_table
 from stowage.catalog import get_table
 from stowage.cli import DEFAULT_WORD_COUNT_OUTPUT, main
 from stowage.functions.decimals import WIDE_MIN
+from stowage.jobs import all_jobs
 from tests.support import assert_rows, files_in, frame
 
 
@@ -99,3 +100,34 @@ def test_a_materialized_view_is_refreshed_by_name(spark, words):
     assert main(["copy", words, words, "--mode", "append"]) == 0
     assert main(["refresh", f"{words}_size"]) == 0
     assert_rows(read_table(spark, f"{words}_size"), [(8,)])
+
+
+def test_a_merge_reports_its_changes(spark, table, capsys):
+    write_table(spark.sql("SELECT id, 0 AS version FROM range(2)"), table)
+    newer = "SELECT id + 1 AS id, 1 AS version FROM range(3)"
+    assert main(["merge", newer, table, "--keys", "id", "--version", "version"]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|updated|1|" in printed
+    assert "|inserted|2|" in printed
+
+
+def test_a_model_is_trained_by_one_command_and_used_by_another(spark, table, folder, capsys):
+    rows = "SELECT id, IF(id % 2 = 0, 'good', 'dull') AS text, IF(id % 2 = 0, 11, 10) AS score"
+    write_table(spark.sql(f"{rows} FROM range(200)"), table)
+    assert main(["train-classifier", table, folder, f"{table}_tested"]) == 0
+    assert capsys.readouterr().out == "1.0\n"
+    assert main(["score-stories", table, folder, f"{table}_scored"]) == 0
+    predictions = read_table(spark, f"{table}_scored", columns=["id", "prediction"])
+    assert_rows(predictions, [(number, 1 - number % 2) for number in range(200)])
+
+
+def test_every_job_is_listed_with_what_it_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--help"])
+    listed = " ".join(capsys.readouterr().out.split())
+    assert all(f"{name} {job.__doc__.split()[0]}" in listed for name, job in all_jobs().items())
+
+
+def test_a_job_is_run_by_name(spark, test_data, folder):
+    assert main(["run", "words.top_words", str(test_data / "sf0.001"), "--output", folder]) == 0
+    assert spark.read.parquet(folder).count() == 20
