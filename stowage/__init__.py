@@ -15,7 +15,6 @@ from stowage.sinks.partitions import (
     overwrite_partitions,
     set_expiration,
     set_filter_required,
-    write_partition,
 )
 from stowage.sinks.shards import write_shards
 from stowage.sinks.staging import Staging
@@ -68,7 +67,6 @@ __all__ = [
     "table_statistics",
     "write_direct",
     "write_dummies",
-    "write_partition",
     "write_shards",
     "write_table",
 ]

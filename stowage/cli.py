@@ -19,7 +19,7 @@ from stowage.jobs import all_jobs, stories, streams, typed_rows, words
 from stowage.ml.text import area_under_roc
 from stowage.sinks import staging
 from stowage.sinks.merge import OUTCOME
-from stowage.sinks.table import SaveMode
+from stowage.sinks.options import SaveMode
 from stowage.sqltext import quote
 
 DEFAULT_WORD_COUNT_OUTPUT = "wordcount_dataset.wordcount_output"
@@ -94,6 +94,7 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _argument("--partition-unit", "HOUR, DAY, MONTH or YEAR; without a field, of the load time"),
     _argument("--partition-expiration-ms", "how long a partition lives", type=int),
     _flag("--require-partition-filter", "refuse reads that name no partition or period"),
+    _argument("--partition", "the id of the one partition to write"),
     _argument("--cluster-by", "the columns to sort the rows by", nargs="+"),
     _argument("--required", "the fields that may not be null", nargs="*"),
     _argument("--stage-as", "load by way of staged files", choices=staging.FORMATS),
@@ -109,6 +110,7 @@ def copy(spark: SparkSession, args: Namespace) -> None:
         args.table,
         args.mode or SaveMode.ERROR_IF_EXISTS,
         partitioning=_partitioning(args),
+        partition=args.partition,
         cluster_by=args.cluster_by,
         required=args.required,
         staging=args.stage_as and stowage.Staging(format=args.stage_as),

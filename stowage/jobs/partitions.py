@@ -22,7 +22,7 @@ from stowage.plans.partitioning import (
     TimePartitioning,
 )
 from stowage.scratch import scratch_table
-from stowage.sinks.partitions import expire_partitions, write_partition
+from stowage.sinks.partitions import expire_partitions
 from stowage.sinks.table import write_table
 from stowage.sources.statistics import count_rows, list_partitions
 from stowage.sources.tables import read_table
@@ -139,7 +139,7 @@ def corrected_days(spark: SparkSession, data_dir: str) -> DataFrame:
         ("20200702", "false", "overwrite"),
         ("20200703", "subscriber_type = 'Customer'", "append"),
     ):
-        write_partition(read_table(spark, table, partition=day, where=kept), table, day, mode)
+        write_table(read_table(spark, table, partition=day, where=kept), table, mode, partition=day)
     columns = ["trip_id", "start_date", "duration_sec", "subscriber_type"]
     return read_table(spark, table, columns=columns)
 

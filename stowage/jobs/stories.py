@@ -33,6 +33,20 @@ def bucket_stories(stories: DataFrame) -> DataFrame:
     return assign_buckets(with_label(stories).select("id", "text", "label"), "id")
 
 
+def publish_split(stories: DataFrame, table: str) -> None:
+    """Store the stories with their buckets, behind views ``<table>_training`` and ``<table>_test``.
+
+    The texts are read and written once for both sets.
+    """
+    write_table(bucket_stories(stories), table)
+    views = {
+        "training": f"SELECT id, text, label FROM {table} WHERE NOT held_out",
+        "test": f"SELECT id, text FROM {table} WHERE held_out",
+    }
+    for suffix, sql in views.items():
+        create_view(stories.sparkSession, f"{table}_{suffix}", sql)
+
+
 def train_and_save(stories: DataFrame, model_folder: str) -> None:
     """Fit a model on all the stories and save it, with its preparation of the text."""
     with kept(term_vectors(with_label(stories).select("text", "label"))) as vectors:
@@ -72,12 +86,12 @@ UNION ALL SELECT 'text', count(text), NULL, NULL, min(text), max(text) FROM stor
 
 
 def training_and_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a training set with labels and a test set without, and say where each story went."""
-    bucketed = bucket_stories(source(spark, data_dir, "stories"))
-    training, test = split_holdout(bucketed)
-    write_table(training, scratch_table(spark, "training_stories"))
-    write_table(test, scratch_table(spark, "test_stories"))
-    return with_bucket_sizes(bucketed).select("id", "label", "bucket", "held_out", "bucket_rows")
+    """Publish a training set with labels and a test set without, and say where each story went."""
+    table = scratch_table(spark, "split_stories")
+    publish_split(source(spark, data_dir, "stories"), table)
+    sized = with_bucket_sizes(read_table(spark, table))
+    small = (F.col(name).cast("int") for name in ("label", "bucket"))
+    return sized.select("id", *small, "held_out", "bucket_rows")
 
 
 def classified_stories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,8 @@ def fit_classifier(
         regParam=penalty,
         maxIter=max_iterations,
         standardization=False,
+        # Each task's gradient has an entry per bucket, so few of them may meet in one place.
+        aggregationDepth=4,
     )
     return PipelineModel([*_preparation(text), _without_summary(spark, regression.fit(vectors))])
 

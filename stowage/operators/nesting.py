@@ -30,12 +30,11 @@ def nest(
     """
     rows = df.select(F.struct(*map(column, keys)).alias("key"), column(record).alias("record"))
     sizes = rows.groupBy("key").agg(F.count("record").alias("size"))
-    oversized = sizes.where(F.col("size") > max_length).select("key")
+    oversized = snapshot(sizes.where(F.col("size") > max_length).select("key"))
     first_part = F.lit(0).cast("long")
     if oversized.isEmpty():
         parts = rows.withColumn(PART_NO, first_part)
     else:
-        oversized = snapshot(oversized)
         ordinary = rows.join(oversized, "key", "left_anti").withColumn(PART_NO, first_part)
         crowded = rows.join(oversized, "key", "left_semi").where(F.isnotnull("record"))
         parts = ordinary.unionByName(_cut_into_parts(crowded, max_length))

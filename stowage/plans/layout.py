@@ -1,4 +1,4 @@
-"""From conformed rows to the rows of a table's files: checked, assigned and arranged."""
+"""From a caller's rows to the rows of a table's files: aligned, checked, assigned and arranged."""
 
 from __future__ import annotations
 
@@ -6,34 +6,73 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from stowage.errors import reject
 from stowage.functions.times import clock
+from stowage.operators.conform import conform
 from stowage.operators.logical_types import enforce_types
 from stowage.operators.ordering import sort_rows
 from stowage.operators.required import enforce_required
-from stowage.plans.definition import TableDefinition
-from stowage.plans.partitioning import PARTITION_ID, PARTITION_TIME, TimePartitioning
+from stowage.plans.definition import LOAD_ID, TableDefinition
+from stowage.plans.evolution import field_shapes
+from stowage.plans.partitioning import (
+    PARTITION_DATE,
+    PARTITION_ID,
+    PARTITION_TIME,
+    TimePartitioning,
+)
 from stowage.sqltext import column
 
 
-def partition_ids(df: DataFrame, scheme: TimePartitioning, now: datetime | None) -> Column:
+def as_load(df: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Rows in table types, without the bookkeeping of any table that they were read from."""
+    load = conform(df.drop(PARTITION_ID, PARTITION_DATE, LOAD_ID))
+    return load.withColumn(LOAD_ID, F.lit(load_id)) if load_id else load
+
+
+def align(load: DataFrame, stored: StructType) -> DataFrame:
+    """Order fields by name as a table does, at any depth. Missing ones are null or empty."""
+    fields = [field for field in stored if field.name != PARTITION_ID]
+    target = StructType(fields + [field for field in load.schema if field.name == PARTITION_TIME])
+    if load.schema.simpleString() == target.simpleString():
+        return load
+    is_complete = field_shapes(load.schema).keys() == field_shapes(target).keys()
+    return load.to(target) if is_complete else conform(load.to(target))
+
+
+def _partition_ids(load: DataFrame, scheme: TimePartitioning, now: datetime | None) -> Column:
     """The partition to which each row belongs.
 
     Under ingestion time that is the partition of ``now``, except for rows that were read from
     such a table and still show when they were first loaded.
     """
     if scheme.field:
-        return scheme.id_of(column(scheme.field), df.schema[scheme.field].dataType)
+        return scheme.id_of(column(scheme.field), load.schema[scheme.field].dataType)
     current = F.lit(scheme.id_at(clock(now)))
-    if PARTITION_TIME not in df.columns:
+    if PARTITION_TIME not in load.columns:
         return current
-    first_loaded = scheme.id_of(column(PARTITION_TIME), df.schema[PARTITION_TIME].dataType)
+    first_loaded = scheme.id_of(column(PARTITION_TIME), load.schema[PARTITION_TIME].dataType)
     return F.coalesce(first_loaded, current)
 
 
-def enforce_rules(df: DataFrame, definition: TableDefinition) -> DataFrame:
-    """The same rows, made to fail the write if one of them breaks a rule of the table."""
-    return enforce_types(enforce_required(df, definition.required), definition.logical_types)
+def _only_partition(load: DataFrame, scheme: TimePartitioning, partition_id: str) -> Column:
+    belongs = _partition_ids(load, scheme, scheme.start_of(partition_id)) == partition_id
+    refusal = reject(f"a row lies outside the partition {partition_id}")
+    return F.when(belongs, partition_id).otherwise(refusal)
+
+
+def stored_form(
+    load: DataFrame, definition: TableDefinition, now: datetime | None, partition: str | None = None
+) -> DataFrame:
+    """Rows with their partition, made to fail the write if one of them breaks a rule."""
+    scheme = definition.partitioning
+    if partition is not None:
+        load = load.withColumn(PARTITION_ID, _only_partition(load, scheme, partition))
+    elif scheme:
+        load = load.withColumn(PARTITION_ID, _partition_ids(load, scheme, now))
+    checked = enforce_required(load.drop(PARTITION_TIME), definition.required)
+    return enforce_types(checked, definition.logical_types)
 
 
 def rearrange(df: DataFrame, definition: TableDefinition) -> DataFrame:
@@ -49,8 +88,8 @@ def rearrange(df: DataFrame, definition: TableDefinition) -> DataFrame:
     return df.hint("rebalance", *partition)
 
 
-def arrange(df: DataFrame, definition: TableDefinition, one_partition: bool = False) -> DataFrame:
+def arrange(df: DataFrame, definition: TableDefinition, partition: str | None = None) -> DataFrame:
     """:func:`rearrange` a load, unless its rows need no order and all go to the same partition."""
     scheme = definition.partitioning
-    scatters = scheme is not None and scheme.field is not None and not one_partition
+    scatters = scheme is not None and scheme.field is not None and partition is None
     return rearrange(df, definition) if scatters or definition.cluster_by else df

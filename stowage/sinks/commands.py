@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stowage.catalog import DESCRIPTION_PROPERTY, write_stamp
 from stowage.errors import reporting_rejections
@@ -75,3 +76,21 @@ def insert(rows: DataFrame, name: str) -> None:
 def insert_over_partitions(rows: DataFrame, name: str) -> None:
     """Replace the partitions in which ``rows`` lie, once every task has succeeded."""
     _insert(rows, "OVERWRITE", name, {"partitionOverwriteMode": "dynamic"})
+
+
+def insert_over_partition(rows: DataFrame, name: str, partition_id: str) -> None:
+    """Replace the one partition in which all ``rows`` lie, or empty it if there are none.
+
+    Naming the partition in the statement would empty it before the rows are computed.
+    """
+    written = Observation()
+    insert_over_partitions(rows.observe(written, F.count("*").alias("rows")), name)
+    if not written.get["rows"]:
+        drop_partitions(rows.sparkSession, name, [partition_id])
+
+
+def drop_partitions(spark: SparkSession, name: str, ids: Sequence[str]) -> None:
+    """Take partitions out of a table. The catalog disposes of their rows."""
+    if ids:
+        specs = ", ".join(f"PARTITION ({PARTITION_ID} = {literal(found)})" for found in ids)
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")

@@ -5,13 +5,18 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stowage.catalog import find_table, get_table
+from stowage.catalog import Table, find_table, get_table
 from stowage.errors import RowCountMismatchError, SchemaMismatchError
 from stowage.operators.conform import stored_schema
 from stowage.plans.definition import own_fields
 from stowage.plans.evolution import field_shapes
-from stowage.sinks.table import SaveMode, write_table
+from stowage.plans.partitioning import PARTITION_ID
+from stowage.sinks.locks import sole_writer
+from stowage.sinks.options import SaveMode
+from stowage.sinks.table import write_table
 
 
 def write_direct(df: DataFrame, name: str, mode: str = "append", **options: Any) -> int:
@@ -19,23 +24,29 @@ def write_direct(df: DataFrame, name: str, mode: str = "append", **options: Any)
 
     An existing table must have exactly the load's fields, in the same order and with the same
     table types. The rows sent are counted as they pass and compared with the row counts in the
-    table's file footers, so nobody else may write to the table meanwhile.
+    table's file footers. The options are those of ``write_table``, without staging.
     """
-    spark = df.sparkSession
-    table = find_table(spark, name)
-    if table and mode in (SaveMode.APPEND, SaveMode.OVERWRITE):
-        sent_schema = stored_schema(own_fields(df.schema))
-        if list(field_shapes(sent_schema).items()) != list(field_shapes(table.schema).items()):
-            raise SchemaMismatchError(
-                f"{name} is {table.schema.simpleString()}, the load {sent_schema.simpleString()}"
-            )
-    kept = table.writable().stored_rows.count() if table and mode == SaveMode.APPEND else 0
-
-    observation = Observation()
-    if not write_table(df, name, mode, staging=None, observation=observation, **options):
-        return 0
-    sent = observation.get["rows"]
-    stored = get_table(spark, name).stored_rows.count() - kept
-    if sent != stored:
-        raise RowCountMismatchError(f"{sent} rows were sent to {name}, but it gained {stored}")
+    spark, partition, observation = df.sparkSession, options.get("partition"), Observation()
+    with sole_writer(spark, name):
+        table = find_table(spark, name)
+        if table and mode in (SaveMode.APPEND, SaveMode.OVERWRITE):
+            _check_equal(stored_schema(own_fields(df.schema)), table.writable())
+        kept = _count(table, partition) if table and mode == SaveMode.APPEND else 0
+        if not write_table(df, name, mode, staging=None, observation=observation, **options):
+            return 0
+        sent, gained = observation.get["rows"], _count(get_table(spark, name), partition) - kept
+    if sent != gained:
+        raise RowCountMismatchError(f"{sent} rows were sent to {name}, but it gained {gained}")
     return sent
+
+
+def _check_equal(load: StructType, table: Table) -> None:
+    if list(field_shapes(load).items()) != list(field_shapes(table.schema).items()):
+        raise SchemaMismatchError(
+            f"{table.name} is {table.schema.simpleString()}, the load {load.simpleString()}"
+        )
+
+
+def _count(table: Table, partition: str | None) -> int:
+    rows = table.stored_rows
+    return (rows if partition is None else rows.where(F.col(PARTITION_ID) == partition)).count()

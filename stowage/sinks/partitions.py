@@ -2,50 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from stowage.catalog import Table
-from stowage.errors import reject
 from stowage.plans.layout import arrange, rearrange
 from stowage.plans.partitioning import PARTITION_ID, Period
 from stowage.sinks import commands
 from stowage.sinks.locks import table_to_change
-from stowage.sinks.table import SaveMode, fit_to_table, replace_stored_rows
-from stowage.sqltext import literal
-
-
-def write_partition(df: DataFrame, name: str, partition_id: str, mode: str = "append") -> None:
-    """Append to or overwrite one partition. Overwriting it with no rows empties it.
-
-    A row that belongs to another partition fails the write, and nothing changes.
-    """
-    if mode not in (SaveMode.APPEND, SaveMode.OVERWRITE):
-        raise ValueError(f"a partition is written in append or overwrite mode, not {mode!r}")
-    checked_id = F.when(F.col(PARTITION_ID) == partition_id, partition_id).otherwise(
-        reject(f"a row lies outside the partition {partition_id}")
-    )
-    with table_to_change(df.sparkSession, name) as table:
-        start = table.partitioning().start_of(partition_id)
-        rows = fit_to_table(df, table, now=start).withColumn(PARTITION_ID, checked_id)
-        rows = arrange(rows, table.definition, one_partition=True)
-        if mode == SaveMode.APPEND:
-            commands.insert(rows, table.storage)
-        else:
-            _overwrite_one(rows, table, partition_id)
-
-
-def _overwrite_one(rows: DataFrame, table: Table, partition_id: str) -> None:
-    """Naming the partition in ``INSERT OVERWRITE`` would empty it before the rows are computed."""
-    written = Observation()
-    commands.insert_over_partitions(rows.observe(written, F.count("*").alias("n")), table.storage)
-    if not written.get["n"]:
-        _drop_partitions(table, [partition_id])
+from stowage.sinks.table import fit_to_table, replace_stored_rows
 
 
 def overwrite_partitions(df: DataFrame, name: str, now: datetime | None = None) -> None:
@@ -91,7 +58,7 @@ def expire_partitions(spark: SparkSession, name: str, now: datetime | None = Non
         listed = spark.sql(f"SHOW PARTITIONS {table.storage}").collect()
         ids = (row.partition.removeprefix(f"{PARTITION_ID}=") for row in listed)
         expired = sorted(found for found in ids if found.isdigit() and found <= last)
-        _drop_partitions(table, expired)
+        commands.drop_partitions(spark, table.storage, expired)
         return expired
 
 
@@ -99,9 +66,3 @@ def _change_rules(spark: SparkSession, name: str, **rules: Any) -> None:
     with table_to_change(spark, name) as table:
         scheme = replace(table.partitioning(), **rules)
         table.set_properties(replace(table.definition, partitioning=scheme).to_properties())
-
-
-def _drop_partitions(table: Table, ids: Sequence[str]) -> None:
-    if ids:
-        specs = ", ".join(f"PARTITION ({PARTITION_ID} = {literal(found)})" for found in ids)
-        table.spark.sql(f"ALTER TABLE {table.storage} DROP IF EXISTS {specs}")

@@ -2,93 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import datetime
-from enum import StrEnum
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stowage.catalog import Table, find_table, get_table
-from stowage.errors import DefinitionError, TableExistsError, TableNotFoundError
-from stowage.operators.conform import conform, stored_schema
-from stowage.operators.logical_types import marked_types
-from stowage.operators.required import declared_required
+from stowage.errors import TableExistsError, TableNotFoundError
 from stowage.plans import layout
-from stowage.plans.definition import LOAD_ID, TableDefinition, own_fields
-from stowage.plans.evolution import Evolution, field_shapes, plan_evolution
-from stowage.plans.partitioning import (
-    PARTITION_DATE,
-    PARTITION_ID,
-    PARTITION_TIME,
-    TimePartitioning,
-)
+from stowage.plans.definition import LOAD_ID, TableDefinition
+from stowage.plans.evolution import Evolution
 from stowage.sinks import commands
 from stowage.sinks.locks import sole_writer, table_to_change
-from stowage.sinks.staging import Staging, staged
+from stowage.sinks.options import SaveMode, WriteOptions
+from stowage.sinks.staging import staged
 from stowage.sinks.versions import new_version, point_view
 from stowage.sqltext import assignments, column_definition, literal, quote
 
-# Much smaller files than with Spark's default, snappy, for hardly more time.
-DEFAULT_COMPRESSION = "zstd"
-
-
-class SaveMode(StrEnum):
-    """What a write does if the table exists."""
-
-    APPEND = "append"
-    OVERWRITE = "overwrite"
-    ERROR_IF_EXISTS = "errorifexists"
-    IGNORE = "ignore"
-
-
-@dataclass(frozen=True, kw_only=True)
-class WriteOptions:
-    """The keyword arguments of :func:`write_table`.
-
-    These define a new table. An overwrite keeps partitioning, clustering and compression unless
-    they are given anew, and an append may only restate the first two.
-
-    :param partitioning: how to cut the table by time.
-    :param cluster_by: top-level columns by which rows are sorted across and within files.
-    :param required: paths of fields that may not be null. By default, those that the
-        DataFrame's schema declares not nullable.
-    :param compression: the Parquet codec, by default ``zstd``.
-    :param atomic: put a view in front of the table, so that overwrites switch readers over in a
-        single step and move no files.
-
-    These govern one write.
-
-    :param create: whether a missing table may be created.
-    :param allow_field_addition: let an append bring new columns. Older rows read null in them.
-    :param allow_field_relaxation: let an append lift the requirement from fields that it does
-        not itself declare required.
-    :param staging: load by way of staged files.
-    :param properties: table properties to record before the rows show. The property ``comment``
-        is the table's description.
-    :param now: the load time for a table that is partitioned by ingestion time.
-    :param load_id: a name for this load, stored with each row in a hidden column.
-    :param observation: receives the number of rows sent to the table as ``rows``.
-    """
-
-    partitioning: TimePartitioning | None = None
-    cluster_by: Sequence[str] | None = None
-    required: Sequence[str] | None = None
-    compression: str | None = None
-    atomic: bool = False
-
-    create: bool = True
-    allow_field_addition: bool = False
-    allow_field_relaxation: bool = False
-    staging: Staging | None = None
-    properties: Mapping[str, str] = field(default_factory=dict)
-    now: datetime | None = None
-    load_id: str | None = None
-    observation: Observation | None = None
-
 
 def write_table(df: DataFrame, name: str, mode: str = "errorifexists", **options: Any) -> bool:
     """Write ``df`` to a table in the table's types. Returns False if the write was ignored.
@@ -109,10 +41,10 @@ def write_table(df: DataFrame, name: str, mode: str = "errorifexists", **options
             raise TableExistsError(f"table {name} exists already")
         if table and mode is SaveMode.IGNORE:
             return False
-        if table and mode is SaveMode.APPEND:
-            _append(df, table, settings)
+        if table and (mode is SaveMode.APPEND or settings.partition is not None):
+            _load_into(df, table, mode, settings)
         else:
-            _create(df, name, table and table.writable(), settings)
+            _create(df, name, table, settings)
         return True
 
 
@@ -142,34 +74,14 @@ def replace_stored_rows(rows: DataFrame, table: Table) -> None:
 
 def fit_to_table(df: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
     """The rows of ``df`` as the table, unchanged, would store them. Raises if it cannot."""
-    load = _conformed(df)
-    plan_evolution(table.schema, table.definition, own_fields(load.schema))
-    return _stored_form(_aligned(load, table), table.definition, now)
-
-
-def _conformed(df: DataFrame, load_id: str | None = None) -> DataFrame:
-    load = conform(df.drop(PARTITION_ID, PARTITION_DATE, LOAD_ID))
-    return load.withColumn(LOAD_ID, F.lit(load_id)) if load_id else load
-
-
-def _aligned(load: DataFrame, table: Table) -> DataFrame:
-    """Order fields by name as the table does, at any depth. Missing ones are null or empty."""
-    fields = [column for column in table.stored_rows.schema if column.name != PARTITION_ID]
-    target = StructType(fields + [c for c in load.schema if c.name == PARTITION_TIME])
-    if load.schema.simpleString() == target.simpleString():
-        return load
-    is_complete = field_shapes(load.schema).keys() == field_shapes(target).keys()
-    return load.to(target) if is_complete else conform(load.to(target))
-
-
-def _stored_form(load: DataFrame, definition: TableDefinition, now: datetime | None) -> DataFrame:
-    if scheme := definition.partitioning:
-        load = load.withColumn(PARTITION_ID, layout.partition_ids(load, scheme, now))
-    return layout.enforce_rules(load.drop(PARTITION_TIME), definition)
+    WriteOptions().evolution_for(df.schema, table)
+    load = layout.align(layout.as_load(df), table.stored_rows.schema)
+    return layout.stored_form(load, table.definition, now)
 
 
 def _outgoing(load: DataFrame, definition: TableDefinition, settings: WriteOptions) -> DataFrame:
-    rows = layout.arrange(_stored_form(load, definition, settings.now), definition)
+    rows = layout.stored_form(load, definition, settings.now, settings.partition)
+    rows = layout.arrange(rows, definition, settings.partition)
     if settings.observation is None:
         return rows
     # Counted after the shuffle, where neither range sampling nor a retried map task adds to it.
@@ -177,54 +89,24 @@ def _outgoing(load: DataFrame, definition: TableDefinition, settings: WriteOptio
 
 
 def _create(df: DataFrame, name: str, old: Table | None, settings: WriteOptions) -> None:
-    load = _conformed(df, settings.load_id)
-    before = old.definition if old else TableDefinition()
-    declared = declared_required(own_fields(df.schema))
-    definition = TableDefinition(
-        partitioning=settings.partitioning or before.partitioning,
-        cluster_by=before.cluster_by if settings.cluster_by is None else tuple(settings.cluster_by),
-        required=declared if settings.required is None else tuple(settings.required),
-        logical_types=marked_types(load.schema),
-        compression=settings.compression or before.compression or DEFAULT_COMPRESSION,
-    )
-    definition.check(own_fields(load.schema))
+    definition = settings.definition_for(df.schema, old)
     properties = {**(old.properties if old else {}), **settings.properties}
     with (
-        staged(load, settings.staging) as rows,
+        staged(layout.as_load(df, settings.load_id), settings.staging) as load,
         new_version(df.sparkSession, name, old, settings.atomic) as version,
     ):
-        commands.create_from(_outgoing(rows, definition, settings), version, definition, properties)
-
-
-def plan_append(schema: StructType, table: Table, settings: WriteOptions) -> Evolution:
-    """How a table must change to take rows of this schema. Raises if it may not take them."""
-    _check_same_layout(table.writable(), settings)
-    load_requires = settings.required
-    if load_requires is None and settings.allow_field_relaxation:
-        load_requires = declared_required(schema)
-    return plan_evolution(
-        table.schema,
-        table.definition,
-        stored_schema(own_fields(schema)),
-        load_requires=load_requires,
-        allow_addition=settings.allow_field_addition,
-        allow_relaxation=settings.allow_field_relaxation,
-    )
-
-
-def _append(df: DataFrame, table: Table, settings: WriteOptions) -> None:
-    evolution = plan_append(df.schema, table, settings)
-    with staged(_conformed(df, settings.load_id), settings.staging) as rows:
-        table = _evolve(table, evolution, settings)
-        commands.insert(_outgoing(_aligned(rows, table), table.definition, settings), table.storage)
+        commands.create_from(_outgoing(load, definition, settings), version, definition, properties)
 
 
-def _check_same_layout(table: Table, settings: WriteOptions) -> None:
-    stored, given = table.definition.partitioning, settings.partitioning
-    if given and (stored is None or (stored.field, stored.unit) != (given.field, given.unit)):
-        raise DefinitionError(f"an append cannot change the partitioning of {table.name}")
-    if settings.cluster_by and tuple(settings.cluster_by) != table.definition.cluster_by:
-        raise DefinitionError(f"an append cannot change the clustering of {table.name}")
+def _load_into(df: DataFrame, table: Table, mode: SaveMode, settings: WriteOptions) -> None:
+    evolution = settings.evolution_for(df.schema, table)
+    with staged(layout.as_load(df, settings.load_id), settings.staging) as load:
+        table = _evolve(table, evolution, settings)
+        rows = _outgoing(layout.align(load, table.stored_rows.schema), table.definition, settings)
+        if mode is SaveMode.APPEND:
+            commands.insert(rows, table.storage)
+        else:
+            commands.insert_over_partition(rows, table.storage, settings.partition)
 
 
 def _evolve(table: Table, evolution: Evolution, settings: WriteOptions) -> Table:

@@ -25,13 +25,12 @@ def replay_files(
     if batches < 1:
         raise ValueError("a stream has at least one batch")
     stored = spark.read.parquet(path)
-    if len(stored.inputFiles()) < max(batches, 2):
-        wanted = stored.select(*columns)
+    wanted, files = stored.select(*columns), len(stored.inputFiles())
+    if files < max(batches, 2):
         path = _copy_in_pieces(wanted, batches)
-        stored = spark.read.schema(wanted.schema).parquet(path)
-    files_per_batch = _files_per_batch(len(stored.inputFiles()), batches)
-    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(*columns)
+        files = len(spark.read.schema(wanted.schema).parquet(path).inputFiles())
+    reader = spark.readStream.option("maxFilesPerTrigger", _files_per_batch(files, batches))
+    return reader.schema(wanted.schema).parquet(path).select(*columns)
 
 
 def _copy_in_pieces(df: DataFrame, batches: int) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stowage.catalog import find_table, get_table
-from stowage.operators.conform import stored_schema
 from stowage.sinks.once import append_once
-from stowage.sinks.table import WriteOptions, plan_append, write_table
+from stowage.sinks.options import WriteOptions
+from stowage.sinks.table import write_table
 
 
 def _append_batch(batch: DataFrame, batch_id: int, name: str, options: dict[str, Any]) -> None:
@@ -34,10 +34,10 @@ def _refuse_early(stream: DataFrame, name: str, output_mode: str, settings: Writ
     if settings.staging and settings.staging.keep:
         raise ValueError("a kept stage holds one load and cannot serve a stream")
     table = (find_table if settings.create else get_table)(stream.sparkSession, name)
-    if table and output_mode == "append":
-        plan_append(stream.schema, table, settings)
+    if table and (output_mode == "append" or settings.partition is not None):
+        settings.evolution_for(stream.schema, table)
     else:
-        stored_schema(stream.schema)
+        settings.definition_for(stream.schema, table)
 
 
 def stream_to_table(

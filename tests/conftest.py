@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.master": "local[*, 2]",
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     # Far from UTC, with daylight saving and an odd offset, to expose any reliance on the zone.
     "spark.sql.session.timeZone": "Australia/Adelaide",
 }

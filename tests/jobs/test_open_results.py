@@ -89,6 +89,14 @@ def test_every_story_gets_its_label_and_one_bucket(spark, data_dir):
     assert_rows(result, rows)
 
 
+def test_the_published_sets_share_out_the_stories_and_only_one_has_labels(spark, test_data, table):
+    given = source(spark, str(test_data / "sf0.001"), "stories")
+    stories.publish_split(given, table)
+    training, test = (read_table(spark, f"{table}_{name}") for name in ("training", "test"))
+    assert (training.columns, test.columns) == (["id", "text", "label"], ["id", "text"])
+    assert_rows(training.drop("label").union(test), rows_of(given.select("id", "text")))
+
+
 def test_term_vectors_count_every_word(spark, data_dir):
     result = stories.stored_term_vectors(spark, str(data_dir))
     texts = sql_rows("SELECT id, coalesce(text, '') FROM stories", data_dir)

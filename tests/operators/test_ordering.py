@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from stowage.operators.nesting import nest
 from stowage.operators.ordering import number_rows, sort_rows, top_k, top_k_per_group
-from tests.support import UNMERGED, assert_rows, flaky, partition_sizes, plan_of, rows_of, settings
+from tests.support import (
+    UNMERGED,
+    assert_rows,
+    flaky,
+    lose_shuffle_output,
+    partition_sizes,
+    plan_of,
+    rows_of,
+    settings,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -45,6 +54,15 @@ def test_exact_copies_are_spread_over_the_tasks(spark):
     assert max(partition_sizes(sort_rows(copies, ["key"]))) < 12_000
 
 
+def test_rows_go_to_the_same_tasks_when_lost_shuffle_output_is_computed_again(spark):
+    copies = spark.range(0, 800, numPartitions=16).withColumn("key", F.lit(1))
+    tasks = sort_rows(copies, ["key"]).rdd.glom()
+    first = [sorted(rows) for rows in tasks.collect()]
+    lose_shuffle_output(spark)
+    assert [sorted(rows) for rows in tasks.collect()] == first
+    assert sum(map(bool, first)) > 4
+
+
 @pytest.mark.parametrize("lose_tasks", [False, True])
 def test_places_have_no_gaps_and_need_no_single_task(rows, pairs, lose_tasks):
     numbered = number_rows(flaky(rows) if lose_tasks else rows, ["key", "value"])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowage import (
+    Staging,
     TimePartitioning,
     append_once,
     compact_partitions,
@@ -21,7 +22,7 @@ from stowage import (
     set_expiration,
     set_filter_required,
     table_statistics,
-    write_partition,
+    write_direct,
     write_table,
 )
 from stowage.errors import DefinitionError, PartitionFilterRequiredError, RejectedRowError
@@ -134,10 +135,10 @@ def test_an_unpartitioned_table_has_no_partition_to_read(spark, table):
 def test_one_partition_is_overwritten_appended_to_and_emptied(spark, days):
     untouched = [f for f in files_in(table_folder(spark, days)) if "20200701" not in f.parent.name]
     baz = frame(spark, SCHEMA, (JULY_1, "baz"))
-    write_partition(baz, days, "20200701", "overwrite")
-    write_partition(baz, days, "20200701", "append")
+    write_table(baz, days, "overwrite", partition="20200701")
+    write_table(baz, days, "append", partition="20200701")
     assert_rows(read_table(spark, days), [(JULY_1, "baz")] * 2 + ROWS[1:])
-    write_partition(baz.where("text = 'none'"), days, "20200701", "overwrite")
+    write_table(baz.where("text = 'none'"), days, "overwrite", partition="20200701")
     assert_rows(read_table(spark, days), ROWS[1:])
     assert files_in(table_folder(spark, days)) == untouched
 
@@ -146,7 +147,7 @@ def test_one_partition_is_overwritten_appended_to_and_emptied(spark, days):
 def test_a_row_outside_the_addressed_partition_refuses_the_load(spark, days, stray):
     rows = frame(spark, SCHEMA, (JULY_1, "inside"), (stray, "outside"))
     with pytest.raises(RejectedRowError, match="outside the partition"):
-        write_partition(rows, days, "20200701", "overwrite")
+        write_table(rows, days, "overwrite", partition="20200701")
     assert_rows(read_table(spark, days), ROWS)
 
 
@@ -156,12 +157,20 @@ def test_an_id_must_fit_the_unit(wrong):
         TimePartitioning("day").start_of(wrong)
 
 
-def test_a_wrong_id_or_mode_is_refused_before_rows_move(spark, days):
-    with no_spark_jobs(spark):
-        with pytest.raises(DefinitionError):
-            write_partition(frame(spark, SCHEMA), days, "202007")
-        with pytest.raises(ValueError, match="ignore"):
-            write_partition(frame(spark, SCHEMA), days, "20200701", "ignore")
+def test_a_wrong_id_or_an_unpartitioned_target_is_refused_before_rows_move(spark, days):
+    for name, partition in ((days, "202007"), (days, ""), (f"{days}_new", "20200701")):
+        with no_spark_jobs(spark), pytest.raises(DefinitionError):
+            write_table(frame(spark, SCHEMA), name, "overwrite", partition=partition)
+
+
+def test_a_write_to_one_partition_combines_with_the_other_options(spark, days):
+    wider = frame(spark, f"{SCHEMA}, n INT", (JULY_1, "baz", 1))
+    options = {"partition": "20200701", "allow_field_addition": True, "staging": Staging()}
+    write_table(wider, days, "overwrite", **options)
+    for mode in ("overwrite", "append"):
+        assert write_direct(wider, days, mode, partition="20200701") == 1
+    others = [(*row, None) for row in ROWS[1:]]
+    assert_rows(read_table(spark, days), [(JULY_1, "baz", 1)] * 2 + others)
 
 
 def test_overwriting_by_content_replaces_just_the_partitions_that_get_rows(spark, days):
@@ -231,7 +240,7 @@ def test_rows_keep_their_load_time_when_the_table_is_replaced_from_itself(spark,
 
 
 def test_a_load_can_be_addressed_to_an_earlier_ingestion_partition(spark, loads):
-    write_partition(spark.range(5), loads, "2019010123", "overwrite")
+    write_table(spark.range(5), loads, "overwrite", partition="2019010123")
     assert sizes(spark, loads) == {"2019010123": 5, "2019010200": 1}
 
 
@@ -319,7 +328,7 @@ def test_a_recorded_row_count_does_not_outlive_a_change_to_some_partitions(spark
     set_expiration(spark, days, timedelta(days=1))
     changes = (
         (lambda: overwrite_partitions(frame(spark, SCHEMA, ROWS[1], ROWS[1]), days), 4),
-        (lambda: write_partition(frame(spark, SCHEMA), days, "20200702", "overwrite"), 2),
+        (lambda: write_table(frame(spark, SCHEMA), days, "overwrite", partition="20200702"), 2),
         (lambda: expire_partitions(spark, days), 1),
     )
     assert table_statistics(spark, days).n_rows == 3

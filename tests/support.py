@@ -165,6 +165,13 @@ def flaky(df: DataFrame) -> DataFrame:
     return df.mapInArrow(pass_on_and_fail, df.schema)
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget all finished map tasks, as it does when their machine is lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    host = environment.blockManager().blockManagerId().host()
+    environment.mapOutputTracker().removeOutputsOnHost(host)
+
+
 @contextmanager
 def no_spark_jobs(spark: SparkSession) -> Iterator[None]:
     """Fail if the block starts a job, which it must to read or write a row."""
