@@ -157,16 +157,24 @@ def build_daily_summary(trips: DataFrame, table: str, received_before: datetime)
     write_table(summary, table, "overwrite", partitioning=TimePartitioning("trip_day"))
 
 
+def summary_of_late_days(trips: DataFrame, received_since: datetime) -> DataFrame:
+    """The summary of each day on which a row starts that arrived at or after a cutoff.
+
+    The days are picked after the trips are summed. Spark moves that choice ahead of the sums if it
+    can broadcast the days; otherwise it would shuffle single trips by day, a busy day to one task.
+    """
+    dated = _dated(trips)
+    late_days = dated.where(compare("received_at", ">=", received_since)).select("trip_day")
+    return _daily_summary(dated, rewritten=True).join(late_days.distinct(), "trip_day", "left_semi")
+
+
 def backfill_daily_summary(trips: DataFrame, table: str, received_since: datetime) -> None:
-    """Compute anew each day on which a late row starts. No other partition is touched.
+    """Overwrite the days that late rows touch, and no other partition.
 
     Whole days are recomputed instead of the late rows being added to them, so running it again,
     or after a stop, gives the same table.
     """
-    dated = _dated(trips)
-    late = dated.where(compare("received_at", ">=", received_since))
-    affected = dated.join(late.select("trip_day").distinct(), "trip_day", "left_semi")
-    overwrite_partitions(_daily_summary(affected, rewritten=True), table)
+    overwrite_partitions(summary_of_late_days(trips, received_since), table)
 
 
 def backfilled_summary(spark: SparkSession, data_dir: str) -> DataFrame:

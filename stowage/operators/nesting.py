@@ -26,7 +26,8 @@ def nest(
     list, and all but the last are full. A group without records has one row with an empty list.
 
     Ordinary groups take one shuffle. Only the records of oversized groups are numbered, by a
-    sort across the cluster, so that no task ever gathers more than one part.
+    sort across the cluster, so that no task ever gathers more than one part. What is joined to
+    the rows is stored first, so Spark knows its size and broadcasts it if it is small.
     """
     rows = df.select(F.struct(*map(column, keys)).alias("key"), column(record).alias("record"))
     sizes = rows.groupBy("key").agg(F.count("record").alias("size"))
@@ -44,6 +45,6 @@ def nest(
 
 def _cut_into_parts(rows: DataFrame, max_length: int) -> DataFrame:
     numbered = number_rows(rows, ["key", "record"], "place")
-    starts = numbered.groupBy("key").agg(F.min("place").alias("first_place"))
+    starts = snapshot(numbered.groupBy("key").agg(F.min("place").alias("first_place")))
     part_no = F.expr(f"(place - first_place) DIV {max_length}")
     return numbered.join(starts, "key").select("key", "record", part_no.alias(PART_NO))

@@ -81,6 +81,13 @@ def test_joins_work_when_nothing_is_small_enough_to_broadcast(spark, sample, job
         assert_matches_sql(result, sql, sample)
 
 
+def test_only_sums_and_days_are_shuffled_for_a_backfill(spark, sample):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = source(spark, str(sample), "bike_trips")
+        plan = plan_of(trips.summary_of_late_days(rows, trips.SUMMARY_CUTOFF))
+    assert set(re.findall(r"Exchange \(\d+\)\n\W*(\w+)", plan)) == {"HashAggregate"}
+
+
 def test_the_ranking_runs_downwards_through_its_files(spark, sample, folder):
     with settings(spark, UNMERGED):
         words.export_word_ranking(spark, source_table(spark, str(sample), "corpus_words"), folder)
