@@ -30,6 +30,9 @@ ATOMIC_VIEW_PREFIX = "SELECT * FROM "
 # Tables that hold one version of another table's rows are named with this prefix.
 VERSION_PREFIX = "zz_version_"
 
+# Names the version that the current one has replaced, in an atomic table that keeps it.
+PREVIOUS_PROPERTY = "stowage.previous_version"
+
 # Setting this property sets a table's description.
 DESCRIPTION_PROPERTY = "comment"
 
@@ -185,8 +188,10 @@ def table_names(spark: SparkSession, database: str, prefix: str = "") -> list[st
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a stored table with its rows. For an atomic table that takes two catalog entries."""
+    """Drop a stored table with its rows. An atomic table takes its versions with it."""
     table = get_table(spark, name).writable()
     if table.is_atomic:
         spark.sql(f"DROP VIEW {table.name}")
+    if previous := table.properties.get(PREVIOUS_PROPERTY):
+        spark.sql(f"DROP TABLE IF EXISTS {previous}")
     spark.sql(f"DROP TABLE {table.storage}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.times import clock
 from stowage.jobs.dataset import IS_EARLY_TRIP_SQL, source_table, trip_deliveries
-from stowage.scratch import scratch_database, scratch_table, snapshot
+from stowage.scratch import scratch_database, scratch_table
 from stowage.sinks.table import write_table
 from stowage.sources.queries import SqlFunction, load
 from stowage.sources.results import materialize_query
@@ -168,7 +168,7 @@ def refreshed_station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = "start_station_id, count(*) AS trips, sum(duration_sec) AS total_sec"
     create_materialized_view(spark, view, f"SELECT {totals} FROM {table} GROUP BY ALL")
     write_table(late, table, "append")
-    before = snapshot(load(spark, view).select(F.lit("before").alias("phase"), "*"))
+    before = load(spark, view).select(F.lit("before").alias("phase"), "*")
     refresh_materialized_view(spark, view)
     return before.unionByName(load(spark, view).withColumn("phase", F.lit("after")))
 

@@ -32,6 +32,7 @@ _CLUSTER_BY = "stowage.cluster_by"
 _REQUIRED = "stowage.required"
 _LOGICAL_TYPES = "stowage.logical_types"
 _COMPRESSION = "stowage.compression"
+_KEEP_PREVIOUS = "stowage.keep_previous"
 
 _MILLISECOND = timedelta(milliseconds=1)
 
@@ -43,13 +44,14 @@ def own_fields(schema: StructType) -> StructType:
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """Partitioning, clustering, required fields, logical types and the Parquet codec."""
+    """How a table lays out and checks its rows. ``WriteOptions`` explains each part."""
 
     partitioning: TimePartitioning | None = None
     cluster_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     logical_types: Mapping[str, str] = field(default_factory=dict)
     compression: str | None = None
+    keep_previous: bool = False
 
     def check(self, schema: StructType) -> None:
         """Raise unless a table with this schema can have this definition."""
@@ -68,6 +70,7 @@ class TableDefinition:
             _REQUIRED: json.dumps(self.required),
             _LOGICAL_TYPES: json.dumps(dict(self.logical_types)),
             _COMPRESSION: self.compression or "",
+            _KEEP_PREVIOUS: json.dumps(self.keep_previous),
         }
         if scheme := self.partitioning:
             properties |= {
@@ -96,4 +99,5 @@ class TableDefinition:
             required=tuple(json.loads(properties.get(_REQUIRED, "[]"))),
             logical_types=json.loads(properties.get(_LOGICAL_TYPES, "{}")),
             compression=properties.get(_COMPRESSION) or None,
+            keep_previous=properties.get(_KEEP_PREVIOUS) == "true",
         )

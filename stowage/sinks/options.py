@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import StrEnum
+from typing import TypeVar
 
 from pyspark.sql import Observation
 from pyspark.sql.types import StructType
@@ -23,6 +24,15 @@ from stowage.sinks.staging import Staging
 # Much smaller files than with Spark's default, snappy, for hardly more time.
 DEFAULT_COMPRESSION = "zstd"
 
+# The defaults for a table that is replaced again and again while others read it.
+OFTEN_REPLACED = {"atomic": True, "keep_previous": True}
+
+Value = TypeVar("Value")
+
+
+def _or_else(given: Value | None, fallback: Value) -> Value:
+    return fallback if given is None else given
+
 
 class SaveMode(StrEnum):
     """What a write does if the table exists."""
@@ -37,8 +47,8 @@ class SaveMode(StrEnum):
 class WriteOptions:
     """The keyword arguments of ``write_table``.
 
-    These define a new table. An overwrite keeps partitioning, clustering and compression unless
-    they are given anew, and an append may only restate the first two.
+    These define a new table. An overwrite keeps what is not given anew, but for the required
+    fields, and an append may only restate partitioning and clustering.
 
     :param partitioning: how to cut the table by time.
     :param cluster_by: top-level columns by which rows are sorted across and within files.
@@ -46,7 +56,9 @@ class WriteOptions:
         DataFrame's schema declares not nullable.
     :param compression: the Parquet codec, by default ``zstd``.
     :param atomic: put a view in front of the table, so that overwrites switch readers over in a
-        single step and move no files.
+        single step and move no files. An existing table stays as it is in this.
+    :param keep_previous: let an atomic table keep replaced rows until it is next replaced, so that
+        reads that are running on them can finish.
 
     These govern one write.
 
@@ -69,6 +81,7 @@ class WriteOptions:
     required: Sequence[str] | None = None
     compression: str | None = None
     atomic: bool = False
+    keep_previous: bool | None = None
 
     partition: str | None = None
     create: bool = True
@@ -86,10 +99,11 @@ class WriteOptions:
         given = own_fields(schema)
         definition = TableDefinition(
             partitioning=self.partitioning or before.partitioning,
-            cluster_by=before.cluster_by if self.cluster_by is None else tuple(self.cluster_by),
-            required=declared_required(given) if self.required is None else tuple(self.required),
+            cluster_by=tuple(_or_else(self.cluster_by, before.cluster_by)),
+            required=tuple(_or_else(self.required, declared_required(given))),
             logical_types=marked_types(given),
             compression=self.compression or before.compression or DEFAULT_COMPRESSION,
+            keep_previous=_or_else(self.keep_previous, before.keep_previous),
         )
         definition.check(stored_schema(given))
         self._check_partition(definition)

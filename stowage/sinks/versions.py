@@ -32,10 +32,11 @@ def _rename(spark: SparkSession, old: str, new: str) -> None:
             spark.sql(f"REPAIR TABLE {new} SYNC PARTITIONS")
 
 
-def _switch_names(spark: SparkSession, name: str, version: str, old: Table | None) -> str | None:
+def _switch_names(spark: SparkSession, name: str, version: str, old: Table | None) -> list[str]:
+    """Give ``version`` the table's name, and return the tables that are no longer needed."""
     if old is None:
         _rename(spark, version, quote(*catalog.split_name(spark, name)))
-        return None
+        return []
     retired = _hidden_name(spark, name)
     try:
         _rename(spark, old.name, retired)
@@ -44,17 +45,22 @@ def _switch_names(spark: SparkSession, name: str, version: str, old: Table | Non
         if not spark.catalog.tableExists(old.name):
             _rename(spark, retired, old.name)
         raise
-    return retired
+    return [retired]
 
 
-def _switch_view(spark: SparkSession, name: str, version: str, old: Table | None) -> str | None:
+def _switch_view(spark: SparkSession, name: str, version: str, old: Table | None) -> list[str]:
+    """Point the table's view at ``version``, and return the tables that are no longer needed."""
     if old is None:
         marker = assignments({catalog.ATOMIC_PROPERTY: "true"})
         query = catalog.ATOMIC_VIEW_PREFIX + version
         spark.sql(f"CREATE VIEW {name} TBLPROPERTIES {marker} AS {query}")
-        return None
+        return []
+    keeps_old = catalog.get_table(spark, version).definition.keep_previous
+    previous = {catalog.PREVIOUS_PROPERTY: old.storage if keeps_old else ""}
+    spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES {assignments(previous)}")
     point_view(old, version)
-    return old.storage
+    outdated = [old.properties.get(catalog.PREVIOUS_PROPERTY), None if keeps_old else old.storage]
+    return list(filter(None, outdated))
 
 
 def point_view(table: Table, version: str) -> None:
@@ -75,11 +81,11 @@ def new_version(
     version = _hidden_name(spark, name)
     try:
         yield version
-        retired = switch(spark, name, version, old)
+        outdated = switch(spark, name, version, old)
     except BaseException:
         current = catalog.find_table(spark, name)
         if current is None or current.storage != version:
             spark.sql(f"DROP TABLE IF EXISTS {version}")
         raise
-    if retired:
-        spark.sql(f"DROP TABLE {retired}")
+    for table in outdated:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")

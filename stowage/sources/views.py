@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowage.catalog import get_table
 from stowage.errors import DefinitionError
+from stowage.sinks.options import OFTEN_REPLACED
 from stowage.sinks.table import replace_rows, write_table
 from stowage.sources.queries import as_subquery, read_query
 from stowage.sqltext import quote
@@ -28,11 +29,15 @@ def create_materialized_view(spark: SparkSession, name: str, sql: str, **options
     """
     origin = {_QUERY: sql, _DATABASE: spark.catalog.currentDatabase()}
     properties = {**options.pop("properties", {}), **origin}
-    write_table(read_query(spark, sql), name, properties=properties, **{"atomic": True, **options})
+    write_table(read_query(spark, sql), name, properties=properties, **OFTEN_REPLACED | options)
 
 
 def refresh_materialized_view(spark: SparkSession, name: str) -> None:
-    """Run a materialized view's query again. Readers get the old rows until the new are whole."""
+    """Run a materialized view's query again.
+
+    Readers get the old rows until the new are whole, and a read that began before keeps the old
+    ones until the next refresh.
+    """
     properties = get_table(spark, name).properties
     if _QUERY not in properties:
         raise DefinitionError(f"{name} is not a materialized view")
@@ -42,6 +47,8 @@ def refresh_materialized_view(spark: SparkSession, name: str) -> None:
 def _resolve_in(spark: SparkSession, database: str, sql: str) -> DataFrame:
     """Unqualified names must mean what they meant when the view was defined."""
     current = spark.catalog.currentDatabase()
+    if current == database:
+        return read_query(spark, sql)
     spark.catalog.setCurrentDatabase(quote(database))
     try:
         return read_query(spark, sql)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowage.catalog import find_table, get_table
 from stowage.sinks.once import append_once
-from stowage.sinks.options import WriteOptions
+from stowage.sinks.options import OFTEN_REPLACED, WriteOptions
 from stowage.sinks.table import write_table
 
 
@@ -23,7 +23,7 @@ def _append_batch(batch: DataFrame, batch_id: int, name: str, options: dict[str,
 
 
 def _replace_by_batch(batch: DataFrame, _: int, name: str, options: dict[str, Any]) -> None:
-    write_table(batch, name, "overwrite", **{"atomic": True, **options})
+    write_table(batch, name, "overwrite", **OFTEN_REPLACED | options)
 
 
 _BATCH_WRITERS = {"append": _append_batch, "complete": _replace_by_batch}

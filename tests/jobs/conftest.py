@@ -7,13 +7,19 @@ import pytest
 from tests.jobs.odd_tables import odd_rows, write_tables
 
 
-@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
-def data_dir(request, test_data, tmp_path_factory) -> Path:
+@pytest.fixture(scope="session")
+def warehouses(test_data, tmp_path_factory) -> dict[str, Path]:
     sample = test_data / "sf0.01"
-    if request.param == "sample":
-        return sample
-    rows = odd_rows if request.param == "odd" else lambda *_: []
-    return write_tables(tmp_path_factory.mktemp(request.param), sample, rows)
+    return {
+        "sample": sample,
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), sample, odd_rows),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), sample, lambda *_: []),
+    }
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request, warehouses) -> Path:
+    return warehouses[request.param]
 
 
 @pytest.fixture(autouse=True)

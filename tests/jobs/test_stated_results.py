@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from stowage.jobs import all_jobs
+from stowage.parallel import for_each
 from tests.support import assert_matches_sql
 
 
@@ -15,5 +16,8 @@ def stated_results():
 
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_results()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, str(data_dir)), sql, data_dir)
+def test_job_matches_its_sql_on_all_warehouses_at_once(spark, warehouses, job, sql):
+    def check(data_dir):
+        assert_matches_sql(job(spark, str(data_dir)), sql, data_dir)
+
+    for_each(spark, check, warehouses.values())

@@ -234,6 +234,20 @@ def test_an_atomic_table_shows_old_or_new_rows_after_every_statement(
     assert set(seen) == {len(FIRST), len(SECOND)}
 
 
+def test_a_read_outlasts_one_replacement_if_the_previous_rows_are_kept(spark, table):
+    write_table(spark.range(1), table, atomic=True, keep_previous=True)
+    for size in (2, 3):
+        running = read_table(spark, table)
+        replace_rows(spark.range(size), table)
+        assert (len(running.collect()), read_table(spark, table).count()) == (size - 1, size)
+        assert entries_for(spark, table) == 3
+    write_table(spark.range(1), table, "overwrite", keep_previous=False)
+    assert entries_for(spark, table) == 2
+    write_table(spark.range(1), table, "overwrite", keep_previous=True)
+    drop_table(spark, table)
+    assert entries_for(spark, table) == 0
+
+
 def test_views_and_external_tables_are_read_only(spark, table, folder, second):
     second.write.parquet(folder)
     declare_external(spark, table, folder)

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from stowage.catalog import get_table
 from stowage.scratch import unique
@@ -29,7 +30,7 @@ def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
 
 
-def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+def frame(spark: SparkSession, schema: StructType | str, *rows: tuple | dict) -> DataFrame:
     """Rows in a single partition."""
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema)
 
