@@ -36,6 +36,7 @@ PREVIOUS_PROPERTY = "stowage.previous_version"
 # Setting this property sets a table's description.
 DESCRIPTION_PROPERTY = "comment"
 
+_SESSION_CATALOG = "spark_catalog"
 _MASKED = "*********(redacted)"
 
 # A session remembers a table's files and would miss what another session writes. So each write
@@ -118,8 +119,10 @@ def write_stamp() -> dict[str, str]:
 
 
 def split_name(spark: SparkSession, name: str) -> tuple[str, str]:
-    """The database and the table in ``[database.]table``."""
+    """The database and the table in ``[[catalog.]database.]table``, if the catalog is Spark's."""
     *qualifiers, table = name.replace("`", "").split(".")
+    if len(qualifiers) > 1 and qualifiers[0].lower() != _SESSION_CATALOG:
+        raise ReadOnlyTableError(f"{name} belongs to another catalog and can only be read by name")
     return (qualifiers[-1] if qualifiers else spark.catalog.currentDatabase()), table
 
 
@@ -150,7 +153,7 @@ def find_table(spark: SparkSession, name: str) -> Table | None:
             raise
         # A table of another catalog is read like any other, but that catalog owns its rows.
         return Table(spark, name, name, Kind.EXTERNAL)
-    if entry["catalog_name"] == "spark_catalog":
+    if entry["catalog_name"] == _SESSION_CATALOG:
         name = quote(entry["schema_name"], entry["table_name"])
     properties = _properties(spark, entry)
     if ATOMIC_PROPERTY in properties:

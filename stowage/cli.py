@@ -6,7 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +55,14 @@ _SOURCE = (
     _argument("source", "a table, a name prefix that ends in *, or a query"),
     _argument("--where", "a SQL condition on the source's rows"),
     _argument("--columns", "the columns to read", nargs="+"),
+    _argument("--since", "read partitions from this UTC time on", type=datetime.fromisoformat),
+    _argument("--until", "read partitions before this UTC time", type=datetime.fromisoformat),
 )
 
 
 def _read(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stowage.load(spark, args.source, where=args.where, columns=args.columns)
+    period = {"period": (args.since, args.until)} if args.since or args.until else {}
+    return stowage.load(spark, args.source, where=args.where, columns=args.columns, **period)
 
 
 def _ensure_database(spark: SparkSession, table: str) -> None:
@@ -212,12 +215,13 @@ def wide_decimals(spark: SparkSession, args: Namespace) -> None:
     _TABLE,
     _argument("staging_folder", "a shared folder for staged batches and the checkpoint"),
     _argument("--schema", "the fields of the records", default=streams.DROP_SCHEMA),
+    _argument("--interval", 'keep running, and look for files this often, such as "1 minute"'),
 )
 def ingest_json(spark: SparkSession, args: Namespace) -> None:
     """Append the JSON files that have landed since the last run to a table."""
     _ensure_database(spark, quote(args.database, args.table))
-    target = args.database, args.table
-    streams.ingest_json(spark, args.folder, *target, args.staging_folder, args.schema)
+    places = args.folder, args.database, args.table, args.staging_folder
+    streams.ingest_json(spark, *places, schema=args.schema, interval=args.interval)
 
 
 @_command(

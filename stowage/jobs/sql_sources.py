@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.times import clock
-from stowage.jobs.dataset import IS_EARLY_TRIP_SQL, source_table, trip_deliveries
-from stowage.scratch import scratch_database, scratch_table
+from stowage.jobs.dataset import IS_EARLY_TRIP_SQL, run_log, source_table, trip_deliveries
+from stowage.parallel import for_each
+from stowage.scratch import scratch_database, scratch_table, unique
 from stowage.sinks.table import write_table
 from stowage.sources.queries import SqlFunction, load
-from stowage.sources.results import materialize_query
+from stowage.sources.results import drop_expired_results, materialize_query
+from stowage.sources.statistics import count_rows
 from stowage.sources.views import create_materialized_view, create_view, refresh_materialized_view
 
 BILLED_MINUTES = SqlFunction(
@@ -209,3 +211,35 @@ FROM bike_trips WHERE {IS_EARLY_TRIP_SQL} GROUP BY subscriber_type
 UNION ALL
 SELECT 1441, subscriber_type, count(*), false FROM bike_trips GROUP BY subscriber_type
 """
+
+
+# How many minutes the trip counts by each column stay fresh enough.
+_RESULT_LIFETIMES = {"bike_number": 10, "start_station_id": 60, "zip_code": 1440}
+
+
+def results_after_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store three results with different lifetimes, and drop those that an hour has outlived."""
+    trips, start = source_table(spark, data_dir, "bike_trips"), clock(None)
+    database = scratch_database(spark, unique("results"))
+
+    def store(name: str) -> tuple[str, int]:
+        sql = f"SELECT {name}, count(*) AS trips FROM {trips} GROUP BY ALL"
+        lifetime = _RESULT_LIFETIMES[name]
+        table = materialize_query(spark, sql, database, lifetime_minutes=lifetime, now=start).table
+        return table, count_rows(spark, table)
+
+    stored = dict(zip(_RESULT_LIFETIMES, for_each(spark, store, _RESULT_LIFETIMES)))
+    drop_expired_results(spark, database, now=start + timedelta(hours=1))
+    return run_log(
+        spark,
+        "grouped_by STRING, n_rows BIGINT, still_stored BOOLEAN",
+        ((name, size, spark.catalog.tableExists(table)) for name, (table, size) in stored.items()),
+    )
+
+
+RESULTS_AFTER_CLEANUP_SQL = """
+SELECT 'zip_code' AS grouped_by, count(DISTINCT [zip_code]) AS n_rows, true AS still_stored
+FROM bike_trips
+UNION ALL SELECT 'bike_number', count(DISTINCT [bike_number]), false FROM bike_trips
+UNION ALL SELECT 'start_station_id', count(DISTINCT [start_station_id]), false FROM bike_trips
+"""

@@ -12,7 +12,14 @@ from stowage.functions import linalg
 from stowage.functions.predicates import compare
 from stowage.jobs.dataset import source, split
 from stowage.ml.holdout import assign_buckets, split_holdout, with_bucket_sizes
-from stowage.ml.text import TERMS, fit_classifier, score_texts, score_vectors, term_vectors
+from stowage.ml.text import (
+    TERMS,
+    area_under_roc,
+    fit_classifier,
+    score_texts,
+    score_vectors,
+    term_vectors,
+)
 from stowage.operators.profile import describe
 from stowage.scratch import kept, scratch_path, scratch_table
 from stowage.sinks.table import write_table
@@ -103,6 +110,30 @@ def classified_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table, schema=schema)
 
 
+def quality_report(verdicts: DataFrame) -> DataFrame:
+    """How well a model did on the training and on the held-out stories; a gap means overfitting.
+
+    A figure that a set is too one-sided to have, such as the recall without a popular story, is
+    null.
+    """
+    hits = F.sum(F.col("label") * F.col("prediction"))
+    counts = verdicts.groupBy("held_out").agg(
+        F.count("*").alias("n_stories"),
+        F.sum("label").alias("n_popular"),
+        F.try_divide(hits, F.sum("prediction")).alias("precision"),
+        F.try_divide(hits, F.sum("label")).alias("recall"),
+    )
+    test, training = (area_under_roc(verdicts.where(side)) for side in ("held_out", "NOT held_out"))
+    area = F.when(F.col("held_out"), test).otherwise(training)
+    has_both_labels = F.col("n_popular").between(1, F.col("n_stories") - 1)
+    return counts.withColumn("area_under_roc", F.when(has_both_labels, area))
+
+
+def classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the classifier and report its precision, recall and area under the ROC curve."""
+    return quality_report(classified_stories(spark, data_dir))
+
+
 def new_story_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of the stories up to 2019, then load it to score those from 2020 on."""
     stories = source(spark, data_dir, "stories")

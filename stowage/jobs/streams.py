@@ -37,18 +37,21 @@ def ingest_json(
     database: str,
     table: str,
     staging_folder: str,
+    *,
     schema: str = DROP_SCHEMA,
+    interval: str | None = None,
 ) -> None:
     """Append the records of the JSON files in a landing folder that no earlier run has taken.
 
-    Batches are staged in ``staging_folder``, which also keeps the table's checkpoint.
+    Batches are staged in ``staging_folder``, which also keeps the table's checkpoint. With an
+    ``interval`` the job keeps running and looks for new files that often.
     """
     records = read_json_stream(spark, folder, schema, DROPS_PER_BATCH)
     checkpoint = f"{staging_folder.rstrip('/')}/checkpoints/{database}.{table}"
     # Spark would otherwise start one task for each file just to look up its size.
     with scoped_setting(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
-        name, staging = quote(database, table), Staging(staging_folder)
-        stream_to_table(records, name, checkpoint, staging=staging).awaitTermination()
+        options = {"staging": Staging(staging_folder), "interval": interval}
+        stream_to_table(records, quote(database, table), checkpoint, **options).awaitTermination()
 
 
 def _drain(stream: DataFrame, table: str, **options: Any) -> None:

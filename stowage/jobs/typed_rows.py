@@ -103,7 +103,7 @@ FROM typed_rows
 
 
 def checked_wide_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each row's wide decimals, store the valid ones as they are, and read them back."""
+    """Check each row's wide decimals, store the valid ones as they are, and read them back."""
     rows = source(spark, data_dir, "typed_rows").select("row_id", *WIDE_COLUMNS)
     judged = rows.withColumns(
         {f"{name}_status": decimals.wide_decimal_status(F.col(name)) for name in WIDE_COLUMNS}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from stowage.errors import SchemaMismatchError
-from stowage.functions.nested import element_type, walk_fields
+from stowage.functions.nested import Change, TypeTest, element_type, holds, rewrite, walk_fields
 from stowage.sqltext import column, quote
 
 
@@ -26,6 +26,18 @@ def replace_columns(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def rewrite_columns(
+    df: DataFrame, test: TypeTest, change: Change, schema: StructType | None = None
+) -> DataFrame:
+    """Apply ``change`` at any depth where the type in ``schema``, or in ``df``, passes ``test``."""
+    changed = {
+        field.name: rewrite(column(field.name), field.dataType, test, change)
+        for field in schema or df.schema
+        if holds(field.dataType, test)
+    }
+    return replace_columns(df, changed)
+
+
 def annotate_columns(df: DataFrame, notes: Mapping[str, Mapping[str, Any]]) -> DataFrame:
     """Add entries to the metadata of top-level columns."""
     merged = {name: {**df.schema[name].metadata, **note} for name, note in notes.items()}

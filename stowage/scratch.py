@@ -39,7 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 class _Scratch(NamedTuple):
     folder: OwnFolder
-    database: str
+    prefix: str
+    databases: set[str]
 
 
 _by_application: dict[str, _Scratch] = {}
@@ -51,7 +52,7 @@ def _scratch(spark: SparkSession) -> _Scratch:
     with _lock:
         if application not in _by_application:
             folder = OwnFolder(spark, shared_folder(spark), "stowage")
-            _by_application[application] = _Scratch(folder, unique("stowage_scratch"))
+            _by_application[application] = _Scratch(folder, unique("stowage"), set())
         return _by_application[application]
 
 
@@ -59,7 +60,8 @@ def drop_scratch(spark: SparkSession) -> None:
     """Remove this application's scratch tables and folders, once nothing reads them any more."""
     with _lock:
         if scratch := _by_application.pop(spark.sparkContext.applicationId, None):
-            spark.sql(f"DROP DATABASE IF EXISTS {scratch.database} CASCADE")
+            for database in scratch.databases:
+                spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
             scratch.folder.close()
 
 
@@ -68,12 +70,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch(spark).folder.path}/{unique(label)}"
 
 
-def scratch_database(spark: SparkSession) -> str:
-    """The database for this application's scratch tables, created on first use."""
-    folder, database = _scratch(spark)
+def scratch_database(spark: SparkSession, label: str = "scratch") -> str:
+    """This application's database for scratch tables of one kind, created on first use."""
+    scratch = _scratch(spark)
+    database = f"{scratch.prefix}_{label}"
     if not spark.catalog.databaseExists(database):
-        location = literal(f"{folder.path}/tables")
+        location = literal(f"{scratch.folder.path}/{label}.db")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+        scratch.databases.add(database)
     return database
 
 

@@ -17,6 +17,7 @@ from stowage.plans.partitioning import PARTITION_ID
 from stowage.sinks.locks import sole_writer
 from stowage.sinks.options import SaveMode
 from stowage.sinks.table import write_table
+from stowage.sources.statistics import table_statistics
 
 
 def write_direct(df: DataFrame, name: str, mode: str = "append", **options: Any) -> int:
@@ -48,5 +49,7 @@ def _check_equal(load: StructType, table: Table) -> None:
 
 
 def _count(table: Table, partition: str | None) -> int:
-    rows = table.stored_rows
-    return (rows if partition is None else rows.where(F.col(PARTITION_ID) == partition)).count()
+    """A whole table's count stays in the catalog, so the next write need not take it again."""
+    if partition is None:
+        return table_statistics(table.spark, table.name).n_rows
+    return table.stored_rows.where(F.col(PARTITION_ID) == partition).count()

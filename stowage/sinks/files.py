@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from stowage.errors import reject
 from stowage.formats import write_options
 from stowage.sinks.commands import writing
+from stowage.sinks.orc import refuse_moved_times
 from stowage.sqltext import column
 
 
 def export_files(
     df: DataFrame, path: str, file_format: str, *, single_file: bool = False, **options: str | bool
 ) -> None:
-    """Write rows to a new folder such that reading them gives the same values.
+    """Write rows to a new folder such that reading them gives the same values, or else fail.
 
     Files taken in name order keep the order of ``df``. With ``single_file`` the rows are still
     computed in parallel and only the writing falls to one task, in no particular order; use it
@@ -22,6 +23,8 @@ def export_files(
     """
     if file_format == "csv" and len(df.columns) == 1 and not options.get("nullValue"):
         df = _without_blank_lines(df)
+    if file_format == "orc":
+        df = refuse_moved_times(df)
     rows = df.repartition(1) if single_file else df
     with writing(df.sparkSession):
         rows.write.save(path, file_format, **(write_options(file_format) | options))

@@ -12,17 +12,13 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructType, TimestampType
+from pyspark.sql import DataFrame
 
 from stowage import folders
 from stowage.errors import StagingError
-from stowage.functions.nested import Change, holds, rewrite
-from stowage.operators.columns import replace_columns
 from stowage.scratch import shared_folder
+from stowage.sinks import orc
 from stowage.sinks.commands import writing
-from stowage.sqltext import column
 
 FORMATS = ("parquet", "orc", "avro")
 
@@ -34,8 +30,7 @@ class Staging:
     :param folder: each load gets a new folder in here, which is removed afterwards. The default
         is the cluster's shared folder.
     :param format: ``parquet``, ``orc`` or, where its Spark module is installed, ``avro``. ORC
-        files hold dates and timestamps as days and microseconds since 1970, because ORC's own
-        types move the last second of 1969 and the days of the 1582 calendar change.
+        files hold dates and timestamps as days and microseconds since 1970, to keep them exact.
     :param keep: write the files to ``folder`` itself, which must not exist, and leave them.
     """
 
@@ -50,32 +45,9 @@ class Staging:
             raise StagingError("a stage that is kept needs a folder")
 
 
-def _is_temporal(dtype: DataType) -> bool:
-    return isinstance(dtype, (DateType, TimestampType))
-
-
-def _to_number(value: Column, dtype: DataType) -> Column:
-    return F.unix_date(value) if isinstance(dtype, DateType) else F.unix_micros(value)
-
-
-def _from_number(value: Column, dtype: DataType) -> Column:
-    if isinstance(dtype, DateType):
-        return F.date_from_unix_date(value)
-    return F.timestamp_micros(value)
-
-
-def _convert_times(df: DataFrame, schema: StructType, change: Change) -> DataFrame:
-    converted = {
-        field.name: rewrite(column(field.name), field.dataType, _is_temporal, change)
-        for field in schema
-        if holds(field.dataType, _is_temporal)
-    }
-    return replace_columns(df, converted)
-
-
 def _write_and_read(df: DataFrame, path: str, file_format: str) -> DataFrame:
     spark = df.sparkSession
-    rows = _convert_times(df, df.schema, _to_number) if file_format == "orc" else df
+    rows = orc.times_to_numbers(df) if file_format == "orc" else df
     try:
         with writing(spark):
             rows.write.format(file_format).save(path)
@@ -84,12 +56,7 @@ def _write_and_read(df: DataFrame, path: str, file_format: str) -> DataFrame:
             raise
         raise StagingError(f"this cluster lacks the spark-{file_format} module") from failure
     read = spark.read.load(path, file_format, rows.schema, pathGlobFilter=f"*.{file_format}")
-    if rows is df:
-        return read
-    restored = _convert_times(read, df.schema, _from_number)
-    # Rebuilding a record drops the descriptions of its fields, and the cast brings them back.
-    described = {f.name: column(f.name).cast(f.dataType) for f in df.schema.toNullable()}
-    return replace_columns(restored, described)
+    return orc.numbers_to_times(read, df.schema) if file_format == "orc" else read
 
 
 @contextmanager

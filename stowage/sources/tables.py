@@ -76,7 +76,7 @@ def read_table(
     :param partition: read only the partition with this id, such as ``20200701``.
     :param period: read only rows whose partition column lies in ``[start, end)``. Unlike the
         same condition in ``where``, this leaves the other partitions unopened.
-    :param now: the time at which to judge expiry. Expired partitions are left out even if they
+    :param now: the time against which expiry is set. Expired partitions are left out even if they
         have not been dropped yet.
     """
     settings = ReadOptions(**options)

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from itertools import groupby, pairwise
+from statistics import fmean
 
 import pytest
 from pyspark.ml.linalg import VectorUDT
@@ -14,7 +15,7 @@ from stowage.jobs import counties, images, loading, scans, stories
 from stowage.jobs.dataset import source
 from stowage.ml.holdout import HELD_OUT_BUCKETS
 from stowage.ml.text import TERM_BUCKETS, area_under_roc
-from tests.support import UNMERGED, assert_rows, rows_of, settings, sql_rows
+from tests.support import UNMERGED, assert_rows, frame, rows_of, settings, sql_rows
 
 pytestmark = pytest.mark.filterwarnings("ignore:there is nothing to learn from")
 
@@ -137,6 +138,23 @@ def test_the_classifier_is_accurate_on_held_out_stories_and_never_sees_their_sco
     assert again == pytest.approx(dict(verdicts.select("id", "probability").collect()))
 
 
+def test_the_quality_report_agrees_with_counting_by_hand(spark):
+    training = [(1, 0.9), (1, 0.6), (0, 0.7), (1, 0.4), (0, 0.4), (1, 0.1)]
+    rows = [(False, label, p, int(p > 0.5)) for label, p in training] + [(True, 0, 0.2, 0)]
+    schema = "held_out BOOLEAN, label INT, probability DOUBLE, prediction INT"
+    popular, others = ([p for label, p in training if label == wanted] for wanted in (1, 0))
+    area = fmean((p > q) + (p == q) / 2 for p in popular for q in others)
+    expected = [(False, 6, 4, 2 / 3, 0.5, area), (True, 1, 0, None, None, None)]
+    assert_rows(stories.quality_report(frame(spark, schema, *rows)), expected)
+
+
+def test_the_quality_report_covers_every_story(spark, data_dir):
+    report = stories.classifier_quality(spark, str(data_dir)).collect()
+    labels = [label for _, label in story_labels(data_dir)]
+    assert sum(row.n_stories for row in report) == len(labels)
+    assert sum(row.n_popular for row in report) == sum(labels)
+
+
 def test_a_saved_model_is_accurate_on_later_stories(spark, test_data):
     data_dir = str(test_data / "sf0.1")
     labels = stories.with_label(source(spark, data_dir, "stories"))

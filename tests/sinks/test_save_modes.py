@@ -260,6 +260,12 @@ def test_views_and_external_tables_are_read_only(spark, table, folder, second):
             drop_table(spark, name)
 
 
+def test_a_name_in_another_catalog_is_not_taken_for_one_in_sparks_own(spark, table, second):
+    with pytest.raises(ReadOnlyTableError, match="another catalog"):
+        write_table(second, f"elsewhere.{table}")
+    assert entries_for(spark, table) == 0
+
+
 def test_a_table_made_without_the_library_takes_appends_by_name(spark, table, second):
     spark.sql(f"CREATE TABLE {table} (day DATE, name STRING) USING parquet PARTITIONED BY (name)")
     write_table(second, table, "append")

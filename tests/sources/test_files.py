@@ -60,6 +60,16 @@ def test_times_and_numbers_keep_every_digit_as_text(spark, folder, file_format):
     assert_rows(read_files(spark, folder, file_format, schema), [*rows, (None,) * 5])
 
 
+@pytest.mark.parametrize("moved", [utc(1969, 12, 31, 23, 59, 59, 1000), utc(1582, 10, 10)])
+def test_orc_refuses_the_times_that_it_would_move_and_keeps_their_neighbours(spark, folder, moved):
+    schema = "times ARRAY<TIMESTAMP>"
+    with pytest.raises(RejectedRowError, match="ORC"):
+        export_files(frame(spark, schema, ([moved],)), f"{folder}_refused", "orc")
+    kept = [utc(1969, 12, 31, 23, 59, 59, 999), utc(1970, 1, 1), utc(1582, 10, 3), None]
+    export_files(frame(spark, schema, (kept,)), folder, "orc")
+    assert_rows(read_files(spark, folder, "orc"), [(kept,)])
+
+
 def test_files_in_name_order_keep_the_order_of_the_rows(spark, folder):
     with settings(spark, UNMERGED):
         export_files(spark.range(1000).orderBy(F.desc("id")), folder, "csv")

@@ -91,6 +91,15 @@ def test_a_query_is_copied_into_a_table_that_is_then_maintained(spark, table, fo
     assert only_file(folder) == "day\n3000-01-01\n3000-01-01\n"
 
 
+def test_a_guarded_table_is_exported_by_period(spark, table, folder):
+    query = "SELECT make_date(2020, 1, int(id)) AS day FROM range(1, 4)"
+    rules = ["--partition-field", "day", "--require-partition-filter"]
+    assert main(["copy", query, table, *rules]) == 0
+    assert main(["export", table, folder]) == 1
+    assert main(["export", table, folder, "--since", "2020-01-02", "--until", "2020-01-03"]) == 0
+    assert only_file(folder) == "2020-01-02\n"
+
+
 def test_rules_for_partitions_need_partitions(words):
     assert main(["copy", words, f"{words}_copy", "--require-partition-filter"]) == 1
 
