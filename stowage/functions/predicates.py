@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stowage.functions.times import instant
+from stowage.functions.times import calendar_day, instant
 
 Condition = Column | str
 
@@ -35,7 +35,9 @@ _COMPARISONS = {
 
 def _typed(value: object) -> Column:
     """Spark would read a datetime without a zone in the machine's zone; here it is UTC."""
-    return instant(value) if isinstance(value, datetime) else F.lit(value)
+    if isinstance(value, date):
+        return instant(value) if isinstance(value, datetime) else calendar_day(value)
+    return F.lit(value)
 
 
 def compare(field: str, comparison: str, value: object) -> Column:

@@ -42,6 +42,11 @@ def instant(moment: date | datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - _EPOCH)))
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. Spark's own would move the days that the reform of 1582 left out."""
+    return F.date_from_unix_date(F.lit((day - _EPOCH.date()).days))
+
+
 def utc_date(timestamp: Column) -> Column:
     """The UTC day on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))

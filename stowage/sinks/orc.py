@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType, TimestampType
 
 from stowage.errors import reject
-from stowage.functions.times import utc_date
+from stowage.functions.times import calendar_day, utc_date
 from stowage.operators.columns import replace_columns, rewrite_columns
 from stowage.sqltext import column
 
@@ -50,10 +50,9 @@ def refuse_moved_times(df: DataFrame) -> DataFrame:
     """The same rows, but a job fails if it meets a time that ORC would give back changed."""
 
     def guard(value: Column, dtype: DataType) -> Column:
-        if isinstance(dtype, DateType):
-            is_moved = value.between(*_MOVED_DAYS)
-        else:
-            is_moved = utc_date(value).between(*_MOVED_DAYS)
+        day = value if isinstance(dtype, DateType) else utc_date(value)
+        is_moved = day.between(*map(calendar_day, _MOVED_DAYS))
+        if isinstance(dtype, TimestampType):
             is_moved |= F.unix_micros(value).between(*_MOVED_MICROS)
         return F.when(is_moved, reject("ORC cannot hold one of the times exactly")).otherwise(value)
 
