@@ -52,6 +52,10 @@ class RowCountMismatchError(StowageError):
     """A table grew by another number of rows than were sent to it."""
 
 
+class SkippedLoadError(StowageError):
+    """A numbered load came before the one that precedes it had been stored."""
+
+
 class StagingError(StowageError):
     """A load cannot be staged in the requested place or format."""
 

@@ -19,12 +19,19 @@ MEASURES = ("confirmed_cases", "deaths")
 
 
 def report_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and approximate quartiles of cases and of deaths."""
+    """Count, mean, deviation, extremes and approximate quartiles of cases and of deaths.
+
+    A first look at a new table: negative corrections and outliers show here before they distort a
+    report.
+    """
     return describe_numbers(source(spark, data_dir, "county_reports"), MEASURES)
 
 
 def death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's deaths per confirmed case; null for a state without cases."""
+    """Each state's deaths per confirmed case; null for a state without cases.
+
+    This is a ratio of sums, not a mean of ratios, so a report weighs as much as its cases.
+    """
     reports = source(spark, data_dir, "county_reports").dropna(subset="state_name")
     return group_ratio(reports, ["state_name"], "deaths", "confirmed_cases", "death_rate")
 
@@ -37,7 +44,11 @@ FROM county_reports WHERE state_name IS NOT NULL GROUP BY state_name
 
 
 def transposed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a table with a row per measure and a column per county, and list its cells."""
+    """Store a table with a row per measure and a column per county, and list its cells.
+
+    Statistics and plotting tools want a column per series. Since the columns depend on the data,
+    the job returns the table in a long form with a fixed schema.
+    """
     keys = ["state_name", "county"]
     reports = source(spark, data_dir, "county_reports")
     table = scratch_table(spark, "county_totals")
@@ -58,7 +69,11 @@ SELECT 'deaths', column_no, state_name, county, deaths FROM totals
 
 
 def encoded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the reports with a 0/1 column per category, and say which are set in each row."""
+    """Publish the reports with a 0/1 column per category, and say which are set in each row.
+
+    Models need numbers instead of names. Since the columns depend on the data, the job returns the
+    number of the set indicator for each text column, and how many indicators there are.
+    """
     numbers = {"county": "county_no", "state_name": "state_no", "county_code": "code_no"}
     wide, narrow = scratch_table(spark, "encoded_reports"), scratch_table(spark, "report_numbers")
     write_dummies(source(spark, data_dir, "county_reports"), wide, narrow, list(numbers))

@@ -40,7 +40,11 @@ def store_labels(images: DataFrame, labeller: Labeller, table: str) -> None:
 
 
 def bird_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the openly licensed images and say which of them show a bird."""
+    """Label the openly licensed images and say which of them show a bird.
+
+    Labelling is the costly step, so it is done once and stored, and the search reads the stored
+    labels.
+    """
     table = scratch_table(spark, "labelled_images")
     store_labels(source(spark, data_dir, "images"), digest_labeller(), table)
     return read_table(spark, table).withColumns(

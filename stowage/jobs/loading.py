@@ -25,7 +25,11 @@ TRIP_COLUMNS = (
 
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load one delivery by way of Parquet files and one by way of ORC files, into one table."""
+    """Load one delivery by way of Parquet files and one by way of ORC files, into one table.
+
+    The table is loaded only from a stage that is complete, and each stage is removed afterwards.
+    Its format leaves no trace in the rows.
+    """
     early, late = trip_deliveries(spark, data_dir)
     table = scratch_table(spark, "trips")
     write_table(early, table, "append", staging=Staging())
@@ -49,7 +53,10 @@ RESENT_TRIPS_SQL = STAGED_TRIPS_SQL
 
 
 def images_with_kept_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the images from a stage that stays as a record of the load, and read both copies."""
+    """Load the images from a stage that stays as a record of the load, and read both copies.
+
+    The table has files of its own, so the stage can be archived or handed to another system.
+    """
     images = source(spark, data_dir, "images")
     folder, table = scratch_path(spark, "image_stage"), scratch_table(spark, "images")
     write_table(images, table, staging=Staging(folder, keep=True))
@@ -62,7 +69,10 @@ IMAGES_WITH_KEPT_STAGE_SQL = "SELECT unnest(['stage', 'table']) AS place, * FROM
 
 
 def deduplicated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a partitioned table's rows by its own distinct rows, in one step for its readers."""
+    """Replace a partitioned table's rows by its own distinct rows, in one step for its readers.
+
+    Some trips are delivered twice. Rows that share an id but differ, such as corrections, all stay.
+    """
     table = scratch_table(spark, "trips")
     trips = source(spark, data_dir, "bike_trips")
     write_table(trips, table, partitioning=TimePartitioning("start_date"), atomic=True)
@@ -78,7 +88,11 @@ FROM (SELECT DISTINCT * FROM bike_trips)
 
 
 def clustered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips in order of station and start, and show where in the files each one lies."""
+    """Store the trips in order of station and start, and show where in the files each one lies.
+
+    A filter on a station can then skip nearly every file. A busy station spreads over several files
+    instead of making one large.
+    """
     table = scratch_table(spark, "trips")
     keys = ["start_station_id", "start_date"]
     write_table(source(spark, data_dir, "bike_trips"), table, cluster_by=keys)

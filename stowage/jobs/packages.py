@@ -24,7 +24,10 @@ def load_catalogue(packages: DataFrame, table: str) -> None:
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all crawled versions and show the partition in which each of them lies."""
+    """Load all crawled versions and show the partition in which each of them lies.
+
+    Questions about one platform in one period then read a few files, and only a stretch of each.
+    """
     table = scratch_table(spark, "catalogue")
     load_catalogue(source(spark, data_dir, "packages"), table)
     shown = ["id", "platform", "name", "created_timestamp", "updated_timestamp", "versions_count"]
@@ -39,7 +42,11 @@ FROM packages
 
 
 def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge later crawls into a table of each package's latest row, and say what changed."""
+    """Merge later crawls into a table of each package's latest row, and say what changed.
+
+    The crawler sometimes finds an old version after a new one, so rows are ranked by their version
+    and not by their arrival. ``outcome`` is ``inserted``, ``updated`` or ``kept``.
+    """
     earlier, later = package_crawls(spark, data_dir)
     table = scratch_table(spark, "current_packages")
     write_table(top_per_group(earlier, ["id"], VERSION), table, atomic=True)

@@ -43,7 +43,11 @@ def _trips_by_day(spark: SparkSession, data_dir: str, **rules: Any) -> str:
 
 
 def partitions_of_each_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store four tables, by hour, day, month and year, and list the partitions of each."""
+    """Store four tables, by hour, day, month and year, and list the partitions of each.
+
+    The unit is chosen by the span that a table covers, so that none has too many partitions. Rows
+    without a time share the partition with the null id.
+    """
 
     def store(name: str) -> DataFrame:
         table, scheme = scratch_table(spark, name), _SCHEMES[name]
@@ -66,7 +70,11 @@ GROUP BY ALL
 
 
 def monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append three loads to a table cut by the month of loading, and sum up its partitions."""
+    """Append three loads to a table cut by the month of loading, and sum up its partitions.
+
+    The load time suits rows whose own time is missing or wrong. The second and third load share
+    July.
+    """
     early, late = trip_deliveries(spark, data_dir)
     is_earliest = compare("received_at", "<", datetime(2020, 6, 20))
     table = scratch_table(spark, "trips")
@@ -93,7 +101,10 @@ FROM bike_trips GROUP BY 1
 
 
 def people_loaded_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load people on three days, then read those loaded after the first, with their load time."""
+    """Load people on three days, then read those loaded after the first, with their load time.
+
+    This is how a consumer picks up what is new since its last run without opening older partitions.
+    """
     people = source(spark, data_dir, "people")
     table = scratch_table(spark, "people")
     for delivery, now in (
@@ -132,7 +143,11 @@ SELECT {", ".join(TRIP_COLUMNS)} FROM bike_trips WHERE {TRIP_DAY_SQL} = '2020-07
 
 
 def corrected_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep only the subscribers of one day, empty a second, and add a third's customers again."""
+    """Keep only the subscribers of one day, empty a second, and add a third's customers again.
+
+    Each write is addressed to one partition, so a correction costs one day's rows and cannot harm
+    the rest.
+    """
     table = _trips_by_day(spark, data_dir)
     for day, kept, mode in (
         ("20200701", "subscriber_type = 'Subscriber'", "overwrite"),
@@ -155,7 +170,10 @@ WHERE {TRIP_DAY_SQL} = '2020-07-03' AND subscriber_type = 'Customer'
 
 
 def retained_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply a retention of thirty days on 1 August 2020, and list the partitions that are left."""
+    """Apply a retention of thirty days on 1 August 2020, and list the partitions that are left.
+
+    A day expires thirty days after it began, whenever its rows arrived. Undated rows never expire.
+    """
     table = _trips_by_day(spark, data_dir, expiration=timedelta(days=30))
     expire_partitions(spark, table, now=datetime(2020, 8, 1))
     return list_partitions(spark, table)
@@ -170,7 +188,11 @@ WHERE day IS NULL OR day + 30 > DATE '2020-08-01' GROUP BY day
 
 
 def guarded_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which requests a table serves when it demands that reads restrict its partitions."""
+    """Which requests a table serves when it demands that reads restrict its partitions.
+
+    The demand protects a large table from a full scan by accident. A bare count reads no values and
+    passes.
+    """
     table = _trips_by_day(spark, data_dir, require_filter=True)
     reads = {
         "unfiltered": {},

@@ -18,7 +18,11 @@ TAG_SEPARATOR = "|"
 
 
 def most_used_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten tags used most since 2014. Pieces count as they stand, empty ones included."""
+    """The ten tags used most since 2014. Pieces count as they stand, empty ones included.
+
+    The year is given as a first instant instead of being extracted from each row, so older row
+    groups are skipped.
+    """
     questions = source(spark, data_dir, "questions")
     recent = questions.where(compare("creation_date", ">=", datetime(2014, 1, 1)))
     return top_pieces(recent, "tags", TAG_SEPARATOR, 10).toDF("tag", "c")
@@ -46,7 +50,10 @@ def count_by_local_hour(questions: DataFrame, zone: str, since: str) -> DataFram
 
 
 def new_york_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which hours of the day in New York questions have been asked since 2014."""
+    """At which hours of the day in New York questions have been asked since 2014.
+
+    Local hours show when people are at work, which UTC hours blur twice a year.
+    """
     questions = source(spark, data_dir, "questions")
     return count_by_local_hour(questions, "America/New_York", "2014-01-01")
 
@@ -106,7 +113,10 @@ QUALIFY row_number() OVER (PARTITION BY tags[1] ORDER BY score DESC NULLS LAST,
 
 
 def popularity_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of questions that score above 10, by their views rounded to hundreds."""
+    """The share of questions that score above 10, by their views rounded to hundreds.
+
+    A question without a score counts as not popular. The share is given per thousand.
+    """
     is_popular = F.when(F.col("score") > 10, 1).otherwise(0)
     questions = source(spark, data_dir, "questions")
     bands = questions.groupBy(F.round("view_count", -2).alias("views")).agg(

@@ -30,7 +30,11 @@ def with_friend_counts(people: DataFrame) -> DataFrame:
 
 
 def appended_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the first delivery to a new table, then the others, then the first once more."""
+    """Append the first delivery to a new table, then the others, then the first once more.
+
+    An append never looks at what is there, so people of the first delivery end up in the table
+    twice.
+    """
     first, later = people_deliveries(spark, data_dir)
     table = scratch_table(spark, "people")
     for delivery in (first, later, first):
@@ -73,7 +77,10 @@ def _first_delivery_wins(spark: SparkSession, data_dir: str, mode: str) -> DataF
 
 
 def refused_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write twice in the mode that demands a new table: the second write raises."""
+    """Write twice in the mode that demands a new table: the second write raises.
+
+    This is the default mode, since it can neither lose rows nor repeat them.
+    """
     return _first_delivery_wins(spark, data_dir, "errorifexists")
 
 
@@ -83,7 +90,10 @@ SELECT person_id, name, {FRIEND_COUNTS_SQL}, true AS second_failed FROM people W
 
 
 def ignored_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write twice in the mode that leaves an existing table alone: only the first counts."""
+    """Write twice in the mode that leaves an existing table alone: only the first counts.
+
+    That suits a step that seeds a table and is run on every deployment.
+    """
     return _first_delivery_wins(spark, data_dir, "ignore")
 
 
@@ -93,7 +103,10 @@ SELECT person_id, name, {FRIEND_COUNTS_SQL}, false AS second_failed FROM people
 
 
 def appends_without_creation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append to an existing and to a missing table while creating tables is forbidden."""
+    """Append to an existing and to a missing table while creating tables is forbidden.
+
+    A misspelt name then fails at once, instead of starting a table that nobody reads.
+    """
     first, later = people_deliveries(spark, data_dir)
     targets = {target: scratch_table(spark, "people") for target in ("existing", "missing")}
     write_table(first, targets["existing"])

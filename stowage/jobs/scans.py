@@ -56,7 +56,11 @@ _EVENT_SUMMARY = """
 
 
 def events_under_own_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the events under a schema that leaves out and reorders fields at every depth."""
+    """Read the events under a schema that leaves out and reorders fields at every depth.
+
+    A consumer with a fixed schema stays right when the table gains fields or orders them
+    differently.
+    """
     return read_table(spark, source_table(spark, data_dir, "repo_events"), schema=_EVENT_SUMMARY)
 
 
@@ -77,7 +81,11 @@ _EXCHANGE_FORMATS = {"csv": {"header": True}, "json": {}, "orc": {}}
 
 
 def packages_from_outside_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the packages as CSV, JSON and ORC, and read each folder as an external table."""
+    """Export the packages as CSV, JSON and ORC, and read each folder as an external table.
+
+    All three give back the same values, line breaks, empty texts and microseconds included, so the
+    format can be chosen to suit the other system.
+    """
     packages = source(spark, data_dir, "packages").select(*_EXCHANGED)
 
     def through(file_format: str) -> DataFrame:
@@ -96,7 +104,11 @@ SELECT unnest(['csv', 'json', 'orc']) AS file_format, {", ".join(_EXCHANGED)} FR
 
 
 def sliced_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the rider types of trips after 2000 in five slices, and report how even they are."""
+    """Read the rider types of trips after 2000 in five slices, and report how even they are.
+
+    A cap suits a consumer that takes only a few connections, and even slices keep one of them from
+    holding up the rest.
+    """
     types = read_table(
         spark,
         source_table(spark, data_dir, "bike_trips"),
@@ -156,6 +168,8 @@ def cached_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     words = source(spark, data_dir, "corpus_words")
     kept = words.select("corpus_date", "word", "corpus", "word_count").persist()
+    # Lookups that started on an empty cache would each read the source, on different executors.
+    kept.count()
     answers = (
         kept.where(condition).select(F.lit(name).alias("lookup"), "word", "corpus", "word_count")
         for name, condition in _LOOKUPS.items()
@@ -170,7 +184,11 @@ CACHED_LOOKUPS_SQL = "\nUNION ALL\n".join(
 
 
 def measured_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the stories to a table, counting rows and bytes in the pass that feeds the copy."""
+    """Copy the stories to a table, counting rows and bytes in the pass that feeds the copy.
+
+    Comparing ``rows_read`` with ``rows_stored`` audits the copy without a second scan of its
+    source.
+    """
     stories, observation = observe_scan(source(spark, data_dir, "stories"), ["text", "author"])
     table = scratch_table(spark, "stories")
     write_table(stories, table)
@@ -207,7 +225,11 @@ UNION ALL SELECT 'overwritten', count(*) FROM bike_trips WHERE NOT {IS_EARLY_TRI
 
 
 def source_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and bytes of two stored tables. A view and an external table have none."""
+    """The rows and bytes of two stored tables. A view and an external table have none.
+
+    The figures stay in the catalog, where they answer later counts and guide Spark's choice of
+    joins.
+    """
 
     def store(name: str) -> str:
         table = scratch_table(spark, name)

@@ -27,7 +27,10 @@ _WORD_NOTES = {
 
 
 def widened_packages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append crawls that bring two more columns, in another order. Older rows read null in them."""
+    """Append crawls that bring two more columns, in another order. Older rows read null in them.
+
+    Only the catalog entry changes; no file is rewritten.
+    """
     earlier, later = package_crawls(spark, data_dir)
     table = scratch_table(spark, "packages")
     write_table(earlier.select("id", "name", "platform", "crawled_on"), table)
@@ -63,7 +66,11 @@ SELECT person_id, name, true AS id_required, false AS name_required FROM people
 
 
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to load all people into a table with required fields, and report the nulls in them."""
+    """Try to load all people into a table with required fields, and report the nulls in them.
+
+    One violation refuses the whole load, and the report tells the supplier what to mend.
+    ``table_rows`` is what the table holds afterwards.
+    """
     people = source(spark, data_dir, "people")
     table = scratch_table(spark, "people")
     create_table(spark, table, people.schema, required=REQUIRED_OF_PEOPLE)
@@ -93,7 +100,11 @@ FROM fields
 
 
 def described_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the words with notes on their columns, and list the texts that a reader then sees."""
+    """Store the words with notes on their columns, and list the texts that a reader then sees.
+
+    Tools look for a column's text under ``comment`` or under ``description``, so it shows under
+    both.
+    """
     table = scratch_table(spark, "words")
     write_table(annotate_columns(source(spark, data_dir, "corpus_words"), _WORD_NOTES), table)
     stored = read_table(spark, table)

@@ -99,7 +99,11 @@ WHERE word = 'spark'
 
 
 def stations_with_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the join of every trip with the station where it starts, and read the stored rows."""
+    """Store the join of every trip with the station where it starts, and read the stored rows.
+
+    A join that several consumers read is worth computing once. Trips from unknown stations are left
+    out.
+    """
     sql = _STATION_TRIPS.format(**_bike_tables(spark, data_dir))
     return load(spark, materialize_query(spark, sql, scratch_database(spark)).table)
 
@@ -110,7 +114,11 @@ SELECT * FROM bike_stations JOIN bike_trips ON start_station_id = station_id
 
 
 def notable_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations picked by a derived table and by scalar, IN, EXISTS and NOT EXISTS subqueries."""
+    """Stations picked by a derived table and by scalar, IN, EXISTS and NOT EXISTS subqueries.
+
+    The four tests find stations with long trips, stations where lost bikes turn up, stations with
+    round trips, and stations that nobody starts from.
+    """
     return load(spark, _STATION_TESTS.format(**_bike_tables(spark, data_dir)))
 
 
@@ -131,7 +139,10 @@ ANTI JOIN bike_trips ON start_station_id = station_id
 
 
 def billing_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Billed minutes per station, by a function that is handed over together with the query."""
+    """Billed minutes per station, by a function that is handed over together with the query.
+
+    The billing rule is stated once, and Spark inlines it. A trip of over 30 minutes is overtime.
+    """
     sql = _BILLING.format(trips=source_table(spark, data_dir, "bike_trips"))
     return load(spark, sql, functions=[BILLED_MINUTES])
 
@@ -163,7 +174,11 @@ WHERE subscriber_type = 'Customer'
 
 
 def refreshed_station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A materialized view as it reads after its base table has grown, and after a refresh."""
+    """A materialized view as it reads after its base table has grown, and after a refresh.
+
+    Readers of the view trade freshness for speed: phase ``before`` lacks the later trips, and phase
+    ``after`` has them.
+    """
     early, late = trip_deliveries(spark, data_dir)
     table, view = scratch_table(spark, "trips"), scratch_table(spark, "station_totals")
     write_table(early, table)
@@ -186,7 +201,11 @@ FROM bike_trips GROUP BY start_station_id
 
 
 def repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask one query three times as its table grows: the stored result serves until it expires."""
+    """Ask one query three times as its table grows: the stored result serves until it expires.
+
+    A result lives for a day. The request after ten minutes reads no trip and misses the new ones;
+    the one after 1,441 minutes counts again.
+    """
     early, late = trip_deliveries(spark, data_dir)
     table, start = scratch_table(spark, "trips"), clock(None)
     sql = f"SELECT subscriber_type, count(*) AS trips FROM {table} GROUP BY ALL"
@@ -218,7 +237,10 @@ _RESULT_LIFETIMES = {"bike_number": 10, "start_station_id": 60, "zip_code": 1440
 
 
 def results_after_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store three results with different lifetimes, and drop those that an hour has outlived."""
+    """Store three results with different lifetimes, and drop those that an hour has outlived.
+
+    An expired result is never served, but takes up space until such a cleanup runs.
+    """
     trips, start = source_table(spark, data_dir, "bike_trips"), clock(None)
     database = scratch_database(spark, unique("results"))
 

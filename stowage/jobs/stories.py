@@ -80,7 +80,10 @@ def score_with_model(stories: DataFrame, model_folder: str) -> DataFrame:
 
 
 def story_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and extremes of author, text and score, and the score's mean and deviation."""
+    """Count and extremes of author, text and score, and the score's mean and deviation.
+
+    It shows how many texts and scores are missing before a model is trained on them.
+    """
     return describe(source(spark, data_dir, "stories"), ["author", "text", "score"])
 
 
@@ -93,7 +96,11 @@ UNION ALL SELECT 'text', count(text), NULL, NULL, min(text), max(text) FROM stor
 
 
 def training_and_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a training set with labels and a test set without, and say where each story went."""
+    """Publish a training set with labels and a test set without, and say where each story went.
+
+    A story's bucket depends on its id alone, so no story ever changes sides. ``bucket_rows`` lets a
+    reader check that the buckets are even.
+    """
     table = scratch_table(spark, "split_stories")
     publish_split(source(spark, data_dir, "stories"), table)
     sized = with_bucket_sizes(read_table(spark, table))
@@ -135,7 +142,10 @@ def classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_story_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a model of the stories up to 2019, then load it to score those from 2020 on."""
+    """Save a model of the stories up to 2019, then load it to score those from 2020 on.
+
+    Training and scoring share nothing but the model's folder, as they would in two scheduled jobs.
+    """
     stories = source(spark, data_dir, "stories")
     new, known = split(stories, compare("posted_at", ">=", NEW_SINCE))
     model_folder = scratch_path(spark, "story_model")
@@ -144,7 +154,11 @@ def new_story_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each story's hashed word counts as a sparse vector, and sum up what reads back."""
+    """Store each story's hashed word counts as a sparse vector, and sum up what reads back.
+
+    Later training runs can start from these vectors instead of splitting every text again.
+    ``total`` is a story's number of words and ``nonzero`` the number of places that they fill.
+    """
     table = scratch_table(spark, "story_terms")
     write_table(term_vectors(source(spark, data_dir, "stories")).select("id", TERMS), table)
     terms = F.col(TERMS)

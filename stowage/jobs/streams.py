@@ -60,7 +60,10 @@ def _drain(stream: DataFrame, table: str, **options: Any) -> None:
 
 
 def streamed_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the people, with their nested friends, into a table that the first batch creates."""
+    """Stream the people, with their nested friends, into a table that the first batch creates.
+
+    The table ends up as one batch write would leave it, however the stream is cut.
+    """
     table = scratch_table(spark, "people")
     _drain(replay_files(spark, source_path(data_dir, "people"), batches=2), table)
     return with_friend_counts(read_table(spark, table))
@@ -81,7 +84,11 @@ def trip_totals(trips: DataFrame) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of trip totals that each batch replaces, in one step for its readers."""
+    """Keep a table of trip totals that each batch replaces, in one step for its readers.
+
+    There is no watermark, so no trip is too late. The totals are in the checkpoint and outlive a
+    restart.
+    """
     columns = ["start_station_id", "subscriber_type", "duration_sec", "start_date"]
     trips = replay_files(spark, source_path(data_dir, "bike_trips"), batches=2, columns=columns)
     table = scratch_table(spark, "running_totals")
@@ -124,7 +131,11 @@ FROM repo_events GROUP BY ALL
 
 
 def compacted_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream events into daily partitions, merge the small files that this leaves, and count."""
+    """Stream events into daily partitions, merge the small files that this leaves, and count.
+
+    Every batch adds a file to each partition that it touches, so a streamed table needs this now
+    and then.
+    """
     table = _stream_events(spark, data_dir, "DAY", batches=3)
     compact_partitions(spark, table)
     return _event_counts(spark, table)
@@ -138,7 +149,10 @@ FROM repo_events GROUP BY ALL
 
 
 def widened_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream questions that have two more columns into a table of those asked before 2014."""
+    """Stream questions that have two more columns into a table of those asked before 2014.
+
+    The first batch extends the table, so a producer can gain fields without a migration.
+    """
     is_old = compare("creation_date", "<", datetime(2014, 1, 1))
     columns = ["id", "creation_date", "score"]
     table = scratch_table(spark, "questions")

@@ -33,7 +33,11 @@ def _dated(trips: DataFrame) -> DataFrame:
 
 
 def zip_code_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often riders typed each zip code, numbered from the most frequent."""
+    """How often riders typed each zip code, numbered from the most frequent.
+
+    Codes are compared as typed, so the ranking also shows the junk that a cleaning step must
+    handle.
+    """
     return value_counts(source(spark, data_dir, "bike_trips"), "zip_code")
 
 
@@ -45,7 +49,10 @@ FROM bike_trips GROUP BY zip_code
 
 
 def ordered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip with its place in one order: by station, longest first, then by id."""
+    """Every trip with its place in one order: by station, longest first, then by id.
+
+    Places run from 1 without gaps, so the result can be paged through or cut into equal shares.
+    """
     trips = source(spark, data_dir, "bike_trips")
     columns = ["start_station_id", "duration_sec", "trip_id"]
     order = [F.asc_nulls_first("start_station_id"), F.desc_nulls_last("duration_sec"), "trip_id"]
@@ -92,7 +99,11 @@ def ends_of_trip_lists(lists: DataFrame) -> DataFrame:
 
 
 def daily_trip_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the trips into a list per station and day, store them, and read entries back."""
+    """Fold the trips into a list per station and day, store them, and read entries back.
+
+    A reader of the stored table gets a station's day in order without sorting or grouping. An entry
+    that a list is too short to have is null.
+    """
     table = scratch_table(spark, "trip_lists")
     store_trip_lists(source(spark, data_dir, "bike_trips"), table)
     return ends_of_trip_lists(read_table(spark, table))
@@ -128,7 +139,10 @@ def publish_town_report(trips: DataFrame, stations: DataFrame, table: str) -> No
 
 
 def town_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the report per day and town, and return the published rows."""
+    """Publish the report per day and town, and return the published rows.
+
+    Trips without a known station or a start time are left out. Bikes are counted exactly.
+    """
     table = scratch_table(spark, "town_report")
     trips, stations = (source(spark, data_dir, name) for name in ("bike_trips", "bike_stations"))
     publish_town_report(trips, stations, table)
@@ -178,7 +192,10 @@ def backfill_daily_summary(trips: DataFrame, table: str, received_since: datetim
 
 
 def backfilled_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily summary as of 1 August 2020, then repair it for the rows that came later."""
+    """Build the daily summary as of 1 August 2020, then repair it for the rows that came later.
+
+    Some trips arrive days late. ``rewritten`` marks the days that had to be computed again.
+    """
     table = scratch_table(spark, "daily_summary")
     trips = source(spark, data_dir, "bike_trips")
     build_daily_summary(trips, table, SUMMARY_CUTOFF)

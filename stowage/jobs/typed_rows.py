@@ -25,7 +25,10 @@ def _through_table(df: DataFrame, label: str) -> DataFrame:
 
 
 def copy_of_every_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy a column of each table type into a table and read it back."""
+    """Copy a column of each table type into a table and read it back.
+
+    Integers come back as bigint and lists without nulls. Every other value is unchanged.
+    """
     scalars = ["row_id", "int_num", "flag", "str", "cal_day", "ts", "dt", "tm", "raw_bytes"]
     others = ["double_num", "nums", "geo", "int_arr", "int_struct_arr"]
     rows = source(spark, data_dir, "typed_rows").select(*scalars, *others)
@@ -84,7 +87,11 @@ FROM people
 
 
 def exact_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decimals and decimal texts in the numeric type, with the reason if a text does not fit."""
+    """Decimals and decimal texts in the numeric type, with the reason if a text does not fit.
+
+    Amounts must never be rounded on their way into a table, so a text that does not fit gives null
+    and a ``status``.
+    """
     text = F.col("num_text")
     verdict = decimals.numeric_status(text).alias("status"), decimals.to_numeric(text).alias("num")
     return conform_types(source(spark, data_dir, "typed_rows").select("row_id", "amount", *verdict))
@@ -103,7 +110,11 @@ FROM typed_rows
 
 
 def checked_wide_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each row's wide decimals, store the valid ones as they are, and read them back."""
+    """Check each row's wide decimals, store the valid ones as they are, and read them back.
+
+    The stored columns are marked, so the table itself refuses an invalid value in any later load.
+    There is one result row per row and column.
+    """
     rows = source(spark, data_dir, "typed_rows").select("row_id", *WIDE_COLUMNS)
     judged = rows.withColumns(
         {f"{name}_status": decimals.wide_decimal_status(F.col(name)) for name in WIDE_COLUMNS}
@@ -178,7 +189,10 @@ WHERE low.column_name = 'wide_min' AND high.column_name = 'wide_max'
 
 
 def shortest_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone-less datetimes read from text, as microseconds since 1970 and in their shortest form."""
+    """Zone-less datetimes read from text, as microseconds since 1970 and in their shortest form.
+
+    Equal datetimes get equal texts. A text that is not exactly an ISO datetime gives nulls.
+    """
     rows = source(spark, data_dir, "typed_rows")
     return rows.withColumn("dt", times.parse_datetime(F.col("dt"))).select(
         "row_id",
@@ -217,7 +231,11 @@ FROM (SELECT *, CASE WHEN tm BETWEEN 0 AND 86399999999 THEN tm END AS valid FROM
 
 
 def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the well-formed vector records as vectors, and list the non-zero entries read back."""
+    """Store the well-formed vector records as vectors, and list the non-zero entries read back.
+
+    The column reads back as Spark ML vectors, dense or sparse as it was, and can feed a model
+    directly.
+    """
     vec = F.col("vec")
     rows = source(spark, data_dir, "typed_rows").where(linalg.is_vector(vec))
     described = linalg.to_vector(vec).alias("vec", metadata={"comment": "the row's features"})

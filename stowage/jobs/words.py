@@ -50,7 +50,11 @@ def store_word_counts(spark: SparkSession, table: str, output: str) -> None:
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the words into a table, then rank the twenty most frequent without an apostrophe."""
+    """Load the words into a table, then rank the twenty most frequent without an apostrophe.
+
+    This is the shortest path through the library: a write, a read whose filter and columns reach
+    the files, one shuffle and a top-k.
+    """
     table = scratch_table(spark, "words")
     write_table(source(spark, data_dir, "corpus_words"), table)
     words = read_table(spark, table, where=_COUNTED, columns=["word", "word_count"])
@@ -65,7 +69,11 @@ GROUP BY word ORDER BY total DESC, word LIMIT 20
 
 
 def word_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the ranking of all words and return what the files hold."""
+    """Export the ranking of all words and return what the files hold.
+
+    Reading the files back shows that words with commas, quotes or backslashes reach the next system
+    unchanged.
+    """
     folder = scratch_path(spark, "word_ranking")
     export_word_ranking(spark, source_table(spark, data_dir, "corpus_words"), folder)
     return read_files(spark, folder, "csv", TOTALS_SCHEMA)
@@ -78,7 +86,10 @@ WHERE word_count > 0 AND NOT contains(word, '''') GROUP BY word
 
 
 def one_word_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the total of the word "spark" and return what the file holds."""
+    """Export the total of the word "spark" and return what the file holds.
+
+    A consumer that expects one file gets one, also when the word is unknown and the file is empty.
+    """
     folder = scratch_path(spark, "word_total")
     export_word_total(spark, source_table(spark, data_dir, "corpus_words"), "spark", folder)
     return read_files(spark, folder, "csv", TOTALS_SCHEMA)
@@ -91,7 +102,10 @@ WHERE word = 'spark' AND word_count > 0 GROUP BY word
 
 
 def word_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the count of every word in a new table and return its rows."""
+    """Store the count of every word in a new table and return its rows.
+
+    Zero and negative counts are included, so the new table adds up to the same total as its source.
+    """
     output = scratch_table(spark, "word_counts")
     store_word_counts(spark, source_table(spark, data_dir, "corpus_words"), output)
     return read_table(spark, output)
@@ -103,7 +117,10 @@ SELECT word, sum(word_count)::BIGINT AS word_count FROM corpus_words GROUP BY wo
 
 
 def content_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total of each lower-cased word that is not a stop word."""
+    """The total of each lower-cased word that is not a stop word.
+
+    Without its function words, the ranking says what the works are about.
+    """
     return _totals(remove_stop_words(source(spark, data_dir, "corpus_words"), "word"))
 
 
@@ -114,7 +131,11 @@ WHERE lower(word) NOT IN ({_STOP_LIST_SQL}) GROUP BY 1
 
 
 def top_word_of_each_work(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work's most frequent spelling that is not a stop word. The greater word wins a tie."""
+    """Each work's most frequent spelling that is not a stop word. The greater word wins a tie.
+
+    Spellings are lower-cased but not merged, so each competes with its own count. However large a
+    work is, each task sends on only its best row for it.
+    """
     words = source(spark, data_dir, "corpus_words").select("corpus", "word", "word_count")
     return top_per_group(remove_stop_words(words, "word"), ["corpus"], ["word_count", "word"])
 
@@ -127,7 +148,10 @@ QUALIFY row_number() OVER (PARTITION BY corpus ORDER BY word_count DESC, word DE
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling from "a" onwards that has no apostrophe, once."""
+    """Every spelling from "a" onwards that has no apostrophe, once.
+
+    Spellings compare exactly, so capitalised names and most punctuation fall outside.
+    """
     word = F.col("word")
     words = source(spark, data_dir, "corpus_words").select(word)
     return words.where((word >= "a") & ~word.contains("'")).distinct()

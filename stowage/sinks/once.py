@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.catalog import Table, find_table, get_table
+from stowage.errors import SkippedLoadError
 from stowage.plans.definition import LOAD_ID
 from stowage.plans.partitioning import PARTITION_ID
 from stowage.sinks.locks import sole_writer
@@ -17,7 +18,7 @@ from stowage.sinks.table import fit_to_table, write_table
 def append_once(df: DataFrame, name: str, writer: str, sequence: int, **options: Any) -> bool:
     """Append load number ``sequence`` of ``writer``. Returns False if it was stored before.
 
-    A writer numbers its loads upwards from 0 and gives the same rows whenever it repeats one.
+    A writer numbers its loads without gaps and gives the same rows whenever it repeats one.
     The table's properties say which of its loads was last started and which last finished, so
     a repeat is normally known without reading a row. Only if the writer was stopped in between
     are the stored rows of that load looked up, and whatever is missing is added. Rows that the
@@ -30,8 +31,11 @@ def append_once(df: DataFrame, name: str, writer: str, sequence: int, **options:
     with sole_writer(spark, name):
         table = find_table(spark, name)
         progress = table.properties if table else {}
-        if sequence <= int(progress.get(finished, -1)):
+        last = int(progress.get(finished, sequence - 1))
+        if sequence <= last:
             return False
+        if sequence > last + 1:
+            raise SkippedLoadError(f"{name} lacks load {last + 1} of {writer}, which comes first")
         was_interrupted = progress.get(started) == str(sequence)
         rows = _not_yet_stored(df, table, load_id) if was_interrupted else df
         if rows is not None:

@@ -17,7 +17,12 @@ from stowage import (
     write_table,
 )
 from stowage.catalog import Table, get_table
-from stowage.errors import RowCountMismatchError, SchemaMismatchError, StagingError
+from stowage.errors import (
+    RowCountMismatchError,
+    SchemaMismatchError,
+    SkippedLoadError,
+    StagingError,
+)
 from stowage.sinks import commands
 from tests.support import (
     assert_rows,
@@ -158,6 +163,13 @@ def test_a_repeated_load_is_known_without_reading_a_row(spark, table, load):
     assert_rows(read_table(spark, table), LOAD * 3)
 
 
+def test_a_load_cannot_overtake_one_that_would_then_pass_for_a_repeat(spark, table, load):
+    append_once(load, table, "writer", 5)
+    with pytest.raises(SkippedLoadError, match="load 6"):
+        append_once(load, table, "writer", 7)
+    assert_rows(read_table(spark, table), LOAD)
+
+
 def test_a_load_that_failed_is_stored_by_its_repeat(spark, table, load):
     write_table(load, table)
     with pytest.raises(Exception, match="made to fail"):
