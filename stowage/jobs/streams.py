@@ -13,7 +13,7 @@ from stowage.jobs.dataset import source, source_path, split
 from stowage.jobs.save_modes import FRIEND_COUNTS_SQL, with_friend_counts
 from stowage.plans.partitioning import PARTITION_ID, TimePartitioning
 from stowage.scratch import scratch_path, scratch_table
-from stowage.session import scoped_setting
+from stowage.session import batched_listing
 from stowage.sinks.partitions import compact_partitions
 from stowage.sinks.staging import Staging
 from stowage.sinks.table import write_table
@@ -28,8 +28,6 @@ DROP_SCHEMA = "col1 INT, col2 STRING"
 # Spark lists and logs the files of a batch in one piece, so a backlog is taken in portions.
 DROPS_PER_BATCH = 100_000
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def ingest_json(
     spark: SparkSession,
@@ -48,9 +46,8 @@ def ingest_json(
     """
     records = read_json_stream(spark, folder, schema, DROPS_PER_BATCH)
     checkpoint = f"{staging_folder.rstrip('/')}/checkpoints/{database}.{table}"
-    # Spark would otherwise start one task for each file just to look up its size.
-    with scoped_setting(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
-        options = {"staging": Staging(staging_folder), "interval": interval}
+    options = {"staging": Staging(staging_folder), "interval": interval}
+    with batched_listing(spark):
         stream_to_table(records, quote(database, table), checkpoint, **options).awaitTermination()
 
 

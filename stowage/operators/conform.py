@@ -18,6 +18,7 @@ from stowage.functions.nested import compact_lists, holds, rewrite
 from stowage.operators.columns import annotate_columns, description_note, replace_columns
 from stowage.sqltext import column
 
+# How many records may lie inside one another in a column.
 MAX_RECORD_DEPTH = 14
 
 _KEPT = (

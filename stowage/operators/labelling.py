@@ -11,6 +11,7 @@ from stowage.sqltext import column
 
 Labeller = Callable[[str], Iterable[tuple[str, float]]]
 
+# The label of a row for which nothing scores high enough.
 NO_LABELS = "No labels detected"
 
 _REMEMBERED_VALUES = 65_536

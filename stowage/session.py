@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
@@ -66,3 +66,9 @@ def _restore(spark: SparkSession, key: str, value: str | None) -> None:
         spark.conf.unset(key)
     else:
         spark.conf.set(key, value)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files in one task per core. Spark would start a task for every file or partition."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return scoped_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)

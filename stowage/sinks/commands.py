@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from stowage.catalog import DESCRIPTION_PROPERTY, write_stamp
 from stowage.errors import reporting_rejections
 from stowage.plans.definition import TableDefinition
 from stowage.plans.partitioning import PARTITION_ID
-from stowage.session import scoped_setting
+from stowage.session import batched_listing, scoped_setting
 from stowage.sqltext import assignments, literal
 
 
@@ -30,6 +30,22 @@ def writing(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def writing_partitions(spark: SparkSession) -> Iterator[None]:
+    """Like :func:`writing`, where each partition gets files of its own.
+
+    Such a write costs by the file and not by the byte, so many small partitions must not be
+    merged into one task.
+    """
+    smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    with writing(spark), scoped_setting(spark, smallest_task, "16k"), batched_listing(spark):
+        yield
+
+
+def _writing(rows: DataFrame) -> AbstractContextManager[None]:
+    return (writing_partitions if PARTITION_ID in rows.columns else writing)(rows.sparkSession)
+
+
 def create_from(
     rows: DataFrame, name: str, definition: TableDefinition, properties: Mapping[str, str]
 ) -> None:
@@ -43,7 +59,7 @@ def create_from(
         writer = writer.partitionedBy(PARTITION_ID)
     if definition.compression:
         writer = writer.option("compression", definition.compression)
-    with writing(rows.sparkSession):
+    with _writing(rows):
         writer.create()
     if description is not None:
         rows.sparkSession.sql(f"COMMENT ON TABLE {name} IS {literal(description)}")
@@ -51,7 +67,7 @@ def create_from(
 
 def _insert(rows: DataFrame, verb: str, name: str, options: Mapping[str, str]) -> None:
     """``DataFrameWriter.insertInto`` ignores options; the SQL form applies them to one write."""
-    with writing(rows.sparkSession):
+    with _writing(rows):
         statement = f"INSERT {verb} {name} WITH {assignments(options)} SELECT * FROM {{rows}}"
         # Spark uncaches the plan that it is given here, so that must not be the caller's own.
         rows.sparkSession.sql(statement, rows=rows.where("true"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stowage.errors import reject
 from stowage.folders import child_folders
 from stowage.operators.conform import conform
-from stowage.sinks.commands import writing
+from stowage.sinks.commands import writing_partitions
 from stowage.sources.external import declare_external
 
 _SUFFIX = "shard_suffix"
@@ -24,7 +24,7 @@ def write_shards(df: DataFrame, prefix: str, suffix: Column, folder: str) -> lis
     checked = F.when(suffix.rlike(r"\A[0-9a-z_]+\z"), suffix).otherwise(
         reject("a table suffix must consist of digits, small letters and underscores")
     )
-    with writing(spark):
+    with writing_partitions(spark):
         sharded = rows.withColumn(_SUFFIX, checked).hint("rebalance", _SUFFIX)
         sharded.write.partitionBy(_SUFFIX).parquet(folder)
     names = []

@@ -11,6 +11,7 @@ from stowage import declare_external, export_files, read_files, read_table
 from stowage.errors import RejectedRowError
 from tests.support import UNMERGED, assert_rows, files_in, frame, rows_of, settings, utc
 
+# Made up for the test: every text of three of these troublesome pieces.
 PIECES = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "null", "é😀", "\x00", "\ufeff", "\u2028"]
 TEXTS = [None, *("".join(pieces) for pieces in product(PIECES, repeat=3))]
 
