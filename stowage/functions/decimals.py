@@ -41,9 +41,12 @@ def _magnitude_above(text: Column, limit: str) -> Column:
     )
 
 
-def _status(text: Column, overflows: Column, scale: int) -> Column:
+def _status(text: Column, overflows: Column, safe_digits: int, scale: int) -> Column:
+    """Most texts are too short to reach any limit, and one pattern settles those."""
+    plainly_fits = rf"\A[+-]?[0-9]{{1,{safe_digits}}}+(\.[0-9]{{1,{scale}}}+)?\z"
     return (
         F.when(text.isNull(), "missing")
+        .when(text.rlike(plainly_fits), "ok")
         .when(~text.rlike(_WELL_FORMED), "malformed")
         .when(overflows, "overflow")
         .when(F.length(_fraction_digits(text)) > scale, "too_fine")
@@ -68,8 +71,8 @@ def numeric_status(text: Column) -> Column:
     The first that applies of ``missing``, ``malformed`` (anything but a sign, digits and a
     fraction), ``overflow``, ``too_fine`` (it would need rounding) and ``ok``.
     """
-    overflows = F.length(_whole_digits(text)) > NUMERIC.precision - NUMERIC.scale
-    return _status(text, overflows, NUMERIC.scale)
+    most_digits = NUMERIC.precision - NUMERIC.scale
+    return _status(text, F.length(_whole_digits(text)) > most_digits, most_digits, NUMERIC.scale)
 
 
 def to_numeric(text: Column) -> Column:
@@ -82,7 +85,7 @@ def wide_decimal_status(text: Column) -> Column:
     overflows = F.when(text.startswith("-"), _magnitude_above(text, WIDE_MIN)).otherwise(
         _magnitude_above(text, WIDE_MAX)
     )
-    return _status(text, overflows, WIDE_SCALE)
+    return _status(text, overflows, WIDE_MAX.index(".") - 1, WIDE_SCALE)
 
 
 def is_wide_decimal(text: Column) -> Column:

@@ -41,12 +41,23 @@ def parse_documents(text: Column, schema: StructType) -> Column:
 
 
 def read_json_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    memory_days: int = 36_500,
 ) -> DataFrame:
-    """A stream of the records in a folder's files, as :func:`parse_documents` reads them."""
+    """A stream of the records in a folder's files, as :func:`parse_documents` reads them.
+
+    A file whose name starts with a dot or an underscore counts as still being written.
+
+    :param memory_days: how long the stream remembers the files that it has taken. It ignores a
+        file that was modified so much earlier than the newest one. Spark's default of a week
+        would lose files that are moved in from an archive.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", f"{memory_days}d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.text(folder, wholetext=True)

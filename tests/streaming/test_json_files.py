@@ -1,12 +1,14 @@
 """What becomes of sound, odd and broken JSON documents."""
 
+import os
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowage import read_table
 from stowage.jobs.streams import DROP_SCHEMA, ingest_json
 from stowage.streaming.json_files import parse_documents
-from tests.support import assert_rows, evaluate
+from tests.support import assert_rows, evaluate, utc
 
 BROKEN = [None]
 
@@ -67,3 +69,14 @@ def test_each_run_takes_the_new_files_and_equal_files_all_count(spark, table, tm
     assert_rows(stored, [(1, "a"), (1, "a"), (None, None)])
     assert stored.dtypes == [("col1", "bigint"), ("col2", "string")]
     assert [path.name for path in staging.iterdir()] == ["checkpoints"]
+
+
+def test_a_file_that_lands_with_an_old_modification_time_is_still_taken(spark, table, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number, modified in enumerate([utc(2020, 6, 1), utc(2019, 6, 1)]):
+        path = landing / f"{number}.json"
+        path.write_text(f'{{"col1": {number}}}')
+        os.utime(path, (modified.timestamp(),) * 2)
+        ingest_json(spark, str(landing), *table.split("."), str(tmp_path / "staging"))
+    assert_rows(read_table(spark, table), [(0, None), (1, None)])
