@@ -14,6 +14,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,5 @@ def all_jobs() -> dict[str, Job]:
 
 
 def _is_job(function: Callable) -> bool:
-    signature = inspect.signature(function, eval_str=True)
-    takes_a_folder = list(signature.parameters) == ["spark", "data_dir"]
-    return takes_a_folder and signature.return_annotation is DataFrame
+    takes_a_folder = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    return takes_a_folder and get_type_hints(function)["return"] is DataFrame

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.text import split_at
@@ -29,17 +29,20 @@ def group_ratio(
     return sums.withColumn(name, F.try_divide(column(numerator), column(denominator)))
 
 
-def top_per_group(df: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
+def top_per_group(
+    df: DataFrame, keys: Sequence[str], ranking: Sequence[str], **aggregates: Column
+) -> DataFrame:
     """Each group's row with the greatest ``ranking`` columns, compared in order, nulls lowest.
 
-    The remaining columns break ties, so a task that is run again picks the same row.
+    The remaining columns break ties, so a task that is run again picks the same row. Any
+    ``aggregates`` over the whole group are added under their names.
     """
     rest = [name for name in df.columns if name not in (*keys, *ranking)]
     best = F.max(F.struct(*map(column, [*ranking, *rest]))).alias("_best")
-    winners = df.groupBy(*map(column, keys)).agg(best)
-    return winners.select(
-        *(column(name) if name in keys else F.col("_best")[name].alias(name) for name in df.columns)
-    )
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    winners = df.groupBy(*map(column, keys)).agg(best, *named)
+    row = (column(n) if n in keys else F.col("_best")[n].alias(n) for n in df.columns)
+    return winners.select(*row, *aggregates)
 
 
 def value_counts(df: DataFrame, name: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from stowage.errors import UnsupportedTypeError, reject
 from stowage.functions.decimals import NUMERIC
 from stowage.functions.nested import compact_lists, holds, rewrite
-from stowage.operators.columns import annotate_columns, description_note, replace_columns
-from stowage.sqltext import column
+from stowage.operators.columns import description_note, replace_columns
+from stowage.sqltext import column, quote
 
 # How many records may lie inside one another in a column.
 MAX_RECORD_DEPTH = 14
@@ -43,7 +43,7 @@ def _stored_type(dtype: T.DataType, path: tuple[str, ...]) -> T.DataType:
         case T.DecimalType() if dtype.scale <= NUMERIC.scale:
             return NUMERIC
         case T.DecimalType():
-            problem = f"has more than {NUMERIC.scale} fraction digits; carry it as a wide decimal"
+            problem = f"has over {NUMERIC.scale} fraction digits; round it, or use a wide decimal"
         case T.ArrayType(elementType=T.ArrayType()):
             problem = "is a list of lists; wrap the inner list in a record"
         case T.ArrayType():
@@ -67,10 +67,16 @@ def _stored_field(field: T.StructField, parent: tuple[str, ...]) -> T.StructFiel
         field.name,
         _stored_type(field.dataType, (*parent, field.name)),
         field.nullable or holds(field.dataType, _may_overflow),
-        {**field.metadata, **description_note(field)},
+        _stored_metadata(field),
     )
 
 
+def _stored_metadata(field: T.StructField) -> dict[str, object]:
+    """Spark's own notes, such as a watermark or a length limit, must not bind a table."""
+    own = {k: v for k, v in field.metadata.items() if not k.startswith(("__", "spark."))}
+    return own | description_note(field)
+
+
 def _may_overflow(dtype: T.DataType) -> bool:
     whole_digits = NUMERIC.precision - NUMERIC.scale
     return isinstance(dtype, T.DecimalType) and dtype.precision - dtype.scale > whole_digits
@@ -111,14 +117,15 @@ def conform(df: DataFrame) -> DataFrame:
     Beyond :func:`conform_types`, lists lose their null elements, null lists become empty, and
     where a field has both a comment and a description, the comment replaces the description.
     """
-    changed = {
-        source.name: _converted(
-            compact_lists(column(source.name), source.dataType),
-            source.dataType,
-            target.dataType,
-        )
-        for source, target in zip(df.schema, stored_schema(df.schema).toNullable())
-        if source.dataType != target.dataType or _has_lists(source)
-    }
-    described = annotate_columns(df, {field.name: description_note(field) for field in df.schema})
-    return replace_columns(described, changed)
+
+    def conformed(source: T.StructField, target: T.StructField) -> Column:
+        value = column(source.name)
+        if source.dataType != target.dataType or _has_lists(source):
+            compacted = compact_lists(value, source.dataType)
+            value = _converted(compacted, source.dataType, target.dataType)
+        return value.alias(source.name, metadata=target.metadata)
+
+    pairs = zip(df.schema.toNullable(), stored_schema(df.schema).toNullable())
+    return df.select(
+        *(conformed(s, t) if s != t or _has_lists(s) else quote(s.name) for s, t in pairs)
+    )

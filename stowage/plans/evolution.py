@@ -43,7 +43,7 @@ def _new_columns(table: StructType, load: StructType) -> tuple[StructField, ...]
     for path, shape in field_shapes(load).items():
         name = ".".join(path)
         if path in stored and shape != stored[path]:
-            raise SchemaMismatchError(f"{name} is a {stored[path]} in the table, not a {shape}")
+            raise SchemaMismatchError(f"{name} is {stored[path]} in the table but would be {shape}")
         if path not in stored and path[:1] in stored:
             raise SchemaMismatchError(f"{name} is new, and only top-level columns can be added")
     return tuple(field for field in load if (field.name.lower(),) not in stored)

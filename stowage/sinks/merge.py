@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.operators.aggregates import top_per_group
@@ -20,48 +20,36 @@ from stowage.sqltext import column, quote
 OUTCOME = "_outcome"
 
 
-def _of(side: str, names: Sequence[str]) -> list[Column]:
-    return [F.col(quote(side, name)) for name in names]
-
-
-def _same_key(keys: Sequence[str]) -> list[Column]:
-    return [new.eqNullSafe(old) for new, old in zip(_of("new", keys), _of("old", keys))]
-
-
 def _changes(
     new: DataFrame, old: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """The new rows whose key is unknown or whose version is later, each with its outcome."""
-    is_known = F.col("old._known").isNotNull()
-    is_later = F.struct(*_of("new", version)) > F.struct(*_of("old", version))
-    known = old.select(*map(column, [*keys, *version]), F.lit(True).alias("_known"))
-    return (
-        new.alias("new")
-        .join(known.alias("old"), _same_key(keys), "left")
-        .where(~is_known | is_later)
-        .select("new.*", F.when(is_known, "updated").otherwise("inserted").alias(OUTCOME))
-    )
+    """The new rows that are their key's latest, with their outcome. A stored row wins a tie."""
+    stored = old.select(*map(column, [*keys, *version]), F.lit(True).alias("_stored"))
+    both = new.withColumn("_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+    outcome = F.when(F.max("_stored"), "updated").otherwise("inserted")
+    latest = top_per_group(both, keys, [*version, "_stored"], **{OUTCOME: outcome})
+    return latest.where(~F.col("_stored")).drop("_stored")
 
 
 def merge_latest(
     df: DataFrame, name: str, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """Merge rows into a table that has one row per key, and return what changed.
+    """Merge rows into a table that holds the latest row of each key, and return what changed.
 
     Of two rows with one key, the later has the greater ``version`` columns, compared in order
-    with nulls lowest. New keys are inserted, a stored row yields only to a later one, and nothing
+    with nulls lowest. New keys are inserted, a stored row yields only to a later one, and no key
     is deleted. The result has the keys that changed and their ``_outcome``, ``inserted`` or
     ``updated``. If there are none the table is not touched, so a merge can be repeated.
 
-    Only the key and version columns of the table are shuffled to find the changes. They are then
-    stored, which tells Spark their size: a small set is broadcast, and the table's wide rows
-    stream past it unshuffled.
+    One aggregation over the new rows and the table's keys and versions finds the changes. They
+    are then stored, which tells Spark their size: a small set is broadcast, and the table's wide
+    rows stream past it unshuffled.
     """
+    same_key = [F.col(quote("old", key)).eqNullSafe(F.col(quote("new", key))) for key in keys]
     with table_to_change(df.sparkSession, name) as table, writing(table.spark):
-        old = all_rows(table)
-        new = top_per_group(fit_to_table(df, table).drop(PARTITION_ID, LOAD_ID), keys, version)
+        old, new = all_rows(table), fit_to_table(df, table).drop(PARTITION_ID, LOAD_ID)
         changes = snapshot(_changes(new, old, keys, version))
         if not changes.isEmpty():
-            kept = old.alias("old").join(changes.alias("new"), _same_key(keys), "left_anti")
+            kept = old.alias("old").join(changes.alias("new"), same_key, "left_anti")
             replace_rows(kept.unionByName(changes.drop(OUTCOME), allowMissingColumns=True), name)
     return changes.select(*map(column, keys), OUTCOME)

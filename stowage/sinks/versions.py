@@ -38,6 +38,8 @@ def _switch_names(spark: SparkSession, name: str, version: str, old: Table | Non
         _rename(spark, version, quote(*catalog.split_name(spark, name)))
         return []
     retired = _hidden_name(spark, name)
+    # The new table gets the old one's folder, so Spark would answer its reads from old caches.
+    spark.catalog.uncacheTable(old.name)
     try:
         _rename(spark, old.name, retired)
         _rename(spark, version, old.name)

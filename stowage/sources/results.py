@@ -46,12 +46,14 @@ def materialize_query(
 ) -> StoredResult:
     """Store a query's result in ``database``, unless a live result of the same text is there.
 
+    A text counts as the same only under the same current database, time zone and functions.
     Each run gets a table of its own, so whoever still reads an earlier result is not disturbed.
     """
     if lifetime_minutes < 1:
         raise ValueError("a stored result must live for at least one minute")
     now = clock(now)
-    identity = [sql, spark.catalog.currentDatabase(), *map(astuple, functions)]
+    context = spark.catalog.currentDatabase(), spark.conf.get("spark.sql.session.timeZone")
+    identity = [sql, *context, *map(astuple, functions)]
     prefix = _PREFIX + hashlib.sha256(json.dumps(identity).encode()).hexdigest()[:32]
 
     for name in table_names(spark, database, prefix)[-1:]:

@@ -148,6 +148,13 @@ def test_descriptions_of_nested_fields_survive(spark, table):
     assert [field.metadata["description"] for field in record] == ["across", "listed"]
 
 
+def test_a_length_limit_in_the_source_does_not_bind_the_copy(spark, table):
+    spark.sql(f"CREATE TABLE {table}_source (a VARCHAR(3), r STRUCT<b: CHAR(3)>) USING parquet")
+    write_table(read_table(spark, f"{table}_source"), table)
+    write_table(frame(spark, "a STRING, r STRUCT<b: STRING>", ("longer", ("z",))), table, "append")
+    assert_rows(read_table(spark, table), [("longer", ("z",))])
+
+
 def test_vectors_and_matrices_keep_their_type_form_and_description(spark, table):
     rows = [
         (1, Vectors.dense([1.0, 0.0]), Matrices.dense(1, 2, [1.0, 2.0])),

@@ -229,6 +229,12 @@ def test_a_merge_that_fails_leaves_the_old_rows_and_rules(spark, table):
     assert get_table(spark, table).definition.required == ("day",)
 
 
+def test_a_later_row_replaces_every_stored_row_of_its_key(spark, table):
+    write_table(frame(spark, "id INT, version INT", (1, 1), (1, 2)), table)
+    merge_latest(frame(spark, "id INT, version INT", (1, 3)), table, ["id"], ["version"])
+    assert_rows(read_table(spark, table), [(1, 3)])
+
+
 def test_a_merge_takes_a_key_with_most_of_the_rows(spark, table):
     write_table(spark.range(3).withColumn("version", F.lit(0)), table)
     versions = spark.range(100_000).select(F.lit(1).alias("id"), F.col("id").alias("version"))

@@ -21,7 +21,7 @@ from stowage import (
 )
 from stowage.errors import DefinitionError
 from stowage.scratch import unique
-from tests.support import assert_rows, frame, no_spark_jobs, scan_detail, utc
+from tests.support import assert_rows, frame, no_spark_jobs, scan_detail, settings, utc
 
 SCHEMA = "word STRING, n INT, url STRING"
 NOON = utc(2020, 1, 1, 12)
@@ -151,6 +151,13 @@ def test_another_text_or_another_function_gets_its_own_result(spark, words, data
     assert total("SELECT max(weighted(n)) AS n FROM {}", "-x") == -1
 
 
+def test_the_same_text_in_another_time_zone_gets_its_own_result(spark, words, database):
+    sql = f"SELECT DISTINCT hour(timestamp_seconds(n)) AS at FROM {words}"
+    for zone, hour in (("UTC", 0), ("Asia/Tokyo", 9)):
+        with settings(spark, {"spark.sql.session.timeZone": zone}):
+            assert_rows(read_table(spark, materialize_query(spark, sql, database).table), [(hour,)])
+
+
 def test_a_lifetime_below_one_minute_is_refused(spark, database):
     with pytest.raises(ValueError, match="one minute"):
         materialize_query(spark, "SELECT 1", database, lifetime_minutes=0)

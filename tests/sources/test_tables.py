@@ -17,6 +17,7 @@ from stowage import (
     write_table,
 )
 from stowage.errors import RejectedRowError, SchemaMismatchError, TableNotFoundError
+from stowage.scratch import kept
 from tests.support import (
     assert_rows,
     files_in,
@@ -53,6 +54,25 @@ def test_a_read_sees_what_another_session_has_written_since_the_last(spark, tabl
         assert len(read_table(spark, table).collect()) == expected
 
 
+@pytest.mark.parametrize("layout", [{}, {"atomic": True}, {"partitioning": TimePartitioning()}])
+@pytest.mark.parametrize("where", [None, "id >= 0"])
+def test_rows_cached_before_a_write_do_not_answer_later_reads(spark, table, layout, where):
+    write_table(spark.range(1), table, **layout)
+    for size, mode, expected in ((2, "overwrite", 2), (3, "append", 5)):
+        with kept(read_table(spark, table, where=where)) as cached:
+            cached.collect()
+            write_table(spark.range(size), table, mode)
+            assert len(spark.table(table).where(where or "true").collect()) == expected
+            assert len(read_table(spark, table, where=where).collect()) == expected
+
+
+def test_statistics_count_what_another_session_has_written(spark, table):
+    for expected in (2, 4):
+        write_table(spark.newSession().range(2), table, "append")
+        assert table_statistics(spark, table).n_rows == expected
+        spark.table(table).collect()
+
+
 @pytest.mark.parametrize("atomic", [False, True])
 def test_restriction_later_filter_and_selection_all_reach_the_files(spark, table, atomic):
     rows = frame(spark, "a INT, b INT, c INT COMMENT 'kept', d INT", (1, 2, 3, 4), (1, 9, 9, 9))
