@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import stowage
@@ -308,7 +309,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             spark.read.parquet(path).createOrReplaceTempView(name)
         try:
             args.run(spark, args)
-        except StowageError as failure:
+        except (StowageError, AnalysisException) as failure:
             print(f"stowage: {failure}", file=sys.stderr)
             return 1
     return 0

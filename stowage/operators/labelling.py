@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +30,15 @@ def label_rows(
     slow that a file split is too much for one task, ``tasks`` spreads the rows first.
     """
 
-    @F.pandas_udf("array<string>")
-    def confident_labels(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<string>")
+    def confident_labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         @lru_cache(_REMEMBERED_VALUES)
         def labels_of(value: str | None) -> list[str]:
-            scored = () if pd.isna(value) else labeller(value)
+            scored = () if value is None else labeller(value)
             return [label for label, score in scored if score > threshold] or [NO_LABELS]
 
         for values in batches:
-            yield values.map(labels_of)
+            yield pa.array(map(labels_of, values.to_pylist()), pa.list_(pa.string()))
 
     rows = df.repartition(tasks) if tasks else df
     # Marked so that a filter on the labels is not given a call of its own.

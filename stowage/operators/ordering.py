@@ -40,6 +40,8 @@ def number_rows(df: DataFrame, keys: Sequence[SortKey], name: str = "place") ->
     added. Range boundaries come from a sample and differ from run to run, so the sorted rows
     are stored once before the partitions are counted.
     """
+    if name in df.columns:
+        raise ValueError(f"the rows have a column {name} already")
     stored = snapshot(sort_rows(df, keys).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _OFFSET_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowage.errors import DefinitionError
 from stowage.sources.tables import ReadOptions, read_table
 from stowage.sources.wildcard import read_wildcard
 from stowage.sqltext import quote
@@ -57,4 +58,6 @@ def load(spark: SparkSession, source: str, **options: Any) -> DataFrame:
         return read_table(spark, source, **options)
     if _NAME.fullmatch(source.removesuffix("*")):
         return read_wildcard(spark, source.removesuffix("*"), **options)
+    if options.keys() & {"partition", "period"}:
+        raise DefinitionError("a query has no partitions; restrict it in its own text")
     return read_query(spark, source, **options)

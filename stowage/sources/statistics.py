@@ -81,8 +81,9 @@ def observe_scan(df: DataFrame, sized: Sequence[str] = ()) -> tuple[DataFrame, O
     """Measure rows as they flow to whatever consumes them, without a pass of their own.
 
     After the first action on the returned rows, the observation holds ``rows_read`` and, for each
-    text or binary column in ``sized``, ``<column>_bytes``. A retried task counts once as long as
-    no shuffle lies between here and the action.
+    text or binary column in ``sized``, ``<column>_bytes``. A retried task counts once. A shuffle
+    between here and the action may read rows again, so stage the load of a partitioned or
+    clustered table that is to be measured.
     """
     observation = Observation()
     sizes = (

@@ -15,6 +15,12 @@ def test_confident_labels_keep_their_order_and_the_rest_get_a_placeholder(spark)
     assert shuffles(labelled) == 0
 
 
+def test_a_number_reaches_the_function_unchanged_beside_a_null(spark):
+    ids = frame(spark, "id BIGINT", (2**60 + 1,), (None,))
+    labelled = label_rows(ids, "id", lambda number: [(str(number), 1.0)])
+    assert_rows(labelled.select("labels"), [([str(2**60 + 1)],), ([NO_LABELS],)])
+
+
 def test_a_frequent_value_is_asked_about_once_per_task_even_under_a_filter(spark):
     calls = spark.sparkContext.accumulator(0)
 

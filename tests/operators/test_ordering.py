@@ -75,6 +75,11 @@ def test_no_rows_get_no_places(rows):
     assert_rows(number_rows(rows.where("key = 0"), ["key"]), [])
 
 
+def test_places_never_replace_a_column(rows):
+    with pytest.raises(ValueError, match="already"):
+        number_rows(rows, ["key"], "value")
+
+
 def test_each_task_cuts_a_group_to_its_best_rows(rows):
     best = top_k_per_group(rows.where("key IN (1, 5)").distinct(), ["key"], [F.desc("value")], 2)
     assert_rows(best, [(1, 39, 1), (1, 38, 2), (5, None, 1)])

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowage import (
+    Staging,
     TimePartitioning,
     count_rows,
     create_view,
@@ -191,8 +192,9 @@ def test_views_and_external_tables_have_a_count_but_no_statistics(spark, table,
         assert (count_rows(spark, name), count_rows(spark, name, where="id > 2")) == (4, 1)
 
 
-def test_a_scan_is_measured_in_bytes_and_a_lost_task_counts_once(spark, table):
+@pytest.mark.parametrize("options", [{}, {"cluster_by": ["text"], "staging": Staging()}])
+def test_a_scan_is_measured_in_bytes_and_a_lost_task_counts_once(spark, table, options):
     texts = frame(spark, "text STRING, absent STRING", ("é😀", None), ("", None), (None, None))
     rows, observation = observe_scan(flaky(texts), ["text", "absent"])
-    write_table(rows, table)
+    write_table(rows, table, **options)
     assert observation.get == {"rows_read": 3, "text_bytes": 6, "absent_bytes": 0}

@@ -59,6 +59,12 @@ def test_a_missing_table_is_reported_in_one_line(spark, table, folder, capsys):
     assert capsys.readouterr().err == f"stowage: table {table} does not exist\n"
 
 
+@pytest.mark.parametrize("arguments", [["SELECT nothing"], ["SELECT 1", "--since", "2020-01-01"]])
+def test_a_query_that_cannot_be_served_is_reported(spark, capsys, arguments):
+    assert main(["show", *arguments]) == 1
+    assert "stowage: " in capsys.readouterr().err
+
+
 def test_wide_decimals_are_exported_in_full(spark, table, folder):
     schema = "row_id INT, wide_min STRING, wide_max STRING"
     write_table(frame(spark, schema, (1, WIDE_MIN, "x")), table)

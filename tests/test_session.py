@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from stowage import write_table
 from stowage.errors import StowageError
 from stowage.parallel import for_each
-from stowage.scratch import scratch_path, shared_folder, snapshot
+from stowage.scratch import drop_scratch, scratch_path, shared_folder, snapshot
 from stowage.session import scoped_setting
 from tests.support import assert_rows, local_path, rows_of
 
@@ -30,6 +31,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert local_path(scratch_path(spark, "x")).is_relative_to(local_path(shared_folder(spark)))
 
 
+def test_dropping_scratch_space_takes_its_own_folder_and_leaves_the_shared_one(spark, table):
+    write_table(spark.range(1), table)
+    own_folder = local_path(scratch_path(spark, "x")).parent
+    drop_scratch(spark)
+    assert not spark.catalog.tableExists(table)
+    assert (own_folder.exists(), own_folder.parent.exists()) == (False, True)
+
+
 def test_a_snapshot_is_computed_once(spark):
     stored = snapshot(spark.range(3).select(F.current_timestamp()))
     assert_rows(stored.select("*"), rows_of(stored))
