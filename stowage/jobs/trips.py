@@ -11,7 +11,7 @@ from stowage.functions.predicates import compare
 from stowage.functions.times import utc_date
 from stowage.jobs.dataset import source
 from stowage.operators.aggregates import value_counts
-from stowage.operators.nesting import PART_NO, nest
+from stowage.operators.nesting import PART_NO, nest, one_list_at_a_time
 from stowage.operators.ordering import number_rows, top_k
 from stowage.plans.partitioning import TimePartitioning
 from stowage.scratch import scratch_table
@@ -21,6 +21,9 @@ from stowage.sources.tables import read_table
 
 SUMMARY_CUTOFF = datetime(2020, 8, 1)
 
+# About a million trip records, which is what a reader of the lists then holds at once.
+LIST_GROUP_BYTES = 8 * 2**20
+
 TRIP_DAY_SQL = "(start_date AT TIME ZONE 'UTC')::DATE"
 
 
@@ -83,7 +86,9 @@ def store_trip_lists(trips: DataFrame, table: str) -> None:
     """Store the finished trips of each station and day as one list, in order of their start."""
     record = F.struct("start_date", "trip_id", "duration_sec")
     rows = _with_day(trips).withColumn("trips", F.when(F.col("duration_sec").isNotNull(), record))
-    write_table(nest(rows, ["start_station_id", "trip_day"], "trips"), table, "overwrite")
+    with one_list_at_a_time(trips.sparkSession):
+        lists = nest(rows, ["start_station_id", "trip_day"], "trips")
+        write_table(lists, table, "overwrite", row_group_bytes=LIST_GROUP_BYTES)
 
 
 def ends_of_trip_lists(lists: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.ordering import number_rows
 from stowage.scratch import snapshot
+from stowage.session import scoped_setting
 from stowage.sqltext import column
 
 DEFAULT_MAX_LENGTH = 100_000
@@ -16,6 +18,14 @@ DEFAULT_MAX_LENGTH = 100_000
 PART_NO = "part_no"
 
 
+def one_list_at_a_time(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make tasks sort their records, which can spill, and then build their lists one by one.
+
+    Otherwise a task keeps its first 128 lists on the heap together, however long they are.
+    """
+    return scoped_setting(spark, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "1")
+
+
 def nest(
     df: DataFrame, keys: Sequence[str], record: str, max_length: int = DEFAULT_MAX_LENGTH
 ) -> DataFrame:
@@ -27,7 +37,8 @@ def nest(
 
     Ordinary groups take one shuffle. Only the records of oversized groups are numbered, by a
     sort across the cluster, so that no task ever gathers more than one part. What is joined to
-    the rows is stored first, so Spark knows its size and broadcasts it if it is small.
+    the rows is stored first, so Spark knows its size and broadcasts it if it is small. Where
+    lists are long, compute the result inside :func:`one_list_at_a_time`.
     """
     rows = df.select(F.struct(*map(column, keys)).alias("key"), column(record).alias("record"))
     sizes = rows.groupBy("key").agg(F.count("record").alias("size"))

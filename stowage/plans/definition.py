@@ -32,6 +32,7 @@ _CLUSTER_BY = "stowage.cluster_by"
 _REQUIRED = "stowage.required"
 _LOGICAL_TYPES = "stowage.logical_types"
 _COMPRESSION = "stowage.compression"
+_ROW_GROUP_BYTES = "stowage.row_group_bytes"
 _KEEP_PREVIOUS = "stowage.keep_previous"
 
 _MILLISECOND = timedelta(milliseconds=1)
@@ -51,6 +52,7 @@ class TableDefinition:
     required: tuple[str, ...] = ()
     logical_types: Mapping[str, str] = field(default_factory=dict)
     compression: str | None = None
+    row_group_bytes: int | None = None
     keep_previous: bool = False
 
     def check(self, schema: StructType) -> None:
@@ -62,6 +64,16 @@ class TableDefinition:
                 raise DefinitionError(f"cannot cluster by {name}: not a plain top-level column")
         resolve_required(schema, self.required)
 
+    def file_options(self) -> dict[str, str]:
+        """The options under which all of the table's Parquet files are written."""
+        options = {"compression": self.compression} if self.compression else {}
+        if self.row_group_bytes:
+            options["parquet.block.size"] = str(self.row_group_bytes)
+            # The writer would otherwise look at the size only after 100 to 10,000 rows.
+            options["parquet.page.size.row.check.min"] = "1"
+            options["parquet.page.size.row.check.max"] = "10"
+        return options
+
     def to_properties(self) -> dict[str, str]:
         """The definition as table properties. Set over older ones, they replace them all."""
         properties = {
@@ -70,6 +82,7 @@ class TableDefinition:
             _REQUIRED: json.dumps(self.required),
             _LOGICAL_TYPES: json.dumps(dict(self.logical_types)),
             _COMPRESSION: self.compression or "",
+            _ROW_GROUP_BYTES: json.dumps(self.row_group_bytes),
             _KEEP_PREVIOUS: json.dumps(self.keep_previous),
         }
         if scheme := self.partitioning:
@@ -99,5 +112,6 @@ class TableDefinition:
             required=tuple(json.loads(properties.get(_REQUIRED, "[]"))),
             logical_types=json.loads(properties.get(_LOGICAL_TYPES, "{}")),
             compression=properties.get(_COMPRESSION) or None,
+            row_group_bytes=json.loads(properties.get(_ROW_GROUP_BYTES, "null")),
             keep_previous=properties.get(_KEEP_PREVIOUS) == "true",
         )

@@ -50,15 +50,13 @@ def create_from(
     rows: DataFrame, name: str, definition: TableDefinition, properties: Mapping[str, str]
 ) -> None:
     """Create a table with the schema and the content of ``rows``."""
-    writer = rows.writeTo(name).using("parquet")
+    writer = rows.writeTo(name).using("parquet").options(**definition.file_options())
     properties = {**properties, **definition.to_properties(), **write_stamp()}
     description = properties.pop(DESCRIPTION_PROPERTY, None)
     for key, value in properties.items():
         writer = writer.tableProperty(key, value)
     if definition.partitioning:
         writer = writer.partitionedBy(PARTITION_ID)
-    if definition.compression:
-        writer = writer.option("compression", definition.compression)
     with _writing(rows):
         writer.create()
     if description is not None:

@@ -55,6 +55,8 @@ class WriteOptions:
     :param required: paths of fields that may not be null. By default, those that the
         DataFrame's schema declares not nullable.
     :param compression: the Parquet codec, by default ``zstd``.
+    :param row_group_bytes: the size of a Parquet row group. Readers decode thousands of rows at
+        once, but never past a group's end, so a table with very large rows needs small groups.
     :param atomic: put a view in front of the table, so that overwrites switch readers over in a
         single step and move no files. An existing table stays as it is in this.
     :param keep_previous: let an atomic table keep replaced rows until it is next replaced, so that
@@ -80,6 +82,7 @@ class WriteOptions:
     cluster_by: Sequence[str] | None = None
     required: Sequence[str] | None = None
     compression: str | None = None
+    row_group_bytes: int | None = None
     atomic: bool = False
     keep_previous: bool | None = None
 
@@ -103,6 +106,7 @@ class WriteOptions:
             required=tuple(_or_else(self.required, declared_required(given))),
             logical_types=marked_types(given),
             compression=self.compression or before.compression or DEFAULT_COMPRESSION,
+            row_group_bytes=self.row_group_bytes or before.row_group_bytes,
             keep_previous=_or_else(self.keep_previous, before.keep_previous),
         )
         definition.check(stored_schema(given))

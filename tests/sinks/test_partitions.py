@@ -318,6 +318,18 @@ def test_a_load_time_partition_is_clustered_too(spark, table):
     assert keys_per_file(spark, table) == [[1, 2, 3]] * 2
 
 
+def test_every_write_keeps_large_rows_in_small_row_groups(spark, table):
+    numbers = "transform(sequence(1, 5000), n -> xxhash64(id, n)) AS numbers"
+    rows = spark.range(0, 12, numPartitions=1).selectExpr(numbers)
+    write_table(rows, table, row_group_bytes=100_000)
+    write_table(rows, table, "overwrite")
+    replace_rows(rows, table)
+    write_table(rows, table, "append")
+    groups = [pq.read_metadata(f).num_row_groups for f in files_in(table_folder(spark, table))]
+    assert len(groups) == 2
+    assert min(groups) >= 4
+
+
 def test_timestamps_are_stored_with_statistics_that_filters_can_use(spark, table):
     write_table(frame(spark, "at TIMESTAMP", (utc(2020, 1, 1),)), table)
     (path,) = files_in(table_folder(spark, table))
