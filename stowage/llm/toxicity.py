@@ -6,32 +6,38 @@ the risk of calling all unlabelled text clean, less the prior times that of call
 cases clean. A flexible model drives this estimate below zero by learning the cases by heart. So
 it is held non-negative, and training steps back when it dips (Kiryo et al., 2017).
 
-The model is logistic in the presence of words, whose weights cannot be negative. So a word counts
-wherever it stands, and no amount of harmless text around it hides it.
+The model is logistic in terms: words, and the beginnings of words, which cover inflections. A term
+counts for being there at all, however long the text, and for being dense. No weight is negative,
+so harmless words cannot make up for others.
 """
 
 from __future__ import annotations
 
+import math
 import string
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.batches import (
     Words,
     as_lists,
     as_strings,
+    hash_strings,
     map_texts,
+    offsets_of,
     owners_of,
     raw_bytes,
     split_words,
 )
 from stowage.llm.columns import with_fields
+from stowage.llm.lookup import count_keys
 from stowage.llm.samples import sample_documents
 from stowage.llm.storage import Workspace
 
@@ -39,136 +45,171 @@ _FOLDED = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
-_STEPS, _STEP_SIZE = 600, 0.1
-_SPARSITY = 0.03
-_MIN_EVIDENCE = 2.0
+_STEM_BYTES = range(4, 13)
+_FNV_PRIME = np.int64(0x100000001B3)
+
+# A term is fully dense once it occurs twice, and once more for each so many words.
+_WORDS_PER_OCCURRENCE = 200
+
+_STEPS, _STEP_SIZE, _SPARSITY = 500, 0.1, 0.003
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the words that count, their weights, and the logit of a text without any."""
+    """The hashes of the terms, their weights for presence and then for density, and the bias."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     bias: float
 
 
+class Features(NamedTuple):
+    """The cells that are not zero in a matrix with a row per text and a column per weight."""
+
+    n_rows: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def chances(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        logits = bias + np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
+        return np.exp(-np.logaddexp(0, -logits))
+
+    def mean_chance(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean chance under weights that end in the bias, and its gradient."""
+        chances = self.chances(theta, theta[-1])
+        slopes = chances * (1 - chances) / self.n_rows
+        by_weight = np.bincount(self.columns, self.values * slopes[self.rows], len(theta) - 1)
+        return chances.mean(), np.append(by_weight, slopes.sum())
+
+
 def fit_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
     prior: float,
-    max_confirmed: int = 4_000,
-    max_unlabelled: int = 16_000,
-    max_words: int = 256,
+    max_confirmed: int = 5_000,
+    max_unlabelled: int = 20_000,
+    max_terms: int = 512,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which those whose ``doc_id`` is in ``confirmed`` are known as toxic.
 
     ``prior`` is the share of ``docs`` that is toxic, confirmed or not. Samples of at most
-    ``max_confirmed`` and ``max_unlabelled`` documents are used. Spark finds the ``max_words`` words
-    that stand out most in the confirmed ones, and only their presence is collected. Without a
-    confirmed document, or with a prior of 0 or 1, the model gives every text the prior.
+    ``max_confirmed`` and ``max_unlabelled`` distinct documents are used. Spark finds the
+    ``max_terms`` terms that stand out most in the confirmed ones, and only their features are
+    collected. Without a confirmed document, or with a prior of 0 or 1, every text gets the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
-
-    def word_hashes(texts: pa.Array) -> dict[str, object]:
-        words = _words(texts)
-        return {"words": as_lists(words.hashes(), words.offsets)}
-
-    distinct = F.array_distinct(map_texts(word_hashes, "words array<long>")["words"]).alias("words")
     positive = sample_documents(docs, max_confirmed, confirmed.select("doc_id").distinct())
-    unlabelled = sample_documents(docs, max_unlabelled)
     with Workspace(docs.sparkSession) as work:
-        positive, n_positive = work.store_and_count(positive.select("draw", distinct))
+        positive, n_positive = work.store_and_count(positive)
         if not n_positive or prior in (0, 1):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
-        unlabelled, n_unlabelled = work.store_and_count(unlabelled.select("draw", distinct))
-        shares = _shares(positive, n_positive, "confirmed").join(
-            _shares(unlabelled, n_unlabelled, "unlabelled"), "word", "left"
-        )
-        ranked = shares.withColumn("evidence", n_positive * _divergence(prior))
-        ranked = ranked.where(F.col("evidence") >= _MIN_EVIDENCE)
-        best = ranked.orderBy(F.desc("evidence"), "word").limit(max_words)
-        words = best.toArrow()["word"].to_numpy()
-        weights, bias = minimize_risk(_presence(positive, words), _presence(unlabelled, words), prior)
-    return ToxicityModel(words[weights > 0], weights[weights > 0], bias)
+        unlabelled, n_unlabelled = work.store_and_count(sample_documents(docs, max_unlabelled))
+        ranked = _evidence(positive, n_positive, unlabelled, n_unlabelled, prior)
+        telling = ranked.where(F.col("evidence") > math.log(n_positive))
+        terms = telling.orderBy(F.desc("evidence"), "key").limit(max_terms).toArrow()["key"]
+        terms = terms.to_numpy()
+        samples = _collected(positive, terms), _collected(unlabelled, terms)
+    theta = minimize_risk(*samples, prior, 2 * len(terms))
+    return ToxicityModel(terms, theta[:-1], float(theta[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the chance that the text is toxic. A null or empty text gets the lowest.
+    """Add ``score``, from 0 to 1 and higher for toxic texts. A null or empty text gets the lowest.
 
     Words are cut at ASCII white space and punctuation, with A to Z lower-cased. Rows are scored
     where they lie, by their text alone.
     """
 
     def scores(texts: pa.Array) -> dict[str, object]:
-        words = _words(texts)
-        places = pd.Index(model.words).get_indexer(words.hashes())
-        hits = np.flatnonzero(places >= 0)
-        rows, places = np.unique([owners_of(words.offsets)[hits], places[hits]], axis=1)
-        return {"score": _sigmoid(model.bias + np.bincount(rows, model.weights[places], len(texts)))}
+        return {"score": _features(texts, model.terms).chances(model.weights, model.bias)}
 
     return with_fields(docs, map_texts(scores, "score double"))
 
 
 def minimize_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float
-) -> tuple[np.ndarray, float]:
-    """The weights and the bias with the least non-negative risk under the logistic loss."""
-    positive, unlabelled = (np.c_[rows, np.ones(len(rows))] for rows in (positive, unlabelled))
-    penalty = np.append(np.full(positive.shape[1] - 1, _SPARSITY * prior / len(positive) ** 0.5), 0)
-    theta = np.append(np.zeros(positive.shape[1] - 1), _logit(prior))
+    positive: Features, unlabelled: Features, prior: float, n_weights: int
+) -> np.ndarray:
+    """The weights, and last the bias, with the least non-negative risk under the sigmoid loss."""
+    theta = np.append(np.zeros(n_weights), _logit(prior))
+    penalty = np.append(np.full(n_weights, _SPARSITY * prior / math.sqrt(positive.n_rows)), 0)
     drift, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, _STEPS + 1):
-        on_positive, on_unlabelled = positive @ theta, unlabelled @ theta
-        clean_risk = _softplus(on_unlabelled).mean() - prior * _softplus(on_positive).mean()
-        clean_slope = _sigmoid(on_unlabelled) @ unlabelled / len(unlabelled)
-        clean_slope -= prior * _sigmoid(on_positive) @ positive / len(positive)
-        toxic_slope = -prior * _sigmoid(-on_positive) @ positive / len(positive)
+        caught, caught_slope = positive.mean_chance(theta)
+        flagged, flagged_slope = unlabelled.mean_chance(theta)
+        clean_risk, clean_slope = flagged - prior * caught, flagged_slope - prior * caught_slope
+        toxic_slope = -prior * caught_slope
         slope = penalty + (toxic_slope + clean_slope if clean_risk >= 0 else -clean_slope)
-        # Adam's moving averages (Kingma and Ba, 2015) let rare words learn as fast as common ones.
+        # Adam's moving averages (Kingma and Ba, 2015) let rare terms learn as fast as common ones.
         drift, spread = 0.9 * drift + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         direction = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
         theta -= _STEP_SIZE * (1 - step / _STEPS) * direction
         theta[:-1] = np.maximum(theta[:-1], 0)
-    return theta[:-1], float(theta[-1])
+    return theta
 
 
-def _words(texts: pa.Array) -> Words:
+def _words_and_terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words, and for each distinct one its hash and those of its stems, or else 0."""
     data, offsets = raw_bytes(texts)
-    return split_words(as_strings(data.tobytes().translate(_FOLDED), offsets))
-
-
-def _shares(sample: DataFrame, n_rows: int, name: str) -> DataFrame:
-    words = sample.select(F.explode("words").alias("word"))
-    return words.groupBy("word").agg((F.count("*") / (n_rows + 1)).alias(name))
-
-
-def _divergence(prior: float) -> Column:
-    """How much more often confirmed documents have a word than documents at large, in nats.
-
-    At large it cannot be rarer than the toxic part alone makes it, whatever a sample suggests.
+    words = split_words(as_strings(data.tobytes().translate(_FOLDED), offsets))
+    data, offsets = raw_bytes(words.vocabulary)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    terms, running = [hash_strings(words.vocabulary)], np.ones(len(starts), np.int64)
+    for length in range(1, _STEM_BYTES.stop):
+        running = (running ^ data.take(starts + length - 1, mode="clip")) * _FNV_PRIME
+        if length in _STEM_BYTES:
+            terms.append(running * (lengths >= length))
+    return words, np.column_stack(terms)
+
+
+def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, terms = _words_and_terms(texts)
+    found = [pd.unique(terms[words.codes[a:b]].ravel()) for a, b in pairwise(words.offsets)]
+    found = [own[own != 0] for own in found]
+    return np.concatenate(found), offsets_of(list(map(len, found)))
+
+
+def _features(texts: pa.Array, known: np.ndarray) -> Features:
+    words, terms = _words_and_terms(texts)
+    places = pd.Index(known).get_indexer(terms.ravel()).reshape(terms.shape)
+    telling = np.flatnonzero((places >= 0).any(axis=1)[words.codes])
+    places = places[words.codes[telling]]
+    cells = owners_of(words.offsets)[telling, None] * len(known) + places
+    cells, counts = np.unique(cells[places >= 0], return_counts=True)
+    rows, columns = np.divmod(cells, len(known))
+    density = np.minimum(1, counts / (2 + np.diff(words.offsets)[rows] / _WORDS_PER_OCCURRENCE))
+    columns, values = np.r_[columns, columns + len(known)], np.r_[np.ones(len(rows)), density]
+    order = np.argsort(np.r_[rows, rows], kind="stable")
+    return Features(len(texts), np.repeat(rows, 2), columns[order], values[order])
+
+
+def _evidence(
+    positive: DataFrame, n_positive: int, unlabelled: DataFrame, n_unlabelled: int, prior: float
+) -> DataFrame:
+    """How surprising it is, in nats, that so many confirmed documents have the term ``key``.
+
+    At large a term cannot be rarer than the toxic part alone makes it, whatever a sample suggests.
     """
-    own = F.col("confirmed")
-    usual = F.greatest("unlabelled", prior * own)
-    return F.when(own > usual, own * F.log(own / usual) + (1 - own) * F.log((1 - own) / (1 - usual)))
-
-
-def _presence(sample: DataFrame, words: np.ndarray) -> np.ndarray:
-    wanted = F.from_json(F.lit(str(words.tolist())), "array<long>")
-    found = sample.select("draw", F.array_intersect("words", wanted).alias("words")).toArrow()
-    lists = found.sort_by("draw")["words"].combine_chunks()
-    matrix = np.zeros((len(lists), len(words)), bool)
-    places = pd.Index(words).get_indexer(lists.flatten().to_numpy())
-    matrix[lists.value_parent_indices().to_numpy(), places] = True
-    return matrix
-
-
-def _softplus(logits: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, logits)
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-_softplus(-logits))
+    marked = positive.withColumn("confirmed", F.lit(True))
+    both = marked.unionByName(unlabelled, allowMissingColumns=True)
+    counts = count_keys(both, _distinct_terms, F.col("confirmed"))
+    own = F.col("trained") / (n_positive + 1)
+    usual = F.greatest((F.col("uses") - F.col("trained")) / (n_unlabelled + 1), prior * own)
+    divergence = own * F.log(own / usual) + (1 - own) * F.log((1 - own) / (1 - usual))
+    return counts.select("key", F.when(own > usual, n_positive * divergence).alias("evidence"))
+
+
+def _collected(sample: DataFrame, terms: np.ndarray) -> Features:
+    def cells(texts: pa.Array) -> dict[str, object]:
+        found = _features(texts, terms)
+        offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1))
+        return {"at": as_lists(found.columns, offsets), "values": as_lists(found.values, offsets)}
+
+    rows = with_fields(sample, map_texts(cells, "at array<long>, values array<double>"))
+    table = rows.drop("text").toArrow().sort_by("draw")
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("at", "values"))
+    sizes = pc.list_value_length(table["at"]).to_numpy()
+    return Features(len(table), owners_of(offsets_of(sizes)), columns, values)
 
 
 def _logit(chance: float) -> float:
