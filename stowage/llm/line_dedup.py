@@ -1,6 +1,6 @@
 """Deleting runs of lines that stood earlier in the corpus. Only DataFrame functions are used.
 
-A *window* is the shortest run from a given line on that is long enough to matter. Winnowing
+A *window* is the shortest run from a line on, or up to it, that is long enough to matter. Winnowing
 (Schleimer, Wilkerson and Aiken, 2003) takes each window's smallest line hash as a fingerprint.
 Equal windows pick the same line, so every repeat that matters is sure to share a fingerprint.
 
@@ -38,7 +38,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> D
             .where("count > 1")
         )
         later = matched.join(originals, ["fingerprint", "extension"])
-        spans = F.sort_array(F.collect_set(F.struct("first_line", "last_line")))
+        spans = F.sort_array(F.collect_set(F.struct("first_line", "last_line", "next_line")))
         per_document = later.where(place > F.col("original")).groupBy("document")
         found = per_document.agg(spans.alias("spans"))
         return stored(found.select("document", _merged(F.col("spans")).alias("runs")))
@@ -50,7 +50,7 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
     "Before" is in a document with a smaller ``doc_id``, or further up in the same one. Null ids
     come last, and texts that share an id are ordered by their hash. Rows equal in id and text are
     one document: each gets the same result. Lines are compared exactly, by 64-bit hashes; lines
-    without a word are passed over, and go only if they lie inside a deleted run. The first
+    without a word are passed over, and go only if they lie between two deleted lines. The first
     occurrence of a line always stays.
 
     Every row is returned, with ``removed_runs`` and ``n_removed_lines`` added. A null text stays
@@ -85,38 +85,38 @@ def _hashed_lines(min_words: int) -> Column:
 def _winnow(lines: Column, min_lines: int, min_words: int) -> Column:
     """For each window: its fingerprint, and the hash and ends of that line's extension to it."""
 
-    def window_from(start: Column) -> Column:
-        def grow(window: Column, step: Column) -> Column:
-            line = F.get(lines, start + step)
-            longer = F.struct(
-                (window["size"] + 1).alias("size"), (window["words"] + line["words"]).alias("words")
-            )
-            return F.when(line.isNull() | (window["words"] >= min_words), window).otherwise(longer)
+    def windows_from(start: Column) -> Column:
+        def run_of(size: Column) -> Column:
+            return F.transform(indices(size), lambda step: lines[start + step])
 
-        def its_lines(window: Column) -> Column:
-            matters = (window["size"] == min_lines) | (window["words"] >= min_words)
-            return F.when(matters, F.transform(indices(window["size"]), lambda i: lines[start + i]))
+        sizes = F.sequence(F.lit(1), F.least(F.lit(min_lines), F.size(lines) - start))
+        windows = F.filter(F.transform(sizes, run_of), is_window)
+        return F.transform(windows, lambda run: fingerprinted(run, F.get(lines, start + F.size(run))))
 
-        empty = F.struct(F.lit(0).alias("size"), F.lit(0).alias("words"))
-        return F.aggregate(indices(F.lit(min_lines)), empty, grow, its_lines)
+    def is_window(run: Column) -> Column:
+        words = F.aggregate(run["words"], F.lit(0), lambda total, count: total + count)
+        at_one_end = F.greatest(run[0]["words"], F.element_at(run, -1)["words"])
+        matters = (F.size(run) == min_lines) | (words >= min_words)
+        return matters & (words - at_one_end < min_words)
 
-    def fingerprinted(window: Column) -> Column:
+    def fingerprinted(window: Column, following: Column) -> Column:
         return F.struct(
             F.array_min(window["hash"]).alias("fingerprint"),
             F.xxhash64(window["hash"]).alias("extension"),
             window[0]["number"].alias("first_line"),
             F.element_at(window, -1)["number"].alias("last_line"),
+            following["number"].alias("next_line"),
         )
 
-    windows = F.transform(indices(F.size(lines)), window_from)
-    return F.transform(F.filter(windows, lambda window: window.isNotNull()), fingerprinted)
+    return F.flatten(F.transform(indices(F.size(lines)), windows_from))
 
 
 def _merged(spans: Column) -> Column:
     """Sorted windows as maximal runs. A window never ends before an earlier one does."""
 
     def touch(earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier["last_line"] + 1 >= later["first_line"], F.lit(False))
+        reach = F.coalesce(earlier["next_line"], earlier["last_line"])
+        return (reach >= later["first_line"]).eqNullSafe(True)
 
     opening = F.filter(spans, lambda span, i: ~touch(F.get(spans, i - 1), span))
     closing = F.filter(spans, lambda span, i: ~touch(span, F.get(spans, i + 1)))
