@@ -45,17 +45,21 @@ class RejectedRowError(StowageError):
 
 
 class PartitionFilterRequiredError(StowageError):
-    """The table may only be read by partition or by period."""
+    """The table may only be read under a restriction of its partitions."""
 
 
 class RowCountMismatchError(StowageError):
-    """A table grew by another number of rows than were sent to it."""
+    """A load's files hold another number of rows than were sent, so it was not published."""
 
 
 class SkippedLoadError(StowageError):
     """A numbered load came before the one that precedes it had been stored."""
 
 
+class NoTrainingRowsError(StowageError):
+    """A model was to be fitted on no rows at all."""
+
+
 class StagingError(StowageError):
     """A load cannot be staged in the requested place or format."""
 

@@ -112,8 +112,10 @@ def classified_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test the classifier: each story's label beside the model's verdict on it."""
     table, hits = scratch_table(spark, "classified_stories"), scratch_table(spark, "test_hits")
     stories = source(spark, data_dir, "stories")
-    train_and_test(stories, scratch_path(spark, "story_model"), table, hits)
     schema = "id BIGINT, label INT, held_out BOOLEAN, probability DOUBLE, prediction INT"
+    if stories.isEmpty():
+        return spark.createDataFrame([], schema)
+    train_and_test(stories, scratch_path(spark, "story_model"), table, hits)
     return read_table(spark, table, schema=schema)
 
 
@@ -148,6 +150,8 @@ def new_story_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stories = source(spark, data_dir, "stories")
     new, known = split(stories, compare("posted_at", ">=", NEW_SINCE))
+    if new.isEmpty():
+        return spark.createDataFrame([], "id BIGINT, probability DOUBLE, prediction INT")
     model_folder = scratch_path(spark, "story_model")
     train_and_save(known, model_folder)
     return score_with_model(new, model_folder)

@@ -5,8 +5,6 @@ The preparation of the text is part of the model, so a saved model scores raw te
 
 from __future__ import annotations
 
-import warnings
-
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -14,6 +12,7 @@ from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.errors import NoTrainingRowsError
 from stowage.functions.linalg import stored_values
 from stowage.sqltext import column, quote
 
@@ -55,9 +54,7 @@ def fit_classifier(
     """
     spark = vectors.sparkSession
     if vectors.isEmpty():
-        warnings.warn("there is nothing to learn from; every text will score 0.5", stacklevel=2)
-        both_labels = spark.range(2).select(F.lit("").alias(text), F.col("id").alias(label))
-        vectors = term_vectors(both_labels, text)
+        raise NoTrainingRowsError("there is nothing to learn from")
     regression = LogisticRegression(
         featuresCol=TERMS,
         labelCol=label,
@@ -98,5 +95,5 @@ def score_texts(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def area_under_roc(scored: DataFrame, label: str = "label") -> float:
     """How well the probabilities rank label 1 above label 0: 0.5 by chance, 1 at best."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label)
-    return evaluator.evaluate(scored)
+    exact = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label, numBins=0)
+    return exact.evaluate(scored)

@@ -8,6 +8,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from stowage.errors import NoTrainingRowsError
 from stowage.ml.holdout import HELD_OUT_BUCKETS, assign_buckets, split_holdout
 from stowage.ml.text import (
     TERM_BUCKETS,
@@ -73,10 +74,18 @@ def test_a_fresh_model_scores_in_a_session_that_has_observed_something(spark, la
     assert len(rows_of(score_texts(model, labelled))) == 81
 
 
-def test_a_model_of_one_class_predicts_it_and_one_of_nothing_is_undecided(labelled):
+def test_a_model_of_one_class_predicts_it_and_there_is_none_of_nothing(labelled):
     vectors, text = term_vectors(labelled, "body"), labelled.select("body").limit(1)
     popular = fit_classifier(vectors.where("label = 1"), "body")
     assert rows_of(score_texts(popular, text).drop("body")) == [(1.0, 1)]
-    with pytest.warns(UserWarning, match="nothing to learn"):
-        untrained = fit_classifier(vectors.limit(0), "body")
-    assert rows_of(score_texts(untrained, text).drop("body")) == [(0.5, 0)]
+    with pytest.raises(NoTrainingRowsError):
+        fit_classifier(vectors.limit(0), "body")
+
+
+def test_the_area_under_the_curve_is_exact_for_many_distinct_scores(spark):
+    labels = [int(number * number % 7 < number / 1500) for number in range(10_000)]
+    rows = ((place / 10_000, label) for place, label in enumerate(labels))
+    scored = frame(spark, "probability DOUBLE, label INT", *rows)
+    ones = sum(labels)
+    in_order = sum(place * label for place, label in enumerate(labels)) - ones * (ones - 1) / 2
+    assert area_under_roc(scored) == pytest.approx(in_order / ones / (10_000 - ones), abs=1e-12)
