@@ -1,4 +1,4 @@
-"""Types that Spark lacks, carried in an ordinary column with a mark.
+"""Types that Spark lacks, carried in an ordinary field with a mark.
 
 The mark survives a table, and the table refuses values that do not fit it.
 """
@@ -6,16 +6,19 @@ The mark survives a table, and the table refuses values that do not fit it.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from copy import deepcopy
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 from stowage.errors import UnsupportedTypeError, reject
 from stowage.functions.decimals import is_wide_decimal
+from stowage.functions.nested import count_at, element_type, walk_fields
 from stowage.functions.times import is_time_of_day, parse_datetime
-from stowage.operators.columns import annotate_columns, replace_columns
+from stowage.operators.columns import replace_columns
 from stowage.sqltext import column
 
 MARK = "logical_type"
@@ -35,27 +38,58 @@ _CARRIERS = {
 
 
 def mark_types(df: DataFrame, marks: Mapping[str, str]) -> DataFrame:
-    """Mark top-level columns as ``wide_decimal``, ``datetime``, ``time`` or ``geography``."""
+    """Mark fields as ``wide_decimal``, ``datetime``, ``time`` or ``geography``.
+
+    A field inside records and lists is named by its path, such as ``visits.place``. The mark of a
+    list holds for its elements.
+    """
+    fields = _fields_by_path(df.schema)
     for name, mark in marks.items():
         if mark not in _CARRIERS:
             raise UnsupportedTypeError(f"unknown type {mark!r}; use one of {list(_CARRIERS)}")
         carrier = _CARRIERS[mark].dtype
-        if df.schema[name].dataType != carrier:
+        if name not in fields or element_type(fields[name][1].dataType) != carrier:
             raise UnsupportedTypeError(f"{name} must be a {carrier.simpleString()} to be a {mark}")
-    return annotate_columns(df, {name: {MARK: mark} for name, mark in marks.items()})
+    if marks.items() <= marked_types(df.schema).items():
+        return df
+    schema = deepcopy(df.schema)
+    for name, (_, field) in _fields_by_path(schema).items():
+        if name in marks:
+            field.metadata = {**field.metadata, MARK: marks[name]}
+
+    def marked(old: StructField, new: StructField) -> Column:
+        value = column(old.name)
+        value = value if old.dataType == new.dataType else value.cast(new.dataType)
+        return value if old == new else value.alias(new.name, metadata=new.metadata)
+
+    return df.select(*map(marked, df.schema, schema))
 
 
 def marked_types(schema: StructType) -> dict[str, str]:
-    """The marks of a schema's columns, by column name."""
-    return {field.name: field.metadata[MARK] for field in schema if MARK in field.metadata}
+    """The marks of a schema's fields at any depth, by path."""
+    fields = _fields_by_path(schema).items()
+    return {name: field.metadata[MARK] for name, (_, field) in fields if MARK in field.metadata}
+
+
+def fits(value: Column, mark: str) -> Column:
+    """Whether a value may carry a mark. Null may carry any."""
+    return value.isNull() | _CARRIERS[mark].accepts(value).eqNullSafe(True)
 
 
 def enforce_types(df: DataFrame, marks: Mapping[str, str]) -> DataFrame:
     """The same rows, but any job that meets a value that does not fit its mark fails."""
-    guarded = {}
+    fields, guarded = _fields_by_path(df.schema), {}
     for name, mark in marks.items():
-        value = column(name)
-        guarded[name] = F.when(value.isNull() | _CARRIERS[mark].accepts(value), value).otherwise(
-            reject(f"{name} holds a value that is not a {mark}")
-        )
+        top, *inner = fields[name][0]
+        misfits = count_at(column(top), df.schema[top].dataType, inner, partial(_is_misfit, mark))
+        refusal = reject(f"{name} holds a value that is not a {mark}")
+        guarded[top] = F.when(misfits > 0, refusal).otherwise(guarded.get(top, column(top)))
     return replace_columns(df, guarded)
+
+
+def _is_misfit(mark: str, value: Column) -> Column:
+    return ~fits(value, mark)
+
+
+def _fields_by_path(schema: StructType) -> dict[str, tuple[tuple[str, ...], StructField]]:
+    return {".".join(path): (path, field) for path, field in walk_fields(schema)}
