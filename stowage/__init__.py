@@ -4,6 +4,7 @@ from stowage.catalog import drop_table
 from stowage.plans.partitioning import TimePartitioning
 from stowage.scratch import drop_scratch
 from stowage.session import get_session
+from stowage.sinks.backup import export_table, restore_table
 from stowage.sinks.direct import write_direct
 from stowage.sinks.dummies import write_dummies
 from stowage.sinks.files import export_files
@@ -18,6 +19,7 @@ from stowage.sinks.partitions import (
 )
 from stowage.sinks.shards import write_shards
 from stowage.sinks.staging import Staging
+from stowage.sinks.sync import sync_latest
 from stowage.sinks.table import create_table, replace_rows, write_table
 from stowage.sources.external import declare_external, read_files
 from stowage.sources.queries import SqlFunction, load, read_query
@@ -46,6 +48,7 @@ __all__ = [
     "drop_table",
     "expire_partitions",
     "export_files",
+    "export_table",
     "get_session",
     "list_partitions",
     "load",
@@ -61,9 +64,11 @@ __all__ = [
     "refresh_materialized_view",
     "replace_rows",
     "replay_files",
+    "restore_table",
     "set_expiration",
     "set_filter_required",
     "stream_to_table",
+    "sync_latest",
     "table_statistics",
     "write_direct",
     "write_dummies",

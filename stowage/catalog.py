@@ -1,7 +1,7 @@
 """Looking tables up in Spark's catalog.
 
-Most tables are ordinary managed Parquet tables. An *atomic* table is a view that selects
-everything from such a table, so that one ``ALTER VIEW`` can switch its readers to new rows.
+The library's tables are *atomic*: the name is a view of the public columns of an ordinary managed
+Parquet table, so that one ``ALTER VIEW`` can switch its readers to new rows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -25,12 +26,11 @@ from stowage.plans.partitioning import TimePartitioning
 from stowage.sqltext import assignments, literal, quote
 
 ATOMIC_PROPERTY = "stowage.atomic"
-ATOMIC_VIEW_PREFIX = "SELECT * FROM "
 
 # Tables that hold one version of another table's rows are named with this prefix.
 VERSION_PREFIX = "zz_version_"
 
-# Names the version that the current one has replaced, in an atomic table that keeps it.
+# Names the table that holds the rows, or the partitions, which were replaced last.
 PREVIOUS_PROPERTY = "stowage.previous_version"
 
 # Setting this property sets a table's description.
@@ -67,7 +67,8 @@ class Table:
     storage: str
     kind: Kind
     properties: Mapping[str, str] = field(default_factory=dict)
-    has_partitions: bool = False
+    partition_columns: tuple[str, ...] = ()
+    location: str | None = None
     n_rows: int | None = None
     size_bytes: int | None = None
 
@@ -84,12 +85,35 @@ class Table:
     @cached_property
     def stored_rows(self) -> DataFrame:
         """Everything in the table's files, bookkeeping columns and expired partitions included."""
+        self.refresh_if_stale()
+        return self.spark.table(self.storage)
+
+    def refresh_if_stale(self) -> bool:
+        """Have the session list the files anew if they were written since, and say whether so."""
         known = _known_stamps.setdefault(self.spark, {})
         stamp = self.properties.get(_STAMP_PROPERTY)
-        if stamp is not None and stamp != known.get(self.storage):
-            self.spark.catalog.refreshTable(self.storage)
-            known[self.storage] = stamp
-        return self.spark.table(self.storage)
+        if stamp is None or stamp == known.get(self.storage):
+            return False
+        self.spark.catalog.refreshTable(self.storage)
+        known[self.storage] = stamp
+        return True
+
+    @property
+    def has_partitions(self) -> bool:
+        """Whether the files lie in a folder per partition."""
+        return bool(self.partition_columns)
+
+    def location_of(self, partition_spec: str) -> str:
+        """Where the files of a ``PARTITION (...)`` lie."""
+        return unquote(_describe(self.spark, f"{self.storage} {partition_spec}")["location"])
+
+    def view_query(self) -> str:
+        """The query of the view in front of the table, which ends in the name of its storage."""
+        scheme = self.definition.partitioning
+        pseudo = scheme.pseudo_columns() if scheme else {}
+        computed = (f"{sql} AS {name}" for name, sql in pseudo.items())
+        shown = [*map(quote, self.schema.names), *computed]
+        return f"SELECT {', '.join(shown)} FROM {self.storage}"
 
     @property
     def schema(self) -> StructType:
@@ -142,12 +166,16 @@ def _properties(spark: SparkSession, entry: Mapping[str, Any]) -> dict[str, str]
     return properties
 
 
+def _describe(spark: SparkSession, what: str) -> dict[str, Any]:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {what} AS JSON").collect()[0][0])
+
+
 def find_table(spark: SparkSession, name: str) -> Table | None:
     """The table or view of this name, or None."""
     if not spark.catalog.tableExists(name):
         return None
     try:
-        entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+        entry = _describe(spark, name)
     except AnalysisException as failure:
         if failure.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
             raise
@@ -157,7 +185,7 @@ def find_table(spark: SparkSession, name: str) -> Table | None:
         name = quote(entry["schema_name"], entry["table_name"])
     properties = _properties(spark, entry)
     if ATOMIC_PROPERTY in properties:
-        version = get_table(spark, entry["view_text"].removeprefix(ATOMIC_VIEW_PREFIX))
+        version = get_table(spark, entry["view_text"].rpartition(" FROM ")[2])
         return replace(version, name=name)
     figures = entry.get("statistics", {})
     return Table(
@@ -166,7 +194,8 @@ def find_table(spark: SparkSession, name: str) -> Table | None:
         storage=name,
         kind={"MANAGED": Kind.TABLE, "VIEW": Kind.VIEW}.get(entry["type"], Kind.EXTERNAL),
         properties=properties,
-        has_partitions=bool(entry.get("partition_columns")),
+        partition_columns=tuple(entry.get("partition_columns", ())),
+        location=unquote(entry.get("location", "")) or None,
         n_rows=figures.get("num_rows"),
         size_bytes=figures.get("size_in_bytes"),
     )
@@ -191,7 +220,7 @@ def table_names(spark: SparkSession, database: str, prefix: str = "") -> list[st
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a stored table with its rows. An atomic table takes its versions with it."""
+    """Drop a stored table with its rows, also those that it kept for running reads."""
     table = get_table(spark, name).writable()
     if table.is_atomic:
         spark.sql(f"DROP VIEW {table.name}")

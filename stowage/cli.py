@@ -22,6 +22,7 @@ from stowage.sinks import staging
 from stowage.sinks.merge import OUTCOME
 from stowage.sinks.options import SaveMode
 from stowage.sqltext import quote
+from stowage.streaming.json_files import MEMORY_DAYS
 
 DEFAULT_WORD_COUNT_OUTPUT = "wordcount_dataset.wordcount_output"
 
@@ -97,12 +98,11 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _argument("--partition-field", "the date or timestamp column to partition by"),
     _argument("--partition-unit", "HOUR, DAY, MONTH or YEAR; without a field, of the load time"),
     _argument("--partition-expiration-ms", "how long a partition lives", type=int),
-    _flag("--require-partition-filter", "refuse reads that name no partition or period"),
+    _flag("--require-partition-filter", "refuse reads that do not restrict the partitions"),
     _argument("--partition", "the id of the one partition to write"),
     _argument("--cluster-by", "the columns to sort the rows by", nargs="+"),
     _argument("--required", "the fields that may not be null", nargs="*"),
     _argument("--stage-as", "load by way of staged files", choices=staging.FORMATS),
-    _flag("--atomic", "let later overwrites switch readers over in one step"),
     _flag("--never-create", "fail if the table is missing"),
     _flag("--allow-field-addition", "let an append bring new columns"),
     _flag("--allow-field-relaxation", "let an append make required fields optional"),
@@ -118,7 +118,6 @@ def copy(spark: SparkSession, args: Namespace) -> None:
         cluster_by=args.cluster_by,
         required=args.required,
         staging=args.stage_as and stowage.Staging(format=args.stage_as),
-        atomic=args.atomic,
         create=not args.never_create,
         allow_field_addition=args.allow_field_addition,
         allow_field_relaxation=args.allow_field_relaxation,
@@ -150,6 +149,22 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     changes.groupBy(OUTCOME).count().show()
 
 
+@_command(
+    _TABLE,
+    _FOLDER,
+    _argument("--rows-per-file", "the most rows in one file", type=int, default=1_000_000),
+)
+def backup(spark: SparkSession, args: Namespace) -> None:
+    """Export a whole table as a folder of CSV files from which it can be restored."""
+    stowage.export_table(spark, args.table, args.folder, args.rows_per_file)
+
+
+@_command(_argument("folder", "a folder that backup wrote"), _TABLE)
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Load a new table from a backup."""
+    stowage.restore_table(spark, args.folder, args.table)
+
+
 @_command(_TABLE)
 def describe(spark: SparkSession, args: Namespace) -> None:
     """Print a table's columns, rules and size."""
@@ -217,12 +232,15 @@ def wide_decimals(spark: SparkSession, args: Namespace) -> None:
     _argument("staging_folder", "a shared folder for staged batches and the checkpoint"),
     _argument("--schema", "the fields of the records", default=streams.DROP_SCHEMA),
     _argument("--interval", 'keep running, and look for files this often, such as "1 minute"'),
+    _argument("--archive", "a folder outside the landing folder to move finished files to"),
+    _argument("--memory-days", "how long to remember taken files", type=int, default=MEMORY_DAYS),
 )
 def ingest_json(spark: SparkSession, args: Namespace) -> None:
     """Append the JSON files that have landed since the last run to a table."""
     _ensure_database(spark, quote(args.database, args.table))
     places = args.folder, args.database, args.table, args.staging_folder
-    streams.ingest_json(spark, *places, schema=args.schema, interval=args.interval)
+    retention = {"archive": args.archive, "memory_days": args.memory_days}
+    streams.ingest_json(spark, *places, schema=args.schema, interval=args.interval, **retention)
 
 
 @_command(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,14 +34,59 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in children if child.isDirectory())
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files that a path or a pattern names, at any depth."""
+    file_system, pattern = _locate(spark, path)
+    found = file_system.globStatus(pattern)
+    return sum(file_system.getContentSummary(entry.getPath()).getLength() for entry in found)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class OwnFolder:
     """A new folder with a random name in ``parent``. No other kind of folder is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.path = qualified(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._spark = spark
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
+    def add_folder(self, name: str) -> None:
+        """Make sure that there is a folder of this name inside."""
+        self._file_system.mkdirs(self._location.suffix(f"/{name}"))
+
+    def hand_over(self, targets: Mapping[str, str]) -> None:
+        """Move the data files of each named inner folder to its target: all of them, or none."""
+        moved = []
+        try:
+            for inner, target in targets.items():
+                _, destination = _locate(self._spark, target)
+                self._file_system.mkdirs(destination)
+                for entry in self._file_system.listStatus(self._location.suffix(f"/{inner}")):
+                    old = entry.getPath()
+                    if (name := old.getName()).startswith("part-"):
+                        new = destination.suffix(f"/{name}")
+                        if not self._file_system.rename(old, new):
+                            raise OSError(f"cannot move {name} to {target}")
+                        moved.append((old, new))
+        except BaseException:
+            for old, new in moved:
+                self._file_system.rename(new, old)
+            raise
+
     def close(self) -> None:
         """Remove the folder with all that it holds."""
         self._file_system.delete(self._location, True)

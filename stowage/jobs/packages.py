@@ -49,7 +49,7 @@ def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     earlier, later = package_crawls(spark, data_dir)
     table = scratch_table(spark, "current_packages")
-    write_table(top_per_group(earlier, ["id"], VERSION), table, atomic=True)
+    write_table(top_per_group(earlier, ["id"], VERSION), table)
     changes = merge_latest(later, table, ["id"], VERSION)
     outcome = F.coalesce(F.col(OUTCOME), F.lit("kept")).alias("outcome")
     return read_table(spark, table).join(changes, "id", "left").select("id", *VERSION, outcome)

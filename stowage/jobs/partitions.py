@@ -194,15 +194,16 @@ def guarded_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     passes.
     """
     table = _trips_by_day(spark, data_dir, require_filter=True)
+    since, until = datetime(2020, 7, 1), datetime(2020, 7, 8)
     reads = {
-        "unfiltered": {},
-        "other_column": {"where": "subscriber_type = 'Customer'"},
-        "week": {"period": (datetime(2020, 7, 1), datetime(2020, 7, 8))},
+        "unfiltered": None,
+        "other_column": "subscriber_type = 'Customer'",
+        "week": compare("start_date", ">=", since) & compare("start_date", "<", until),
     }
     answers = []
-    for request, options in reads.items():
+    for request, condition in reads.items():
         try:
-            answers.append((request, True, read_table(spark, table, **options).count()))
+            answers.append((request, True, read_table(spark, table, where=condition).count()))
         except PartitionFilterRequiredError:
             answers.append((request, False, None))
     answers.append(("bare_count", True, count_rows(spark, table)))

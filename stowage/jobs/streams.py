@@ -5,21 +5,22 @@ from __future__ import annotations
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stowage.functions.predicates import compare
 from stowage.jobs.dataset import source, source_path, split
 from stowage.jobs.save_modes import FRIEND_COUNTS_SQL, with_friend_counts
 from stowage.plans.partitioning import PARTITION_ID, TimePartitioning
-from stowage.scratch import scratch_path, scratch_table
-from stowage.session import batched_listing
+from stowage.scratch import scratch_path, scratch_table, snapshot
+from stowage.session import batched_listing, scoped_setting
 from stowage.sinks.partitions import compact_partitions
 from stowage.sinks.staging import Staging
 from stowage.sinks.table import write_table
 from stowage.sources.tables import read_table
 from stowage.sqltext import quote
-from stowage.streaming.json_files import read_json_stream
+from stowage.streaming.json_files import MEMORY_DAYS, read_json_stream
 from stowage.streaming.replay import replay_files
 from stowage.streaming.sink import stream_to_table
 
@@ -28,6 +29,12 @@ DROP_SCHEMA = "col1 INT, col2 STRING"
 # Spark lists and logs the files of a batch in one piece, so a backlog is taken in portions.
 DROPS_PER_BATCH = 100_000
 
+# Keeps a stream's state on the executors' disks and in the checkpoint, instead of on the heap.
+_STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+
 
 def ingest_json(
     spark: SparkSession,
@@ -38,13 +45,16 @@ def ingest_json(
     *,
     schema: str = DROP_SCHEMA,
     interval: str | None = None,
+    archive: str | None = None,
+    memory_days: int = MEMORY_DAYS,
 ) -> None:
     """Append the records of the JSON files in a landing folder that no earlier run has taken.
 
     Batches are staged in ``staging_folder``, which also keeps the table's checkpoint. With an
-    ``interval`` the job keeps running and looks for new files that often.
+    ``interval`` the job keeps running and looks for new files that often. ``archive`` and
+    ``memory_days`` bound what a long-running job lists and remembers; see ``read_json_stream``.
     """
-    records = read_json_stream(spark, folder, schema, DROPS_PER_BATCH)
+    records = read_json_stream(spark, folder, schema, DROPS_PER_BATCH, memory_days, archive)
     checkpoint = f"{staging_folder.rstrip('/')}/checkpoints/{database}.{table}"
     options = {"staging": Staging(staging_folder), "interval": interval}
     with batched_listing(spark):
@@ -108,10 +118,11 @@ def _stream_events(spark: SparkSession, data_dir: str, unit: str, batches: int)
     return table
 
 
-def _event_counts(spark: SparkSession, table: str) -> DataFrame:
-    events = read_table(spark, table, columns=[PARTITION_ID, "event_type", "event_id"])
+def _event_counts(spark: SparkSession, table: str, *more: Column) -> DataFrame:
+    columns = [PARTITION_ID, "event_type", "event_id", "_metadata.file_path"]
+    events = read_table(spark, table, columns=columns)
     return events.groupBy(F.col(PARTITION_ID).alias("partition_id"), "event_type").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("event_id").alias("n_events")
+        F.count("*").alias("n_rows"), F.count_distinct("event_id").alias("n_events"), *more
     )
 
 
@@ -131,20 +142,53 @@ def compacted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream events into daily partitions, merge the small files that this leaves, and count.
 
     Every batch adds a file to each partition that it touches, so a streamed table needs this now
-    and then.
+    and then. ``files_before`` and ``files_after`` say over how many files a group was spread.
     """
-    table = _stream_events(spark, data_dir, "DAY", batches=3)
+    table, keys = _stream_events(spark, data_dir, "DAY", batches=3), ["partition_id", "event_type"]
+
+    def counts(files: str) -> DataFrame:
+        return _event_counts(spark, table, F.count_distinct("file_path").alias(files))
+
+    before = snapshot(counts("files_before").select(F.struct(*keys).alias("key"), "files_before"))
     compact_partitions(spark, table)
-    return _event_counts(spark, table)
+    both = counts("files_after").join(before, F.struct(*keys) == F.col("key"))
+    return both.select(*keys, "n_rows", "n_events", "files_before", "files_after")
 
 
-COMPACTED_EVENTS_SQL = """
+DAILY_EVENT_COUNTS_SQL = """
 SELECT strftime(created_at AT TIME ZONE 'UTC', '%Y%m%d') AS partition_id, event_type,
        count(*) AS n_rows, count(DISTINCT event_id) AS n_events
 FROM repo_events GROUP BY ALL
 """
 
 
+def stream_commits(
+    events: DataFrame, table: str, checkpoint: str, **options: Any
+) -> StreamingQuery:
+    """Start appending the commits of a stream of events to a flat table, cut by the event's day.
+
+    An event counts once however late its copy comes, so every id that had commits stays in the
+    stream's state. ``commit_no`` is a commit's place in the delivered list, from 0.
+    """
+    pushes = events.where(F.array_size("payload.commits") > 0).select(
+        "event_id",
+        "created_at",
+        F.col("repository.owner").alias("repo_owner"),
+        F.col("repository.name").alias("repo_name"),
+        "payload.commits",
+    )
+    numbered = F.posexplode("commits").alias("commit_no", "commit")
+    commits = (
+        pushes.dropDuplicates(["event_id"])
+        .select("*", numbered)
+        .where(F.col("commit").isNotNull())
+        .select("event_id", "commit_no", "created_at", "repo_owner", "repo_name", "commit.*")
+    )
+    with scoped_setting(events.sparkSession, *_STATE_ON_DISK):
+        by_day = TimePartitioning("created_at")
+        return stream_to_table(commits, table, checkpoint, partitioning=by_day, **options)
+
+
 def widened_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream questions that have two more columns into a table of those asked before 2014.
 

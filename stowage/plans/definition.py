@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType, StructType
 
 from stowage.errors import DefinitionError
+from stowage.operators.columns import annotate_columns
 from stowage.operators.required import resolve_required
 from stowage.plans.partitioning import (
     PARTITION_DATE,
@@ -21,8 +23,10 @@ from stowage.plans.partitioning import (
 # Names the load that brought a row, in tables that take idempotent appends.
 LOAD_ID = "_load_id"
 
-# Columns that the library maintains. They are never stored as a load's own data.
+# Columns that the library maintains. They are never stored as a load's own data, and a note in
+# their metadata tells them from a caller's columns of the same names.
 _BOOKKEEPING_COLUMNS = (PARTITION_ID, LOAD_ID, PARTITION_TIME, PARTITION_DATE)
+_BOOKKEEPING_NOTE = "stowage.bookkeeping"
 
 _UNIT = "stowage.partition.unit"
 _FIELD = "stowage.partition.field"
@@ -43,6 +47,21 @@ def own_fields(schema: StructType) -> StructType:
     return StructType([column for column in schema if column.name not in _BOOKKEEPING_COLUMNS])
 
 
+def mark_bookkeeping(rows: DataFrame) -> DataFrame:
+    """Note on a table's rows which of their columns the library maintains."""
+    own = (name for name in rows.columns if name in _BOOKKEEPING_COLUMNS)
+    return annotate_columns(rows, {name: {_BOOKKEEPING_NOTE: True} for name in own})
+
+
+def load_fields(schema: StructType) -> StructType:
+    """The columns of a load that are stored. Raises if one of the caller's own would not be."""
+    reserved = {name.lower() for name in _BOOKKEEPING_COLUMNS}
+    for column in schema:
+        if column.name.lower() in reserved and _BOOKKEEPING_NOTE not in column.metadata:
+            raise DefinitionError(f"the column name {column.name} is reserved; rename or drop it")
+    return own_fields(schema)
+
+
 @dataclass(frozen=True)
 class TableDefinition:
     """How a table lays out and checks its rows. ``WriteOptions`` explains each part."""
@@ -53,7 +72,7 @@ class TableDefinition:
     logical_types: Mapping[str, str] = field(default_factory=dict)
     compression: str | None = None
     row_group_bytes: int | None = None
-    keep_previous: bool = False
+    keep_previous: bool = True
 
     def check(self, schema: StructType) -> None:
         """Raise unless a table with this schema can have this definition."""
@@ -113,5 +132,5 @@ class TableDefinition:
             logical_types=json.loads(properties.get(_LOGICAL_TYPES, "{}")),
             compression=properties.get(_COMPRESSION) or None,
             row_group_bytes=json.loads(properties.get(_ROW_GROUP_BYTES, "null")),
-            keep_previous=properties.get(_KEEP_PREVIOUS) == "true",
+            keep_previous=properties.get(_KEEP_PREVIOUS) != "false",
         )

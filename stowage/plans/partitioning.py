@@ -20,6 +20,9 @@ from stowage.sqltext import column
 
 PARTITION_ID = "_partition_id"
 
+# How folders and the catalog spell the null id.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Pseudo columns that show when the rows of an ingestion-time table were loaded.
 PARTITION_TIME = "_PARTITIONTIME"
 PARTITION_DATE = "_PARTITIONDATE"
@@ -27,6 +30,9 @@ PARTITION_DATE = "_PARTITIONDATE"
 _ID_LENGTH = {"HOUR": 10, "DAY": 8, "MONTH": 6, "YEAR": 4}
 _FIRST_HOUR = "0001010100"
 
+# Where year, month, day and hour stand in an id, and how many digits they have.
+_ID_PARTS = ((1, 4), (5, 2), (7, 2), (9, 2))
+
 Moment = date | datetime
 Period = tuple[Moment | None, Moment | None]
 
@@ -39,7 +45,7 @@ class TimePartitioning:
         time at which they are loaded.
     :param unit: ``HOUR``, ``DAY``, ``MONTH`` or ``YEAR``.
     :param expiration: how long a partition lives, counted from the start of its period.
-    :param require_filter: refuse reads that name neither a partition nor a period.
+    :param require_filter: refuse reads that could match rows in any partition.
     """
 
     field: str | None = None
@@ -99,7 +105,7 @@ class TimePartitioning:
         digits = F.concat(F.col(PARTITION_ID), F.lit(_FIRST_HOUR[_ID_LENGTH[self.unit] :]))
         year, month, day, hour = (
             F.substring(digits, position, length).cast("int")
-            for position, length in ((1, 4), (5, 2), (7, 2), (9, 2))
+            for position, length in _ID_PARTS
         )
         return times.at_time_of_day(F.make_date(year, month, day), hour * times.MICROS_PER_HOUR)
 
@@ -115,6 +121,22 @@ class TimePartitioning:
             return None
         return self.id_at(now - self.expiration)
 
+    def is_live(self, now: datetime | None) -> Column:
+        """Whether a stored row's partition has not expired. That without a time never does."""
+        expired, partition_id = self.last_expired_id(now), F.col(PARTITION_ID)
+        return partition_id.isNull() | (partition_id > expired) if expired else F.lit(True)
+
+    def pseudo_columns(self) -> dict[str, str]:
+        """SQL for the columns that show the load time, if that is what the table is cut by."""
+        if self.field:
+            return {}
+        digits = f"concat({PARTITION_ID}, '{_FIRST_HOUR[_ID_LENGTH[self.unit] :]}')"
+        *day, hour = (f"int(substr({digits}, {at}, {length}))" for at, length in _ID_PARTS)
+        return {
+            PARTITION_TIME: f"make_timestamp_ltz({', '.join(day)}, {hour}, 0, 0, 'UTC')",
+            PARTITION_DATE: f"make_date({', '.join(day)})",
+        }
+
     def overlapping(self, period: Period) -> Column:
         """Whether a stored row's partition overlaps ``[start, end)``. One bound may be None."""
         start, end = period

@@ -6,8 +6,7 @@ import secrets
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stowage.catalog import DESCRIPTION_PROPERTY, write_stamp
 from stowage.errors import reporting_rejections
@@ -42,7 +41,8 @@ def writing_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def _writing(rows: DataFrame) -> AbstractContextManager[None]:
+def writing_rows(rows: DataFrame) -> AbstractContextManager[None]:
+    """Whichever of the two fits rows in their final form."""
     return (writing_partitions if PARTITION_ID in rows.columns else writing)(rows.sparkSession)
 
 
@@ -57,21 +57,12 @@ def create_from(
         writer = writer.tableProperty(key, value)
     if definition.partitioning:
         writer = writer.partitionedBy(PARTITION_ID)
-    with _writing(rows):
+    with writing_rows(rows):
         writer.create()
     if description is not None:
         rows.sparkSession.sql(f"COMMENT ON TABLE {name} IS {literal(description)}")
 
 
-def _insert(rows: DataFrame, verb: str, name: str, options: Mapping[str, str]) -> None:
-    """``DataFrameWriter.insertInto`` ignores options; the SQL form applies them to one write."""
-    with _writing(rows):
-        statement = f"INSERT {verb} {name} WITH {assignments(options)} SELECT * FROM {{rows}}"
-        # Spark uncaches the plan that it is given here, so that must not be the caller's own.
-        rows.sparkSession.sql(statement, rows=rows.where("true"))
-    rows.sparkSession.sql(f"ALTER TABLE {name} SET TBLPROPERTIES {assignments(write_stamp())}")
-
-
 def insert(rows: DataFrame, name: str) -> None:
     """Add rows to a table. They show only once every task has succeeded.
 
@@ -84,23 +75,12 @@ def insert(rows: DataFrame, name: str) -> None:
         "mapreduce.fileoutputcommitter.algorithm.version": "1",
         "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1),
     }
-    _insert(rows, "INTO", name, options)
-
-
-def insert_over_partitions(rows: DataFrame, name: str) -> None:
-    """Replace the partitions in which ``rows`` lie, once every task has succeeded."""
-    _insert(rows, "OVERWRITE", name, {"partitionOverwriteMode": "dynamic"})
-
-
-def insert_over_partition(rows: DataFrame, name: str, partition_id: str) -> None:
-    """Replace the one partition in which all ``rows`` lie, or empty it if there are none.
-
-    Naming the partition in the statement would empty it before the rows are computed.
-    """
-    written = Observation()
-    insert_over_partitions(rows.observe(written, F.count("*").alias("rows")), name)
-    if not written.get["rows"]:
-        drop_partitions(rows.sparkSession, name, [partition_id])
+    with writing_rows(rows):
+        # DataFrameWriter.insertInto ignores options; the SQL form applies them to one write.
+        statement = f"INSERT INTO {name} WITH {assignments(options)} SELECT * FROM {{rows}}"
+        # Spark uncaches the plan that it is given here, so that must not be the caller's own.
+        rows.sparkSession.sql(statement, rows=rows.where("true"))
+    rows.sparkSession.sql(f"ALTER TABLE {name} SET TBLPROPERTIES {assignments(write_stamp())}")
 
 
 def drop_partitions(spark: SparkSession, name: str, ids: Sequence[str]) -> None:

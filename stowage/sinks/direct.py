@@ -4,41 +4,37 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from stowage.catalog import Table, find_table, get_table
-from stowage.errors import RowCountMismatchError, SchemaMismatchError
+from stowage.catalog import Table, find_table
+from stowage.errors import SchemaMismatchError
 from stowage.operators.conform import stored_schema
-from stowage.plans.definition import own_fields
+from stowage.plans.definition import load_fields
 from stowage.plans.evolution import field_shapes
-from stowage.plans.partitioning import PARTITION_ID
 from stowage.sinks.locks import sole_writer
 from stowage.sinks.options import SaveMode
 from stowage.sinks.table import write_table
-from stowage.sources.statistics import table_statistics
+from stowage.sinks.tally import Tally
 
 
-def write_direct(df: DataFrame, name: str, mode: str = "append", **options: Any) -> int:
+def write_direct(
+    df: DataFrame, name: str, mode: str = "append", *, rows_sent: int | None = None, **options: Any
+) -> int:
     """Write straight to a table and return the number of rows written.
 
     An existing table must have exactly the load's fields, in the same order and with the same
-    table types. The rows sent are counted as they pass and compared with the row counts in the
-    table's file footers. The options are those of ``write_table``, without staging.
+    table types. Before any row shows, the counts in the new files' footers are compared with the
+    rows that passed, and with ``rows_sent`` if the sender states that. No older file is read.
+    The options are those of ``write_table``, without staging.
     """
-    spark, partition, observation = df.sparkSession, options.get("partition"), Observation()
-    with sole_writer(spark, name):
-        table = find_table(spark, name)
+    tally = Tally(rows_sent)
+    with sole_writer(df.sparkSession, name):
+        table = find_table(df.sparkSession, name)
         if table and mode in (SaveMode.APPEND, SaveMode.OVERWRITE):
-            _check_equal(stored_schema(own_fields(df.schema)), table.writable())
-        kept = _count(table, partition) if table and mode == SaveMode.APPEND else 0
-        if not write_table(df, name, mode, staging=None, observation=observation, **options):
-            return 0
-        sent, gained = observation.get["rows"], _count(get_table(spark, name), partition) - kept
-    if sent != gained:
-        raise RowCountMismatchError(f"{sent} rows were sent to {name}, but it gained {gained}")
-    return sent
+            _check_equal(stored_schema(load_fields(df.schema)), table.writable())
+        write_table(df, name, mode, staging=None, tally=tally, **options)
+    return tally.stored
 
 
 def _check_equal(load: StructType, table: Table) -> None:
@@ -46,10 +42,3 @@ def _check_equal(load: StructType, table: Table) -> None:
         raise SchemaMismatchError(
             f"{table.name} is {table.schema.simpleString()}, the load {load.simpleString()}"
         )
-
-
-def _count(table: Table, partition: str | None) -> int:
-    """A whole table's count stays in the catalog, so the next write need not take it again."""
-    if partition is None:
-        return table_statistics(table.spark, table.name).n_rows
-    return table.stored_rows.where(F.col(PARTITION_ID) == partition).count()

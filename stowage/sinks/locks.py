@@ -14,6 +14,7 @@ from weakref import WeakValueDictionary
 from pyspark.sql import SparkSession
 
 from stowage.catalog import Table, get_table, split_name
+from stowage.sinks.pending import completed
 
 _locks: WeakValueDictionary[tuple[str, str], AbstractContextManager] = WeakValueDictionary()
 _registry_lock = Lock()
@@ -33,6 +34,6 @@ def table_to_change(spark: SparkSession, name: str) -> Iterator[Table]:
     Its files are listed anew: a rewrite from an old listing would lose what others have added.
     """
     with sole_writer(spark, name):
-        table = get_table(spark, name).writable()
+        table = completed(get_table(spark, name).writable())
         spark.catalog.refreshTable(table.storage)
         yield table

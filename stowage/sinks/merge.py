@@ -7,49 +7,93 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowage.catalog import Table
 from stowage.operators.aggregates import top_per_group
-from stowage.plans.definition import LOAD_ID
+from stowage.plans import layout
 from stowage.plans.partitioning import PARTITION_ID
 from stowage.scratch import snapshot
 from stowage.sinks.commands import writing
 from stowage.sinks.locks import table_to_change
-from stowage.sinks.table import fit_to_table, replace_rows
-from stowage.sources.tables import all_rows
+from stowage.sinks.pending import pending_rows
+from stowage.sinks.table import fit_to_table, replace_stored_rows
 from stowage.sqltext import column, quote
 
 OUTCOME = "_outcome"
+_OLD_PARTITIONS = "_old_partitions"
 
 
 def _changes(
-    new: DataFrame, old: DataFrame, keys: Sequence[str], version: Sequence[str]
+    new: DataFrame,
+    old: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    keep_first: Sequence[str],
 ) -> DataFrame:
     """The new rows that are their key's latest, with their outcome. A stored row wins a tie."""
-    stored = old.select(*map(column, [*keys, *version]), F.lit(True).alias("_stored"))
+    is_stored, partition = F.col("_stored"), [PARTITION_ID] if PARTITION_ID in old.columns else []
+    narrow = map(column, [*keys, *version, *keep_first, *partition])
+    stored = old.select(*narrow, F.lit(True).alias("_stored"))
     both = new.withColumn("_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
-    outcome = F.when(F.max("_stored"), "updated").otherwise("inserted")
-    latest = top_per_group(both, keys, [*version, "_stored"], **{OUTCOME: outcome})
-    return latest.where(~F.col("_stored")).drop("_stored")
+    about = {OUTCOME: F.when(F.max(is_stored), "updated").otherwise("inserted")}
+    if partition:
+        about[_OLD_PARTITIONS] = F.collect_set(F.when(is_stored, F.struct(PARTITION_ID)))
+    if keep_first:
+        about["_first"] = F.max(F.when(is_stored, F.struct(*map(column, keep_first))))
+    latest = top_per_group(both, keys, [*version, "_stored"], **about).where(~is_stored)
+    first = F.col("_first")
+    kept = {n: F.when(first.isNull(), column(n)).otherwise(first[n]) for n in keep_first}
+    return latest.withColumns(kept).drop("_stored", "_first")
+
+
+def _touched_partitions(changes: DataFrame) -> list[str | None]:
+    """There are no more of them than the table will have partitions."""
+    ids = F.array_append(F.col(_OLD_PARTITIONS)[PARTITION_ID], F.col(PARTITION_ID))
+    return [found for (found,) in changes.select(F.explode(ids)).distinct().collect()]
+
+
+def _apply(changes: DataFrame, old: DataFrame, table: Table, keys: Sequence[str]) -> None:
+    same_key = [F.col(quote("old", key)).eqNullSafe(F.col(quote("new", key))) for key in keys]
+
+    def merged_with(rows: DataFrame) -> DataFrame:
+        kept = rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
+        merged = kept.unionByName(changes.drop(OUTCOME, _OLD_PARTITIONS))
+        return layout.arrange(merged, table.definition)
+
+    if table.definition.partitioning is None:
+        replace_stored_rows(merged_with(old), table)
+        return
+    touched, partition_id = _touched_partitions(changes), F.col(PARTITION_ID)
+    is_touched = partition_id.isin(list(filter(None, touched)))
+    if None in touched:
+        is_touched |= partition_id.isNull()
+    with pending_rows(merged_with(old.where(is_touched)), table) as pending:
+        pending.replace_partitions(touched)
 
 
 def merge_latest(
-    df: DataFrame, name: str, keys: Sequence[str], version: Sequence[str]
+    df: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    version: Sequence[str],
+    keep_first: Sequence[str] = (),
 ) -> DataFrame:
     """Merge rows into a table that holds the latest row of each key, and return what changed.
 
     Of two rows with one key, the later has the greater ``version`` columns, compared in order
     with nulls lowest. New keys are inserted, a stored row yields only to a later one, and no key
     is deleted. The result has the keys that changed and their ``_outcome``, ``inserted`` or
-    ``updated``. If there are none the table is not touched, so a merge can be repeated.
+    ``updated``. If there are none the table is not touched, so a merge can be repeated. An
+    updated row keeps its stored values in the columns ``keep_first``.
 
     One aggregation over the new rows and the table's keys and versions finds the changes. They
     are then stored, which tells Spark their size: a small set is broadcast, and the table's wide
-    rows stream past it unshuffled.
+    rows stream past it unshuffled. Of a partitioned table, only the partitions that hold an old
+    or a new row of a changed key are rewritten.
     """
-    same_key = [F.col(quote("old", key)).eqNullSafe(F.col(quote("new", key))) for key in keys]
     with table_to_change(df.sparkSession, name) as table, writing(table.spark):
-        old, new = all_rows(table), fit_to_table(df, table).drop(PARTITION_ID, LOAD_ID)
-        changes = snapshot(_changes(new, old, keys, version))
+        scheme, old = table.definition.partitioning, table.stored_rows
+        old = old.where(scheme.is_live(None)) if scheme else old
+        changes = snapshot(_changes(fit_to_table(df, table), old, keys, version, keep_first))
         if not changes.isEmpty():
-            kept = old.alias("old").join(changes.alias("new"), same_key, "left_anti")
-            replace_rows(kept.unionByName(changes.drop(OUTCOME), allowMissingColumns=True), name)
+            _apply(changes, old, table, keys)
     return changes.select(*map(column, keys), OUTCOME)

@@ -15,15 +15,21 @@ from stowage.sinks.locks import sole_writer
 from stowage.sinks.table import fit_to_table, write_table
 
 
-def append_once(df: DataFrame, name: str, writer: str, sequence: int, **options: Any) -> bool:
+def append_once(
+    df: DataFrame, name: str, writer: str, sequence: int, *, first: int = 0, **options: Any
+) -> bool:
     """Append load number ``sequence`` of ``writer``. Returns False if it was stored before.
 
-    A writer numbers its loads without gaps and gives the same rows whenever it repeats one.
+    A writer numbers its loads from ``first`` without gaps, and a load that comes before its turn
+    is refused. It gives the same rows whenever it repeats one.
+
     The table's properties say which of its loads was last started and which last finished, so
     a repeat is normally known without reading a row. Only if the writer was stopped in between
     are the stored rows of that load looked up, and whatever is missing is added. Rows that the
     load itself repeats stay repeated.
     """
+    if sequence < first:
+        raise ValueError(f"the loads of {writer} start at {first}")
     spark = df.sparkSession
     started, finished = (f"stowage.writer.{writer}.{state}" for state in ("started", "finished"))
     load_id = f"{writer}/{sequence}"
@@ -31,7 +37,7 @@ def append_once(df: DataFrame, name: str, writer: str, sequence: int, **options:
     with sole_writer(spark, name):
         table = find_table(spark, name)
         progress = table.properties if table else {}
-        last = int(progress.get(finished, sequence - 1))
+        last = int(progress.get(finished, first - 1))
         if sequence <= last:
             return False
         if sequence > last + 1:
@@ -39,6 +45,8 @@ def append_once(df: DataFrame, name: str, writer: str, sequence: int, **options:
         was_interrupted = progress.get(started) == str(sequence)
         rows = _not_yet_stored(df, table, load_id) if was_interrupted else df
         if rows is not None:
+            if table:
+                table.writable().set_properties({started: str(sequence)})
             properties = {**options.pop("properties", {}), started: str(sequence)}
             write_table(rows, name, "append", load_id=load_id, properties=properties, **options)
         (table or get_table(spark, name)).set_properties({finished: str(sequence)})

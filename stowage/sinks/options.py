@@ -8,7 +8,6 @@ from datetime import datetime
 from enum import StrEnum
 from typing import TypeVar
 
-from pyspark.sql import Observation
 from pyspark.sql.types import StructType
 
 from stowage.catalog import Table
@@ -16,17 +15,15 @@ from stowage.errors import DefinitionError
 from stowage.operators.conform import stored_schema
 from stowage.operators.logical_types import marked_types
 from stowage.operators.required import declared_required
-from stowage.plans.definition import TableDefinition, own_fields
+from stowage.plans.definition import TableDefinition, load_fields
 from stowage.plans.evolution import Evolution, plan_evolution
 from stowage.plans.partitioning import TimePartitioning
 from stowage.sinks.staging import Staging
+from stowage.sinks.tally import Tally
 
 # Much smaller files than with Spark's default, snappy, for hardly more time.
 DEFAULT_COMPRESSION = "zstd"
 
-# The defaults for a table that is replaced again and again while others read it.
-OFTEN_REPLACED = {"atomic": True, "keep_previous": True}
-
 Value = TypeVar("Value")
 
 
@@ -48,19 +45,17 @@ class WriteOptions:
     """The keyword arguments of ``write_table``.
 
     These define a new table. An overwrite keeps what is not given anew, but for the required
-    fields, and an append may only restate partitioning and clustering.
+    fields. An append may restate them, and is refused if it asks for something else.
 
     :param partitioning: how to cut the table by time.
     :param cluster_by: top-level columns by which rows are sorted across and within files.
     :param required: paths of fields that may not be null. By default, those that the
-        DataFrame's schema declares not nullable.
+        DataFrame's schema declares not nullable. An append is held to those that it lists.
     :param compression: the Parquet codec, by default ``zstd``.
     :param row_group_bytes: the size of a Parquet row group. Readers decode thousands of rows at
         once, but never past a group's end, so a table with very large rows needs small groups.
-    :param atomic: put a view in front of the table, so that overwrites switch readers over in a
-        single step and move no files. An existing table stays as it is in this.
-    :param keep_previous: let an atomic table keep replaced rows until it is next replaced, so that
-        reads that are running on them can finish.
+    :param keep_previous: keep replaced rows until rows are next replaced, so that reads that are
+        running on them can finish. This is the default; without it their room is freed at once.
 
     These govern one write.
 
@@ -71,11 +66,11 @@ class WriteOptions:
     :param allow_field_relaxation: let an append lift the requirement from fields that it does
         not itself declare required.
     :param staging: load by way of staged files.
-    :param properties: table properties to record before the rows show. The property ``comment``
-        is the table's description.
+    :param properties: table properties to record if the write succeeds. The property
+        ``comment`` is the table's description.
     :param now: the load time for a table that is partitioned by ingestion time.
     :param load_id: a name for this load, stored with each row in a hidden column.
-    :param observation: receives the number of rows sent to the table as ``rows``.
+    :param tally: counts the rows sent and stored, and may refuse them before they show.
     """
 
     partitioning: TimePartitioning | None = None
@@ -83,7 +78,6 @@ class WriteOptions:
     required: Sequence[str] | None = None
     compression: str | None = None
     row_group_bytes: int | None = None
-    atomic: bool = False
     keep_previous: bool | None = None
 
     partition: str | None = None
@@ -94,12 +88,12 @@ class WriteOptions:
     properties: Mapping[str, str] = field(default_factory=dict)
     now: datetime | None = None
     load_id: str | None = None
-    observation: Observation | None = None
+    tally: Tally | None = None
 
     def definition_for(self, schema: StructType, old: Table | None) -> TableDefinition:
         """The definition of a new table of such rows. Raises if there can be no such table."""
         before = old.writable().definition if old else TableDefinition()
-        given = own_fields(schema)
+        given = load_fields(schema)
         definition = TableDefinition(
             partitioning=self.partitioning or before.partitioning,
             cluster_by=tuple(_or_else(self.cluster_by, before.cluster_by)),
@@ -123,7 +117,7 @@ class WriteOptions:
         return plan_evolution(
             table.schema,
             table.definition,
-            stored_schema(own_fields(schema)),
+            stored_schema(load_fields(schema)),
             load_requires=load_requires,
             allow_addition=self.allow_field_addition,
             allow_relaxation=self.allow_field_relaxation,
@@ -142,3 +136,10 @@ class WriteOptions:
             raise DefinitionError(f"it takes an overwrite to partition {table.name} differently")
         if self.cluster_by and tuple(self.cluster_by) != table.definition.cluster_by:
             raise DefinitionError(f"it takes an overwrite to cluster {table.name} differently")
+        if given and given.expiration not in (None, stored.expiration):
+            raise DefinitionError(f"it takes set_expiration to change when {table.name} expires")
+        if given and given.require_filter and not stored.require_filter:
+            raise DefinitionError(f"it takes set_filter_required to guard {table.name}")
+        for option in ("compression", "row_group_bytes", "keep_previous"):
+            if getattr(self, option) not in (None, getattr(table.definition, option)):
+                raise DefinitionError(f"it takes an overwrite to change {option} of {table.name}")

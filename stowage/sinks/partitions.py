@@ -12,7 +12,9 @@ from stowage.plans.layout import arrange, rearrange
 from stowage.plans.partitioning import PARTITION_ID, Period
 from stowage.sinks import commands
 from stowage.sinks.locks import table_to_change
+from stowage.sinks.pending import pending_rows
 from stowage.sinks.table import fit_to_table, replace_stored_rows
+from stowage.sinks.versions import drop_previous
 
 
 def overwrite_partitions(df: DataFrame, name: str, now: datetime | None = None) -> None:
@@ -20,14 +22,16 @@ def overwrite_partitions(df: DataFrame, name: str, now: datetime | None = None)
     with table_to_change(df.sparkSession, name) as table:
         table.partitioning()
         rows = arrange(fit_to_table(df, table, now), table.definition)
-        commands.insert_over_partitions(rows, table.storage)
+        with pending_rows(rows, table) as pending:
+            pending.replace_partitions()
 
 
 def compact_partitions(spark: SparkSession, name: str, period: Period | None = None) -> None:
     """Rewrite the partitions that overlap ``period``, or the whole table, in the table's layout.
 
     Each append adds files of its own and is clustered by itself. Compaction merges the small
-    files and restores one order per partition. A table without partitions counts as one.
+    files and restores one order per partition. A table without partitions counts as one. The new
+    files are complete before a partition is switched to them, so a stop loses nothing.
     """
     with table_to_change(spark, name) as table:
         rows, definition = table.stored_rows, table.definition
@@ -36,7 +40,8 @@ def compact_partitions(spark: SparkSession, name: str, period: Period | None = N
         if definition.partitioning is None:
             replace_stored_rows(rearrange(rows, definition), table)
         else:
-            commands.insert_over_partitions(rearrange(rows, definition), table.storage)
+            with pending_rows(rearrange(rows, definition), table) as pending:
+                pending.replace_partitions()
 
 
 def set_expiration(spark: SparkSession, name: str, expiration: timedelta | None) -> None:
@@ -45,12 +50,15 @@ def set_expiration(spark: SparkSession, name: str, expiration: timedelta | None)
 
 
 def set_filter_required(spark: SparkSession, name: str, required: bool) -> None:
-    """Change whether reads of a table must name a partition or a period."""
+    """Change whether reads of a table must restrict its partitions."""
     _change_rules(spark, name, require_filter=required)
 
 
 def expire_partitions(spark: SparkSession, name: str, now: datetime | None = None) -> list[str]:
-    """Drop the partitions whose time is up and return their ids. No row is read."""
+    """Drop the partitions whose time is up and return their ids. No row is read.
+
+    If there are any, the replaced rows that were kept for running reads go too.
+    """
     with table_to_change(spark, name) as table:
         last = table.partitioning().last_expired_id(now)
         if last is None:
@@ -58,7 +66,9 @@ def expire_partitions(spark: SparkSession, name: str, now: datetime | None = Non
         listed = spark.sql(f"SHOW PARTITIONS {table.storage}").collect()
         ids = (row.partition.removeprefix(f"{PARTITION_ID}=") for row in listed)
         expired = sorted(found for found in ids if found.isdigit() and found <= last)
-        commands.drop_partitions(spark, table.storage, expired)
+        if expired:
+            drop_previous(table)
+            commands.drop_partitions(spark, table.storage, expired)
         return expired
 
 

@@ -6,17 +6,18 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stowage.catalog import Table, find_table, get_table
 from stowage.errors import TableExistsError, TableNotFoundError
+from stowage.operators.required import enforce_required
 from stowage.plans import layout
 from stowage.plans.definition import LOAD_ID, TableDefinition
 from stowage.plans.evolution import Evolution
 from stowage.sinks import commands
 from stowage.sinks.locks import sole_writer, table_to_change
 from stowage.sinks.options import SaveMode, WriteOptions
+from stowage.sinks.pending import completed, pending_rows
 from stowage.sinks.staging import staged
 from stowage.sinks.versions import new_version, point_view
 from stowage.sqltext import assignments, column_definition, literal, quote
@@ -30,11 +31,11 @@ def write_table(df: DataFrame, name: str, mode: str = "errorifexists", **options
     :class:`WriteOptions` for the options.
 
     Whatever can be refused from the schemas is refused before any row is read. A write that
-    fails later leaves the table's rows as they were, and ``df`` may read the table itself.
+    fails later leaves the table as it was, and ``df`` may read the table itself.
     """
     mode, settings = SaveMode(mode), WriteOptions(**options)
     with sole_writer(df.sparkSession, name):
-        table = find_table(df.sparkSession, name)
+        table = completed(find_table(df.sparkSession, name))
         if table is None and not settings.create:
             raise TableNotFoundError(f"table {name} does not exist and may not be created")
         if table and mode is SaveMode.ERROR_IF_EXISTS:
@@ -82,50 +83,56 @@ def fit_to_table(df: DataFrame, table: Table, now: datetime | None = None) -> Da
 def _outgoing(load: DataFrame, definition: TableDefinition, settings: WriteOptions) -> DataFrame:
     rows = layout.stored_form(load, definition, settings.now, settings.partition)
     rows = layout.arrange(rows, definition, settings.partition)
-    if settings.observation is None:
-        return rows
-    # Counted after the shuffle, where neither range sampling nor a retried map task adds to it.
-    return rows.observe(settings.observation, F.count("*").alias("rows"))
+    return settings.tally.watch(rows) if settings.tally else rows
 
 
 def _create(df: DataFrame, name: str, old: Table | None, settings: WriteOptions) -> None:
-    definition = settings.definition_for(df.schema, old)
+    spark, definition = df.sparkSession, settings.definition_for(df.schema, old)
     properties = {**(old.properties if old else {}), **settings.properties}
     with (
         staged(layout.as_load(df, settings.load_id), settings.staging) as load,
-        new_version(df.sparkSession, name, old, settings.atomic) as version,
+        new_version(spark, name, old) as version,
     ):
         commands.create_from(_outgoing(load, definition, settings), version, definition, properties)
+        if settings.tally:
+            settings.tally.reconcile(spark.table(version).count())
 
 
 def _load_into(df: DataFrame, table: Table, mode: SaveMode, settings: WriteOptions) -> None:
+    """The table is altered only once the load's files are complete and counted."""
     evolution = settings.evolution_for(df.schema, table)
+    added = list(evolution.new_columns)
+    if settings.load_id and LOAD_ID not in table.stored_rows.columns:
+        added.append(StructField(LOAD_ID, StringType()))
+    alters = added or evolution.new_descriptions or evolution.definition != table.definition
+    promised = [name for name in settings.required or () if name not in table.definition.required]
     with staged(layout.as_load(df, settings.load_id), settings.staging) as load:
-        table = _evolve(table, evolution, settings)
-        rows = _outgoing(layout.align(load, table.stored_rows.schema), table.definition, settings)
-        if mode is SaveMode.APPEND:
+        columns = StructType([*table.stored_rows.schema, *added]).toNullable()
+        load = layout.align(enforce_required(load, promised), columns)
+        rows = _outgoing(load, evolution.definition, settings)
+        if mode is SaveMode.APPEND and not alters and not settings.tally:
             commands.insert(rows, table.storage)
         else:
-            commands.insert_over_partition(rows, table.storage, settings.partition)
-
-
-def _evolve(table: Table, evolution: Evolution, settings: WriteOptions) -> Table:
+            with pending_rows(rows, table) as pending:
+                if settings.tally:
+                    settings.tally.reconcile(pending.count())
+                _alter(table, evolution, added)
+                if mode is SaveMode.APPEND:
+                    pending.append()
+                else:
+                    pending.replace_partitions([settings.partition])
+    if settings.properties:
+        table.set_properties(settings.properties)
+
+
+def _alter(table: Table, evolution: Evolution, added: list[StructField]) -> None:
     """Apply the changes that a load needs, none of which rewrites a file."""
-    spark = table.spark
-    added = list(evolution.new_columns)
-    if settings.load_id and LOAD_ID not in table.stored_rows.columns:
-        added.append(StructField(LOAD_ID, StringType()))
-    properties = dict(settings.properties)
-    if evolution.definition != table.definition:
-        properties |= evolution.definition.to_properties()
-
     changes = [f"ADD COLUMNS ({', '.join(map(column_definition, added))})"] if added else []
     for name, text in evolution.new_descriptions.items():
         changes.append(f"ALTER COLUMN {quote(name)} COMMENT {literal(text)}")
     for change in changes:
-        spark.sql(f"ALTER TABLE {table.storage} {change}")
+        table.spark.sql(f"ALTER TABLE {table.storage} {change}")
     if changes and table.is_atomic:
-        point_view(table, table.storage)
-    if properties:
-        table.set_properties(properties)
-    return get_table(spark, table.name) if changes or properties else table
+        point_view(table.name, get_table(table.spark, table.storage))
+    if evolution.definition != table.definition:
+        table.set_properties(evolution.definition.to_properties())

@@ -1,8 +1,8 @@
 """Putting a complete new table in the place of an old one.
 
 ``INSERT OVERWRITE`` empties a table before it computes the new rows, so a failure loses both.
-Here new rows are written once, to a table with a hidden name, which then takes over the real
-name: by being renamed or, for an atomic table, by one change to the view in front of it.
+Here new rows are written once, to a table with a hidden name. One change to the view in front of
+it then switches readers over, rows and columns together, and no file is moved.
 """
 
 from __future__ import annotations
@@ -15,79 +15,58 @@ from pyspark.sql import SparkSession
 from stowage import catalog
 from stowage.catalog import Table
 from stowage.scratch import unique
-from stowage.sinks.commands import writing
 from stowage.sqltext import assignments, quote
 
 
-def _hidden_name(spark: SparkSession, name: str) -> str:
+def hidden_name(spark: SparkSession, name: str) -> str:
+    """A new name, beside the table ``name``, for a table that holds a version of its rows."""
     database, table = catalog.split_name(spark, name.lower())
     return quote(database, unique(catalog.VERSION_PREFIX + table))
 
 
-def _rename(spark: SparkSession, old: str, new: str) -> None:
-    """Spark's built-in catalog moves a table's folder but leaves its partitions pointing back."""
-    spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
-    if catalog.get_table(spark, new).has_partitions:
-        with writing(spark):
-            spark.sql(f"REPAIR TABLE {new} SYNC PARTITIONS")
+def point_view(name: str, version: Table) -> None:
+    """Make the view ``name`` show the rows and the current columns of ``version``."""
+    version.spark.sql(f"ALTER VIEW {name} AS {version.view_query()}")
 
 
-def _switch_names(spark: SparkSession, name: str, version: str, old: Table | None) -> list[str]:
-    """Give ``version`` the table's name, and return the tables that are no longer needed."""
-    if old is None:
-        _rename(spark, version, quote(*catalog.split_name(spark, name)))
-        return []
-    retired = _hidden_name(spark, name)
-    # The new table gets the old one's folder, so Spark would answer its reads from old caches.
-    spark.catalog.uncacheTable(old.name)
-    try:
-        _rename(spark, old.name, retired)
-        _rename(spark, version, old.name)
-    except BaseException:
-        if not spark.catalog.tableExists(old.name):
-            _rename(spark, retired, old.name)
-        raise
-    return [retired]
-
-
-def _switch_view(spark: SparkSession, name: str, version: str, old: Table | None) -> list[str]:
-    """Point the table's view at ``version``, and return the tables that are no longer needed."""
-    if old is None:
-        marker = assignments({catalog.ATOMIC_PROPERTY: "true"})
-        query = catalog.ATOMIC_VIEW_PREFIX + version
-        spark.sql(f"CREATE VIEW {name} TBLPROPERTIES {marker} AS {query}")
-        return []
-    keeps_old = catalog.get_table(spark, version).definition.keep_previous
-    previous = {catalog.PREVIOUS_PROPERTY: old.storage if keeps_old else ""}
-    spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES {assignments(previous)}")
-    point_view(old, version)
-    outdated = [old.properties.get(catalog.PREVIOUS_PROPERTY), None if keeps_old else old.storage]
-    return list(filter(None, outdated))
-
-
-def point_view(table: Table, version: str) -> None:
-    """Make an atomic table show the rows and the current columns of ``version``."""
-    table.spark.sql(f"ALTER VIEW {table.name} AS {catalog.ATOMIC_VIEW_PREFIX}{version}")
+def drop_previous(table: Table) -> None:
+    """Let go of the rows that the table's last replacement kept for running reads."""
+    if previous := table.properties.get(catalog.PREVIOUS_PROPERTY):
+        table.spark.sql(f"DROP TABLE IF EXISTS {previous}")
 
 
 @contextmanager
-def new_version(
-    spark: SparkSession, name: str, old: Table | None, atomic: bool = False
-) -> Iterator[str]:
+def new_version(spark: SparkSession, name: str, old: Table | None) -> Iterator[str]:
     """Yield a hidden table name. The table that the block builds there then becomes ``name``.
 
     The old rows are dropped last. If anything fails before, they stay and the new table goes.
-    ``atomic`` matters only if there is no ``old`` table, since a table never changes its kind.
+    A plain table that other code made has to give up its name to the view, so at its first
+    replacement the name is missing for a moment.
     """
-    switch = _switch_view if (old.is_atomic if old else atomic) else _switch_names
-    version = _hidden_name(spark, name)
+    version = hidden_name(spark, name)
     try:
         yield version
-        outdated = switch(spark, name, version, old)
+        keeps_old = _switch(name, catalog.get_table(spark, version), old)
     except BaseException:
         current = catalog.find_table(spark, name)
-        if current is None or current.storage != version:
+        if (current and current.storage) == (old and old.storage):
             spark.sql(f"DROP TABLE IF EXISTS {version}")
         raise
-    for table in outdated:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if old:
+        drop_previous(old)
+        if old.is_atomic and not keeps_old:
+            spark.sql(f"DROP TABLE {old.storage}")
+
+
+def _switch(name: str, version: Table, old: Table | None) -> bool:
+    """Show ``version`` under ``name``, and say whether the old rows are to be kept."""
+    if old and old.is_atomic:
+        keeps_old = version.definition.keep_previous
+        version.set_properties({catalog.PREVIOUS_PROPERTY: old.storage if keeps_old else ""})
+        point_view(old.name, version)
+        return keeps_old
+    marker, query = assignments({catalog.ATOMIC_PROPERTY: "true"}), version.view_query()
+    if old:
+        version.spark.sql(f"DROP TABLE {old.name}")
+    version.spark.sql(f"CREATE VIEW {name} TBLPROPERTIES {marker} AS {query}")
+    return False

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowage.errors import DefinitionError
+from stowage.errors import DefinitionError, TableNotFoundError
+from stowage.sources.rules import resolve
 from stowage.sources.tables import ReadOptions, read_table
-from stowage.sources.wildcard import read_wildcard
+from stowage.sources.wildcard import read_wildcard, unchecked_union
 from stowage.sqltext import quote
 
 _NAME = re.compile(r"[\w.`]+")
+_WILDCARD = re.compile(r"`([\w.]+)\*`")
+_wildcard_views = Lock()
 
 
 @dataclass(frozen=True)
@@ -45,10 +50,28 @@ def as_subquery(sql: str) -> str:
 def read_query(
     spark: SparkSession, sql: str, *, functions: Iterable[SqlFunction] = (), **options: Any
 ) -> DataFrame:
-    """The result of a ``SELECT`` or ``WITH`` statement. Unknown names raise here, at load."""
+    """The result of a ``SELECT`` or ``WITH`` statement. Unknown names raise here, at load.
+
+    Tables are as they are by name: the same columns, expiry, partition guard and pruning. A name
+    prefix in backticks that ends in ``*``, with its database if need be, is a wildcard source.
+    """
+    settings = ReadOptions(**options)
     for function in functions:
         function.define(spark)
-    return ReadOptions(**options).apply(spark.sql(as_subquery(sql)))
+    return settings.apply(*resolve(lambda: _analyzed(spark, sql)))
+
+
+def _analyzed(spark: SparkSession, sql: str) -> DataFrame:
+    """Each wildcard is a temporary view of that very name while Spark resolves the query."""
+    with ExitStack() as views:
+        if prefixes := set(_WILDCARD.findall(sql)):
+            views.enter_context(_wildcard_views)
+        for prefix in prefixes:
+            # Text that only looks like a wildcard is for Spark to accept or to report.
+            with suppress(TableNotFoundError):
+                unchecked_union(spark, prefix).createOrReplaceTempView(quote(f"{prefix}*"))
+                views.callback(spark.catalog.dropTempView, f"{prefix}*")
+        return spark.sql(as_subquery(sql))
 
 
 def load(spark: SparkSession, source: str, **options: Any) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowage.catalog import Table, get_table
-from stowage.errors import PartitionFilterRequiredError
+from stowage.catalog import Kind, Table, get_table
 from stowage.functions.predicates import Condition
-from stowage.functions.times import utc_date
 from stowage.operators.columns import annotate_columns, description_note, select_by_schema
 from stowage.operators.logical_types import mark_types
-from stowage.plans.definition import LOAD_ID
-from stowage.plans.partitioning import PARTITION_DATE, PARTITION_ID, PARTITION_TIME, Period
+from stowage.plans.definition import LOAD_ID, mark_bookkeeping
+from stowage.plans.partitioning import PARTITION_ID, Period
+from stowage.sources.rules import resolve, under_rules
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -26,6 +25,7 @@ class ReadOptions:
     """The keyword arguments that every source takes.
 
     :param where: a condition, as SQL text or a column. It may use columns that are not selected.
+        Partitions in which it cannot hold are left unopened.
     :param columns: the columns or expressions to return. The hidden ``_partition_id`` and
         Spark's ``_metadata`` can be named here.
     :param schema: picks and orders fields by name, also inside records and lists.
@@ -33,6 +33,8 @@ class ReadOptions:
         its share of the files. Nothing is shuffled.
     :param even_slices: fill those slices evenly even if a filter empties some of the files. The
         whole cluster then scans, and what the read keeps is shuffled.
+    :param now: the time against which expiry is set. Expired partitions are left out even if they
+        have not been dropped yet.
     """
 
     where: Condition | None = None
@@ -40,15 +42,17 @@ class ReadOptions:
     schema: StructType | str | None = None
     max_parallelism: int | None = None
     even_slices: bool = False
+    now: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.even_slices and self.max_parallelism is None:
             raise ValueError("even slices need max_parallelism to say how many there are")
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Narrow a source to what the caller asked for."""
+    def apply(self, df: DataFrame, tables: Iterable[Table]) -> DataFrame:
+        """Narrow a source to what the caller asked for and the rules of its ``tables`` allow."""
         if self.where is not None:
             df = df.where(self.where)
+        df = under_rules(df, tables, self.now)
         if self.columns is not None:
             df = df.select(*self.columns)
         if self.schema is not None:
@@ -64,7 +68,6 @@ def read_table(
     *,
     partition: str | None = None,
     period: Period | None = None,
-    now: datetime | None = None,
     **options: Any,
 ) -> DataFrame:
     """Read a table, external table or view. A missing one raises here, not when rows are read.
@@ -74,40 +77,40 @@ def read_table(
     other options.
 
     :param partition: read only the partition with this id, such as ``20200701``.
-    :param period: read only rows whose partition column lies in ``[start, end)``. Unlike the
-        same condition in ``where``, this leaves the other partitions unopened.
-    :param now: the time against which expiry is set. Expired partitions are left out even if they
-        have not been dropped yet.
+    :param period: read only rows whose partition column lies in ``[start, end)``.
     """
-    settings = ReadOptions(**options)
-    table = get_table(spark, name)
-    scheme = table.definition.partitioning
-    if scheme and scheme.require_filter and partition is None and period is None:
-        raise PartitionFilterRequiredError(f"a read of {name} must give a partition or a period")
-    rows = _live_rows(table, now)
+    settings, table = ReadOptions(**options), get_table(spark, name)
+    if table.kind is Kind.VIEW:
+        rows, tables = resolve(lambda: _described(spark.table(table.name)))
+    else:
+        rows, tables = unchecked_rows(table), [table]
     if partition is not None:
         table.partitioning().start_of(partition)
         rows = rows.where(F.col(PARTITION_ID) == partition)
     if period is not None:
         rows = rows.where(table.partitioning().within(period, table.schema))
-    rows = settings.apply(rows)
-    return rows if settings.columns or settings.schema else rows.drop(PARTITION_ID, LOAD_ID)
+    rows = settings.apply(rows, tables)
+    is_chosen = settings.columns or settings.schema or table.kind is not Kind.TABLE
+    return rows if is_chosen else rows.drop(PARTITION_ID, LOAD_ID)
 
 
 def all_rows(table: Table, now: datetime | None = None) -> DataFrame:
-    """A table's rows for counts and maintenance, which need no partition filter."""
-    return _live_rows(table, now).drop(PARTITION_ID, LOAD_ID)
+    """A table's live rows for counts and maintenance, which need no partition filter."""
+    if table.kind is not Kind.TABLE:
+        return read_table(table.spark, table.name, now=now)
+    rows, scheme = unchecked_rows(table), table.definition.partitioning
+    return (rows.where(scheme.is_live(now)) if scheme else rows).drop(PARTITION_ID, LOAD_ID)
 
 
-def _live_rows(table: Table, now: datetime | None) -> DataFrame:
-    rows = annotate_columns(table.stored_rows, {f.name: description_note(f) for f in table.schema})
-    rows = mark_types(rows, table.definition.logical_types)
+def unchecked_rows(table: Table) -> DataFrame:
+    """A table's rows with their marks and bookkeeping, before expiry and the guard are applied."""
+    rows = mark_types(_described(table.stored_rows), table.definition.logical_types)
     scheme = table.definition.partitioning
-    if scheme is None:
-        return rows
-    if last_expired := scheme.last_expired_id(now):
-        rows = rows.where(F.col(PARTITION_ID).isNull() | (F.col(PARTITION_ID) > last_expired))
-    if scheme.field is None:
-        start = scheme.start()
-        rows = rows.withColumns({PARTITION_TIME: start, PARTITION_DATE: utc_date(start)})
-    return rows
+    if scheme and scheme.field is None:
+        pseudo = {name: F.expr(sql) for name, sql in scheme.pseudo_columns().items()}
+        rows = rows.withColumns(pseudo)
+    return mark_bookkeeping(rows) if table.kind is Kind.TABLE else rows
+
+
+def _described(rows: DataFrame) -> DataFrame:
+    return annotate_columns(rows, {field.name: description_note(field) for field in rows.schema})

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowage.catalog import get_table
 from stowage.errors import DefinitionError
-from stowage.sinks.options import OFTEN_REPLACED
 from stowage.sinks.table import replace_rows, write_table
 from stowage.sources.queries import as_subquery, read_query
 from stowage.sqltext import quote
@@ -29,7 +28,7 @@ def create_materialized_view(spark: SparkSession, name: str, sql: str, **options
     """
     origin = {_QUERY: sql, _DATABASE: spark.catalog.currentDatabase()}
     properties = {**options.pop("properties", {}), **origin}
-    write_table(read_query(spark, sql), name, properties=properties, **OFTEN_REPLACED | options)
+    write_table(read_query(spark, sql), name, properties=properties, **options)
 
 
 def refresh_materialized_view(spark: SparkSession, name: str) -> None:

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowage.catalog import split_name, table_names
+from stowage.catalog import get_table, split_name, table_names
 from stowage.errors import TableNotFoundError
 from stowage.parallel import for_each
-from stowage.plans.partitioning import Period
-from stowage.sources.tables import ReadOptions, read_table
+from stowage.plans.definition import LOAD_ID
+from stowage.plans.partitioning import PARTITION_ID, Period
+from stowage.sources.rules import resolve
+from stowage.sources.tables import ReadOptions, unchecked_rows
 from stowage.sqltext import quote
 
 TABLE_SUFFIX = "_TABLE_SUFFIX"
@@ -37,6 +39,19 @@ def read_wildcard(
     :param common_schema: columns that the result has whatever tables there are. Without it, a
         prefix that no table has is an error.
     """
+    settings = ReadOptions(**options)
+    rows, tables = resolve(lambda: unchecked_union(spark, prefix, suffixes, common_schema, period))
+    return settings.apply(rows, tables)
+
+
+def unchecked_union(
+    spark: SparkSession,
+    prefix: str,
+    suffixes: tuple[str | None, str | None] = (None, None),
+    common_schema: StructType | str | None = None,
+    period: Period | None = None,
+) -> DataFrame:
+    """The rows of :func:`read_wildcard` before expiry and guards are applied."""
     database, stem = split_name(spark, prefix)
     first, last = suffixes
     found = [name[len(stem) :] for name in table_names(spark, database, stem)]
@@ -44,15 +59,18 @@ def read_wildcard(
         raise TableNotFoundError(f"no table name starts with {prefix}")
 
     def shard(suffix: str) -> DataFrame:
-        rows = read_table(spark, quote(database, stem + suffix), period=period)
-        return rows.withColumn(TABLE_SUFFIX, F.lit(suffix))
+        table = get_table(spark, quote(database, stem + suffix))
+        rows = unchecked_rows(table)
+        if period is not None:
+            rows = rows.where(table.partitioning().within(period, table.schema))
+        return rows.drop(PARTITION_ID, LOAD_ID).withColumn(TABLE_SUFFIX, F.lit(suffix))
 
     wanted = [s for s in found if (first is None or s >= first) and (last is None or s <= last)]
     shards = for_each(spark, shard, wanted)
     if common_schema is not None:
         no_rows = spark.createDataFrame([], common_schema).limit(0)
         shards.append(no_rows.withColumn(TABLE_SUFFIX, F.lit("")))
-    return ReadOptions(**options).apply(_union(shards or [shard(found[-1]).limit(0)]))
+    return _union(shards or [shard(found[-1]).limit(0)])
 
 
 def _union(shards: Sequence[DataFrame]) -> DataFrame:

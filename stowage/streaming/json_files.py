@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from stowage.sqltext import quote
+
+MEMORY_DAYS = 36_500
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
 _BYTE_ORDER_MARK = "\ufeff"
 
+# A number with a fraction or an exponent, and a noncharacter that marks it while it is quoted.
+_FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_QUOTED = "\ufdd0"
+
 
 def parse_documents(text: Column, schema: StructType) -> Column:
     """The records in a JSON document that is an array of objects or a single object.
@@ -25,8 +36,10 @@ def parse_documents(text: Column, schema: StructType) -> Column:
     body = F.ltrim(text, F.lit(_WHITE_SPACE + _BYTE_ORDER_MARK))
     is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     field = F.when(body.startswith("{"), "one").otherwise("many")
+    texts = [declared.name for declared in schema if declared.dataType == StringType()]
+    exact = _quote_fractions(body, texts) if texts else body
     envelope = F.from_json(
-        F.concat(F.lit('{"'), field, F.lit('":'), body, F.lit(',"complete":true}')),
+        F.concat(F.lit('{"'), field, F.lit('":'), exact, F.lit(',"complete":true}')),
         StructType().add("one", schema).add("many", ArrayType(schema)).add("complete", "boolean"),
         _STRICT_JSON,
     )
@@ -34,18 +47,35 @@ def parse_documents(text: Column, schema: StructType) -> Column:
     def unpack(parsed: Column) -> Column:
         records = F.coalesce(parsed["many"], F.array(parsed["one"]))
         sound = parsed["complete"] & F.forall(records, F.isnotnull) & is_one_value
-        return F.when(sound, records).otherwise(F.array(F.lit(None)))
+        restored = F.transform(records, lambda record: _unquote_fractions(record, texts))
+        return F.when(sound, restored).otherwise(F.array(F.lit(None)))
 
     # Passing the envelope through a lambda binds it to a variable, so it is parsed only once.
     return F.when(body == "", F.array()).otherwise(F.transform(F.array(envelope), unpack)[0])
 
 
+def _quote_fractions(body: Column, names: list[str]) -> Column:
+    """Spark would pass a number in a text field through a double, and lose digits."""
+    keys = "|".join(re.escape(json.dumps(name, ensure_ascii=False)) for name in names)
+    in_field = rf"([{{,]\s*(?:{keys})\s*:\s*)({_FRACTIONAL})(?=\s*[,}}])"
+    return F.regexp_replace(body, in_field, f'$1"{_QUOTED}$2"')
+
+
+def _unquote_fractions(record: Column, names: list[str]) -> Column:
+    quoted = rf'"{_QUOTED}({_FRACTIONAL})"|\A{_QUOTED}({_FRACTIONAL})\z'
+    restored = record
+    for name in names:
+        restored = restored.withField(quote(name), F.regexp_replace(record[name], quoted, "$1$2"))
+    return restored
+
+
 def read_json_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType | str,
     files_per_batch: int | None = None,
-    memory_days: int = 36_500,
+    memory_days: int = MEMORY_DAYS,
+    archive: str | None = None,
 ) -> DataFrame:
     """A stream of the records in a folder's files, as :func:`parse_documents` reads them.
 
@@ -53,11 +83,15 @@ def read_json_stream(
 
     :param memory_days: how long the stream remembers the files that it has taken. It ignores a
         file that was modified so much earlier than the newest one. Spark's default of a week
-        would lose files that are moved in from an archive.
+        would lose files that are moved in from elsewhere, but what is remembered takes memory.
+    :param archive: a folder outside ``folder`` to which Spark moves the files of finished batches,
+        so that the landing folder stays small and quick to list.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     reader = spark.readStream.option("maxFileAge", f"{memory_days}d")
+    if archive is not None:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.text(folder, wholetext=True)

@@ -7,20 +7,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowage.folders import size_in_bytes
 from stowage.scratch import scratch_path
 from stowage.sinks.commands import writing
 
 # Fewer rows than this are not worth a task of their own.
 _MIN_TASK_ROWS = 20_000
 
+# What a restart may have to do again.
+MAX_BATCH_BYTES = 64 * 2**30
+
 
 def replay_files(
-    spark: SparkSession, path: str, batches: int, columns: Sequence[str] = ("*",)
+    spark: SparkSession,
+    path: str,
+    batches: int,
+    columns: Sequence[str] = ("*",),
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The rows at ``path`` as a stream of at least ``batches`` batches, given that many rows.
 
     A batch is a set of files, so a folder with enough of them is streamed where it lies. Data
-    with too few files is first copied into smaller ones.
+    with too few files is first copied into smaller ones. However large the data, a batch of
+    several files stays within ``max_batch_bytes``.
     """
     if batches < 1:
         raise ValueError("a stream has at least one batch")
@@ -29,7 +38,11 @@ def replay_files(
     if files < max(batches, 2):
         path = _copy_in_pieces(wanted, batches)
         files = len(spark.read.schema(wanted.schema).parquet(path).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", _files_per_batch(files, batches))
+    if (size := size_in_bytes(spark, path)) > max_batch_bytes:
+        limit = {"maxBytesPerTrigger": max(1, min(max_batch_bytes, size // batches))}
+    else:
+        limit = {"maxFilesPerTrigger": _files_per_batch(files, batches)}
+    reader = spark.readStream.options(**limit)
     return reader.schema(wanted.schema).parquet(path).select(*columns)
 
 

@@ -10,20 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowage.catalog import find_table, get_table
 from stowage.sinks.once import append_once
-from stowage.sinks.options import OFTEN_REPLACED, WriteOptions
+from stowage.sinks.options import WriteOptions
 from stowage.sinks.table import write_table
 
 
 def _append_batch(batch: DataFrame, batch_id: int, name: str, options: dict[str, Any]) -> None:
-    """The query id lives in the checkpoint, so it names the same writer after a restart."""
+    """The query id lives in the checkpoint, so it names the same writer after a restart.
+
+    Spark sends batches in order, so whichever comes first is the first.
+    """
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    if not append_once(batch, name, query_id, batch_id, **options):
+    if not append_once(batch, name, query_id, batch_id, first=batch_id, **options):
         # Stateful operators upstream commit their state only when the batch is consumed.
         batch.write.format("noop").mode("append").save()
 
 
 def _replace_by_batch(batch: DataFrame, _: int, name: str, options: dict[str, Any]) -> None:
-    write_table(batch, name, "overwrite", **OFTEN_REPLACED | options)
+    write_table(batch, name, "overwrite", **options)
 
 
 _BATCH_WRITERS = {"append": _append_batch, "complete": _replace_by_batch}

@@ -55,7 +55,7 @@ def test_another_type_or_a_new_nested_field_is_refused_before_rows_move(spark, t
         write_table(frame(spark, schema), table, "append", allow_field_addition=True)
 
 
-@pytest.mark.parametrize("options", [{}, {"atomic": True, "partitioning": TimePartitioning("day")}])
+@pytest.mark.parametrize("options", [{}, {"partitioning": TimePartitioning("day")}])
 def test_new_columns_need_permission_and_are_null_in_older_rows(spark, table, options):
     day = date(2020, 1, 1)
     write_table(frame(spark, "id INT, day DATE", (1, day)), table, **options)

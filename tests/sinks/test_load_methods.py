@@ -23,7 +23,7 @@ from stowage.errors import (
     SkippedLoadError,
     StagingError,
 )
-from stowage.sinks import commands
+from stowage.sinks.pending import PendingRows
 from tests.support import (
     assert_rows,
     failing,
@@ -127,9 +127,32 @@ def test_a_direct_write_refuses_any_other_schema_before_rows_move(spark, table,
 
 def test_a_direct_write_notices_rows_that_did_not_arrive(spark, table, monkeypatch):
     write_direct(spark.range(3), table)
-    monkeypatch.setattr(commands, "insert", lambda rows, _: rows.collect())
-    with pytest.raises(RowCountMismatchError, match="3 rows were sent"):
-        write_direct(spark.range(3), table)
+    folder, count = table_folder(spark, table), PendingRows.count
+    before = files_in(folder)
+
+    def count_after_losing_a_file(pending):
+        max(set(files_in(folder)) - set(before)).unlink()
+        return count(pending)
+
+    monkeypatch.setattr(PendingRows, "count", count_after_losing_a_file)
+    with pytest.raises(RowCountMismatchError, match="3 rows were sent, but 2"):
+        write_direct(spark.range(3, numPartitions=3), table)
+    assert files_in(folder) == before
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_a_direct_write_of_other_rows_than_declared_leaves_the_old_ones(spark, table, mode):
+    write_direct(spark.range(1), table, rows_sent=1)
+    with pytest.raises(RowCountMismatchError, match="4 rows were sent"):
+        write_direct(spark.range(3), table, mode, rows_sent=4)
+    assert_rows(read_table(spark.newSession(), table), [(0,)])
+
+
+def test_a_direct_append_reads_no_older_file(spark, table):
+    write_direct(spark.range(3), table)
+    for path in files_in(table_folder(spark, table)):
+        path.write_text("damaged on purpose, so that reading it would fail")
+    assert write_direct(spark.range(2), table) == 2
 
 
 LOAD = [(DAYS[0], "twice"), (DAYS[0], "twice"), (DAYS[1], "twice"), (DAYS[1], "twice"), (None, "")]
@@ -164,9 +187,11 @@ def test_a_repeated_load_is_known_without_reading_a_row(spark, table, load):
 
 
 def test_a_load_cannot_overtake_one_that_would_then_pass_for_a_repeat(spark, table, load):
-    append_once(load, table, "writer", 5)
+    with pytest.raises(SkippedLoadError, match="load 0"):
+        append_once(load, table, "writer", 1)
+    append_once(load, table, "writer", 5, first=5)
     with pytest.raises(SkippedLoadError, match="load 6"):
-        append_once(load, table, "writer", 7)
+        append_once(load, table, "writer", 7, first=5)
     assert_rows(read_table(spark, table), LOAD)
 
 
@@ -200,7 +225,7 @@ VERSIONS = "id INT, version INT, day DATE, tags ARRAY<STRING>"
 
 
 @pytest.mark.parametrize(
-    "layout", [{}, {"atomic": True, "partitioning": TimePartitioning("day", require_filter=True)}]
+    "layout", [{}, {"partitioning": TimePartitioning("day", require_filter=True)}]
 )
 def test_a_merge_inserts_updates_keeps_and_can_be_repeated(spark, table, layout):
     stored = [(1, 5), (2, 5), (3, None), (4, 1), (None, 1)]

@@ -43,9 +43,13 @@ JULY_1, JULY_2, JULY_3 = (date(2020, 7, day) for day in (1, 2, 3))
 ROWS = [(JULY_1, "foo"), (JULY_2, "bar"), (None, "undated")]
 
 
-@pytest.fixture(params=["plain", "atomic and clustered"])
+# With this, the files on disk are exactly the table's current ones.
+FREEING = {"keep_previous": False}
+
+
+@pytest.fixture(params=["plain", "clustered"])
 def days(request, spark, table):
-    options = {} if request.param == "plain" else {"atomic": True, "cluster_by": ["text"]}
+    options = FREEING if request.param == "plain" else {"cluster_by": ["text"], **FREEING}
     write_table(frame(spark, SCHEMA, *ROWS), table, partitioning=TimePartitioning("day"), **options)
     return table
 
@@ -284,7 +288,7 @@ def test_only_plain_top_level_columns_can_cluster(spark, table, field):
 
 
 def test_every_append_is_clustered_and_compaction_merges_them(spark, table):
-    layout = {"partitioning": TimePartitioning("day"), "cluster_by": ["key"]}
+    layout = {"partitioning": TimePartitioning("day"), "cluster_by": ["key"], **FREEING}
     for keys in ([3, 1], [4, 2]):
         rows = ((day, key) for key in keys for day in (JULY_2, JULY_1))
         write_table(frame(spark, "day DATE, key INT", *rows), table, "append", **layout)
@@ -294,7 +298,7 @@ def test_every_append_is_clustered_and_compaction_merges_them(spark, table):
     assert keys_per_file(spark, table) == [[1, 2, 3, 4]] * 2
 
 
-@pytest.mark.parametrize("layout", [{}, {"atomic": True}, {"partitioning": TimePartitioning()}])
+@pytest.mark.parametrize("layout", [{}, FREEING, {"partitioning": TimePartitioning(), **FREEING}])
 def test_compaction_merges_the_files_of_any_table_and_remembers_its_loads(spark, table, layout):
     rows, now = frame(spark, "key INT", (1,)), datetime(2020, 1, 1)
     for number in range(3):

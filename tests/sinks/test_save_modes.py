@@ -1,6 +1,6 @@
 """What each save mode does to a missing and to an existing table, also when the write fails."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from stowage import (
 )
 from stowage.catalog import get_table
 from stowage.errors import (
+    DefinitionError,
     ReadOnlyTableError,
+    RejectedRowError,
     SchemaMismatchError,
     TableExistsError,
     TableNotFoundError,
@@ -42,7 +44,7 @@ SECOND = [("Xyz", date(2020, 1, 1)), ("Pqr", date(2020, 1, 2)), ("Pqr", date(202
 LAYOUTS = {
     "plain": {},
     "partitioned": {"partitioning": TimePartitioning("day")},
-    "atomic": {"atomic": True, "partitioning": TimePartitioning("day"), "cluster_by": ["name"]},
+    "clustered": {"partitioning": TimePartitioning("day"), "cluster_by": ["name"]},
 }
 
 
@@ -89,7 +91,7 @@ def test_overwrite_replaces_rows_and_schema_but_keeps_the_layout(spark, loaded,
     assert_rows(read_table(spark, loaded), [(*row, 3) for row in SECOND])
     assert_rows(spark.sql(f"SELECT size FROM {loaded}"), [(3,)] * 3)
     assert get_table(spark, loaded).definition == definition
-    assert entries_for(spark, loaded) == entries
+    assert entries_for(spark, loaded) == entries + 1
 
 
 def test_overwrite_may_read_the_table_itself(spark, loaded):
@@ -142,7 +144,7 @@ def test_a_failed_append_shows_nothing_where_tasks_would_commit_one_by_one(spark
     with settings(spark, {"mapreduce.fileoutputcommitter.algorithm.version": "2"}):
         with pytest.raises(Exception, match="made to fail"):
             write_table(rows, table, "append")
-    spark.catalog.refreshTable(table)
+    spark.catalog.refreshTable(get_table(spark, table).storage)
     assert read_table(spark, table).isEmpty()
 
 
@@ -177,21 +179,17 @@ def test_an_append_does_not_publish_what_a_killed_application_left(spark, table,
     assert_rows(read_table(spark, table), SECOND * 2)
 
 
-def test_a_switch_that_fails_halfway_puts_the_old_table_back(spark, table, second, monkeypatch):
+def test_a_switch_that_fails_leaves_the_old_table(spark, table, second, monkeypatch):
     write_table(frame(spark, SCHEMA, *FIRST), table, **LAYOUTS["partitioned"])
-    rename, calls = versions._rename, []
 
-    def second_rename_fails(*arguments):
-        calls.append(arguments)
-        if len(calls) == 2:
-            raise OSError("made to fail")
-        rename(*arguments)
+    def refusing(*_):
+        raise OSError("made to fail")
 
-    monkeypatch.setattr(versions, "_rename", second_rename_fails)
+    monkeypatch.setattr(versions, "point_view", refusing)
     with pytest.raises(OSError, match="made to fail"):
         write_table(second, table, "overwrite")
     assert_rows(read_table(spark, table), FIRST)
-    assert entries_for(spark, table) == 1
+    assert entries_for(spark, table) == 2
 
 
 def test_replacing_rows_keeps_the_schema(spark, loaded, second):
@@ -201,12 +199,11 @@ def test_replacing_rows_keeps_the_schema(spark, loaded, second):
         replace_rows(second.withColumn("more", F.lit(1)), loaded)
 
 
-@pytest.mark.parametrize("atomic", [False, True])
-def test_descriptions_and_properties_outlive_the_rows(spark, table, second, atomic):
+def test_descriptions_and_properties_outlive_the_rows(spark, table, second):
     # Spark masks a property like the second one wherever it displays it.
     properties = {"comment": "who's who", "feed": "original_url", "team": "${nobody}"}
     described = second.withMetadata("name", {"comment": "as given"})
-    write_table(described, table, properties=properties, atomic=atomic, compression="gzip")
+    write_table(described, table, properties=properties, compression="gzip")
     replace_rows(second, table)
     assert read_table(spark, table).schema["name"].metadata["description"] == "as given"
     assert get_table(spark, table).properties.items() >= properties.items()
@@ -217,10 +214,10 @@ def test_descriptions_and_properties_outlive_the_rows(spark, table, second, atom
     assert all(".gz." in path.name for path in files_in(table_folder(spark, table)))
 
 
-def test_an_atomic_table_shows_old_or_new_rows_after_every_statement(
+def test_a_table_shows_old_or_new_rows_after_every_statement(
     spark, table, second, monkeypatch
 ):
-    write_table(frame(spark, SCHEMA, *FIRST), table, **LAYOUTS["atomic"])
+    write_table(frame(spark, SCHEMA, *FIRST), table)
     reader, run, seen = spark.newSession(), spark.sql, []
 
     def run_and_look(*arguments, **named):
@@ -235,7 +232,7 @@ def test_an_atomic_table_shows_old_or_new_rows_after_every_statement(
 
 
 def test_a_read_outlasts_one_replacement_if_the_previous_rows_are_kept(spark, table):
-    write_table(spark.range(1), table, atomic=True, keep_previous=True)
+    write_table(spark.range(1), table)
     for size in (2, 3):
         running = read_table(spark, table)
         replace_rows(spark.range(size), table)
@@ -272,6 +269,36 @@ def test_a_table_made_without_the_library_takes_appends_by_name(spark, table, se
     assert_rows(read_table(spark, table, columns=["name", "day"]), SECOND)
 
 
+def test_a_table_made_without_the_library_can_be_overwritten(spark, table, second):
+    spark.range(1).write.saveAsTable(table)
+    write_table(second, table, "overwrite")
+    assert_rows(spark.table(table), SECOND)
+    assert get_table(spark, table).is_atomic
+
+
+@pytest.mark.parametrize("name", ["_load_id", "_partition_id", "_PartitionDate", "_PARTITIONTIME"])
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_a_callers_column_with_a_reserved_name_is_refused(spark, table, second, name, mode):
+    write_table(second, table)
+    with pytest.raises(DefinitionError, match="reserved"):
+        write_table(second.withColumn(name, F.lit("mine")), table, mode)
+
+
+def test_an_append_cannot_ask_for_what_it_would_not_get(spark, table, second):
+    write_table(second, table, partitioning=TimePartitioning("day"))
+    for options in (
+        {"partitioning": TimePartitioning("day", expiration=timedelta(days=1))},
+        {"partitioning": TimePartitioning("day", require_filter=True)},
+        {"compression": "gzip"},
+        {"row_group_bytes": 1024},
+        {"keep_previous": False},
+    ):
+        with pytest.raises(DefinitionError, match="it takes"):
+            write_table(second, table, "append", **options)
+    with pytest.raises(RejectedRowError, match="day is null"):
+        write_table(frame(spark, SCHEMA, *FIRST), table, "append", required=["day"])
+
+
 def test_dropping_takes_the_rows_and_every_catalog_entry(spark, loaded):
     folder = table_folder(spark, loaded)
     drop_table(spark, loaded)

@@ -47,7 +47,10 @@ def test_a_name_may_be_qualified_quoted_or_in_another_case(spark, table):
         assert_rows(load(spark, source), [(0,)])
 
 
-@pytest.mark.parametrize("layout", [{}, {"atomic": True}, {"partitioning": TimePartitioning()}])
+LAYOUTS = [{}, {"keep_previous": False}, {"partitioning": TimePartitioning()}]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_read_sees_what_another_session_has_written_since_the_last(spark, table, layout):
     other = spark.newSession()
     for mode, expected in (("append", 2), ("overwrite", 2), ("append", 4), ("overwrite", 2)):
@@ -55,7 +58,7 @@ def test_a_read_sees_what_another_session_has_written_since_the_last(spark, tabl
         assert len(read_table(spark, table).collect()) == expected
 
 
-@pytest.mark.parametrize("layout", [{}, {"atomic": True}, {"partitioning": TimePartitioning()}])
+@pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize("where", [None, "id >= 0"])
 def test_rows_cached_before_a_write_do_not_answer_later_reads(spark, table, layout, where):
     write_table(spark.range(1), table, **layout)
@@ -74,10 +77,9 @@ def test_statistics_count_what_another_session_has_written(spark, table):
         spark.table(table).collect()
 
 
-@pytest.mark.parametrize("atomic", [False, True])
-def test_restriction_later_filter_and_selection_all_reach_the_files(spark, table, atomic):
+def test_restriction_later_filter_and_selection_all_reach_the_files(spark, table):
     rows = frame(spark, "a INT, b INT, c INT COMMENT 'kept', d INT", (1, 2, 3, 4), (1, 9, 9, 9))
-    write_table(rows, table, atomic=atomic)
+    write_table(rows, table)
     read = read_table(spark, table, where="a = 1 OR b = 1").where("b < 5").select("c")
     assert_rows(read, [(3,)])
     assert scan_detail(read, "ReadSchema") == ["struct<a:bigint,b:bigint,c:bigint>"]
@@ -134,7 +136,7 @@ def test_slices_can_be_even_when_a_filter_empties_most_files(spark, table):
 
 def test_tables_with_one_prefix_are_read_as_one_with_their_suffix(spark, table):
     write_table(frame(spark, "id INT", (1,)), f"{table}_2011")
-    write_table(frame(spark, "likes INT, id INT", (7, 2)), f"{table}_2012", atomic=True)
+    write_table(frame(spark, "likes INT, id INT", (7, 2)), f"{table}_2012")
     write_table(frame(spark, "id INT", (3,)), f"{table}_undated")
     write_table(frame(spark, "id INT", (4,)), f"{table}x2012")
     columns = ["id", "likes", "_TABLE_SUFFIX"]
@@ -166,9 +168,8 @@ def test_a_suffix_that_cannot_be_part_of_a_name_is_refused(spark, table, folder,
         write_shards(frame(spark, "s STRING", (suffix,)), table, F.col("s"), folder)
 
 
-@pytest.mark.parametrize("atomic", [False, True])
-def test_statistics_stay_with_a_table_until_it_changes(spark, table, atomic):
-    write_table(spark.range(5), table, atomic=atomic)
+def test_statistics_stay_with_a_table_until_it_changes(spark, table):
+    write_table(spark.range(5), table)
     measured = table_statistics(spark, table)
     assert measured.n_rows == 5
     files = files_in(table_folder(spark, table))

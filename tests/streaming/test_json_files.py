@@ -1,6 +1,7 @@
 """What becomes of sound, odd and broken JSON documents."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +24,8 @@ DOCUMENTS = {
     '{"col1": {"col2": "x"}, "col2": "a"}': [(None, "a")],
     '{"col1": "", "col2": " \\u00e9\\n\\" "}': [(None, ' é\n" ')],
     '[{"col2": { "k" : [1, null] }}, {"col2": 12}]': [(None, '{"k":[1,null]}'), (None, "12")],
+    '[{"col2": 0.12345678901234567890}]': [(None, "0.12345678901234567890")],
+    '[{"col2": 1e999}, {"col2": {"col2": -1.5}}]': [(None, "1e999"), (None, '{"col2":-1.5}')],
     "[]": [],
     "": [],
     " \r\n\t": [],
@@ -80,3 +83,18 @@ def test_a_file_that_lands_with_an_old_modification_time_is_still_taken(spark, t
         os.utime(path, (modified.timestamp(),) * 2)
         ingest_json(spark, str(landing), *table.split("."), str(tmp_path / "staging"))
     assert_rows(read_table(spark, table), [(0, None), (1, None)])
+
+
+def test_finished_files_can_be_archived(spark, table, tmp_path):
+    landing, archive = tmp_path / "landing", tmp_path / "archive"
+    landing.mkdir()
+    for number in range(3):
+        (landing / f"{number}.json").write_text(f'{{"col1": {number}}}')
+        places = str(landing), *table.split("."), str(tmp_path / "stage")
+        ingest_json(spark, *places, archive=str(archive))
+    # Spark moves the files of a batch in the background, once the next batch begins.
+    deadline = time.monotonic() + 30
+    while (landing / "0.json").exists() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert list(archive.rglob("0.json"))
+    assert_rows(read_table(spark, table), [(number, None) for number in range(3)])
