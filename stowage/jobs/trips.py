@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stowage.functions.predicates import compare
-from stowage.functions.times import utc_date
-from stowage.jobs.dataset import source
+from stowage.functions.predicates import any_of, compare
+from stowage.functions.times import as_utc, utc_date
+from stowage.jobs.dataset import TRIPS_CUTOFF, source, split
 from stowage.operators.aggregates import value_counts
-from stowage.operators.nesting import PART_NO, nest, one_list_at_a_time
+from stowage.operators.nesting import PART_NO, nest, nest_in_parts, one_list_at_a_time
 from stowage.operators.ordering import number_rows, top_k
-from stowage.plans.partitioning import TimePartitioning
+from stowage.plans.partitioning import PARTITION_ID, TimePartitioning
 from stowage.scratch import scratch_table
 from stowage.sinks.partitions import overwrite_partitions
-from stowage.sinks.table import write_table
+from stowage.sinks.sync import sync_latest
+from stowage.sinks.table import create_table, write_table
 from stowage.sources.tables import read_table
 
 SUMMARY_CUTOFF = datetime(2020, 8, 1)
 
 # About a million trip records, which is what a reader of the lists then holds at once.
 LIST_GROUP_BYTES = 8 * 2**20
+TRIPS_PER_PAGE = 20
+_LIST_KEYS = ("start_station_id", "trip_day")
+
+# Of two rows of one trip, the later is the greater in these columns, compared in order.
+TRIP_VERSION = ("received_at", "duration_sec", "start_date")
 
 TRIP_DAY_SQL = "(start_date AT TIME ZONE 'UTC')::DATE"
 
@@ -82,25 +89,28 @@ ORDER BY duration_sec DESC NULLS LAST, trip_id, bike_number NULLS FIRST LIMIT 10
 """
 
 
+def _records_by_day(trips: DataFrame) -> DataFrame:
+    record = F.struct("start_date", "trip_id", "duration_sec")
+    return _with_day(trips).withColumn("trips", F.when(F.col("duration_sec").isNotNull(), record))
+
+
 def store_trip_lists(trips: DataFrame, table: str) -> None:
     """Store the finished trips of each station and day as one list, in order of their start."""
-    record = F.struct("start_date", "trip_id", "duration_sec")
-    rows = _with_day(trips).withColumn("trips", F.when(F.col("duration_sec").isNotNull(), record))
     with one_list_at_a_time(trips.sparkSession):
-        lists = nest(rows, ["start_station_id", "trip_day"], "trips")
+        lists = nest(_records_by_day(trips), _LIST_KEYS, "trips")
         write_table(lists, table, "overwrite", row_group_bytes=LIST_GROUP_BYTES)
 
 
 def ends_of_trip_lists(lists: DataFrame) -> DataFrame:
-    """The length, both ends and the second entry of each list, over all the parts that it has."""
+    """Replace each list by its length, both ends and its second entry."""
     trip_ids, length = F.col("trips.trip_id"), F.array_size("trips.trip_id")
-    is_first_part = F.col(PART_NO) == 0
-    return lists.groupBy("start_station_id", "trip_day").agg(
-        F.sum(length).alias("n_trips"),
-        F.max(F.when(is_first_part, F.get(trip_ids, 0))).alias("first_trip_id"),
-        F.max_by(F.get(trip_ids, length - 1), PART_NO).alias("last_trip_id"),
-        F.max(F.when(is_first_part, F.get("trips.duration_sec", 1))).alias("second_duration"),
-    )
+    ends = {
+        "n_trips": length.cast("long"),
+        "first_trip_id": F.get(trip_ids, 0),
+        "last_trip_id": F.get(trip_ids, length - 1),
+        "second_duration": F.get("trips.duration_sec", 1),
+    }
+    return lists.withColumns(ends).drop("trips")
 
 
 def daily_trip_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,15 +124,38 @@ def daily_trip_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return ends_of_trip_lists(read_table(spark, table))
 
 
+_TRIP_LISTS_SQL = f"""
+SELECT start_station_id, {TRIP_DAY_SQL} AS trip_day,
+       list(struct_pack(id := trip_id, duration := duration_sec)
+            ORDER BY start_date, trip_id, duration_sec) FILTER (duration_sec IS NOT NULL) AS trips
+FROM bike_trips GROUP BY ALL
+"""
+
 DAILY_TRIP_LISTS_SQL = f"""
 SELECT start_station_id, trip_day, coalesce(len(trips), 0) AS n_trips,
        trips[1].id AS first_trip_id, trips[-1].id AS last_trip_id,
        trips[2].duration AS second_duration
-FROM (SELECT start_station_id, {TRIP_DAY_SQL} AS trip_day,
-             list(struct_pack(id := trip_id, duration := duration_sec)
-                  ORDER BY start_date, trip_id, duration_sec)
-                 FILTER (duration_sec IS NOT NULL) AS trips
-      FROM bike_trips GROUP BY ALL)
+FROM ({_TRIP_LISTS_SQL})
+"""
+
+
+def daily_trip_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold each station's day into numbered pages of trips, store them, and read entries back.
+
+    No row and no task holds more than a page, so this suits a station with any share of the trips.
+    """
+    table, trips = scratch_table(spark, "trip_pages"), source(spark, data_dir, "bike_trips")
+    write_table(nest_in_parts(_records_by_day(trips), _LIST_KEYS, "trips", TRIPS_PER_PAGE), table)
+    return ends_of_trip_lists(read_table(spark, table))
+
+
+DAILY_TRIP_PAGES_SQL = f"""
+SELECT start_station_id, trip_day, part_no, coalesce(len(page), 0) AS n_trips,
+       page[1].id AS first_trip_id, page[-1].id AS last_trip_id, page[2].duration AS second_duration
+FROM (SELECT *, trips[part_no * {TRIPS_PER_PAGE} + 1:(part_no + 1) * {TRIPS_PER_PAGE}] AS page
+      FROM (SELECT *,
+                   unnest(range((coalesce(len(trips), 1) - 1) // {TRIPS_PER_PAGE} + 1)) AS part_no
+            FROM ({_TRIP_LISTS_SQL})))
 """
 
 
@@ -179,12 +212,22 @@ def build_daily_summary(trips: DataFrame, table: str, received_before: datetime)
 def summary_of_late_days(trips: DataFrame, received_since: datetime) -> DataFrame:
     """The summary of each day on which a row starts that arrived at or after a cutoff.
 
-    The days are picked after the trips are summed. Spark moves that choice ahead of the sums if it
-    can broadcast the days; otherwise it would shuffle single trips by day, a busy day to one task.
+    The days, of which the calendar has only so many, are found first. They then reach the files
+    as ranges of start times, so the rest of the history is skipped.
     """
-    dated = _dated(trips)
-    late_days = dated.where(compare("received_at", ">=", received_since)).select("trip_day")
-    return _daily_summary(dated, rewritten=True).join(late_days.distinct(), "trip_day", "left_semi")
+    late = _dated(trips).where(compare("received_at", ">=", received_since))
+    days = {day for (day,) in late.select("trip_day").distinct().collect()}
+    return _daily_summary(_dated(trips.where(_starts_on(days))), rewritten=True)
+
+
+def _starts_on(days: set[date]) -> Column:
+    one_day = timedelta(days=1)
+    firsts = sorted(as_utc(day) for day in days if day - one_day not in days)
+    ends = sorted(as_utc(day + one_day) for day in days if day + one_day not in days)
+    return any_of(
+        compare("start_date", ">=", first) & compare("start_date", "<", end)
+        for first, end in zip(firsts, ends)
+    )
 
 
 def backfill_daily_summary(trips: DataFrame, table: str, received_since: datetime) -> None:
@@ -215,3 +258,43 @@ SELECT {TRIP_DAY_SQL} AS trip_day, start_station_id, count(*) AS trips,
            AS rewritten
 FROM bike_trips WHERE start_date IS NOT NULL GROUP BY 1, 2
 """
+
+
+def sync_trips(
+    spark: SparkSession, raw: str, current: str, run: int, now: datetime | None = None
+) -> None:
+    """Merge the raw days that have ended since the last run, and note the run in what changes."""
+    stamps = dict.fromkeys(("first_run", "last_run"), F.lit(run))
+    options = {"prepare": lambda rows: rows.withColumns(stamps), "keep_first": ["first_run"]}
+    sync_latest(spark, raw, current, ["trip_id"], TRIP_VERSION, now=now, **options)
+
+
+def current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each trip's latest row in a partitioned table, by a run after each of three deliveries.
+
+    A run opens only the raw partitions that are new, and rewrites only the days whose trips change.
+    """
+    trips = source(spark, data_dir, "bike_trips")
+    raw, current = scratch_table(spark, "raw_trips"), scratch_table(spark, "current_trips")
+    schema = StructType([*trips.schema]).add("first_run", "long").add("last_run", "long")
+    create_table(spark, current, schema, partitioning=TimePartitioning("start_date"))
+    for run, now in enumerate((TRIPS_CUTOFF, SUMMARY_CUTOFF, datetime.max), start=1):
+        delivery, trips = split(trips, compare("received_at", "<", now))
+        write_table(delivery, raw, "append", partitioning=TimePartitioning("received_at"))
+        sync_trips(spark, raw, current, run, now)
+    partition_id = F.col(PARTITION_ID).alias("partition_id")
+    shown = ["trip_id", "start_date", "duration_sec", "received_at", partition_id]
+    return read_table(spark, current, columns=[*shown, "first_run", "last_run"])
+
+
+CURRENT_TRIPS_SQL = f"""
+SELECT trip_id, start_date, duration_sec, received_at,
+       strftime({TRIP_DAY_SQL}, '%Y%m%d') AS partition_id,
+       min(run) OVER (PARTITION BY trip_id) AS first_run, run AS last_run
+FROM (SELECT *, 1 + (received_at >= TIMESTAMPTZ '2020-07-01 00:00:00+00')::BIGINT
+                  + (received_at >= TIMESTAMPTZ '2020-08-01 00:00:00+00')::BIGINT AS run
+      FROM bike_trips)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY trip_id
+    ORDER BY received_at DESC, duration_sec DESC NULLS LAST, start_date DESC NULLS LAST)
+"""

@@ -1,4 +1,4 @@
-"""Folding flat rows into ordered lists of records, however large a group is."""
+"""Folding flat rows into ordered lists of records, whole or in parts of bounded length."""
 
 from __future__ import annotations
 
@@ -26,14 +26,24 @@ def one_list_at_a_time(spark: SparkSession) -> AbstractContextManager[None]:
     return scoped_setting(spark, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "1")
 
 
-def nest(
+def nest(df: DataFrame, keys: Sequence[str], record: str) -> DataFrame:
+    """Turn the column ``record`` into one ascending list per group. Null records are left out.
+
+    A group is one row, so its list must fit into the memory of a task, when it is built and
+    whenever it is read. For groups without such a bound there is :func:`nest_in_parts`.
+    """
+    in_order = F.sort_array(F.collect_list(column(record)))
+    return df.groupBy(*map(column, keys)).agg(in_order.alias(record))
+
+
+def nest_in_parts(
     df: DataFrame, keys: Sequence[str], record: str, max_length: int = DEFAULT_MAX_LENGTH
 ) -> DataFrame:
-    """Turn the column ``record`` into one ascending list per group. Null records are left out.
+    """Like :func:`nest`, with a bound on the length of a list.
 
-    A list must fit into one row, so a group with more than ``max_length`` records continues in
-    further rows. ``part_no`` numbers a group's rows from 0; in that order they hold its complete
-    list, and all but the last are full. A group without records has one row with an empty list.
+    A group with more than ``max_length`` records continues in further rows. ``part_no`` numbers a
+    group's rows from 0; in that order they hold its complete list, and all but the last are full.
+    A group without records has one row with an empty list.
 
     Ordinary groups take one shuffle. Only the records of oversized groups are numbered, by a
     sort across the cluster, so that no task ever gathers more than one part. What is joined to

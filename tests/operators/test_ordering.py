@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stowage.operators.nesting import nest
+from stowage.operators.nesting import nest, nest_in_parts
 from stowage.operators.ordering import number_rows, sort_rows, top_k, top_k_per_group
 from tests.support import (
     UNMERGED,
@@ -98,4 +98,9 @@ def test_the_parts_of_a_group_are_full_and_make_up_its_ordered_list(rows, pairs,
         for key, values in lists.items()
         for start in range(0, max(len(values), 1), max_length)
     ]
-    assert_rows(nest(rows, ["key"], "value", max_length), expected)
+    assert_rows(nest_in_parts(rows, ["key"], "value", max_length), expected)
+
+
+def test_a_group_is_one_list_however_long(spark):
+    rows = spark.range(100_001).select(F.lit("all").alias("key"), (-F.col("id")).alias("value"))
+    assert rows_of(nest(rows, ["key"], "value")) == [("all", list(range(-100_000, 1)))]
