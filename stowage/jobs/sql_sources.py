@@ -40,31 +40,33 @@ FROM {stations} AS station
 JOIN {trips} AS trip ON trip.start_station_id = station.station_id
 """
 
-# Each subquery folds the trips to one row per station before it meets the stations, so the trips
-# of a busy station are never brought together.
+_ROUTES = """
+SELECT start_station_id, end_station_id, count(duration_sec) AS timed,
+       sum(double(duration_sec)) AS total_sec, max(duration_sec) AS longest_sec
+FROM {trips}
+GROUP BY start_station_id, end_station_id
+"""
+
 _STATION_TESTS = """
 SELECT 'above_mean' AS test_name, station_id, name
 FROM {stations}
-JOIN (SELECT start_station_id, avg(duration_sec) AS mean_sec FROM {trips} GROUP BY ALL)
+JOIN (SELECT start_station_id, try_divide(sum(total_sec), sum(timed)) AS mean_sec
+      FROM {routes} GROUP BY ALL)
   ON start_station_id = station_id
-WHERE mean_sec > (SELECT avg(duration_sec) FROM {trips})
+WHERE mean_sec > (SELECT try_divide(sum(total_sec), sum(timed)) FROM {routes})
 UNION ALL
 SELECT 'long_trip_end', station_id, name
 FROM {stations}
-WHERE station_id IN (SELECT DISTINCT end_station_id FROM {trips} WHERE duration_sec > 86400)
+WHERE station_id IN (SELECT end_station_id FROM {routes} WHERE longest_sec > 86400)
 UNION ALL
 SELECT 'round_trip', station_id, name
 FROM {stations}
 WHERE EXISTS (
-    SELECT * FROM (SELECT DISTINCT start_station_id FROM {trips}
-                   WHERE end_station_id = start_station_id)
-    WHERE start_station_id = station_id)
+    SELECT * FROM {routes} WHERE start_station_id = station_id AND end_station_id = station_id)
 UNION ALL
 SELECT 'unused', station_id, name
 FROM {stations}
-WHERE NOT EXISTS (
-    SELECT * FROM (SELECT DISTINCT start_station_id FROM {trips})
-    WHERE start_station_id = station_id)
+WHERE NOT EXISTS (SELECT * FROM {routes} WHERE start_station_id = station_id)
 """
 
 _BILLING = """
@@ -117,9 +119,12 @@ def notable_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations picked by a derived table and by scalar, IN, EXISTS and NOT EXISTS subqueries.
 
     The four tests find stations with long trips, stations where lost bikes turn up, stations with
-    round trips, and stations that nobody starts from.
+    round trips, and stations that nobody starts from. Spark would scan the trips for each
+    subquery, so they are first folded, once, to a row per route.
     """
-    return load(spark, _STATION_TESTS.format(**_bike_tables(spark, data_dir)))
+    tables, routes = _bike_tables(spark, data_dir), scratch_table(spark, "routes")
+    write_table(load(spark, _ROUTES.format(**tables)), routes)
+    return load(spark, _STATION_TESTS.format(routes=routes, **tables))
 
 
 NOTABLE_STATIONS_SQL = """

@@ -86,6 +86,11 @@ def test_only_sums_and_days_are_shuffled_for_a_backfill(spark, sample):
         rows = source(spark, str(sample), "bike_trips")
         plan = plan_of(trips.summary_of_late_days(rows, trips.SUMMARY_CUTOFF))
     assert set(re.findall(r"Exchange \(\d+\)\n\W*(\w+)", plan)) == {"HashAggregate"}
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(start_date", plan)
+
+
+def test_the_subqueries_do_not_go_back_to_the_trips(spark, sample):
+    assert "bike_trips" not in plan_of(sql_sources.notable_stations(spark, str(sample)))
 
 
 def test_the_ranking_runs_downwards_through_its_files(spark, sample, folder):
