@@ -19,7 +19,7 @@ from stowage.jobs.dataset import (
     trip_deliveries,
 )
 from stowage.parallel import for_each
-from stowage.scratch import scratch_path, scratch_table
+from stowage.scratch import cached, scratch_path, scratch_table
 from stowage.sinks.files import export_files
 from stowage.sinks.shards import write_shards
 from stowage.sinks.table import write_table
@@ -167,7 +167,7 @@ def cached_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows spill to disk where memory is short, and a lost executor's share is read again.
     """
     words = source(spark, data_dir, "corpus_words")
-    kept = words.select("corpus_date", "word", "corpus", "word_count").persist()
+    kept = cached(words.select("corpus_date", "word", "corpus", "word_count"))
     # Lookups that started on an empty cache would each read the source, on different executors.
     kept.count()
     answers = (

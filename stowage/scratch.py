@@ -41,6 +41,7 @@ class _Scratch(NamedTuple):
     folder: OwnFolder
     prefix: str
     databases: set[str]
+    cached: list[DataFrame]
 
 
 _by_application: dict[str, _Scratch] = {}
@@ -52,14 +53,16 @@ def _scratch(spark: SparkSession) -> _Scratch:
     with _lock:
         if application not in _by_application:
             folder = OwnFolder(spark, shared_folder(spark), "stowage")
-            _by_application[application] = _Scratch(folder, unique("stowage"), set())
+            _by_application[application] = _Scratch(folder, unique("stowage"), set(), [])
         return _by_application[application]
 
 
 def drop_scratch(spark: SparkSession) -> None:
-    """Remove this application's scratch tables and folders, once nothing reads them any more."""
+    """Remove this application's scratch tables, folders and caches, once nothing reads them."""
     with _lock:
         if scratch := _by_application.pop(spark.sparkContext.applicationId, None):
+            for rows in scratch.cached:
+                rows.unpersist()
             for database in scratch.databases:
                 spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
             scratch.folder.close()
@@ -95,6 +98,12 @@ def kept(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def cached(df: DataFrame) -> DataFrame:
+    """Keep rows on the executors until :func:`drop_scratch`. Lost ones are computed again."""
+    _scratch(df.sparkSession).cached.append(df)
+    return df.persist()
+
+
 def snapshot(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, and return the stored copy.
 
