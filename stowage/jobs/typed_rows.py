@@ -5,17 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.errors import RejectedRowError
 from stowage.functions import decimals, linalg, times
 from stowage.jobs.dataset import source, source_table
 from stowage.operators.conform import conform, conform_types
-from stowage.operators.logical_types import mark_types
+from stowage.operators.logical_types import fits, mark_types
 from stowage.scratch import scratch_path, scratch_table
+from stowage.sinks.backup import export_table, restore_table
 from stowage.sinks.files import export_files
-from stowage.sinks.table import write_table
+from stowage.sinks.table import create_table, write_table
 from stowage.sources.external import read_files
 from stowage.sources.tables import read_table
 
 WIDE_COLUMNS = ("wide_min", "wide_max")
+ROWS_PER_FILE = 5_000
+
+_NESTED_MARKS = {
+    "bounds.wide_min": "wide_decimal",
+    "bounds.wide_max": "wide_decimal",
+    "visits.dt": "datetime",
+    "visits.tm": "time",
+    "visits.geo": "geography",
+}
 
 
 def _through_table(df: DataFrame, label: str) -> DataFrame:
@@ -304,3 +315,72 @@ SELECT row_id, (CASE WHEN is_transposed THEN line ELSE place END)::INT AS row_no
        type = 0 AS is_sparse, num_rows, num_cols, values[i + 1] AS cell_value
 FROM judged QUALIFY bool_and(fits) OVER (PARTITION BY row_id) AND cell_value != 0
 """
+
+
+def _without_misfits(rows: DataFrame, marks: dict[str, str]) -> DataFrame:
+    valid = {name: F.when(fits(F.col(name), mark), F.col(name)) for name, mark in marks.items()}
+    return rows.withColumns(valid)
+
+
+def restored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a table with bytes and wide decimals to many CSV files, and restore it from them.
+
+    Texts that are no wide decimals are stored as null. ``file_name`` says where each row lay.
+    """
+    plain = ["row_id", "flag", "str", "cal_day", "ts", "raw_bytes", "double_num"]
+    rows = source(spark, data_dir, "typed_rows").select(*plain, *WIDE_COLUMNS)
+    marks, folder = dict.fromkeys(WIDE_COLUMNS, "wide_decimal"), scratch_path(spark, "backup")
+    table, restored = scratch_table(spark, "typed_rows"), scratch_table(spark, "restored_rows")
+    write_table(mark_types(_without_misfits(rows, marks), marks), table)
+    export_table(spark, table, folder, ROWS_PER_FILE)
+    restore_table(spark, folder, restored, file_column="file_name")
+    return read_table(spark, restored)
+
+
+_VALID_WIDE_DECIMALS_SQL = f"""
+SELECT row_id, max(text) FILTER (column_name = 'wide_min' AND status = 'ok') AS low,
+       max(text) FILTER (column_name = 'wide_max' AND status = 'ok') AS high
+FROM ({_JUDGED_WIDE_DECIMALS_SQL}) GROUP BY row_id
+"""
+
+RESTORED_VALUES_SQL = f"""
+SELECT row_id, flag, str, cal_day, ts, raw_bytes, double_num, low AS wide_min, high AS wide_max
+FROM typed_rows JOIN ({_VALID_WIDE_DECIMALS_SQL}) USING (row_id)
+"""
+
+
+def _nested(rows: DataFrame) -> DataFrame:
+    bounds, visits = F.struct(*WIDE_COLUMNS), F.array(F.struct("dt", "tm", "geo"))
+    nested = rows.select("row_id", bounds.alias("bounds"), visits.alias("visits"))
+    return mark_types(nested, _NESTED_MARKS)
+
+
+def nested_logical_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store wide decimals, datetimes, times and shapes inside a record and a list.
+
+    One invalid value at any depth refuses a whole load, as ``first_refused`` shows. The table is
+    then overwritten with such values set to null.
+    """
+    rows, table = source(spark, data_dir, "typed_rows"), scratch_table(spark, "nested_types")
+    create_table(spark, table, _nested(rows).schema)
+    try:
+        refused = not write_table(_nested(rows), table, "append")
+    except RejectedRowError:
+        refused = True
+    marks = {path.rpartition(".")[2]: mark for path, mark in _NESTED_MARKS.items()}
+    write_table(_nested(_without_misfits(rows, marks)), table, "overwrite")
+    return read_table(spark, table).withColumn("first_refused", F.lit(refused))
+
+
+NESTED_LOGICAL_TYPES_SQL = rf"""
+SELECT row_id, struct_pack(wide_min := low, wide_max := high) AS bounds,
+       [struct_pack(dt := moment, tm := clock, geo)] AS visits,
+       bool_or((low, high, moment, clock) IS DISTINCT FROM (wide_min, wide_max, dt, tm)) OVER ()
+           AS first_refused
+FROM (SELECT *, CASE WHEN tm BETWEEN 0 AND 86399999999 THEN tm END AS clock,
+             CASE WHEN dt[:4] != '0000' AND try_cast(dt[:10] AS DATE) IS NOT NULL
+                   AND regexp_full_match(
+                       dt, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{{1,6}})?)?')
+                  THEN dt END AS moment
+      FROM typed_rows JOIN ({_VALID_WIDE_DECIMALS_SQL}) USING (row_id))
+"""

@@ -11,13 +11,20 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 
 from stowage import read_table
-from stowage.jobs import counties, images, loading, scans, stories
+from stowage.jobs import counties, images, loading, scans, stories, streams, typed_rows
 from stowage.jobs.dataset import source
 from stowage.ml.holdout import HELD_OUT_BUCKETS
 from stowage.ml.text import TERM_BUCKETS, area_under_roc
-from tests.support import UNMERGED, assert_rows, frame, rows_of, settings, sql_rows
-
-pytestmark = pytest.mark.filterwarnings("ignore:there is nothing to learn from")
+from stowage.operators.logical_types import marked_types
+from tests.support import (
+    UNMERGED,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    rows_of,
+    settings,
+    sql_rows,
+)
 
 
 def test_the_county_profile_is_exact_but_for_close_quartiles(spark, data_dir):
@@ -159,3 +166,19 @@ def test_a_saved_model_is_accurate_on_later_stories(spark, test_data):
     data_dir = str(test_data / "sf0.1")
     labels = stories.with_label(source(spark, data_dir, "stories"))
     assert area_under_roc(stories.new_story_scores(spark, data_dir).join(labels, "id")) >= 0.9
+
+
+def test_compaction_keeps_the_events_and_leaves_fewer_files(spark, data_dir, warehouses):
+    counts = streams.compacted_events(spark, str(data_dir))
+    assert_matches_sql(counts.select(counts.columns[:4]), streams.DAILY_EVENT_COUNTS_SQL, data_dir)
+    if data_dir == warehouses["sample"]:
+        before, after = counts.agg(F.sum("files_before"), F.sum("files_after")).first()
+        assert after < before
+
+
+def test_a_restored_table_has_every_value_and_mark_of_its_source(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(typed_rows, "ROWS_PER_FILE", 100)
+    restored = typed_rows.restored_rows(spark, str(data_dir))
+    assert_matches_sql(restored.drop("file_name"), typed_rows.RESTORED_VALUES_SQL, data_dir)
+    assert marked_types(restored.schema) == dict.fromkeys(typed_rows.WIDE_COLUMNS, "wide_decimal")
+    assert restored.groupBy("file_name").count().where("count > 100").isEmpty()
