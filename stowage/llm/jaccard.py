@@ -100,7 +100,7 @@ def _indexed(
     if shingle_words < 1 or not 0 < exact <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     rows = screened_sets(work, docs, shingle_words, exact)
-    sets = rows.select("set_id", F.col("n_shingles").alias("size"), F.col("shingles").alias("tokens"))
+    sets = rows.selectExpr("set_id", "n_shingles AS size", "shingles AS tokens")
     sets = sets.where(F.size("tokens") > 0).dropDuplicates(["set_id"])
     # Once stored, the numbers are the same for every later task, whichever executors are lost.
     sets = work.store(sets.withColumn("node", F.monotonically_increasing_id()))

@@ -75,8 +75,8 @@ NEAR_DUPLICATE_GROUPS_SQL = rf"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS w FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS shingle
     FROM texts WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -132,7 +132,7 @@ WITH texts AS (
            xor(list_reduce(
                list_prepend(4294967295, flatten(list_transform(
                    string_split(doc_id::VARCHAR, ''),
-                   lambda digit: list_transform(range(8), lambda place: (ascii(digit) >> place) & 1)))),
+                   lambda digit: [(ascii(digit) >> place) & 1 FOR place IN range(8)]))),
                lambda crc, next: xor(crc >> 1, (xor(crc, next) & 1) * 3988292384)
            ), 4294967295) % 5 = 1 AS held_out,
            list_append(regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+'), '') AS w
@@ -228,7 +228,7 @@ _FAILED_BITS = " + ".join(f"({r.fails_when})::BIGINT * {r.mask}" for r in qualit
 RULE_VERDICTS_SQL = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS t, regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w,
-           list_filter(string_split(t, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS ls
+           [l FOR l IN string_split(t, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS ls
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(w) - 3)) AS place,
@@ -237,7 +237,8 @@ WITH texts AS (
 ), repeated AS (
     SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) steps(step) GROUP BY ALL
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM repeated, range(5) steps(step) GROUP BY ALL
 ), measured AS (
     SELECT doc_id, len(w) AS n_words,
            length(regexp_replace(t, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -18,7 +18,8 @@ from tests.support import assert_matches_sql, assert_rows, flaky, frame
 
 def shingles(text, width):
     words = words_of(lowered(text))
-    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)) - {()}
+    starts = range(max(len(words) - width, 0) + 1) if words else ()
+    return frozenset(tuple(words[at : at + width]) for at in starts)
 
 
 def similarities(rows, width, threshold):
@@ -51,7 +52,7 @@ def drifting_copies():
         for _ in range(10):
             texts.append(" ".join(words) + draw.choice(["", "", "\nA footer on many pages"]))
             at = draw.choice([0, len(words) - 1, draw.randrange(len(words))])
-            words = [*words[:at], *prose(len(texts), draw.randint(1, 2), 40).split(), *words[at + 1 :]]
+            words[at : at + 1] = prose(len(texts), draw.randint(1, 2), 40).split()
     long = prose(99, 30_000)
     texts += [texts[0], texts[0].upper(), long, long + " and an end"]
     draw.shuffle(texts)
@@ -88,7 +89,9 @@ def test_no_link_is_lost_or_invented(spark, monkeypatch, width, threshold):
     assert any(value == threshold for *_, value in expected)
     links = jaccard_links(documents(spark, ROWS), width, threshold)
     assert_rows(links.pairs, expected)
-    members = [(i, smallest_id(rows) if own else i) for own, rows in holders.items() for i, _ in rows]
+    members = [
+        (i, smallest_id(rows) if own else i) for own, rows in holders.items() for i, _ in rows
+    ]
     assert_rows(links.membership, members)
 
 
@@ -119,4 +122,5 @@ def test_a_long_shuffled_chain_and_a_hub_are_each_one_component(spark):
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(100, 200)), (7, 7)]
     with Workspace(spark) as work:
         roots = connected_components(work, frame(spark, "a BIGINT, b BIGINT", *links))
-        assert_rows(roots, [*((n, 0) for n in range(1, 60)), *((n, 100) for n in [*range(101, 200), 999])])
+        expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 200), 999], 100)
+        assert_rows(roots, expected.items())

@@ -62,7 +62,8 @@ def test_scores_follow_the_definition_whatever_is_broadcast(spark, depth, broadc
     expected = scorer([text for i, text in ROWS if i is not None and i % 3], depth)
     assert_rows(scored.select("doc_id", "copy"), ROWS)
     assert has_kept_clashes(scored)
-    for text, score, n_bytes, bits in rows_of(scored.select("copy", "score", "n_bytes", "bits_per_byte")):
+    figures = scored.select("copy", "score", "n_bytes", "bits_per_byte")
+    for text, score, n_bytes, bits in rows_of(figures):
         assert score == pytest.approx(expected(text), rel=1e-8)
         assert n_bytes == len((text or "").encode()) + 1
         assert bits == pytest.approx(-score * math.log2(10) / n_bytes)

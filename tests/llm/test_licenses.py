@@ -62,7 +62,8 @@ def test_further_key_phrases_may_move_a_little_and_rare_words_weigh_most(spark):
     docs = documents(spark, enumerate(texts))
     idf = license_word_idf(docs, [template])
     scanned = scan_licenses(docs, [template], idf, slack_words=2).orderBy("doc_id")
-    whole, common, rare, moved, too_far, swapped = (s for (s,) in rows_of(scanned.select("notices.score"))[:6])
+    scores = [found for (found,) in rows_of(scanned.select("notices.score"))]
+    whole, common, rare, moved, too_far, swapped = scores[:6]
     assert [1.0] == whole > common > rare > moved > too_far == swapped == []
 
 

@@ -12,7 +12,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_rows, rows_of
 
 PASSAGE, ARTICLE, OWN = prose(1, 60), prose(2, 200), prose(3, 30)
-CLEAN = [(1, f"{PASSAGE}\n{prose(4, 30)}"), (2, ARTICLE), *((n, prose(n, 40)) for n in range(10, 40))]
+CLEAN = [(1, f"{PASSAGE}\n{prose(4, 30)}"), (2, ARTICLE)]
+CLEAN += [(n, prose(n, 40)) for n in range(10, 40)]
 FAULTY = [
     (3, f"{OWN}\n{PASSAGE}"),
     (4, ARTICLE),
@@ -23,8 +24,9 @@ FAULTY = [
 
 
 def as_documents(spark, rows):
-    columns = {"source": F.when(F.col("doc_id") > 20, "web"), "n_chars": F.length("text").cast("long")}
-    return stored(with_clashes(documents(spark, rows).withColumns(columns), "removed_runs", "shuffle_key"))
+    docs = documents(spark, rows).withColumn("source", F.when(F.col("doc_id") > 20, "web"))
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    return stored(with_clashes(docs, "removed_runs", "shuffle_key"))
 
 
 def test_each_stage_does_its_part_and_passes_the_columns_on(spark):
@@ -37,7 +39,8 @@ def test_each_stage_does_its_part_and_passes_the_columns_on(spark):
     assert_rows(lined.select("doc_id", "text"), [*CLEAN, (3, OWN), FAULTY[2], FAULTY[4]])
     assert_rows(joined, rows_of(as_documents(spark, [*CLEAN, (3, OWN)])))
     assert set(rows_of(mixed)) < set(rows_of(joined))
-    assert_rows(decode(encoded, PieceModel()).select("doc_id", "text"), rows_of(mixed.select("doc_id", "text")))
+    decoded = decode(encoded, PieceModel())
+    assert_rows(decoded.select("doc_id", "text"), rows_of(mixed.select("doc_id", "text")))
 
 
 @pytest.mark.parametrize("name", ["line_dedup", "source_mixing"])
@@ -50,7 +53,8 @@ def test_a_run_encodes_no_junk_and_loses_no_character(spark, sample):
     encoded = corpus_pipeline.run(spark, str(sample))
     junk = source(spark, str(sample), "labels").where("quality = 0")
     assert encoded.count() > 500 and encoded.join(junk, "doc_id").isEmpty()
-    assert decode(encoded, PieceModel()).where("NOT round_trip OR length(text) != n_chars").isEmpty()
+    decoded = decode(encoded, PieceModel())
+    assert decoded.where("NOT round_trip OR length(text) != n_chars").isEmpty()
 
 
 def test_a_run_over_no_documents_gives_none(spark, folder):

@@ -53,18 +53,20 @@ def test_measurements_follow_their_definitions(spark):
 
 
 def test_each_policy_judges_the_same_ledger_by_its_own_rules(spark):
-    texts = [CLEAN, prose(0, 20), CLEAN.upper(), CLEAN.replace(" ", " | "), f"{CLEAN} {CLEAN}", None]
+    texts = [CLEAN, prose(0, 20), CLEAN.upper(), CLEAN.replace(" ", " | "), f"{CLEAN} " * 2, None]
     ledger = build_ledger(documents(spark, enumerate(texts)))
     assert "text" not in ledger.columns
     for policy, kept in ((MINIMAL, [0, 1, 2, 3]), (STANDARD, [0, 1]), (STRICT, [0])):
         assert_rows(apply_policy(ledger, policy).where("kept").select("doc_id"), zip(kept))
     reasons = dict(rows_of(apply_policy(ledger).select("doc_id", "broken_rules")))
-    assert [reasons[n] for n in (0, 2, 3, 5)] == [[], ["shouting"], ["many_symbols"], ["too_few_words"]]
+    assert reasons[0] == []
+    assert [reasons[n] for n in (2, 3, 5)] == [["shouting"], ["many_symbols"], ["too_few_words"]]
 
 
 def test_ablations_count_what_each_rule_alone_rejects(spark):
     patterns = [(0b000, 1), (0b001, 2), (0b001, 4), (0b011, 8), (0b111, 16), (0b1010, 32)]
-    ledger, policy = frame(spark, "failed_bits BIGINT, n_words BIGINT", *patterns), Policy("t", RULES[:3])
+    ledger = frame(spark, "failed_bits BIGINT, n_words BIGINT", *patterns)
+    policy = Policy("trial", RULES[:3])
     expected = [(0, 4, 2, 6, 0, 0b110), (1, 3, 1, 32, 0, 0b101), (2, 1, 0, 0, 0b011, 0b011)]
     assert_rows(ablations(ledger, policy).drop("policy_version", "rule"), expected)
     assert_rows(ablations(ledger.limit(0), policy).select("n_failed"), [(0,)] * 3)

@@ -39,8 +39,9 @@ def rows(library):
     draw = random.Random(0)
     texts = [library.decode(draw.choices(range(259, top), k=12)) for top in [600, 32_000] * 150]
     texts += ["".join(draw.choices("ae -=\r\n", k=40)) for _ in range(100)]
-    texts += [unit * n + end for unit in ("a", " ", "-", "in") for n in range(40) for end in ("", "x")]
-    texts += ["a" * 255, "a" * 256, "ab" * 20_000, "<s> <unk> <0x41>", "a▁b", prose(0, 600_000, 500)]
+    runs = [unit * n for unit in ("a", " ", "-", "in") for n in range(40)]
+    texts += [*runs, *(run + "x" for run in runs), prose(0, 600_000, 500)]
+    texts += ["a" * 255, "a" * 256, "ab" * 20_000, "<s> <unk> <0x41>", "a▁b"]
     return [*enumerate(texts, 1000), *ODD_ROWS]
 
 
@@ -86,7 +87,7 @@ def test_odd_ids_decode_to_something_defined(spark, model, library):
 
 
 def test_bytes_that_are_not_utf8_and_an_empty_corpus_are_encoded(spark, model, library):
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
+    docs = documents(spark, [(1, "")]).withColumn("text", F.lit(b"a\xffb").cast("string"))
     assert_rows(encode(docs, model).select("token_ids"), [(library.encode("a�b"),)])
     assert encode(documents(spark, []), model).isEmpty()
 

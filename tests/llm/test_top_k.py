@@ -28,8 +28,9 @@ def test_the_job_matches_its_sql(spark, sample):
 
 @pytest.mark.parametrize("k", [3, 100])
 def test_blocks_with_ties_and_odd_rows_give_the_full_sort(spark, k):
-    rows = [(n, v.tolist()) for n, v in enumerate(np.random.default_rng(0).integers(-2, 3, (60, 4)))]
-    rows += [rows[0], (1, [9, 9]), (70, []), (71, None), (72, [1, None]), (None, [1]), (73, [1] * 9)]
+    rows = list(enumerate(np.random.default_rng(0).integers(-2, 3, (60, 4)).tolist()))
+    rows += [rows[0], (1, [9, 9]), (70, []), (73, [1] * 9)]
+    rows += [(71, None), (72, [1, None]), (None, [1])]
     vectors = frame(spark, SCHEMA, *rows).withColumns(dict.fromkeys(["score", "hash"], F.lit("x")))
     assert_rows(top_k_inner_products(vectors, vectors, k, block_rows=25), brute_force(rows, k))
 
@@ -67,5 +68,6 @@ def test_bounds_settle_on_exactly_the_best(seed):
 
 def test_reading_stops_early_when_outsiders_cannot_qualify():
     vectors = np.vstack([np.full((2, 4), 50.0), np.ones((98, 4))])
-    stretches = read_until_settled(sorted_lists(vectors), np.ones((1, 4)), np.zeros((1, 100), bool), 2)
+    none_barred = np.zeros((1, 100), bool)
+    stretches = read_until_settled(sorted_lists(vectors), np.ones((1, 4)), none_barred, 2)
     assert [candidates.tolist() for _, candidates in stretches] == [[0, 1]]
