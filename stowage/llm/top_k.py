@@ -22,7 +22,6 @@ from stowage.llm.batches import offsets_of, owners_of
 # The shares of each list that have been read when the bounds are looked at.
 _DEPTHS = (0.5, 0.75, 0.875, 0.95, 1.0)
 _QUERIES_AT_ONCE = 32
-_LARGEST_KEY = 2**61
 _FOUND = "query_id long, query_hash long, vec_id long, score long"
 
 
@@ -40,8 +39,8 @@ def top_k_inner_products(
     Both sides have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and a
     query is never answered with its own id. With fewer than ``k`` candidates all are returned.
     Rows with a null id, vector or component take no part, repeated rows count once, and a short
-    vector is padded with zeros. Different vectors under one id are ranked apart. Scores must stay
-    far enough within 64 bits to be multiplied by the size of a block, or the job fails.
+    vector is padded with zeros. Different vectors under one id are ranked apart. A winning score
+    that does not fit in 64 bits fails the job.
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be at least 1")
@@ -80,16 +79,17 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 def _winners(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np.ndarray]:
     weights, vectors = _matrix(queries["vector"]), _matrix(candidates["vector"])
     width = min(weights.shape[1], vectors.shape[1])
-    weights, vectors = weights[:, :width], vectors[:, :width]
+    exact = _exact_type(weights[:, :width], vectors[:, :width])
+    weights, vectors = weights[:, :width].astype(exact), vectors[:, :width].astype(exact)
     query_ids, hashes = queries["vec_id"].to_numpy(), queries["hash"].to_numpy()
     ids = candidates["vec_id"].to_numpy()
-    lists = sorted_lists(vectors.astype(_exact_type(weights, vectors)))
+    lists = sorted_lists(vectors)
     for start in range(0, len(weights), _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)
         is_own = query_ids[some, None] == ids
         for query, candidate in read_until_settled(lists, weights[some], is_own, k):
             query = query + start
-            scores = np.einsum("ij,ij->i", weights[query], vectors[candidate])
+            scores = (weights[query] * vectors[candidate]).sum(axis=1).astype(np.int64)
             yield np.stack([query_ids[query], hashes[query], ids[candidate], scores])
 
 
@@ -106,10 +106,7 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 def _exact_type(weights: np.ndarray, vectors: np.ndarray) -> type:
     """Doubles multiply fastest, and are exact while a score and its tie-break fit in 53 bits."""
     reach = np.abs(weights.astype(float)).max(axis=0) @ np.abs(vectors.astype(float)).max(axis=0)
-    largest_key = (reach + 1) * len(vectors)
-    if largest_key >= _LARGEST_KEY:
-        raise OverflowError("the vectors are too large for exact 64-bit scores")
-    return np.float64 if largest_key < 2**52 else np.int64
+    return np.float64 if (reach + 1) * len(vectors) < 2**52 else object
 
 
 class Stretch(NamedTuple):
@@ -147,14 +144,14 @@ def read_until_settled(
     queries, alive = np.arange(barred.shape[0]), np.arange(barred.shape[1])
     dtype = lists[0].entries.dtype
     weights = weights.astype(dtype) * len(alive)
-    partial = np.where(barred, -2 * _LARGEST_KEY, -alive).astype(dtype)
+    partial = np.where(barred, -math.inf, -alive.astype(dtype))
     for stretch in lists:
         partial += weights @ stretch.entries.take(alive, axis=1)
         unread = np.abs(weights) @ stretch.unread_bounds.take(alive, axis=1)
         lower, upper = partial - unread, partial + unread
         kth = max(0, len(alive) - k)
         kth_lower = np.partition(lower, kth, axis=1)[:, kth, None]
-        contends = upper >= np.maximum(kth_lower, -_LARGEST_KEY)
+        contends = upper >= np.maximum(kth_lower, np.finfo(float).min)
         settled = np.count_nonzero(contends, axis=1) <= k
         rows, columns = np.nonzero(contends[settled])
         query, candidate = queries[settled][rows], alive[columns]

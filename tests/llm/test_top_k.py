@@ -43,7 +43,7 @@ def test_no_candidates_or_only_the_query_give_no_rows(spark):
 
 
 def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
-    rows = [(n, [2**28 + n % 2, n]) for n in range(6)]
+    rows = [(n, [2**31 + n % 2, n]) for n in range(6)]
     vectors = frame(spark, SCHEMA, *rows)
     assert_rows(top_k_inner_products(vectors, vectors, 2), brute_force(rows, 2))
 
