@@ -28,10 +28,11 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> D
     picked = let(_hashed_lines(min_words), lambda lines: _winnow(lines, min_lines, min_words))
     place = F.struct("document", "first_line")
     with Workspace(docs.sparkSession) as work:
-        windows = work.store(docs.select(document_key().alias("document"), F.inline(picked)))
-        uses = windows.groupBy("fingerprint").count()
+        positions = work.store(docs.select(document_key().alias("document"), F.inline(picked)))
+        uses = positions.groupBy("fingerprint").count()
         repeated = work.store(uses.where("count > 1").select("fingerprint"))
-        matched = work.store(windows.join(repeated, "fingerprint"))
+        matched = positions.join(repeated, "fingerprint")
+        matched = work.store(matched.select("document", "fingerprint", F.inline("extensions")))
         originals = work.store(
             matched.groupBy("fingerprint", "extension")
             .agg(F.min(place).alias("original"), F.count("*").alias("count"))
@@ -70,12 +71,12 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
 
 
 def _hashed_lines(min_words: int) -> Column:
-    """The number, hash and word count of each line with a word. Counting ends at ``min_words``."""
+    """The hash, number and word count of each line with a word. Counting ends at ``min_words``."""
 
     def described(line: Column, number: Column) -> Column:
         words = F.size(F.split(line, WORD, min_words + 1)) - 1
         return F.struct(
-            number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")
+            F.xxhash64(line).alias("hash"), number.alias("number"), words.alias("words")
         )
 
     lines = F.transform(F.split(whole_text(), "\n"), described)
@@ -83,15 +84,15 @@ def _hashed_lines(min_words: int) -> Column:
 
 
 def _winnow(lines: Column, min_lines: int, min_words: int) -> Column:
-    """For each window: its fingerprint, and the hash and ends of that line's extension to it."""
+    """For each line that is a window's minimum: its hash, and its extensions to such windows."""
 
     def windows_from(start: Column) -> Column:
         def run_of(size: Column) -> Column:
             return F.transform(indices(size), lambda step: lines[start + step])
 
         sizes = F.sequence(F.lit(1), F.least(F.lit(min_lines), F.size(lines) - start))
-        windows = F.filter(F.transform(sizes, run_of), is_window)
-        return F.transform(windows, lambda run: fingerprinted(run, F.get(lines, start + F.size(run))))
+        runs = F.filter(F.transform(sizes, run_of), is_window)
+        return F.transform(runs, lambda run: fingerprinted(run, F.get(lines, start + F.size(run))))
 
     def is_window(run: Column) -> Column:
         words = F.aggregate(run["words"], F.lit(0), lambda total, count: total + count)
@@ -100,15 +101,33 @@ def _winnow(lines: Column, min_lines: int, min_words: int) -> Column:
         return matters & (words - at_one_end < min_words)
 
     def fingerprinted(window: Column, following: Column) -> Column:
-        return F.struct(
-            F.array_min(window["hash"]).alias("fingerprint"),
+        extension = F.struct(
             F.xxhash64(window["hash"]).alias("extension"),
             window[0]["number"].alias("first_line"),
             F.element_at(window, -1)["number"].alias("last_line"),
             following["number"].alias("next_line"),
         )
+        return F.struct(F.array_min(window).alias("line"), extension.alias("extension"))
+
+    windows = F.flatten(F.transform(indices(F.size(lines)), windows_from))
+    return let(F.sort_array(windows), _by_picked_line)
+
+
+def _by_picked_line(windows: Column) -> Column:
+    """Sorted windows, gathered under the lines that they picked."""
+
+    def differs(step: int) -> Column:
+        def from_neighbour(at: Column) -> Column:
+            return ~windows[at]["line"].eqNullSafe(F.get(windows, at + step)["line"])
+
+        return F.filter(indices(F.size(windows)), from_neighbour)
+
+    def gathered(first: Column, last: Column) -> Column:
+        extensions = F.transform(F.sequence(first, last), lambda at: windows[at]["extension"])
+        fingerprint = windows[first]["line"]["hash"]
+        return F.struct(fingerprint.alias("fingerprint"), extensions.alias("extensions"))
 
-    return F.flatten(F.transform(indices(F.size(lines)), windows_from))
+    return F.zip_with(differs(-1), differs(1), gathered)
 
 
 def _merged(spans: Column) -> Column:
