@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stowage.llm.batches import (
@@ -108,9 +108,15 @@ def _count_unshared(docs: DataFrame, width: int) -> DataFrame:
             for part in text_slices(batch["text"], 2 * SLICE_BYTES):
                 yield _deal(batch["owner"][part], batch["text"][part], width, n_buckets)
 
-    parcels = docs.mapInArrow(deal, "bucket long, marks binary, owners binary")
-    counts = parcels.groupBy("bucket").applyInArrow(_count_in_bucket, "owner long, unshared long")
-    return counts.groupBy("owner").agg(F.sum("unshared").alias("unshared"))
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartition(2 * n_buckets, "bucket").groupBy("bucket")
+
+    shingles = by_bucket(docs.mapInArrow(deal, "bucket long, marks binary, owners binary"))
+    counts = shingles.applyInArrow(
+        lambda parcels: _count_alone(parcels, n_buckets),
+        "bucket long, owners binary, counts binary",
+    )
+    return by_bucket(counts).applyInArrow(_add_up, "owner long, unshared long")
 
 
 def _deal(owners: pa.Array, texts: pa.Array, width: int, n_buckets: int) -> pa.RecordBatch:
@@ -122,31 +128,38 @@ def _deal(owners: pa.Array, texts: pa.Array, width: int, n_buckets: int) -> pa.R
     is_sent = np.empty(len(hashes), bool)
     is_sent[order] = is_first
     hashes, owners = hashes[is_sent], owners[is_sent]
-    buckets = ((hashes >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    return _parcels((hashes >> 32) % n_buckets, marks=hashes.astype(np.int32), owners=owners)
+
+
+def _count_alone(parcels: pa.Table, n_buckets: int) -> pa.Table:
+    marks, owners = _unpacked(parcels["marks"], np.int32), _unpacked(parcels["owners"], np.int64)
+    order = np.argsort(marks)
+    alone = owners[order[_is_alone(_differs_from_previous(marks[order]))]]
+    owners, counts = np.unique(alone[alone != _SEVERAL], return_counts=True)
+    return pa.table(_parcels(owners % n_buckets, owners=owners, counts=counts.astype(np.int32)))
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    owners, places = np.unique(_unpacked(parcels["owners"], np.int64), return_inverse=True)
+    totals = np.bincount(places, _unpacked(parcels["counts"], np.int32))
+    return pa.table({"owner": owners, "unshared": totals.astype(np.int64)})
+
+
+def _parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket that occurs, with its share of each column packed as bytes."""
     # A stable order leaves equal owners side by side, where the shuffle compresses them.
-    order = np.argsort(buckets, kind="stable")
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts = np.flatnonzero(_differs_from_previous(buckets[order]))
     bounds = np.append(starts, len(order))
+    packed = {
+        name: as_strings(values[order], bounds * values.itemsize).view(pa.binary())
+        for name, values in columns.items()
+    }
+    return pa.record_batch({"bucket": buckets[order[starts]], **packed})
 
-    def packed(values: np.ndarray) -> pa.Array:
-        return as_strings(values, bounds * values.itemsize).view(pa.binary())
-
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[starts]].astype(np.int64),
-            "marks": packed(hashes[order].astype(np.int32)),
-            "owners": packed(owners[order]),
-        }
-    )
 
-
-def _count_in_bucket(parcels: pa.Table) -> pa.Table:
-    marks = raw_bytes(parcels["marks"].combine_chunks())[0].view(np.int32)
-    owners = raw_bytes(parcels["owners"].combine_chunks())[0].view(np.int64)
-    order = np.argsort(marks)
-    alone = owners[order[_is_alone(_differs_from_previous(marks[order]))]]
-    owner, unshared = np.unique(alone[alone != _SEVERAL], return_counts=True)
-    return pa.table({"owner": owner, "unshared": unshared})
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return raw_bytes(column.combine_chunks())[0].view(dtype)
 
 
 def _differs_from_previous(values: np.ndarray) -> np.ndarray:
