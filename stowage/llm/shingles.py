@@ -29,7 +29,10 @@ from stowage.llm.batches import (
 from stowage.llm.columns import document_key, whole_text, with_fields
 from stowage.llm.storage import Workspace
 
+# A task works through its buckets one at a time, so their size alone bounds its memory.
 _TEXT_BYTES_PER_BUCKET = 2**24
+_MAX_TASKS = 2**17
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The owner of a shingle that a task has already seen in several documents.
@@ -109,7 +112,7 @@ def _count_unshared(docs: DataFrame, width: int) -> DataFrame:
                 yield _deal(batch["owner"][part], batch["text"][part], width, n_buckets)
 
     def by_bucket(parcels: DataFrame) -> GroupedData:
-        return parcels.repartition(2 * n_buckets, "bucket").groupBy("bucket")
+        return parcels.repartition(min(2 * n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
 
     shingles = by_bucket(docs.mapInArrow(deal, "bucket long, marks binary, owners binary"))
     counts = shingles.applyInArrow(

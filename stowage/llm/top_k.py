@@ -22,6 +22,7 @@ from stowage.llm.batches import offsets_of, owners_of
 # The shares of each list that have been read when the bounds are looked at.
 _DEPTHS = (0.5, 0.75, 0.875, 0.95, 1.0)
 _QUERIES_AT_ONCE = 32
+_MAX_TASKS = 2**16
 _FOUND = "query_id long, query_hash long, vec_id long, score long"
 
 
@@ -47,11 +48,12 @@ def top_k_inner_products(
     queries, query_blocks = _in_blocks(queries, "query_block", block_rows)
     candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_rows)
     tile = ["query_block", "candidate_block"]
-    tasks = 4 * query_blocks * candidate_blocks
+    # With several times as many tasks as tiles, few tiles have to share one.
+    tasks = min(4 * query_blocks * candidate_blocks, _MAX_TASKS)
 
     def tiled(rows: DataFrame, other_block: str, blocks: int) -> DataFrame:
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        return rows.withColumn(other_block, every_block).repartition(min(tasks, 2**16), *tile)
+        return rows.withColumn(other_block, every_block).repartition(tasks, *tile)
 
     asked = tiled(queries, "candidate_block", candidate_blocks).groupBy(*tile)
     offered = tiled(candidates, "query_block", query_blocks).groupBy(*tile)
