@@ -12,6 +12,7 @@ from stowage.errors import SkippedLoadError
 from stowage.plans.definition import LOAD_ID
 from stowage.plans.partitioning import PARTITION_ID
 from stowage.sinks.locks import sole_writer
+from stowage.sinks.pending import adopt_partitions
 from stowage.sinks.table import fit_to_table, write_table
 
 
@@ -59,8 +60,7 @@ def _not_yet_stored(df: DataFrame, table: Table, load_id: str) -> DataFrame | No
     The attempt may have committed files without getting to tell the catalog about them.
     """
     spark = df.sparkSession
-    if table.has_partitions:
-        spark.catalog.recoverPartitions(table.storage)
+    adopt_partitions(table)
     spark.catalog.refreshTable(table.storage)
     everything = spark.table(table.storage)
     if LOAD_ID not in everything.columns:

@@ -40,8 +40,7 @@ class PendingRows:
         table, partitions = self._table, _partitions_in(self._table, self._folder.path)
         known = _locations(table, partitions)
         self._folder.hand_over({p: known.get(p, f"{table.location}/{p}") for p in partitions})
-        if added := [_spec(found) for found in partitions if found and found not in known]:
-            table.spark.sql(f"ALTER TABLE {table.storage} ADD IF NOT EXISTS {' '.join(added)}")
+        _register(table, set(filter(None, partitions)) - known.keys())
         _announce(table, {})
 
     def replace_partitions(self, emptied: Iterable[str | None] = ()) -> None:
@@ -102,6 +101,24 @@ def completed(table: Table | None) -> Table | None:
     return get_table(spark, table.name)
 
 
+def adopt_partitions(table: Table) -> None:
+    """Tell the catalog about partition folders of a table that it does not know.
+
+    ``REPAIR TABLE`` would also point replaced partitions back at their old files.
+    """
+    if table.has_partitions:
+        _register(table, set(_partitions_in(table, table.location)) - _listed(table))
+
+
+def _register(table: Table, partitions: set[str]) -> None:
+    if specs := " ".join(map(_spec, sorted(partitions))):
+        table.spark.sql(f"ALTER TABLE {table.storage} ADD IF NOT EXISTS {specs}")
+
+
+def _listed(table: Table) -> set[str]:
+    return {path for (path,) in table.spark.sql(f"SHOW PARTITIONS {table.storage}").collect()}
+
+
 def _announce(table: Table, properties: dict[str, str]) -> None:
     """Setting a table's location anew is how the catalog is told to forget its statistics."""
     table.spark.sql(f"ALTER TABLE {table.storage} SET LOCATION {literal(table.location)}")
@@ -125,7 +142,7 @@ def _locations(table: Table, partitions: list[str]) -> dict[str, str]:
     """Where the files lie of those of the partitions that the table has."""
     if not table.has_partitions:
         return {}
-    listed = {path for (path,) in table.spark.sql(f"SHOW PARTITIONS {table.storage}").collect()}
+    listed = _listed(table)
     return {found: table.location_of(_spec(found)) for found in partitions if found in listed}
 
 

@@ -11,6 +11,7 @@ from stowage import (
     Staging,
     TimePartitioning,
     append_once,
+    compact_partitions,
     merge_latest,
     read_table,
     write_direct,
@@ -221,6 +222,15 @@ def test_a_load_that_was_half_committed_is_completed(spark, table, load, monkeyp
     assert_rows(read_table(spark, table), LOAD * 2)
 
 
+def test_completing_a_load_does_not_undo_a_compaction(spark, table, load, monkeypatch):
+    append_once(load, table, "writer", 0, partitioning=TimePartitioning("day"))
+    compact_partitions(spark, table)
+    write_table(load, table, "append")
+    stop_before_finishing(load, table, monkeypatch)
+    assert not append_once(load, table, "writer", 1)
+    assert_rows(read_table(spark, table), LOAD * 3)
+
+
 VERSIONS = "id INT, version INT, day DATE, tags ARRAY<STRING>"
 
 
