@@ -57,7 +57,8 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
     Every row is returned, with ``removed_runs`` and ``n_removed_lines`` added. A null text stays
     null, and a text that is repeated as a whole becomes empty.
     """
-    found = repeated_runs(docs, min_lines, min_words)
+    # The runs grow with the corpus, and their compressed size is no bound for a broadcast.
+    found = repeated_runs(docs, min_lines, min_words).hint("merge")
     rows = docs.select(whole_row(docs), document_key().alias("document"))
     text, runs = F.col("row.text"), F.col("runs")
     removed = F.coalesce(runs, F.array())
