@@ -34,8 +34,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once.
 
     Spark computes an expression that stands inside a lambda anew for every element of the array.
+    A fold over nothing binds it to a variable instead, and unlike ``transform`` copies no result.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def indices(count: Column) -> Column:

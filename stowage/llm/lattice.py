@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.llm.columns import let, matches
-from stowage.llm.piece_model import PieceModel
+from stowage.llm.columns import indices, let, matches
+from stowage.llm.piece_model import POSITIONS, PieceModel
 
 # Closes every list of merges, so that a list with one more merge comes earlier.
 _NO_MORE_MERGES = 2**63 - 1
@@ -40,43 +40,87 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
     )
     # A character without a piece is an edge too, and is spelled in bytes.
     edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR length = 1")
-    in_order = F.sort_array(F.collect_list(F.struct("end", "length", "id", "cost")))
-    lattices = edges.groupBy(*words.columns).agg(in_order.alias("edges"))
-    return lattices.select(*words.columns, _viterbi(F.col("edges"), model).alias("ids"))
+    edge = F.struct(_span(end - length, end).alias("span"), "length", "start", "id", "cost")
+    edges = edges.withColumn("start", end - length)
+    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    cuts = _viterbi(F.col("edges"), _MergeOrder() if model.is_bpe else _Sum(model.unknown_cost))
+    ids = let(cuts, lambda at: _ids_between(at, F.col("edges"), model))
+    return lattices.select(*words.columns, ids.alias("ids"))
 
 
-def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """The state holds the best path to each position so far."""
+class _Sum:
+    """A path is its total cost, and the positions at which it cuts the word."""
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+    def __init__(self, unknown_cost: float) -> None:
+        self._unknown_cost = unknown_cost
 
-    def relax(best: Column, edge: Column) -> Column:
-        end, start = edge["end"], edge["end"] - edge["length"]
-        before = best[start]
-        by_piece = F.when(edge["id"].isNotNull(), F.array(edge["id"]))
-        ids = by_piece.otherwise(_byte_ids(F.substring("word", end, 1), model))
+    def empty(self) -> Column:
+        return F.struct(F.lit(0.0).alias("total"), F.array(F.lit(0)).alias("cuts"))
 
-        def keep_cheaper(cost: Column) -> Column:
-            arrival = F.array(path(cost, F.concat(before["ids"], ids)))
-            return (
-                F.when(edge["length"] == 1, F.concat(best, arrival))
-                .when(cost <= best[end]["cost"], F.concat(F.slice(best, 1, end), arrival))
-                .otherwise(best)
-            )
+    def with_piece(self, path: Column, edge: Column) -> Column:
+        total = path["total"] + F.coalesce(edge["cost"], F.lit(self._unknown_cost))
+        cuts = F.array_append(path["cuts"], edge["start"] + edge["length"])
+        return F.struct(total.alias("total"), cuts.alias("cuts"))
 
-        return let(_extended_cost(before["cost"], edge, start, model), keep_cheaper)
+    with_character = with_piece
 
-    no_cost = F.array(F.lit(_NO_MORE_MERGES)) if model.is_bpe else F.lit(0.0)
-    origin = F.array(path(no_cost, F.array().cast("array<int>")))
-    return F.aggregate(edges, origin, relax, lambda best: F.element_at(best, -1)["ids"])
+    def cuts(self, path: Column) -> Column:
+        return path["cuts"]
 
 
-def _extended_cost(cost: Column, edge: Column, start: Column, model: PieceModel) -> Column:
-    if not model.is_bpe:
-        return cost + F.coalesce(edge["cost"], F.lit(model.unknown_cost))
-    merges = F.transform(edge["cost"], lambda merge: merge + start)
-    return F.when(edge["length"] == 1, cost).otherwise(F.sort_array(F.concat(cost, merges)))
+class _MergeOrder:
+    """A path is the sorted list of its merges. It cuts the word wherever none of them joins it."""
+
+    def empty(self) -> Column:
+        return F.array(F.lit(_NO_MORE_MERGES))
+
+    def with_piece(self, path: Column, edge: Column) -> Column:
+        def add(merges: Column, merge: Column) -> Column:
+            return F.array_append(merges, merge + edge["start"])
+
+        return F.sort_array(F.aggregate(edge["cost"], path, add))
+
+    def with_character(self, path: Column, _: Column) -> Column:
+        return path
+
+    def cuts(self, path: Column) -> Column:
+        joints = F.transform(path, lambda merge: (merge % POSITIONS).cast("int"))
+        return F.array_except(F.sequence(F.lit(0), F.length("word")), joints)
+
+
+def _viterbi(edges: Column, paths: _Sum | _MergeOrder) -> Column:
+    """The cuts of the cheapest path.
+
+    The state holds the best path to each earlier position, and the best so far to the position at
+    which the edges now end. The edge of a single character is the first to end at each.
+    """
+
+    def state(earlier: Column, best: Column) -> Column:
+        return F.struct(earlier.alias("earlier"), best.alias("best"))
+
+    def relax(so_far: Column, edge: Column) -> Column:
+        earlier, best = so_far["earlier"], so_far["best"]
+        advanced = state(F.array_append(earlier, best), paths.with_character(best, edge))
+        improved = state(earlier, F.least(best, paths.with_piece(earlier[edge["start"]], edge)))
+        return F.when(edge["length"] == 1, advanced).otherwise(improved)
+
+    origin = state(F.array_repeat(paths.empty(), 0), paths.empty())
+    return F.aggregate(edges, origin, relax, lambda reached: paths.cuts(reached["best"]))
+
+
+def _span(start: Column, end: Column) -> Column:
+    """Names an edge, and orders edges by their ends and then from short to long."""
+    return end * POSITIONS - start
+
+
+def _ids_between(cuts: Column, edges: Column, model: PieceModel) -> Column:
+    def ids_of(number: Column) -> Column:
+        start, end = cuts[number], cuts[number + 1]
+        piece_id = edges[F.array_position(edges["span"], _span(start, end)) - 1]["id"]
+        in_bytes = _byte_ids(F.substring("word", end, 1), model)
+        return let(piece_id, lambda own: F.when(own.isNull(), in_bytes).otherwise(F.array(own)))
+
+    return F.flatten(F.transform(indices(F.size(cuts) - 1), ids_of))
 
 
 def _byte_ids(character: Column, model: PieceModel) -> Column:

@@ -16,7 +16,7 @@ from stowage.llm.batches import Words, as_strings, encode_words, offsets_of, raw
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# A merge is the number ``rank * POSITIONS + position``, so merges sort in the order they happen.
+# A merge is ``rank * POSITIONS`` plus the position that it joins, so merges sort as they happen.
 POSITIONS = 2**16
 
 # Pieces spell a space like this. Here they hold a plain space instead.
@@ -48,7 +48,8 @@ class Alphabet(NamedTuple):
         """The bytes that each list of ids stands for."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         unknown = len(self.spellings) - 1
-        data, ends = raw_bytes(self.spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, ends = raw_bytes(self.spellings.take(ids))
         offsets = ends[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
         spelled = as_strings(data, offsets).view(pa.binary())
         unprefixed = pc.binary_replace_slice(spelled, 0, len(self.prefix), "")
@@ -108,8 +109,8 @@ class PieceModel:
         cuts[:, 0x80:0xC0] = False
         for before, after in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             cuts[before, after] = False
-        unknown = self._proto.trainer_spec.unk_surface.encode()
-        spellings = [unknown if p.type == _Kind.UNKNOWN else _spelling(p) for p in self._proto.pieces]
+        pieces, unknown = self._proto.pieces, self._proto.trainer_spec.unk_surface.encode()
+        spellings = [unknown if p.type == _Kind.UNKNOWN else _spelling(p) for p in pieces]
         prefix = " " if self._proto.normalizer_spec.add_dummy_prefix else ""
         return Alphabet(cuts.ravel(), pa.array([*spellings, unknown], pa.large_binary()), prefix)
 
@@ -134,13 +135,13 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
     """The merges by which BPE builds a piece from its characters, or None if it never does."""
     cuts, merges = list(range(len(piece) + 1)), []
     while len(cuts) > 2:
-        spans = ((piece[begin:end], begin) for begin, end in zip(cuts, cuts[2:]))
-        possible = [(ranks[joined], begin) for joined, begin in spans if joined in ranks]
+        spans = ((piece[begin:end], joint) for begin, joint, end in zip(cuts, cuts[1:], cuts[2:]))
+        possible = [(ranks[joined], joint) for joined, joint in spans if joined in ranks]
         if not possible:
             return None
-        rank, begin = min(possible)
+        rank, joint = min(possible)
         if merges and rank < merges[-1] // POSITIONS:
             raise ValueError(f"cannot encode with a model that ranks {piece!r} before its parts")
-        merges.append(rank * POSITIONS + begin)
-        del cuts[cuts.index(begin) + 1]
+        merges.append(rank * POSITIONS + joint)
+        cuts.remove(joint)
     return merges
