@@ -86,9 +86,14 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive rows whose sizes add up to about ``limit``. No row is split or left out."""
+    """Consecutive rows whose sizes add up to about ``limit``. No row is split or left out.
+
+    Arrow's allocator would keep what each slice has freed, so it is told to give that back.
+    """
     starts = np.unique(offsets_of(sizes)[:-1] // limit, return_index=True)[1].tolist()
-    return map(slice, starts, [*starts[1:], len(sizes)])
+    for part in map(slice, starts, [*starts[1:], len(sizes)]):
+        pa.default_memory_pool().release_unused()
+        yield part
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
