@@ -37,12 +37,15 @@ class Lookup(NamedTuple):
         return dict(self.table.drop("key", "uses").dtypes)
 
 
-def split_by_use(table: DataFrame, row_bytes: Column, limit: int) -> tuple[pa.Table, DataFrame]:
+def split_by_use(
+    table: DataFrame, row_bytes: Column, limit: int, least_uses: int = 1
+) -> tuple[pa.Table, DataFrame]:
     """The rows with the most ``uses`` that fit in ``limit`` bytes, collected, and all the others.
 
-    The line is drawn from a histogram of at most 504 bands, so nothing is sorted.
+    The line is drawn from a histogram of at most 504 bands, so nothing is sorted. Rows with fewer
+    than ``least_uses`` are among the others even if there is room for them.
     """
-    band = F.floor(8 * F.log2("uses"))
+    band = F.when(F.col("uses") >= least_uses, F.floor(8 * F.log2("uses"))).otherwise(-1)
     highest_rare = -1
     for number, size in sorted(table.groupBy(band).agg(F.sum(row_bytes)).collect(), reverse=True):
         limit -= size

@@ -34,6 +34,9 @@ from stowage.llm.storage import Workspace, stored
 LONGEST_LATTICE_WORD = 256
 _WORDS_PER_TASK = 40_000
 
+# A word that is used less often is sent to its few documents and not to every worker.
+_LEAST_USES_TO_BROADCAST = 8
+
 # An index of word hashes, and the words and ids in its order.
 _Head = tuple[pd.Index, pa.Array, pa.Array]
 
@@ -47,7 +50,8 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_
     """
     alphabet = model.alphabet()
     row_bytes = F.octet_length("word") + 4 * F.size("ids") + 48
-    frequent, rare = split_by_use(build_lexicon(docs, model), row_bytes, broadcast_bytes)
+    lexicon = build_lexicon(docs, model)
+    frequent, rare = split_by_use(lexicon, row_bytes, broadcast_bytes, _LEAST_USES_TO_BROADCAST)
     head = docs.sparkSession.sparkContext.broadcast(_indexed(frequent))
 
     @F.arrow_udf("array<string>")
