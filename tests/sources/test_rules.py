@@ -44,6 +44,7 @@ def opened_days(df):
         ("at = TIMESTAMP '2020-01-02T23:00:00Z' + INTERVAL 1 HOUR", [3]),
         ("at IN (TIMESTAMP '2020-01-01T00:00:00Z', TIMESTAMP '2020-01-05T23:00:00Z')", [1, 5]),
         ("at IS NULL", [0]),
+        ("AT >= '2020-01-04T00:00:00Z' OR At IS NULL", [0, 4, 5]),
     ],
 )
 def test_a_condition_opens_only_partitions_that_can_match(spark, guarded, condition, days):
@@ -64,6 +65,17 @@ def test_every_route_refuses_a_read_that_could_match_anywhere(spark, guarded, co
             load(spark, source, where=condition)
 
 
+def test_the_partition_id_restricts_a_read_in_any_case(spark, guarded):
+    read = read_table(spark, guarded, where="_PARTITION_ID = '20200102'")
+    assert_rows(read, ROWS[2:4])
+
+
+def test_a_day_of_the_sessions_zone_opens_the_two_partitions_that_it_overlaps(spark, guarded):
+    read = read_table(spark, guarded, where="DATE(at) = '2020-01-03'")
+    assert_rows(read, ROWS[3:5])
+    assert opened_days(read) == [2, 3]
+
+
 def test_each_scan_of_a_query_must_be_restricted(spark, guarded):
     query = f"""
         WITH late AS (SELECT * FROM {guarded} WHERE at >= '2020-01-04T00:00:00Z')
