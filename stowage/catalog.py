@@ -7,6 +7,7 @@ Parquet table, so that one ``ALTER VIEW`` can switch its readers to new rows.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
@@ -150,6 +151,11 @@ def split_name(spark: SparkSession, name: str) -> tuple[str, str]:
     return (qualifiers[-1] if qualifiers else spark.catalog.currentDatabase()), table
 
 
+def public_name(storage: str) -> str:
+    """The quoted name by which readers know the table whose files ``storage`` owns."""
+    return re.sub(rf"`{VERSION_PREFIX}(\w+)_[0-9a-f]+`$", r"`\1`", storage)
+
+
 def _properties(spark: SparkSession, entry: Mapping[str, Any]) -> dict[str, str]:
     """A table's properties, its description among them.
 

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stowage.catalog import Table, get_table
+from stowage.catalog import Table, get_table, public_name
 from stowage.errors import PartitionFilterRequiredError
 from stowage.functions.predicates import any_of
 from stowage.plans import scans
@@ -41,7 +41,7 @@ def under_rules(df: DataFrame, tables: Iterable[Table], now: datetime | None) ->
         is_restricted = all(partitions is not None for partitions in allowed[name])
         if scheme.require_filter and not is_restricted:
             raise PartitionFilterRequiredError(
-                f"a read of {name} must restrict {scheme.field or 'the load time'}"
+                f"a read of {public_name(name)} must restrict {scheme.field or 'the load time'}"
             )
         if is_restricted and allowed[name]:
             restrictions[name] = scheme.is_live(now) & any_of(allowed[name])

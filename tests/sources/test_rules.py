@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stowage import TimePartitioning, append_once, create_view, load, read_table, write_table
 from stowage.errors import PartitionFilterRequiredError
 from stowage.scratch import scratch_table
+from stowage.sqltext import quote
 from tests.support import assert_rows, frame, rows_of, scan_detail, utc
 
 SCHEMA = "at TIMESTAMP, day INT"
@@ -61,7 +62,7 @@ def test_a_condition_opens_only_partitions_that_can_match(spark, guarded, condit
 )
 def test_every_route_refuses_a_read_that_could_match_anywhere(spark, guarded, condition):
     for source in routes(guarded):
-        with pytest.raises(PartitionFilterRequiredError):
+        with pytest.raises(PartitionFilterRequiredError, match=quote(*guarded.split("."))):
             load(spark, source, where=condition)
 
 
