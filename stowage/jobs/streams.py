@@ -14,7 +14,7 @@ from stowage.jobs.dataset import source, source_path, split
 from stowage.jobs.save_modes import FRIEND_COUNTS_SQL, with_friend_counts
 from stowage.plans.partitioning import PARTITION_ID, TimePartitioning
 from stowage.scratch import scratch_path, scratch_table, snapshot
-from stowage.session import batched_listing, scoped_setting
+from stowage.session import batched_listing, packed_small_files, scoped_setting
 from stowage.sinks.partitions import compact_partitions
 from stowage.sinks.staging import Staging
 from stowage.sinks.table import write_table
@@ -57,7 +57,8 @@ def ingest_json(
     records = read_json_stream(spark, folder, schema, DROPS_PER_BATCH, memory_days, archive)
     checkpoint = f"{staging_folder.rstrip('/')}/checkpoints/{database}.{table}"
     options = {"staging": Staging(staging_folder), "interval": interval}
-    with batched_listing(spark):
+    # Each reading task writes a staged file, which costs more than parsing a few small drops.
+    with batched_listing(spark), packed_small_files(spark):
         stream_to_table(records, quote(database, table), checkpoint, **options).awaitTermination()
 
 

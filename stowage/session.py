@@ -72,3 +72,12 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List files in one task per core. Spark would start a task for every file or partition."""
     tasks = str(spark.sparkContext.defaultParallelism)
     return scoped_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
+def packed_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fill each task with small files. Spark would count 4 MB for every one, however tiny.
+
+    A task still takes no more than ``spark.sql.files.maxPartitionBytes``, and the files are still
+    spread over all cores.
+    """
+    return scoped_setting(spark, "spark.sql.files.openCostInBytes", "64k")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from stowage import read_table
 from stowage.jobs.streams import DROP_SCHEMA, ingest_json
 from stowage.streaming.json_files import parse_documents
-from tests.support import assert_rows, evaluate, utc
+from tests.support import assert_rows, evaluate, files_in, settings, table_folder, utc
 
 BROKEN = [None]
 
@@ -74,6 +74,20 @@ def test_each_run_takes_the_new_files_and_equal_files_all_count(spark, table, tm
     assert [path.name for path in staging.iterdir()] == ["checkpoints"]
 
 
+def test_small_files_share_tasks_and_a_broken_one_spoils_no_other(spark, table, tmp_path):
+    landing, cores = tmp_path / "landing", spark.sparkContext.defaultParallelism
+    landing.mkdir()
+    bodies = [*DOCUMENTS] * 3
+    for number, body in enumerate(bodies):
+        (landing / f"{number}.json").write_bytes(body.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        ingest_json(spark, str(landing), *table.split("."), str(tmp_path / "staging"))
+    expected = [record or (None, None) for body in bodies for record in DOCUMENTS[body]]
+    assert_rows(read_table(spark, table), expected)
+    assert len(files_in(table_folder(spark, table))) <= cores + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_a_file_that_lands_with_an_old_modification_time_is_still_taken(spark, table, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
