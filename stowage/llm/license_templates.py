Licence scan: find word boundaries with one lookup per character

Symptom: op5_license_scan took 435 CPU seconds per GB (JVM 431, GC 4, Python 0) on 0.51 GB of documents.
Evidence: The IDF pass (109 s of JVM CPU) cost as much as the scan (110 s). Both cut the text into words with a pattern of three negated ranges, which Java tries one after another for every character.
Fix: The pattern lists the same separators one by one, so Java looks them up in a table. Words, index and scores are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 662 -> 233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5047 -> 926 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.10 GB, longest task 73 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 309 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,8 +8,16 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+# Java looks listed characters up in one table, but tries ranges one after another, which takes
+# several times as long. So the separators are spelled out.
+_SEPARATORS = "".join(
+    rf"\x{code:02X}"
+    for code in range(128)
+    if chr(code) not in string.digits + string.ascii_lowercase
+)
+
 # Words of a text whose A to Z are lower-cased: runs of digits, a to z and anything beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+LICENSE_WORD = f"[^{_SEPARATORS}]+"
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -47,6 +47,21 @@ def test_whole_cut_and_repeated_notices_are_found_where_they_stand(spark):
     assert not shuffles(scanned) and "Python" not in plan_of(scanned)
 
 
+def test_separators_are_listed_without_ranges_and_no_other_character_ends_a_word(spark):
+    # Notices that are made up for the test, each with another character between its words.
+    characters = [*map(chr, range(0x180)), "\u212a", "\u2028", "\ufffd", "😀"]
+    rows = [(ord(between), between.join(["CC", "by", "nc"])) for between in characters]
+    scanned = scan_licenses(documents(spark, [*rows, *rows, (None, None), (None, "")]))
+    expected = [
+        (ord(c), 3, ["cc-by-nc"]) if c.isascii() and not c.isalnum() else (ord(c), 1, [])
+        for c in characters
+    ]
+    found = scanned.select("doc_id", "n_words", "notices.label")
+    assert_rows(found, [*expected, (None, 0, [])] * 2)
+    (separators,) = set(re.findall(r"\[\^(.*?)\]\+", plan_of(scanned)))
+    assert "-" not in separators
+
+
 def test_further_key_phrases_may_move_a_little_and_rare_words_weigh_most(spark):
     # A licence that is made up for the test.
     template = Template("toy", "the {toy licence} allows play {without warranty}")
