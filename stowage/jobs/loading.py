write_replace: drop repeated rows in the shuffle that writes the table

Symptom: Storing and deduplicating 46 MB of trips wrote and read 411 MB of shuffle.
Evidence: Whole rows were shuffled three times: for the first write (137 MB), for distinct (134 MB), and again to gather each day for the replacement (140 MB).
Fix: replace_rows(distinct=True) measures each partition in one extra scan, deals it by row hash to as many tasks as its size needs, and drops copies in the writer's own sort. Only one row per partition is broadcast, and a very frequent row is thinned out before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 576 s, shuffle 4.16 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 2524 -> 2125 s, shuffle 24.63 -> 16.19 GB, spill 5.82 -> 6.14 GB, read 6.26 -> 7.90 GB, longest task 59 -> 23 s, peak JVM execution memory of a task 1174 -> 1208 MB; with hot keys, at 1 GB of input CPU 516 -> 511 s, shuffle 4.15 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -76,7 +76,7 @@ def deduplicated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_table(spark, "trips")
     trips = source(spark, data_dir, "bike_trips")
     write_table(trips, table, partitioning=TimePartitioning("start_date"))
-    replace_rows(read_table(spark, table).distinct(), table)
+    replace_rows(read_table(spark, table), table, distinct=True)
     partition_id = F.col(PARTITION_ID).alias("partition_id")
     return read_table(spark, table, columns=[*TRIP_COLUMNS, partition_id])
 

@@ -15,6 +15,7 @@ from stowage.operators.logical_types import enforce_types
 from stowage.operators.ordering import sort_rows
 from stowage.operators.required import enforce_required
 from stowage.plans.definition import LOAD_ID, TableDefinition
+from stowage.plans.distinct import distinct_by_partition
 from stowage.plans.evolution import field_shapes
 from stowage.plans.partitioning import (
     PARTITION_DATE,
@@ -93,3 +94,11 @@ def arrange(df: DataFrame, definition: TableDefinition, partition: str | None =
     scheme = definition.partitioning
     scatters = scheme is not None and scheme.field is not None and partition is None
     return rearrange(df, definition) if scatters or definition.cluster_by else df
+
+
+def arrange_distinct(df: DataFrame, definition: TableDefinition) -> DataFrame:
+    """:func:`arrange` the distinct rows of a load, in one shuffle where the layout allows it."""
+    scheme = definition.partitioning
+    if scheme and scheme.field and not definition.cluster_by:
+        return distinct_by_partition(df)
+    return arrange(df.distinct(), definition)

@@ -27,6 +27,12 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """How much data the session wants a task to take from a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 @dataclass
 class _Override:
     own_value: str | None

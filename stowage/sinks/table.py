@@ -54,13 +54,20 @@ def create_table(spark: SparkSession, name: str, schema: StructType | str, **opt
     write_table(spark.createDataFrame([], schema).limit(0), name, **options)
 
 
-def replace_rows(df: DataFrame, name: str, now: datetime | None = None) -> None:
+def replace_rows(
+    df: DataFrame, name: str, now: datetime | None = None, *, distinct: bool = False
+) -> None:
     """Replace all rows of a table but keep its schema, descriptions, layout and properties.
 
     The new rows are complete before an old one goes, so ``df`` may be computed from the table.
+
+    :param distinct: store equal rows once. For a table that is partitioned by a column and not
+        clustered, this takes one shuffle where ``df.distinct()`` would take two, but reads ``df``
+        once more. So it suits rows that come straight from files.
     """
+    arrange = layout.arrange_distinct if distinct else layout.arrange
     with table_to_change(df.sparkSession, name) as table:
-        replace_stored_rows(layout.arrange(fit_to_table(df, table, now), table.definition), table)
+        replace_stored_rows(arrange(fit_to_table(df, table, now), table.definition), table)
 
 
 def replace_stored_rows(rows: DataFrame, table: Table) -> None:
