Licence scan: cut each text into words once instead of twice

Symptom: The licence report still took 189 CPU seconds per GB (JVM 183, GC 5, Python 0) on 0.51 GB of documents.
Evidence: The IDF pass and the scan each read, lower-cased and split every text, for 44 s and 49 s of JVM CPU.
Fix: scan_licenses(keep_text=False) does that once and stores a digest: the word count, the template words present and, where a notice is possible, their places. The IDF over all documents and the indexed scan both read the digest, and give the same scores.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 662 -> 233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5047 -> 926 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.10 GB, longest task 73 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 309 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,12 +13,14 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.columns import ascii_lower, indices, let, matches, whole_text, with_fields
 from stowage.llm.license_templates import LICENSE_WORD, TEMPLATES, Template
+from stowage.llm.storage import stored
 
 _POSTINGS_TYPE = "map<string, array<struct<template: int, offset: int>>>"
 _TEMPLATES_TYPE = """array<struct<
@@ -28,8 +30,8 @@ _TEMPLATES_TYPE = """array<struct<
 
 def license_word_idf(docs: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
     """The smoothed IDF over all documents of each word of the templates, and of no other word."""
-    vocabulary = sorted({word for template in templates for word in template.words})
-    present = F.array_distinct(F.filter(_words(), lambda word: word.isin(vocabulary)))
+    vocabulary = _vocabulary(templates)
+    present = _present(_words(), vocabulary)
     # No word is empty, so the empty string can count the documents in the same pass.
     occurrences = docs.select(F.explode(F.array_append(present, "")).alias("word"))
     counts = dict(occurrences.groupBy("word").count().collect())
@@ -43,6 +45,7 @@ def scan_licenses(
     idf: Mapping[str, float] | None = None,
     rare_words: int = 2,
     slack_words: int = 20,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``n_words`` and the ``notices`` found in each text, in the order of their places.
 
@@ -54,14 +57,21 @@ def scan_licenses(
     Each template is indexed under ``rare_words`` words. Their ``idf`` takes a pass over ``docs``
     unless that of an earlier scan is given; it affects scores and speed, not what is found. Rows
     are scanned where they lie, repeated ones alike. A null or empty text has no words or notices.
+
+    Without ``keep_text`` the result lacks ``text``. Each text is then read and cut into words only
+    once, and a small digest of it is stored, from which both the IDF and the scan are computed.
     """
     if not templates or rare_words < 1 or slack_words < 0:
         raise ValueError("a scan needs templates, rare_words >= 1 and slack_words >= 0")
-    idf = license_word_idf(docs, templates) if idf is None else idf
+    corpus = docs
+    if not keep_text:
+        docs = stored(docs.withColumn("text", _digest(templates)))
+        corpus = docs.select(F.col("text.present").alias("text"))
+    idf = license_word_idf(corpus, templates) if idf is None else idf
     postings, entries = _index(templates, idf, rare_words)
     index, catalogue = _constant(postings, _POSTINGS_TYPE), _constant(entries, _TEMPLATES_TYPE)
 
-    def scanned(words: Column) -> Column:
+    def scanned(words: Column, n_words: Column) -> Column:
         hits = F.filter(indices(F.size(words)), lambda at: words[at].isin(list(postings)))
         votes = F.transform(hits, lambda at: _votes(index[words[at]], at))
         aligned = let(F.sort_array(F.flatten(votes)), lambda cast: _unanimous(cast, catalogue))
@@ -70,15 +80,52 @@ def scan_licenses(
             lambda at: _verified(words, catalogue[at["template"]], at["start"], slack_words),
         )
         found = F.sort_array(F.filter(notices, lambda notice: notice.isNotNull()))
-        return F.struct(F.size(words).cast("long").alias("n_words"), found.alias("notices"))
+        return F.struct(n_words.cast("long").alias("n_words"), found.alias("notices"))
 
-    return with_fields(docs, let(_words(), scanned))
+    if keep_text:
+        return with_fields(docs, let(_words(), lambda words: scanned(words, F.size(words))))
+    outline, n_words = F.split("text.outline", " "), F.col("text.n_words")
+    return with_fields(docs, let(outline, partial(scanned, n_words=n_words))).drop("text")
 
 
 def _words() -> Column:
     return matches(ascii_lower(whole_text()), LICENSE_WORD)
 
 
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    return sorted({word for template in templates for word in template.words})
+
+
+def _present(words: Column, vocabulary: list[str]) -> Column:
+    return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+
+
+def _digest(templates: Sequence[Template]) -> Column:
+    """A text's ``n_words``, the template words ``present``, and an ``outline``.
+
+    The outline has all words in their places, but those that no template has are blank. It is empty
+    unless the text has every word of some template's key phrases, as any notice does.
+    """
+    vocabulary = _vocabulary(templates)
+    key_words = _constant(
+        [[word for phrase in each.key_phrases for word in phrase.words] for each in templates],
+        "array<array<string>>",
+    )
+
+    def digest(words: Column, present: Column) -> Column:
+        may_match = F.exists(
+            key_words, lambda needed: F.forall(needed, lambda word: F.array_contains(present, word))
+        )
+        blanked = F.transform(words, lambda word: F.when(word.isin(vocabulary), word).otherwise(""))
+        return F.struct(
+            F.size(words).alias("n_words"),
+            F.concat_ws(" ", present).alias("present"),
+            F.when(may_match, F.concat_ws(" ", blanked)).otherwise("").alias("outline"),
+        )
+
+    return let(_words(), lambda words: let(_present(words, vocabulary), partial(digest, words)))
+
+
 def _constant(value: object, dtype: str) -> Column:
     """A nested value that Spark folds into one literal of the plan."""
     return F.from_json(F.lit(json.dumps(value)), dtype)

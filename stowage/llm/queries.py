@@ -152,7 +152,9 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which licences each document names, where, and how closely its best notice matches."""
-    scanned = scan_licenses(source(spark, data_dir, "documents").select("doc_id", "text"))
+    scanned = scan_licenses(
+        source(spark, data_dir, "documents").select("doc_id", "text"), keep_text=False
+    )
     notices = F.col("notices")
     base = F.filter(notices, lambda notice: notice["phrase"].isin(*_BASE_PHRASES))
 

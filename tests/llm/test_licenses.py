@@ -47,6 +47,23 @@ def test_whole_cut_and_repeated_notices_are_found_where_they_stand(spark):
     assert not shuffles(scanned) and "Python" not in plan_of(scanned)
 
 
+def test_a_scan_without_texts_reads_them_once_and_gives_the_same_scores(spark, folder):
+    # A licence that is made up for the test, and notices that are cut and scrambled on purpose.
+    templates = [*TEMPLATES, Template("toy", "une {licence ÉTÉ libre} sans {garantie}")]
+    notices = [template.text for template in templates]
+    texts = [*notices, *(text[7:-9] for text in notices), "licence été libre garantie"]
+    texts += ["cc x by nc", "nc by cc", f"{prose(1, 300)} under the MIT license {prose(2, 300)}"]
+    rows = documents(spark, [*enumerate(texts), *ODD_ROWS, *[(None, notices[0])] * 2])
+    with_clashes(rows, "Notices", "outline", "present").write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    scanned = scan_licenses(docs, templates, keep_text=False)
+    expected = scan_licenses(docs, templates).drop("text")
+    assert scanned.dtypes == expected.dtypes
+    assert_rows(scanned, rows_of(expected))
+    assert set(scanned.inputFiles()).isdisjoint(docs.inputFiles()) and not shuffles(scanned)
+    assert scan_licenses(documents(spark, []), keep_text=False).isEmpty()
+
+
 def test_separators_are_listed_without_ranges_and_no_other_character_ends_a_word(spark):
     # Notices that are made up for the test, each with another character between its words.
     characters = [*map(chr, range(0x180)), "\u212a", "\u2028", "\ufffd", "😀"]
